@@ -1,0 +1,61 @@
+"""Picking, numbering and shaping rows."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from syncwatch.schemas import Schema
+from syncwatch.sources.scratch import checkpointed
+
+
+def first_per_key(
+    rows: DataFrame, key: Sequence[str | Column], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """The first row, or the first `count` rows, of each key.
+
+    Spark applies the limit in each input partition as well, so a hot key is cut down before
+    the shuffle.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
+def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, and without bringing them into one partition.
+
+    The rows are sorted into ranges and fixed there. A row's number is its place in its range
+    plus the sizes of the ranges before, so only one count per range is collected.
+    """
+    # The first checkpoint spares the sort's sampling pass from computing the rows again.
+    ranges = checkpointed(rows).orderBy(*order)
+    placed = checkpointed(
+        ranges.withColumns(
+            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
+    )
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    sizes = sorted(sizes.collect())
+    shifts = [0] * (sizes[-1]["_range"] + 1 if sizes else 1)
+    for size, start in zip(sizes, accumulate((size.rows for size in sizes), initial=1)):
+        shifts[size["_range"]] = start - size.first
+    number = F.col("_place") + F.get(F.lit(shifts), "_range")
+    return placed.withColumn(name, number).drop("_range", "_place")
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, such as a parsed document.
+
+    After `withColumn`, Spark would copy the expression into each later filter that mentions
+    it. Filters on a generator's output stay where they are.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the schema's columns, with nulls for those that the rows lack."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(name if name in present else f"CAST(NULL AS {schema[name]}) {name}" for name in schema)
+    )

@@ -1,0 +1,71 @@
+"""Exact handling of groups that are too large for one task.
+
+Most series hold a few thousand rows and are cheapest to process whole. Jobs therefore count
+their groups first, which shuffles only one row per group and input partition, and send just
+the oversized ones down a path that splits them.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from syncwatch.functions.times import HOUR, period_number
+from syncwatch.sources.scratch import checkpointed
+
+MAX_GROUP_ROWS_SETTING = "spark.syncwatch.maxGroupRows"
+DEFAULT_MAX_GROUP_ROWS = 200_000
+MAX_BROADCAST_KEYS = 100_000
+
+Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
+
+
+def oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task and the `pieces` each needs, or None."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    pieces = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
+    oversized = pieces.where(F.col("pieces") > 1)
+    found = oversized.count()
+    if not found:
+        return None
+    oversized = checkpointed(oversized)
+    return F.broadcast(oversized) if found <= MAX_BROADCAST_KEYS else oversized
+
+
+def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows partitioned by key, so that several steps share one shuffle, if that is safe.
+
+    With an oversized group they are left as they are, and each step pre-aggregates for itself.
+    """
+    return rows.repartition(*key) if oversized_groups(rows, key) is None else rows
+
+
+def windowed_in_slices(
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    derive: Derivation,
+    *,
+    before: int = 0,
+    after: int = 0,
+    slice_length: int = HOUR,
+) -> DataFrame:
+    """The result of `derive` over a window by key and time, without one task taking a whole key.
+
+    Times must be unique within a key, and `derive` may look at most `before` rows back and
+    `after` rows ahead. Each key is cut into slices of time. Rows whose frame lies within their
+    slice are finished there. Only the few rows at the ends of each slice meet in a second
+    window by key, whose size is bounded by the calendar however many rows the key has.
+    """
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(time)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(in_slice)
+    sliced = rows.withColumn("_slice", period_number(time, slice_length)).withColumns(
+        {"_behind": position - 1, "_ahead": F.count("*").over(whole_slice) - position}
+    )
+    frame_fits = (F.col("_behind") >= before) & (F.col("_ahead") >= after)
+    ends = sliced.where(F.least("_behind", "_ahead") < before + after)
+
+    inner = derive(sliced, in_slice).where(frame_fits)
+    outer = derive(ends, Window.partitionBy(*key).orderBy(time)).where(~frame_fits)
+    return inner.unionByName(outer).drop("_slice", "_behind", "_ahead")

@@ -1,0 +1,38 @@
+"""Folder operations on any file system that the session's Hadoop configuration can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern, sorted."""
+    file_system, location = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(location) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any missing parents."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name that lasts until the application ends."""
+    path = f"{parent}/{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
