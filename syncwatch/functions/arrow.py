@@ -4,12 +4,6 @@ import pyarrow as pa
 
 
 def single_row(values: dict, schema: pa.Schema) -> pa.Table:
-    """A table of one row. Arrow scalars from the input lose the session's time zone on the way."""
-
-    def column(field: pa.Field) -> pa.Array:
-        value = values[field.name]
-        if isinstance(value, pa.Scalar):
-            return pa.repeat(value, 1).cast(field.type)
-        return pa.array([value], field.type)
-
-    return pa.Table.from_arrays([column(field) for field in schema], schema=schema)
+    """A table of one row, from Python values, NumPy values and cells of the input."""
+    row = {name: v.as_py() if isinstance(v, pa.Scalar) else v for name, v in values.items()}
+    return pa.Table.from_struct_array(pa.array([row], pa.struct(schema)))

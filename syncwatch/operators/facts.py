@@ -4,13 +4,12 @@ A *report* says how many rows a table moved in a successful sync. Flat records a
 snapshots report the same sync many times; the *fact* is the report that wins.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncwatch.functions.times import DAY, period_number
 from syncwatch.operators.rows import conform, first_per_key
-from syncwatch.operators.skew import Derivation, colocated, oversized_groups, windowed_in_slices
+from syncwatch.operators.skew import Derivation, GroupSizes, in_one_shuffle, windowed_in_slices
 from syncwatch.operators.snapshots import history_rows
 from syncwatch.schemas import REPORTS, ROW_KEY, SERIES_KEY
 
@@ -49,8 +48,8 @@ def has_reports() -> Column:
     return F.exists("history", lambda e: (e["status"] == SUCCESSFUL) & (F.size(e["data"]) > 0))
 
 
-def _precedence() -> list[Column]:
-    """The latest arrival wins. At equal times a snapshot beats a record, which has no position."""
+def precedence() -> list[Column]:
+    """The winning report first: the latest, and at equal times a snapshot before a record."""
     return [
         F.desc("ingested_at"),
         F.asc_nulls_last("history_pos"),
@@ -62,7 +61,7 @@ def _precedence() -> list[Column]:
 def winning_reports(reports: DataFrame) -> DataFrame:
     """One fact per sync and table."""
     # With the time first, the sort settles most comparisons without looking at the names.
-    return first_per_key(reports, ["sync_time", *SERIES_KEY], _precedence())
+    return first_per_key(reports, ["sync_time", *SERIES_KEY], precedence())
 
 
 def facts_with_sightings(reports: DataFrame) -> DataFrame:
@@ -79,46 +78,51 @@ def facts_with_sightings(reports: DataFrame) -> DataFrame:
 def facts_with_restatements(reports: DataFrame) -> DataFrame:
     """The facts from records, with how many distinct `reports` each had and if they disagreed."""
     columns = ["ingested_at", "source_id", "connector_name", "sync_frequency", "rows_updated"]
-    return (
-        colocated(reports.select(*ROW_KEY, *columns), SERIES_KEY)
-        .distinct()
-        .groupBy("sync_time", *SERIES_KEY)
-        .agg(
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        per_fact = rows.distinct().groupBy("sync_time", *SERIES_KEY)
+        return per_fact.agg(
             F.max(F.struct(*columns)).alias("winner"),
             F.count("*").alias("reports"),
             (F.min("rows_updated") != F.max("rows_updated")).alias("restated"),
         )
-        .select(*ROW_KEY, "winner.*", "reports", "restated")
-    )
+
+    facts = in_one_shuffle(reports.select(*ROW_KEY, *columns), SERIES_KEY, summarise)
+    return facts.select(*ROW_KEY, "winner.*", "reports", "restated")
 
 
 def along_series(
-    reports: DataFrame,
-    derive: Derivation,
-    *,
-    before: int = 0,
-    after: int = 0,
-    series: Sequence[str] = tuple(SERIES_KEY),
-    tie_break: Sequence[Column] = (),
+    reports: DataFrame, sizes: GroupSizes, derive: Derivation, *, before: int = 0, after: int = 0
 ) -> DataFrame:
     """Reduce reports to facts and apply `derive` over each series in the order of time.
 
-    Both steps share one shuffle and one sort. Oversized series are reduced before they are
-    shuffled and then processed in slices, for which `before` and `after` say how many rows
-    `derive` looks back and ahead.
+    A series is one value of `sizes.key`. Both steps share one shuffle and one sort. Oversized
+    series are reduced before they are shuffled and then processed in slices, for which `before`
+    and `after` say how many rows `derive` looks back and ahead.
     """
-    series = list(series)
+    series = sizes.key
 
     def facts(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, [*series, "sync_time"], [*_precedence(), *tie_break])
+        return first_per_key(rows, [*series, "sync_time"], precedence())
 
     def whole(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*series).orderBy("sync_time")
         return derive(facts(rows.repartition(*series)), window)
 
-    oversized = oversized_groups(reports, series)
-    if oversized is None:
-        return whole(reports)
-    long_facts = facts(reports.join(oversized, series, "left_semi"))
-    sliced = windowed_in_slices(long_facts, series, "sync_time", derive, before=before, after=after)
-    return whole(reports.join(oversized, series, "left_anti")).unionByName(sliced)
+    def in_slices(rows: DataFrame) -> DataFrame:
+        return windowed_in_slices(facts(rows), series, derive, before=before, after=after)
+
+    return sizes.process(reports, whole, in_slices)
+
+
+def with_next_sync(syncs: DataFrame) -> DataFrame:
+    """Add the time of the connector's `next_sync` to one row per connector and sync.
+
+    A connector's syncs are worked through day by day, as a large one has too many for a task.
+    """
+
+    def look_ahead(rows: DataFrame, connector: WindowSpec) -> DataFrame:
+        return rows.withColumn("next_sync", F.lead("sync_time").over(connector))
+
+    day = period_number("sync_time", DAY)
+    return windowed_in_slices(syncs, ["connector_id"], look_ahead, after=1, slices=day)

@@ -1,14 +1,12 @@
 """Lag, rolling and calendar features of each table's row counts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import calendar_columns
-from syncwatch.operators.facts import along_series, winning_reports
+from syncwatch.operators.facts import along_series, precedence, winning_reports
 from syncwatch.operators.rows import first_per_key
-from syncwatch.operators.skew import colocated
+from syncwatch.operators.skew import GroupSizes, in_one_shuffle, windowed_in_slices
 from syncwatch.schemas import FEATURES, REPORTS, ROW_KEY, SERIES_KEY
 
 # The `_7d` and `_30d` columns cover this many preceding rows, however far apart in time.
@@ -46,73 +44,91 @@ def _ratio(value: Column, base: Column) -> Column:
     return F.when(base > 0, value / base).otherwise(0.0)
 
 
-def series_features(reports: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One feature row per fact. Each value of the `within` columns is a history of its own."""
-    series = [*SERIES_KEY, *within]
-    features = along_series(reports, derive_features, before=LONG_FRAME, series=series)
-    return features.select(*within, *FEATURES)
+def _by_time() -> WindowSpec:
+    return Window.partitionBy(*SERIES_KEY).orderBy("sync_time")
+
 
+def series_features(reports: DataFrame, sizes: GroupSizes | None = None) -> DataFrame:
+    """One feature row per fact.
 
-def newest_rows(features: DataFrame) -> DataFrame:
-    """The newest row of every series, however old."""
-    return first_per_key(features, SERIES_KEY, [F.desc("sync_time")])
+    `sizes` spares counting the series. With a key of more columns, it makes each value of
+    those a history of its own.
+    """
+    sizes = sizes or GroupSizes.of(reports, SERIES_KEY)
+    return along_series(reports, sizes, derive_features, before=LONG_FRAME)
 
 
 def newest_features(reports: DataFrame) -> DataFrame:
     """The newest feature row of every series, deriving no more than that row needs."""
-    facts = winning_reports(colocated(reports, SERIES_KEY))
-    tails = first_per_key(facts, SERIES_KEY, [F.desc("sync_time")], LONG_FRAME + 1)
-    return newest_rows(derive_features(tails, Window.partitionBy(*SERIES_KEY).orderBy("sync_time")))
+    newest_first = [F.desc("sync_time")]
 
+    def newest(rows: DataFrame) -> DataFrame:
+        tails = first_per_key(winning_reports(rows), SERIES_KEY, newest_first, LONG_FRAME + 1)
+        return first_per_key(derive_features(tails, _by_time()), SERIES_KEY, newest_first)
 
-def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The feature rows to upsert so that a stored table takes in new reports.
+    return in_one_shuffle(reports, SERIES_KEY, newest)
 
-    These are the rows for which a new report wins, and the 30 rows after each. A report that
-    was merged before wins again, so repeating a merge gives the same rows.
-    """
-    arrived = F.col("arrived")
-    context = _rows_around(stored.select(*REPORTS), reports).withColumn("arrived", F.lit(False))
-    combined = context.unionByName(reports.withColumn("arrived", F.lit(True)))
 
-    def derive(facts: DataFrame, series: WindowSpec) -> DataFrame:
-        follows = F.max(arrived).over(series.rowsBetween(-LONG_FRAME, -1))
-        return derive_features(facts, series, follows_arrival=follows)
+def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The feature rows to upsert so that a stored table takes in new reports.
 
-    features = along_series(combined, derive, before=LONG_FRAME, tie_break=[arrived.desc()])
-    return features.where(arrived | F.col("follows_arrival")).select(*FEATURES)
+    `stored` may hold several rows per key, of which the greatest `version` is current. Beside
+    its `old_rows_updated` and `old_z_score`, each correction has a `change_kind`:
 
+    - `inserted`: the sync was not stored.
+    - `restated`: its count has changed.
+    - `follower`: one of the 30 rows before it was inserted or restated.
+    - `confirmed`: a newer report gives the same count, and is now the one to beat.
 
-def _rows_around(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The stored rows of each reported series, from the 30th before its earliest report on."""
+    Reports that lose, or that were merged before, give no rows.
+    """
     starts = reports.groupBy(*SERIES_KEY).agg(F.min("sync_time").alias("start"))
-    # Rows from the start on each form a group of their own, so the limit cuts only older rows.
-    # As one struct the key differs from the join's, which leaves Spark free to split a hot series.
-    own_group = F.when(F.col("sync_time") >= F.col("start"), F.col("sync_time"))
-    group = F.struct(*SERIES_KEY, own_group)
-    touched = stored.join(starts, SERIES_KEY)
-    return first_per_key(touched, [F.hash(group), group], [F.desc("sync_time")], LONG_FRAME).drop(
-        "start"
+    time = F.col("sync_time")
+    known = stored.join(starts, SERIES_KEY).select(
+        *REPORTS, "version", "z_score", F.when(time < F.col("start"), time).alias("older")
     )
 
+    def whole(rows: DataFrame) -> DataFrame:
+        return _classify(_beside_stored(_needed_rows(rows, SERIES_KEY)), _by_time())
 
-def describe_corrections(before: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Say of corrected rows whether they were `inserted`, `restated` or are a `follower` of such.
+    def in_slices(rows: DataFrame) -> DataFrame:
+        rows = first_per_key(rows, [*ROW_KEY, "version"], precedence())
+        # With a group of its own for each newer sync, only the 30 older ones share a task.
+        rows = _needed_rows(rows, [*SERIES_KEY, F.when(F.col("older").isNull(), time)])
+        return windowed_in_slices(_beside_stored(rows), SERIES_KEY, _classify, before=LONG_FRAME)
+
+    sizes = GroupSizes.of(stored.select(*SERIES_KEY).union(reports.select(*SERIES_KEY)), SERIES_KEY)
+    rows = sizes.process(known.unionByName(reports, allowMissingColumns=True), whole, in_slices)
+    notes = ["change_kind", "old_rows_updated", "old_z_score"]
+    return rows.where(F.col("change_kind").isNotNull()).select(*FEATURES, *notes)
 
-    Rows that only a repeat of the stored count touched are left out.
-    """
-    old = before.select(
-        *ROW_KEY,
-        F.col("rows_updated").alias("old_rows_updated"),
-        F.col("z_score").alias("old_z_score"),
-    )
-    is_new = F.col("old_rows_updated").isNull()
-    is_changed = ~F.col("old_rows_updated").eqNullSafe(F.col("rows_updated"))
 
-    def classify(rows: DataFrame, series: WindowSpec) -> DataFrame:
-        follows = F.max(is_changed).over(series.rowsBetween(-LONG_FRAME, -1))
-        kind = F.when(is_new, "inserted").when(is_changed, "restated").when(follows, "follower")
-        return rows.withColumn("change_kind", kind)
+def _needed_rows(rows: DataFrame, group: list[str | Column]) -> DataFrame:
+    """Of the syncs `older` than any new report keep the last 30, starting before the shuffle."""
+    age = F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc_nulls_first("older")))
+    return rows.withColumn("age", age).where(F.col("age") <= LONG_FRAME + 1)
 
-    classified = along_series(corrections.join(old, ROW_KEY, "left"), classify, before=LONG_FRAME)
-    return classified.where(F.col("change_kind").isNotNull())
+
+def _beside_stored(rows: DataFrame) -> DataFrame:
+    """The winner among each sync's stored rows and new reports, with the values stored so far."""
+    contest = Window.partitionBy(*ROW_KEY).orderBy(*precedence(), F.desc("version"))
+    rivals = contest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        "place": F.row_number().over(contest),
+        "old_rows_updated": F.max_by("rows_updated", "version").over(rivals),
+        "old_z_score": F.max_by("z_score", "version").over(rivals),
+    }
+    return rows.withColumns(columns).where(F.col("place") == 1)
+
+
+def _classify(facts: DataFrame, series: WindowSpec) -> DataFrame:
+    old = F.col("old_rows_updated")
+    changed = ~old.eqNullSafe(F.col("rows_updated"))
+    follows = F.max(changed).over(series.rowsBetween(-LONG_FRAME, -1))
+    kind = (
+        F.when(old.isNull(), "inserted")
+        .when(changed, "restated")
+        .when(F.col("follows"), "follower")
+        .when(F.col("version").isNull(), "confirmed")
+    )
+    return derive_features(facts, series, follows=follows).withColumn("change_kind", kind)

@@ -6,12 +6,11 @@ The operators take flat connector rows, from listings or snapshots, and check ea
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.text import fill
 from syncwatch.functions.times import (
-    DAY,
     HOUR,
     MINUTE,
     instant,
@@ -21,7 +20,7 @@ from syncwatch.functions.times import (
     whole_units,
 )
 from syncwatch.operators.connectors import display_name
-from syncwatch.operators.skew import windowed_in_slices
+from syncwatch.operators.facts import with_next_sync
 from syncwatch.operators.snapshots import newest_snapshots
 from syncwatch.schemas import SYNC_KEY
 from syncwatch.settings import DEFAULT_ALERTS, AlertSettings
@@ -170,19 +169,13 @@ def past_delays(
 ) -> DataFrame:
     """Every success after which a connector was overdue. The last gap is measured up to `until`."""
     successes = facts.groupBy(*SYNC_KEY).agg(F.max("sync_frequency").alias("sync_frequency"))
-
-    def add_next(rows: DataFrame, connector: WindowSpec) -> DataFrame:
-        return rows.withColumn("next_success_at", F.lead("sync_time").over(connector))
-
-    gaps = windowed_in_slices(
-        successes, ["connector_id"], "sync_time", add_next, after=1, slice_length=DAY
-    )
-    gap = micros_between("sync_time", F.coalesce("next_success_at", instant(until)))
+    gaps = with_next_sync(successes)
+    gap = micros_between("sync_time", F.coalesce("next_sync", instant(until)))
     allowed = _allowed_gap(settings)
     return gaps.where((F.col("sync_frequency") > 0) & (gap > allowed)).select(
         "connector_id",
         F.col("sync_time").alias("last_success_at"),
-        "next_success_at",
+        F.col("next_sync").alias("next_success_at"),
         F.timestamp_micros(F.unix_micros("sync_time") + allowed).alias("delayed_from"),
         "sync_frequency",
         whole_units(gap, MINUTE).alias("gap_minutes"),

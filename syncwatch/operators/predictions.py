@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from syncwatch.functions.times import instant
 from syncwatch.operators.scoring import is_breach, with_verdicts
 from syncwatch.operators.totals import QUANTILE_ACCURACY
-from syncwatch.schemas import FORECAST, PREDICTIONS, ROW_KEY, SERIES_KEY
+from syncwatch.schemas import FORECAST, ROW_KEY, SERIES_KEY
 from syncwatch.settings import DEFAULT_ALERTS, DEFAULT_MODELS, AlertSettings, ModelSettings
 
 ALERT_TYPE = "ml_anomaly"
 DEFAULT_REASON = "ML anomaly detected"
 
-# What scoring a sync again overwrites. Its count and its alerted flag stay as first stored.
-RESCORED_COLUMNS = ["scored_at", "anomaly_score", "is_anomaly", *FORECAST, "alert_reasons"]
-
 
 def net_scores(feed: DataFrame) -> DataFrame:
     """The net effect of applying a feed in order: each key's first count and its last scores."""
@@ -27,41 +24,39 @@ def net_scores(feed: DataFrame) -> DataFrame:
     )
     # The reasons speak of the count that the last row was scored with.
     verdicts = with_verdicts(net.select(*ROW_KEY, "first_count", "last.*"))
-    return verdicts.withColumn("rows_updated", F.col("first_count"))
-
+    return verdicts.drop("rows_updated").withColumnRenamed("first_count", "rows_updated")
 
-def merge_scores(stored: DataFrame, scores: DataFrame) -> DataFrame:
-    """The stored predictions with one new score per key merged in. New nulls overwrite too."""
-    old = stored.select(*ROW_KEY, F.struct("*").alias("old"))
-    new = scores.select(*ROW_KEY, F.struct("rows_updated", *RESCORED_COLUMNS).alias("new"))
-    is_stored, is_scored = F.col("old").isNotNull(), F.col("new").isNotNull()
 
-    def pick(name: str, use_new: Column) -> Column:
-        return F.when(use_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
+def rescored(stored: DataFrame, scores: DataFrame) -> DataFrame:
+    """The predictions that one new score per key inserts or updates, as `merge_action` says.
 
+    A score overwrites the stored one, even with nulls, but the count and the alerted flag stay
+    as they were stored. `rows_scored` is the count that the new score was made for.
+    """
+    first = F.struct("prediction_id", "rows_updated", "alerted").alias("first")
+    is_new = F.col("first").isNull()
+    count = F.col("rows_scored")
+    joined = scores.withColumnRenamed("rows_updated", "rows_scored").join(
+        stored.select(*ROW_KEY, first), ROW_KEY, "left"
+    )
     merged = {
-        "prediction_id": F.col("old.prediction_id"),
-        "rows_updated": pick("rows_updated", ~is_stored),
-        "alerted": F.when(is_stored, F.col("old.alerted")).otherwise(False),
-        **{name: pick(name, is_scored) for name in RESCORED_COLUMNS},
+        "prediction_id": F.col("first.prediction_id"),
+        "rows_updated": F.when(is_new, count).otherwise(F.col("first.rows_updated")),
+        "alerted": ~is_new & F.col("first.alerted"),
+        "merge_action": F.when(is_new, "inserted").otherwise("updated"),
     }
-    return old.join(new, ROW_KEY, "full").withColumns(merged).select(*PREDICTIONS)
+    return joined.withColumns(merged).drop("first")
 
 
-def with_acknowledgements(predictions: DataFrame, log: DataFrame) -> DataFrame:
-    """Set `alerted` on the predictions whose alert is in the log.
+def acknowledged(predictions: DataFrame, log: DataFrame) -> DataFrame:
+    """The predictions whose alert is in the log, with `alerted` set.
 
     `newly_alerted` says whether that changed the flag, and `first_fired_at` when it first fired.
     """
     fired = log.where(F.col("alert_type") == ALERT_TYPE).groupBy(*ROW_KEY)
-    matched = F.col("first_fired_at").isNotNull()
-    return predictions.join(
-        fired.agg(F.min("fired_at").alias("first_fired_at")), ROW_KEY, "left"
-    ).withColumns(
-        {
-            "alerted": matched | F.col("alerted"),
-            "newly_alerted": matched & ~F.col("alerted").eqNullSafe(True),
-        }
+    matched = predictions.join(fired.agg(F.min("fired_at").alias("first_fired_at")), ROW_KEY)
+    return matched.withColumns(
+        {"alerted": F.lit(True), "newly_alerted": ~F.col("alerted").eqNullSafe(True)}
     )
 
 

@@ -6,66 +6,91 @@ the oversized ones down a path that splits them.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from syncwatch.functions.times import HOUR, period_number
 from syncwatch.sources.scratch import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.syncwatch.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_KEYS = 100_000
 
+Step = Callable[[DataFrame], DataFrame]
 Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task and the `pieces` each needs, or None."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    pieces = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-    oversized = pieces.where(F.col("pieces") > 1)
-    found = oversized.count()
-    if not found:
-        return None
-    oversized = checkpointed(oversized)
-    return F.broadcast(oversized) if found <= MAX_BROADCAST_KEYS else oversized
+@dataclass(frozen=True)
+class GroupSizes:
+    """Which values of a key have too many rows for one task.
+
+    Attributes:
+        oversized: Those keys with the `pieces` that each needs, or None if there are none.
+    """
+
+    key: list[str]
+    oversized: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "GroupSizes":
+        """Count the rows of each key. The answer also holds for any subset of them."""
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        pieces = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
+        oversized = pieces.where(F.col("pieces") > 1)
+        found = oversized.count()
+        if not found:
+            return cls(list(key))
+        oversized = checkpointed(oversized)
+        return cls(list(key), F.broadcast(oversized) if found <= MAX_BROADCAST_KEYS else oversized)
+
+    def process(self, rows: DataFrame, whole: Step, in_pieces: Step) -> DataFrame:
+        """Apply `whole` to the rows of ordinary groups and `in_pieces` to all others."""
+        if self.oversized is None:
+            return whole(rows)
+        ordinary = whole(rows.join(self.oversized, self.key, "left_anti"))
+        return ordinary.unionByName(in_pieces(rows.join(self.oversized, self.key, "left_semi")))
 
 
-def colocated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows partitioned by key, so that several steps share one shuffle, if that is safe.
+def in_one_shuffle(rows: DataFrame, key: Sequence[str], steps: Step) -> DataFrame:
+    """Apply steps that all group by at least this key, shuffling ordinary groups only once.
 
-    With an oversized group they are left as they are, and each step pre-aggregates for itself.
+    Oversized groups are left where they are, so that each step pre-aggregates them for itself.
     """
-    return rows.repartition(*key) if oversized_groups(rows, key) is None else rows
+    return GroupSizes.of(rows, key).process(rows, lambda part: steps(part.repartition(*key)), steps)
 
 
 def windowed_in_slices(
     rows: DataFrame,
     key: Sequence[str],
-    time: str,
     derive: Derivation,
     *,
     before: int = 0,
     after: int = 0,
-    slice_length: int = HOUR,
+    slices: Column | None = None,
 ) -> DataFrame:
-    """The result of `derive` over a window by key and time, without one task taking a whole key.
+    """The result of `derive` over each key by `sync_time`, without one task taking a whole key.
 
     Times must be unique within a key, and `derive` may look at most `before` rows back and
-    `after` rows ahead. Each key is cut into slices of time. Rows whose frame lies within their
-    slice are finished there. Only the few rows at the ends of each slice meet in a second
-    window by key, whose size is bounded by the calendar however many rows the key has.
+    `after` rows ahead. Each key is cut into stretches of time: those that `slices` names, or
+    else ones of about equal size. Rows whose frame lies within their slice are finished there.
+    Only the few rows at the ends of each slice meet in a second window by key.
     """
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(time)
+    if slices is None:
+        # Ranges come from a sample, so they are fixed before two branches rely on them.
+        ranges = rows.repartitionByRange(*key, "sync_time")
+        rows = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
+    else:
+        rows = rows.withColumn("_slice", slices)
+    in_slice = Window.partitionBy(*key, "_slice").orderBy("sync_time")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.row_number().over(in_slice)
-    sliced = rows.withColumn("_slice", period_number(time, slice_length)).withColumns(
+    placed = rows.withColumns(
         {"_behind": position - 1, "_ahead": F.count("*").over(whole_slice) - position}
     )
     frame_fits = (F.col("_behind") >= before) & (F.col("_ahead") >= after)
-    ends = sliced.where(F.least("_behind", "_ahead") < before + after)
+    ends = placed.where(F.least("_behind", "_ahead") < before + after)
 
-    inner = derive(sliced, in_slice).where(frame_fits)
-    outer = derive(ends, Window.partitionBy(*key).orderBy(time)).where(~frame_fits)
+    inner = derive(placed, in_slice).where(frame_fits)
+    outer = derive(ends, Window.partitionBy(*key).orderBy("sync_time")).where(~frame_fits)
     return inner.unionByName(outer).drop("_slice", "_behind", "_ahead")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import instant
-from syncwatch.operators.skew import oversized_groups
-from syncwatch.schemas import ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.operators.skew import GroupSizes
+from syncwatch.schemas import MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS, ModelSettings
 
 # The features that a forest sees, in order.
@@ -43,29 +43,37 @@ def available_inputs(features: DataFrame) -> list[str]:
     return [name for name in MODEL_INPUTS if name in features.columns]
 
 
-def standardize(features: DataFrame, settings: ModelSettings = DEFAULT_MODELS) -> DataFrame:
+def standardize(
+    features: DataFrame, settings: ModelSettings = DEFAULT_MODELS, sizes: GroupSizes | None = None
+) -> DataFrame:
     """The inputs of every series with enough rows, centred and scaled within that series.
 
-    A missing value counts as 0, and an input that is constant in its series becomes 0.
+    A missing value counts as 0, and an input that is constant in its series becomes 0. `sizes`
+    spares counting the series.
     """
     inputs = available_inputs(features)
-    values = features.select(*ROW_KEY, *inputs).fillna(0, inputs)
     moments = {
         "samples": F.count("*"),
         **{f"{name}_mean": F.avg(name) for name in inputs},
         **{f"{name}_spread": F.stddev_pop(name) for name in inputs},
     }
-    if oversized_groups(features, SERIES_KEY) is None:
+
+    def by_window(rows: DataFrame) -> DataFrame:
         series = Window.partitionBy(*SERIES_KEY)
-        described = values.withColumns({name: m.over(series) for name, m in moments.items()})
-    else:
-        per_series = values.groupBy(*SERIES_KEY).agg(*(m.alias(n) for n, m in moments.items()))
-        described = values.join(per_series, SERIES_KEY)
+        return rows.withColumns({name: moment.over(series) for name, moment in moments.items()})
+
+    def by_join(rows: DataFrame) -> DataFrame:
+        # Merging partial moments can leave a constant input with a tiny spread.
+        spreads = {f"{n}_spread": F.when(F.min(n) < F.max(n), F.stddev_pop(n)) for n in inputs}
+        columns = [moment.alias(name) for name, moment in (moments | spreads).items()]
+        return rows.join(rows.groupBy(*SERIES_KEY).agg(*columns), SERIES_KEY)
 
     def scaled(name: str) -> Column:
         value = F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread")
         return F.when(F.abs(value) >= NEGLIGIBLE, value).otherwise(0.0).alias(name)
 
+    values = features.select(*ROW_KEY, *inputs).fillna(0, inputs)
+    described = (sizes or GroupSizes.of(values, SERIES_KEY)).process(values, by_window, by_join)
     eligible = described.where(F.col("samples") >= settings.min_samples)
     return eligible.select(*ROW_KEY, *map(scaled, inputs))
 
@@ -89,11 +97,29 @@ def model_index(forests: DataFrame, forecasts: DataFrame, *columns: str) -> Data
     return by_series.unionByName(by_connector.select(*by_series.columns))
 
 
+def training_outcomes(groups: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
+    """Each group as `trained` if the store holds a model of it from this run, else `skipped`."""
+    fresh = stored.where(F.col("trained_at") == instant(as_of))
+    outcome = F.when(F.col("trained_at").isNull(), "skipped").otherwise("trained")
+    return groups.join(fresh, MODEL_KEY, "left").withColumn("outcome", outcome)
+
+
+def training_summary(outcomes: DataFrame) -> DataFrame:
+    """Per kind of model, how many were trained and skipped, and the samples they learned from."""
+    trained = F.col("outcome") == "trained"
+    return outcomes.groupBy("model_type").agg(
+        F.count_if(trained).alias("trained"),
+        F.count_if(~trained).alias("skipped"),
+        F.sum(F.when(trained, F.col("samples")).otherwise(0)).alias("samples"),
+    )
+
+
 def eligibility(
     reports: DataFrame, as_of: datetime, settings: ModelSettings = DEFAULT_MODELS
 ) -> DataFrame:
     """Per connector, which models a training run at `as_of` would fit and which it would skip."""
-    recent_time = F.when(F.col("sync_time") >= instant(as_of - settings.lookback), F.col("sync_time"))
+    time = F.col("sync_time")
+    recent_time = F.when(time >= instant(as_of - settings.lookback), time)
     recent, enough = F.col("recent"), F.col("recent") >= settings.min_samples
     forests = (
         reports.groupBy(*SERIES_KEY)

@@ -1,32 +1,28 @@
 """Filling a new warehouse with the tables of an existing installation."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from syncwatch.operators.facts import reports_from_records
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
+from syncwatch.plans.steps import in_parallel
 from syncwatch.sources.inputs import read_table
-from syncwatch.sources.store import KeyedTable
 from syncwatch.sources.warehouse import Warehouse
 
 
-def _fill_if_empty(table: KeyedTable, rows: DataFrame) -> None:
-    if table.is_empty():
-        table.replace_partitions(rows)
-
-
 def _import_records(warehouse: Warehouse, records: DataFrame) -> None:
     merge_reports(warehouse, reports_from_records(records))
 
 
 def _import_predictions(warehouse: Warehouse, predictions: DataFrame) -> None:
-    _fill_if_empty(warehouse.predictions, predictions)
+    warehouse.predictions.fill(predictions)
 
 
 def _import_connectors(warehouse: Warehouse, connectors: DataFrame) -> None:
-    _fill_if_empty(warehouse.connectors, connectors)
+    warehouse.connectors.fill(connectors)
 
 
 def _import_log(warehouse: Warehouse, log: DataFrame) -> None:
@@ -44,6 +40,7 @@ IMPORTERS = {
 
 def import_tables(warehouse: Warehouse, folder: str, names: Iterable[str] = IMPORTERS) -> Warehouse:
     """Copy input tables into the warehouse. Importing again undoes nothing that jobs have done."""
-    for name in names:
-        IMPORTERS[name](warehouse, read_table(warehouse.spark, folder, name))
+    spark = warehouse.spark
+    tables = {name: read_table(spark, folder, name) for name in names}
+    in_parallel(spark, *(partial(IMPORTERS[name], warehouse, tables[name]) for name in tables))
     return warehouse

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from syncwatch.functions.times import hour_partition
 from syncwatch.operators.facts import has_reports, reports_from_snapshots
 from syncwatch.operators.features import feature_corrections, series_features
+from syncwatch.operators.skew import GroupSizes
 from syncwatch.operators.snapshots import in_hours, parse_snapshot_files
-from syncwatch.plans.report import JobReport, job_report
-from syncwatch.schemas import FEATURE_ROW, HOURLY_FEATURES
-from syncwatch.sources.scratch import cached, checkpointed
+from syncwatch.plans.report import JobReport, job_report, summary_lines
+from syncwatch.schemas import FEATURE_ROW, HOURLY_FEATURES, REJECTED_FILES, SERIES_KEY
+from syncwatch.sources.scratch import cached
 from syncwatch.sources.store import no_rows, read_parquet
 from syncwatch.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ def screened_snapshots(warehouse: Warehouse, files: DataFrame) -> Iterator[DataF
     is_bad = F.col("verdict") != "ok"
     parsed = parse_snapshot_files(files).withColumn("payload", F.when(is_bad, F.col("payload")))
     with cached(parsed):
-        warehouse.rejected_files.upsert(parsed.where(is_bad))
+        warehouse.rejected_files.upsert(parsed.where(is_bad).select(*REJECTED_FILES))
         yield parsed
 
 
@@ -50,25 +51,22 @@ def run_hourly_features(
     spark, path = warehouse.spark, warehouse.hourly_features_path
     with screened_snapshots(warehouse, landed_files(warehouse, first_hour, last_hour)) as parsed:
         reports = reports_from_snapshots(parsed).withColumn("dt", hour_partition("object_key"))
-        features = series_features(reports, within=["dt"]).select(*HOURLY_FEATURES)
-        writer = features.write.option("partitionOverwriteMode", "dynamic")
+        features = series_features(reports, GroupSizes.of(reports, ["dt", *SERIES_KEY]))
+        writer = features.select(*HOURLY_FEATURES).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode="overwrite", partitionBy="dt")
-        files = checkpointed(_files_per_hour(parsed))
+        hours = summary_lines(_files_per_hour(parsed))
 
     # Spark overwrites only partitions that get rows, so an hour without any is emptied here.
-    hours = files.collect()
     for hour in hours:
-        if not hour.with_syncs:
-            no_rows(spark, FEATURE_ROW).write.parquet(f"{path}/dt={hour.dt}", mode="overwrite")
+        hour["path"] = f"{path}/dt={hour['dt']}"
+        if not hour["with_syncs"]:
+            no_rows(spark, FEATURE_ROW).write.parquet(hour["path"], mode="overwrite")
 
-    in_run = F.col("dt").isin([hour.dt for hour in hours])
+    in_run = F.col("dt").isin([hour["dt"] for hour in hours])
     written = read_parquet(spark, path, HOURLY_FEATURES).where(in_run)
-    summary = (
-        files.join(written.groupBy("dt").agg(F.count("*").alias("rows_written")), "dt", "left")
-        .fillna(0)
-        .withColumn("path", F.concat(F.lit(f"{path}/dt="), "dt"))
-    )
-    return job_report("hourly_features", summary, features=written)
+    counts = dict(written.groupBy("dt").count().collect())
+    lines = [hour | {"rows_written": counts.get(hour["dt"], 0)} for hour in hours]
+    return JobReport("hourly_features", True, lines, {"features": written})
 
 
 def run_feature_merge(
@@ -83,15 +81,17 @@ def run_feature_merge(
         return job_report("feature_merge", _files_per_hour(parsed))
 
 
-def merge_reports(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
-    """Merge new, late or restated reports into the feature store, and return the rows written."""
+def merge_reports(warehouse: Warehouse, reports: DataFrame, run: str | None = None) -> DataFrame:
+    """Merge new, late or restated reports into the feature store, and return the rows written.
+
+    Merging the same reports again writes nothing. Under the same `run` name, it also returns
+    the rows that the first attempt wrote.
+    """
     store = warehouse.features
-    if store.is_empty():
-        store.replace_partitions(series_features(reports))
+    if run is None and store.is_empty():
+        store.fill(series_features(reports))
         return store.read()
-    corrections = checkpointed(feature_corrections(store.read(), reports))
-    store.upsert(corrections)
-    return corrections
+    return store.upsert(feature_corrections(store.versions(), reports), run)
 
 
 def _files_per_hour(parsed: DataFrame) -> DataFrame:

@@ -37,14 +37,13 @@ def run_ingest(
 
 def land_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Put snapshot files into their hourly folders, replacing older ones of the same name."""
-    if warehouse.snapshots.is_empty():
-        warehouse.snapshots.replace_partitions(files)
-    else:
-        warehouse.snapshots.upsert(files, merge_uploads)
+    raw = warehouse.snapshots
+    if not raw.is_empty():
+        files = merge_uploads(raw.read_partitions_of(files), files)
+    raw.replace_partitions(files)
 
 
 def refresh_connectors(warehouse: Warehouse, snapshots: DataFrame, as_of: datetime) -> DataFrame:
     """Bring the connector dimension up to date, and return the rows inserted or updated."""
     changes = dimension_changes(warehouse.connectors.read(), newest_snapshots(snapshots), as_of)
-    warehouse.connectors.upsert(changes)
-    return changes
+    return warehouse.connectors.upsert(changes)

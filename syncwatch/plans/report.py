@@ -1,7 +1,6 @@
 """What a job tells its caller."""
 
 import json
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from syncwatch.sources.warehouse import JSON_OPTIONS
 
-logger = logging.getLogger("syncwatch")
-
 
 @dataclass(frozen=True)
 class JobReport:
@@ -23,18 +20,22 @@ class JobReport:
     outputs: dict[str, DataFrame] = field(default_factory=dict)
 
     def to_json(self) -> str:
+        """The report as one line, without its outputs."""
         return json.dumps({"job": self.job, "ok": self.ok, "lines": self.lines})
 
 
+def summary_lines(summary: DataFrame) -> list[dict]:
+    """Collect a summary that has one row per poll, hour or kind of model, with times as text."""
+    texts = summary.select(F.to_json(F.struct("*"), JSON_OPTIONS)).collect()
+    return [json.loads(text) for (text,) in sorted(texts)]
+
+
 def job_report(
     job: str,
     summary: DataFrame,
     passed: Callable[[list[dict]], bool] = lambda lines: True,
     **outputs: DataFrame,
 ) -> JobReport:
-    """Collect and log a summary that has one row per poll, hour or kind of model."""
-    texts = summary.select(F.to_json(F.struct("*"), JSON_OPTIONS)).collect()
-    lines = [json.loads(text) for (text,) in sorted(texts)]
-    report = JobReport(job, passed(lines), lines, outputs)
-    logger.log(logging.INFO if report.ok else logging.WARNING, report.to_json())
-    return report
+    """A report with the summary's lines, which is ok if they have `passed`."""
+    lines = summary_lines(summary)
+    return JobReport(job, passed(lines), lines, outputs)

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncwatch.functions.times import as_utc
 from syncwatch.operators.facts import reports_from_records, winning_reports
+from syncwatch.operators.features import series_features
+from syncwatch.operators.skew import GroupSizes
 from syncwatch.operators.snapshots import flatten_connector
+from syncwatch.operators.training import MODEL_INPUTS, in_period
 from syncwatch.plans.bootstrap import import_tables
+from syncwatch.schemas import ROW_KEY, SERIES_KEY
 from syncwatch.sources.inputs import read_table
 from syncwatch.sources.warehouse import Warehouse
 
@@ -31,6 +35,15 @@ def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     return winning_reports(read_reports(spark, folder))
 
 
+def read_features(
+    spark: SparkSession, folder: str, since: datetime
+) -> tuple[DataFrame, GroupSizes]:
+    """The model inputs from a time on, which still see older history, and their series' sizes."""
+    reports = read_reports(spark, folder)
+    sizes = GroupSizes.of(reports, SERIES_KEY)
+    return in_period(series_features(reports, sizes), since).select(*ROW_KEY, *MODEL_INPUTS), sizes
+
+
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The typed snapshots, with the connector's fields as flat columns."""
     return flatten_connector(read_table(spark, folder, "connector_snapshots"))

@@ -9,7 +9,14 @@ from syncwatch.functions.times import DAY, micros_between
 from syncwatch.operators import facts, features, totals, training
 from syncwatch.plans.features import merge_reports, run_feature_merge, run_hourly_features
 from syncwatch.plans.training import training_rows
-from syncwatch.queries.common import AS_OF, read_facts, read_reports, read_snapshots, warehouse_with
+from syncwatch.queries.common import (
+    AS_OF,
+    read_facts,
+    read_features,
+    read_reports,
+    read_snapshots,
+    warehouse_with,
+)
 from syncwatch.schemas import FEATURE_ROW, ROW_KEY
 from syncwatch.settings import DEFAULT_MODELS
 from syncwatch.sources.warehouse import Warehouse
@@ -61,9 +68,9 @@ def late_feature_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feature rows that change when records over a day late are applied."""
     warehouse, reports = Warehouse.scratch(spark), read_reports(spark, folder)
     is_late = micros_between("sync_time", "ingested_at") > DAY
-    before = merge_reports(warehouse, reports.where(~is_late))
+    merge_reports(warehouse, reports.where(~is_late))
     corrections = merge_reports(warehouse, reports.where(is_late))
-    return features.describe_corrections(before, corrections).select(
+    return corrections.where(F.col("change_kind") != "confirmed").select(
         *ROW_KEY,
         "change_kind",
         "old_rows_updated",
@@ -82,8 +89,8 @@ def training_window(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 
 def feature_standardize(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The training matrix: the lookback's model inputs, centred and scaled within each series."""
-    since = as_of - DEFAULT_MODELS.lookback
-    return training.standardize(training.in_period(sync_features(spark, folder), since))
+    rows, sizes = read_features(spark, folder, since=as_of - DEFAULT_MODELS.lookback)
+    return training.standardize(rows, sizes=sizes)
 
 
 def training_eligibility(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,14 +5,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwatch.operators import forecast, scoring
-from syncwatch.operators.forest import score_with_forests
-from syncwatch.operators.training import MODEL_INPUTS, in_period, model_index
+from syncwatch.operators import forecast, forest, scoring, training
+from syncwatch.operators.training import in_period, model_index
 from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training, train_forecasts, train_forests
-from syncwatch.queries.common import AS_OF, at_hour, warehouse_with
+from syncwatch.queries.common import AS_OF, at_hour, read_features, warehouse_with
 from syncwatch.queries.features import connector_totals, sync_features
-from syncwatch.schemas import FORECAST, FOREST_SCORES, MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.schemas import FOREST_SCORES, MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS
 from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
@@ -23,49 +22,40 @@ HELD_OUT_DAYS = 7
 EARLIER_TRAINING = datetime(2025, 2, 1, TRAINING_HOUR, tzinfo=timezone.utc)
 
 
-def _inputs_since(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
-    features = in_period(sync_features(spark, folder), since)
-    return checkpointed(features.select(*ROW_KEY, *MODEL_INPUTS))
-
-
 def _totals_since(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
     return in_period(connector_totals(spark, folder), since).select(*SYNC_KEY, "rows_total")
 
 
 def forest_train(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fit and store an isolation forest for every table with enough history, and describe each."""
-    rows = _inputs_since(spark, folder, as_of - LOOKBACK)
-    return train_forests(Warehouse.scratch(spark), rows, as_of).select(
+    rows, sizes = read_features(spark, folder, since=as_of - LOOKBACK)
+    return train_forests(Warehouse.scratch(spark), rows, as_of, sizes=sizes).select(
         *SERIES_KEY, "samples", "trees", "tree_rows", "depth_limit", "deepest", "cut", "flagged"
     )
 
 
 def forest_score_history(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every sync of the training period scored by its table's forest, to find past anomalies."""
-    rows = _inputs_since(spark, folder, as_of - LOOKBACK)
-    forests = train_forests(Warehouse.scratch(spark), rows, as_of)
-    return (
-        score_with_forests(rows, forests)
-        .where("has_model")
-        .select(
-            *ROW_KEY,
-            "rows_updated",
-            "z_score",
-            "anomaly_score",
-            "is_anomaly",
-            scoring.confidence().alias("confidence"),
-            F.lit(DEFAULT_MODELS.reported_threshold).alias("threshold"),
-        )
+    rows, sizes = read_features(spark, folder, since=as_of - LOOKBACK)
+    return forest.score_training_rows(rows, sizes=sizes).select(
+        *ROW_KEY,
+        "rows_updated",
+        "z_score",
+        "anomaly_score",
+        "is_anomaly",
+        scoring.confidence().alias("confidence"),
+        F.lit(DEFAULT_MODELS.reported_threshold).alias("threshold"),
     )
 
 
 def forest_score_unseen(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last week's syncs scored by stored forests that were trained before it."""
     cutoff = at_hour(as_of, 0, HELD_OUT_DAYS)
-    rows = _inputs_since(spark, folder, cutoff - LOOKBACK)
+    rows, sizes = read_features(spark, folder, since=cutoff - LOOKBACK)
+    rows = checkpointed(rows)
     earlier = in_period(rows, cutoff - LOOKBACK, cutoff)
-    forests = train_forests(Warehouse.scratch(spark), earlier, cutoff)
-    return score_with_forests(in_period(rows, cutoff), forests).select(*FOREST_SCORES)
+    forests = train_forests(Warehouse.scratch(spark), earlier, cutoff, sizes=sizes)
+    return forest.score_with_forests(in_period(rows, cutoff), forests, sizes).select(*FOREST_SCORES)
 
 
 def forecast_fit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -115,6 +105,11 @@ def daily_training_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     return report.outputs["outcomes"].select(*columns)
 
 
+def training_summary(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Run the training job, and count the models of each kind that it trained and skipped."""
+    return training.training_summary(daily_training_job(spark, folder, as_of))
+
+
 def model_store_refresh(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF, earlier: datetime = EARLIER_TRAINING
 ) -> DataFrame:

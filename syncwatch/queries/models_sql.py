@@ -30,6 +30,12 @@ SELECT *, if(samples >= 30, 'trained', 'skipped') AS outcome,
 FROM ({_training_groups(AS_OF)})
 """
 
+TRAINING_SUMMARY = f"""
+SELECT model_type, count(trained_at) AS trained, count(*) - trained AS skipped,
+       coalesce(sum(samples) FILTER (outcome = 'trained'), 0)::BIGINT AS samples
+FROM ({DAILY_TRAINING_JOB}) GROUP BY model_type
+"""
+
 MODEL_STORE_REFRESH = f"""
 SELECT model_type, connector_id, table_name, trained_at, samples, last_sync_time,
        CASE WHEN count(*) OVER model = 2 THEN 'replaced'

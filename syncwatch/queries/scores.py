@@ -54,12 +54,10 @@ def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def prediction_acknowledge(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction table after marking the rows whose alert is in the log."""
     warehouse = warehouse_with(spark, folder, "ml_predictions")
-    log = read_table(spark, folder, "alert_log")
-    notes = predictions.with_acknowledgements(warehouse.predictions.read(), log)
-    acknowledge(warehouse, log)
+    marked = acknowledge(warehouse, read_table(spark, folder, "alert_log"))
+    notes = marked.select("prediction_id", "newly_alerted", "first_fired_at")
     stored = warehouse.predictions.read().select("prediction_id", *ROW_KEY, "is_anomaly", "alerted")
-    notes = notes.select("prediction_id", "newly_alerted", "first_fired_at")
-    return stored.join(notes, "prediction_id")
+    return stored.join(notes, "prediction_id", "left").fillna({"newly_alerted": False})
 
 
 def pending_ml_alerts(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -18,10 +18,11 @@ SELECT *, coalesce(anomaly_score < 0, false) AS is_anomaly,
        is_anomaly OR breach AS is_alert,
        if(is_anomaly, [format('ML anomaly detected (score={{:.3f}}, confidence={{:.1f}}%)',
                               anomaly_score, confidence * 100)], [])
-       || if(breach, [format('Outside forecast bounds (actual={{:,}}, expected={{}} [{{}}–{{}}])',
-                             rows_updated, {_whole_number("forecast_value")},
-                             {_whole_number("forecast_lower")},
-                             {_whole_number("forecast_upper")})], []) AS alert_reasons
+       || if(breach AND forecast_value + forecast_lower + forecast_upper IS NOT NULL,
+             [format('Outside forecast bounds (actual={{:,}}, expected={{}} [{{}}–{{}}])',
+                     rows_updated, {_whole_number("forecast_value")},
+                     {_whole_number("forecast_lower")},
+                     {_whole_number("forecast_upper")})], []) AS alert_reasons
 FROM (SELECT DISTINCT * FROM score_feed)
 """
 

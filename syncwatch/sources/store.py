@@ -1,11 +1,11 @@
 """Tables on plain files that a stopped job cannot leave half written.
 
-Every write goes to a new numbered folder, which counts once Spark has put `_SUCCESS` in it.
-Nothing is changed in place or deleted, so a DataFrame keeps showing the table as it was when
-read, and a job may write a table from that same table. Each table has one writer at a time.
+Every write is an ordinary DataFrame write to a new numbered folder, which counts once Spark has
+put `_SUCCESS` in it. Nothing is changed in place or deleted, so a DataFrame keeps showing the
+table as it was when read, and a job may write a table from that same table. One job at a time
+may change a table's rows.
 """
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 from posixpath import basename, dirname
@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import hour_label
+from syncwatch.operators.rows import first_per_key
 from syncwatch.schemas import Schema, ddl
 from syncwatch.sources.files import glob
-from syncwatch.sources.scratch import cached
+
+_PATCH = "patch"
+_COMPACTED = "compacted-to-"
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -35,8 +38,27 @@ def _period(folder: str) -> str:
     return basename(folder).removeprefix("dt=")
 
 
+def _number(write: str) -> int:
+    return int(basename(write).partition("-")[0])
+
+
+def _label(write: str) -> str:
+    return basename(write).partition("-")[2]
+
+
+def _is_patch(write: str) -> bool:
+    return _label(write).startswith(_PATCH)
+
+
+def _open_patches(writes: list[str]) -> list[str]:
+    """The patches among these writes that have not been compacted yet."""
+    marks = (_label(write).partition(_COMPACTED)[2] for write in writes)
+    done = max((int(mark) for mark in marks if mark), default=0)
+    return [write for write in writes if _is_patch(write) and _number(write) > done]
+
+
 @dataclass(frozen=True, eq=False)
-class _Table:
+class Table:
     """Rows in folders `<path>/<number>-<label>/dt=<period>`.
 
     `period` gives the date or hour at which a row's partition starts. A table without one has
@@ -51,113 +73,161 @@ class _Table:
     options: dict[str, str] = field(default_factory=dict)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
-        """The table, without the partitions that lie wholly outside the two times."""
-        folders = self._current_folders()
+        """The table, without opening the partitions that lie wholly outside the two times."""
+        writes = self._writes()
+        folders = self._current_partitions(writes)
         if since and self.period is not None:
             start = hour_label(since)
             first = max((p for p in map(_period, folders) if p <= start), default=start)
             folders = [folder for folder in folders if _period(folder) >= first]
         if until and self.period is not None:
             folders = [folder for folder in folders if _period(folder) <= hour_label(until)]
-        return self._load(folders)
+        return self._rows_in(folders, writes)
+
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The table, opening only the partitions that these rows fall in."""
+        return self._partitions_of(rows, self._writes())
 
     def is_empty(self) -> bool:
-        """Whether no row has been written yet."""
-        return not self._finished_folders()
+        """Whether nothing has been written yet."""
+        return not self._writes()
 
-    def _finished_writes(self) -> list[str]:
+    def superseded_folders(self) -> list[str]:
+        """What no new reader needs, and housekeeping may remove once no job is running."""
+        writes = self._writes()
+        replaced = set(self._partitions(writes)) - set(self._current_partitions(writes))
+        compacted = set(filter(_is_patch, writes)) - set(_open_patches(writes))
+        return sorted(replaced | compacted)
+
+    def _writes(self) -> list[str]:
+        """The finished writes, oldest first. An operation lists them once, to see one state."""
         return [dirname(marker) for marker in glob(self.spark, f"{self.path}/*/_SUCCESS")]
 
-    def _finished_folders(self) -> list[str]:
-        finished = set(self._finished_writes())
+    def _labelled(self, label: str) -> str | None:
+        return next((write for write in self._writes() if _label(write) == label), None)
+
+    def _partitions(self, writes: list[str]) -> list[str]:
+        finished = set(writes)
         folders = glob(self.spark, f"{self.path}/*/dt=*") if finished else []
         return [folder for folder in folders if dirname(folder) in finished]
 
-    def _current_folders(self) -> list[str]:
-        return self._finished_folders()
+    def _current_partitions(self, writes: list[str]) -> list[str]:
+        return list({_period(folder): folder for folder in self._partitions(writes)}.values())
+
+    def _partitions_of(self, rows: DataFrame, writes: list[str]) -> DataFrame:
+        periods = {str(row.dt) for row in rows.select(self._partition()).distinct().collect()}
+        folders = [f for f in self._current_partitions(writes) if _period(f) in periods]
+        return self._rows_in(folders, writes)
 
     def _partition(self) -> Column:
         return (F.lit("all") if self.period is None else self.period).alias("dt")
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
-        if not paths:
-            return no_rows(self.spark, self.schema)
+    def _rows_in(self, partitions: list[str], writes: list[str]) -> DataFrame:
+        return self._load(partitions, self.schema)
+
+    def _load(self, folders: list[str], schema: Schema) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.options(**self.options, recursiveFileLookup="true")
-        return reader.load(paths, self.file_format, ddl(self.schema))
+        return reader.load(folders, self.file_format, ddl(schema))
 
-    def _write(self, rows: DataFrame, label: str) -> None:
+    def _new_folder(self, label: str) -> str:
         attempts = glob(self.spark, f"{self.path}/[0-9]*-*")
-        number = int(basename(attempts[-1]).partition("-")[0]) + 1 if attempts else 1
-        columns = [F.col(name).cast(kind) for name, kind in self.schema.items()]
-        rows = rows.select(*columns, self._partition())
-        if self.period is not None:
-            # Small partitions share a task and large ones are split, so files come out even.
-            rows = rows.hint("rebalance", "dt")
-        (
-            rows.write.options(**self.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{number:08d}-{label}", self.file_format, partitionBy="dt")
-        )
+        return f"{self.path}/{max(map(_number, attempts), default=0) + 1:08d}-{label}"
 
+    def _save(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        writer = rows.write.options(**self.options)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.file_format, partitionBy=partition_by)
 
-@dataclass(frozen=True, eq=False, kw_only=True)
-class KeyedTable(_Table):
-    """One row per key. An upsert writes new copies of only the partitions that it touches.
+    def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
+        casts = (f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items())
+        return rows.selectExpr(*casts, *others)
 
-    The period must follow from the key, so that a row never moves between partitions.
-    """
-
-    key: list[str]
+    def _write_partitions(self, rows: DataFrame, label: str) -> str:
+        rows = self._typed(rows).select("*", self._partition())
+        if self.period is not None:
+            # Small partitions share a task and large ones are split, so files come out even.
+            rows = rows.hint("rebalance", "dt")
+        folder = self._new_folder(label)
+        self._save(rows, folder, "dt")
+        return folder
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Insert or replace rows by key.
 
-        For other rules, `merge(stored, changes)` gives the new content of the touched partitions.
-        """
-        merge = merge or self._replace_by_key
-        if self.is_empty():
-            self.replace_partitions(merge(self._load([]), changes))
-            return
-        with cached(changes):
-            self.replace_partitions(merge(self.read_partitions_of(changes), changes))
+class PartitionedTable(Table):
+    """A table whose partitions are replaced as a whole."""
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make these rows the whole content of the partitions that they fall in."""
-        self._write(rows, "version")
+        self._write_partitions(rows, "version")
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored partitions that these rows fall in."""
-        periods = {str(row.dt) for row in rows.select(self._partition()).distinct().collect()}
-        return self._load(f for f in self._current_folders() if _period(f) in periods)
 
-    def superseded_folders(self) -> list[str]:
-        """Old copies of partitions, which housekeeping may remove once no job is running."""
-        return sorted(set(self._finished_folders()) - set(self._current_folders()))
+class RunLog(Table):
+    """An append-only table to which each named run adds its rows exactly once."""
+
+    def append(self, run: str, rows: DataFrame) -> DataFrame:
+        """Add the rows unless this run has done so before, and return what it added."""
+        return self._load([self._labelled(run) or self._write_partitions(rows, run)], self.schema)
 
-    def _current_folders(self) -> list[str]:
-        return list({_period(folder): folder for folder in self._finished_folders()}.values())
+    def _current_partitions(self, writes: list[str]) -> list[str]:
+        return self._partitions(writes)
 
-    def _replace_by_key(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, self.key, "left_anti").unionByName(changes.select(*self.schema))
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class KeyedTable(Table):
+    """One row per key. The period must follow from the key, so that rows keep their partition.
 
-class RunLog(_Table):
-    """An append-only table to which each named run adds its rows exactly once."""
+    Late reports and idle connectors make every hourly run touch a few rows of every partition.
+    An upsert therefore writes only the rows that it changes, as a *patch* that readers lay over
+    the partitions. Once there are more than `max_patches`, they are compacted into them.
+    """
 
-    def append(self, run: str, rows: DataFrame) -> DataFrame:
-        """Add the rows unless this run has done so before, and return what it added."""
-        if not self._write_of(run):
-            self._write(rows, run)
-        return self.read_run(run)
+    key: list[str]
+    max_patches: int = 24
+
+    def fill(self, rows: DataFrame) -> None:
+        """Give an empty table its first rows. Any other table is left as it is."""
+        if self.is_empty():
+            self._write_partitions(rows, "filled")
 
-    def read_run(self, run: str) -> DataFrame:
-        """The rows that one run added."""
-        return self._load(self._write_of(run))
+    def upsert(self, changes: DataFrame, run: str | None = None) -> DataFrame:
+        """Insert or replace one row per key, and return these rows from storage.
 
-    def _write_of(self, run: str) -> list[str]:
-        return [w for w in self._finished_writes() if basename(w).partition("-")[2] == run]
+        Columns that the table does not have stay in the patch, to say why a row changed. A
+        named run takes effect once: repeating it returns what it changed the first time.
+        """
+        notes = {name: kind for name, kind in changes.dtypes if name not in self.schema}
+        label = f"{_PATCH}-{run}" if run else _PATCH
+        folder = self._labelled(label) if run else None
+        if folder is None:
+            folder = self._new_folder(label)
+            self._save(self._typed(changes, *notes, f"{_number(folder)} AS version"), folder)
+        if len(_open_patches(self._writes())) > self.max_patches:
+            self.compact()
+        return self._load([folder], self.schema | notes)
+
+    def versions(self) -> DataFrame:
+        """Current and replaced rows together; of each key the greatest `version` is current.
+
+        This takes no join, so it suits readers that pick one row per key anyway.
+        """
+        writes = self._writes()
+        folders = [*self._current_partitions(writes), *_open_patches(writes)]
+        return self._load(folders, self.schema | {"version": "int"}).fillna({"version": 0})
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have patches. Other jobs may go on upserting meanwhile."""
+        writes = self._writes()
+        if patches := _open_patches(writes):
+            merged = self._partitions_of(self._load(patches, self.schema), writes)
+            self._write_partitions(merged, f"{_COMPACTED}{_number(patches[-1])}")
+
+    def _rows_in(self, partitions: list[str], writes: list[str]) -> DataFrame:
+        stored, patches = self._load(partitions, self.schema), _open_patches(writes)
+        if not patches:
+            return stored
+        changes = self._load(patches, self.schema | {"version": "int"})
+        unchanged = stored.join(changes, self.key, "left_anti")
+        if len(patches) > 1:
+            changes = first_per_key(changes, self.key, [F.desc("version")])
+        return changes.drop("version").unionByName(unchanged)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from syncwatch import schemas
 from syncwatch.functions.times import hour_partition, utc_date
-from syncwatch.schemas import ROW_KEY, SERIES_KEY, Schema
+from syncwatch.schemas import ROW_KEY, Schema
 from syncwatch.sources.scratch import scratch_folder
-from syncwatch.sources.store import KeyedTable, RunLog
+from syncwatch.sources.store import KeyedTable, PartitionedTable, RunLog, Table
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -23,8 +23,8 @@ class Warehouse:
 
     Attributes:
         root: Any path or URI that all executors can reach.
-        partition_days: Days in one partition of the tables that grow with time. An upsert
-            rewrites whole partitions, so a large fleet wants 1. It is fixed for a root.
+        partition_days: Days in one partition of the tables that grow with time. It is fixed
+            for a root. Reads and compaction take whole partitions, so a large fleet wants 1.
     """
 
     spark: SparkSession
@@ -36,17 +36,16 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> list[Table]:
+        """All tables that are kept as numbered writes."""
+        names = [name for name, member in vars(Warehouse).items() if isinstance(member, property)]
+        return [table for name in names if isinstance(table := getattr(self, name), Table)]
+
     @property
-    def snapshots(self) -> KeyedTable:
+    def snapshots(self) -> PartitionedTable:
         """Raw snapshots in hourly folders, bundled as JSON lines of name, upload time and text."""
-        return self._keyed(
-            "raw",
-            schemas.SNAPSHOT_FILES,
-            ["object_key"],
-            period=hour_partition("object_key"),
-            file_format="json",
-            options=JSON_OPTIONS,
-        )
+        layout = dict(period=hour_partition("object_key"), file_format="json", options=JSON_OPTIONS)
+        return self._partitioned("raw", schemas.SNAPSHOT_FILES, **layout)
 
     @property
     def rejected_files(self) -> KeyedTable:
@@ -65,9 +64,9 @@ class Warehouse:
         return self._by_sync("features", schemas.FEATURES)
 
     @property
-    def facts(self) -> KeyedTable:
-        """The winning report of every sync and table, from which daily totals are kept."""
-        return self._by_sync("facts", schemas.REPORTS)
+    def reports(self) -> RunLog:
+        """The reports that have come through the stream of daily totals."""
+        return self._log("reports", schemas.REPORTS, self._period(utc_date("sync_time")))
 
     @property
     def daily_totals(self) -> KeyedTable:
@@ -77,16 +76,16 @@ class Warehouse:
         return self._keyed("daily_totals", schemas.DAILY_TOTALS, key, period=period)
 
     @property
-    def forests(self) -> KeyedTable:
+    def forests(self) -> PartitionedTable:
         """The latest isolation forest of every series."""
         schema = dict(**schemas.FORESTS, trained_at="timestamp")
-        return self._keyed("models/forests", schema, SERIES_KEY, options=FOREST_OPTIONS)
+        return self._partitioned("models/forests", schema, options=FOREST_OPTIONS)
 
     @property
-    def forecasts(self) -> KeyedTable:
+    def forecasts(self) -> PartitionedTable:
         """The latest forecast model of every connector."""
         schema = dict(**schemas.FORECASTS, trained_at="timestamp")
-        return self._keyed("models/forecasts", schema, ["connector_id"])
+        return self._partitioned("models/forecasts", schema)
 
     @property
     def predictions(self) -> KeyedTable:
@@ -145,6 +144,9 @@ class Warehouse:
     def _period(self, date: Column) -> Column:
         return F.date_sub(date, F.pmod(F.unix_date(date), F.lit(self.partition_days)))
 
+    def _partitioned(self, name: str, schema: Schema, **layout) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/{name}", schema, **layout)
+
     def _keyed(self, name: str, schema: Schema, key: list[str], **layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key=key, **layout)
 

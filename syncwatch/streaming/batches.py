@@ -22,8 +22,14 @@ def for_each_batch(
     Spark repeats an unfinished batch with the same rows and run name, so a step that can be
     repeated takes effect exactly once.
     """
+
+    def run_step(rows: DataFrame, number: int) -> None:
+        # The id lasts as long as the checkpoint. A new one counts its batches from 0 again.
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        step(rows, f"{name}-{stream_id}-{number}")
+
     writer = stream.writeStream.option("checkpointLocation", warehouse.stream_checkpoint(name))
-    return writer.foreachBatch(lambda rows, number: step(rows, f"{name}-{number}"))
+    return writer.foreachBatch(run_step)
 
 
 def replay(

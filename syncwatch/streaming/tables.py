@@ -11,8 +11,10 @@ from syncwatch.functions.times import utc_date
 from syncwatch.operators.facts import reports_from_records, reports_from_snapshots, winning_reports
 from syncwatch.operators.forest import score_with_forests
 from syncwatch.operators.totals import daily_totals
+from syncwatch.operators.training import MODEL_INPUTS
 from syncwatch.plans.features import merge_reports, screened_snapshots
 from syncwatch.plans.scoring import apply_score_feed
+from syncwatch.schemas import FOREST_SCORES, ROW_KEY, SERIES_KEY
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming.batches import for_each_batch
 
@@ -39,9 +41,11 @@ def features_from_records(records: DataFrame, warehouse: Warehouse) -> DataStrea
 def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving records into the feature store, and score every row that they change."""
 
-    def step(batch: DataFrame, _run: str) -> None:
-        changed = merge_reports(warehouse, batch)
-        warehouse.forest_scores.upsert(score_with_forests(changed, warehouse.forests.read()))
+    def step(batch: DataFrame, run: str) -> None:
+        changed = merge_reports(warehouse, batch, run).select(*ROW_KEY, *MODEL_INPUTS)
+        series = changed.select(*SERIES_KEY).distinct()
+        forests = warehouse.forests.read().join(series, SERIES_KEY, "left_semi")
+        warehouse.forest_scores.upsert(score_with_forests(changed, forests).select(*FOREST_SCORES))
 
     return for_each_batch(reports_from_records(records), warehouse, "forest_scores", step)
 
@@ -49,15 +53,12 @@ def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def connector_volumes(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each connector's daily totals. A restated report replaces its predecessor's share."""
 
-    def merge_facts(stored: DataFrame, reports: DataFrame) -> DataFrame:
-        return winning_reports(stored.unionByName(reports))
-
-    def step(batch: DataFrame, _run: str) -> None:
-        warehouse.facts.upsert(batch, merge_facts)
-        day = utc_date("sync_time").alias("day")
-        touched = batch.select("connector_id", day).distinct()
-        facts = warehouse.facts.read_partitions_of(batch).select("*", day)
-        warehouse.daily_totals.upsert(daily_totals(facts.join(touched, touched.columns, "semi")))
+    def step(batch: DataFrame, run: str) -> None:
+        arrived, day = warehouse.reports.append(run, batch), utc_date("sync_time").alias("day")
+        touched = arrived.select("connector_id", day).distinct()
+        known = warehouse.reports.read_partitions_of(arrived).select("*", day)
+        facts = winning_reports(known.join(touched, touched.columns, "left_semi"))
+        warehouse.daily_totals.upsert(daily_totals(facts))
 
     return for_each_batch(reports_from_records(records), warehouse, "connector_volumes", step)
 
