@@ -18,103 +18,174 @@ from syncwatch.plans.ingest import land_files, refresh_connectors, run_ingest
 from syncwatch.plans.report import JobReport, job_report
 from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training
+from syncwatch.plans.upkeep import run_compaction, run_metrics
+from syncwatch.queries.catalog import QUERIES
 from syncwatch.session import session_builder
 from syncwatch.settings import AlertSettings, ModelSettings
-from syncwatch.sources.inputs import read_polls, read_snapshot_folder, read_table
-from syncwatch.sources.relational import Database
+from syncwatch.sources.inputs import read_polls, read_snapshot_folder, read_table, watch_folder
+from syncwatch.sources.relational import URL_SETTING, Database
 from syncwatch.sources.warehouse import Warehouse
+from syncwatch.streaming import alerts, health, tables
+
+# Each stream's input table and the function that writes it, then those that take alert settings.
+TABLE_STREAMS = {
+    "snapshot-features": ("snapshot_files", tables.features_from_files),
+    "record-features": ("sync_records", tables.features_from_records),
+    "forest-scores": ("sync_records", tables.forest_scores),
+    "daily-totals": ("sync_records", tables.connector_volumes),
+    "predictions": ("score_feed", tables.predictions_from_scores),
+}
+ALERT_STREAMS = {
+    "health-changes": ("connector_snapshots", health.store_health_changes),
+    "rule-alerts": ("connector_snapshots", alerts.log_rule_alerts),
+    "cooldown": ("alert_candidates", alerts.log_candidates),
+}
 
 OPTIONS = {
+    "--root": dict(required=True, help="storage root of the warehouse"),
+    "--partition-days": dict(
+        type=int, default=Warehouse.partition_days, help="days per partition, fixed for a root"
+    ),
     "--inputs": dict(required=True, help="folder of the input tables"),
     "--as-of": dict(required=True, type=datetime.fromisoformat, help="the run's time, ISO 8601"),
     "--poll": dict(type=datetime.fromisoformat, help="the poll to ingest (default: all)"),
     "--group": dict(help="ingest only this group's connectors"),
     "--hour": dict(help="the hour to process, as YYYY/MM/DD/HH (default: all)"),
     "--last-hour": dict(help="process all hours from --hour up to this one"),
-    "--since": dict(type=datetime.fromisoformat, help="skip partitions that end before this time"),
+    "--since": dict(type=datetime.fromisoformat, help="skip what is older (default: nothing)"),
     "--tables": dict(nargs="+", choices=IMPORTERS, default=list(IMPORTERS), help="what to import"),
     "--files": dict(required=True, help="folder of snapshots, as YYYY/MM/DD/HH/<name>.json"),
+    "stream": dict(choices=TABLE_STREAMS | ALERT_STREAMS),
+    "--source": dict(required=True, help="folder in which Parquet files or JSON snapshots arrive"),
+    "--every": dict(type=int, help="seconds between batches (default: take what is there and end)"),
+    "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
+    "--output": dict(help="write the result to this new Parquet folder (default: show some rows)"),
 }
+_WAREHOUSE = ["--root", "--partition-days"]
+_RUN = [*_WAREHOUSE, "--inputs", "--as-of"]
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.root, args.partition_days)
 
 
 def _settings[S](kind: type[S], args: Namespace) -> S:
     return kind(**{setting.name: getattr(args, setting.name) for setting in fields(kind)})
 
 
-def _import_tables(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _import_tables(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Fill the warehouse from the tables of an existing installation."""
-    import_tables(warehouse, args.inputs, args.tables)
+    import_tables(_warehouse(spark, args), args.inputs, args.tables)
     return []
 
 
-def _import_files(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _import_files(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Land snapshots that are kept one per file."""
-    land_files(warehouse, read_snapshot_folder(warehouse.spark, args.files, args.hour))
+    land_files(_warehouse(spark, args), read_snapshot_folder(spark, args.files, args.hour))
     return []
 
 
-def _ingest(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _ingest(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Turn landed listings and histories into hourly JSON snapshots."""
-    return [run_ingest(warehouse, *read_polls(warehouse.spark, args.inputs), args.poll, args.group)]
+    polls = read_polls(spark, args.inputs)
+    return [run_ingest(_warehouse(spark, args), *polls, args.poll, args.group)]
 
 
-def _connectors(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _connectors(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Bring the connector dimension up to date."""
-    snapshots = flatten_connector(read_table(warehouse.spark, args.inputs, "connector_snapshots"))
-    changes = refresh_connectors(warehouse, snapshots, args.as_of)
+    snapshots = flatten_connector(read_table(spark, args.inputs, "connector_snapshots"))
+    changes = refresh_connectors(_warehouse(spark, args), snapshots, args.as_of)
     return [job_report("connectors", changes.groupBy("merge_action").count())]
 
 
-def _hourly_features(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _hourly_features(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Overwrite hours of the hourly feature table from their own snapshots."""
-    return [run_hourly_features(warehouse, args.hour, args.last_hour)]
+    return [run_hourly_features(_warehouse(spark, args), args.hour, args.last_hour)]
 
 
-def _merge_features(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _merge_features(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Merge hours of snapshots into the feature store."""
-    return [run_feature_merge(warehouse, args.hour, args.last_hour)]
+    return [run_feature_merge(_warehouse(spark, args), args.hour, args.last_hour)]
 
 
-def _train(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _train(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Fit and store forests and forecasts."""
-    return [run_training(warehouse, args.as_of, _settings(ModelSettings, args))]
+    return [run_training(_warehouse(spark, args), args.as_of, _settings(ModelSettings, args))]
 
 
-def _score(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _score(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Score every table's newest sync and upsert the predictions."""
-    return [run_scoring(warehouse, args.as_of, _settings(ModelSettings, args))]
+    return [run_scoring(_warehouse(spark, args), args.as_of, _settings(ModelSettings, args))]
 
 
-def _dispatch(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _dispatch(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Raise alerts, suppress repeats, then log and queue what fires."""
-    polls = read_polls(warehouse.spark, args.inputs)
-    return [run_dispatch(warehouse, *polls, args.as_of, _settings(AlertSettings, args))]
+    polls, settings = read_polls(spark, args.inputs), _settings(AlertSettings, args)
+    return [run_dispatch(_warehouse(spark, args), *polls, args.as_of, settings)]
 
 
-def _cycle(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _cycle(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Ingest, merge features, train, score and dispatch."""
+    polls = read_polls(spark, args.inputs)
     settings = _settings(AlertSettings, args), _settings(ModelSettings, args)
-    return run_cycle(warehouse, *read_polls(warehouse.spark, args.inputs), args.as_of, *settings)
+    return run_cycle(_warehouse(spark, args), *polls, args.as_of, *settings, since=args.since)
 
 
-def _export(warehouse: Warehouse, args: Namespace) -> list[JobReport]:
+def _metrics(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Store the monitor's gauges and counters."""
+    return [run_metrics(_warehouse(spark, args), *read_polls(spark, args.inputs), args.as_of)]
+
+
+def _export(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Upsert features, predictions and alerts into the database in spark.syncwatch.jdbcUrl."""
-    return [run_export(warehouse, Database.from_session(warehouse.spark), args.since)]
+    database = Database(spark, spark.conf.get(URL_SETTING))
+    return [run_export(_warehouse(spark, args), database, args.since)]
+
+
+def _compact(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Compact the tables, and list the folders that are no longer needed."""
+    return [run_compaction(_warehouse(spark, args))]
+
+
+def _watch(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Run a streaming job on the files that arrive in a folder."""
+    table, write = (TABLE_STREAMS | ALERT_STREAMS)[args.stream]
+    settings = [_settings(AlertSettings, args)] if args.stream in ALERT_STREAMS else []
+    writer = write(watch_folder(spark, args.source, table), _warehouse(spark, args), *settings)
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+    return []
+
+
+def _query(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Run a ready-made query on the input tables."""
+    query = QUERIES[args.query]
+    clock = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(spark, args.inputs, **clock)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+    return []
 
 
 # Each command's function, its options, and the settings that it takes as further options.
 COMMANDS = {
-    "import-tables": (_import_tables, ["--inputs", "--tables"], []),
-    "import-files": (_import_files, ["--files", "--hour"], []),
-    "ingest": (_ingest, ["--inputs", "--poll", "--group"], []),
-    "connectors": (_connectors, ["--inputs", "--as-of"], []),
-    "hourly-features": (_hourly_features, ["--hour", "--last-hour"], []),
-    "merge-features": (_merge_features, ["--hour", "--last-hour"], []),
-    "train": (_train, ["--as-of"], [ModelSettings]),
-    "score": (_score, ["--as-of"], [ModelSettings]),
-    "dispatch": (_dispatch, ["--inputs", "--as-of"], [AlertSettings]),
-    "cycle": (_cycle, ["--inputs", "--as-of"], [AlertSettings, ModelSettings]),
-    "export": (_export, ["--since"], []),
+    "import-tables": (_import_tables, [*_WAREHOUSE, "--inputs", "--tables"], []),
+    "import-files": (_import_files, [*_WAREHOUSE, "--files", "--hour"], []),
+    "ingest": (_ingest, [*_WAREHOUSE, "--inputs", "--poll", "--group"], []),
+    "connectors": (_connectors, _RUN, []),
+    "hourly-features": (_hourly_features, [*_WAREHOUSE, "--hour", "--last-hour"], []),
+    "merge-features": (_merge_features, [*_WAREHOUSE, "--hour", "--last-hour"], []),
+    "train": (_train, [*_WAREHOUSE, "--as-of"], [ModelSettings]),
+    "score": (_score, [*_WAREHOUSE, "--as-of"], [ModelSettings]),
+    "dispatch": (_dispatch, _RUN, [AlertSettings]),
+    "cycle": (_cycle, [*_RUN, "--since"], [AlertSettings, ModelSettings]),
+    "metrics": (_metrics, _RUN, []),
+    "export": (_export, [*_WAREHOUSE, "--since"], []),
+    "compact": (_compact, _WAREHOUSE, []),
+    "watch": (_watch, ["stream", *_WAREHOUSE, "--source", "--every"], [AlertSettings]),
+    "query": (_query, ["query", "--inputs", "--as-of", "--output"], []),
 }
 
 
@@ -124,8 +195,6 @@ def _parser() -> ArgumentParser:
     for name, (run, options, kinds) in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--root", required=True, help="storage root of the warehouse")
-        command.add_argument("--partition-days", type=int, default=Warehouse.partition_days)
         for option in options:
             command.add_argument(option, **OPTIONS[option])
         for kind in kinds:
@@ -136,16 +205,16 @@ def _parser() -> ArgumentParser:
 def _add_settings(command: ArgumentParser, kind: type) -> None:
     group = command.add_argument_group(inspect.getdoc(kind).partition(".")[0])
     for setting in fields(kind):
-        reading = {"action": BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
-        flag = "--" + setting.name.replace("_", "-")
-        group.add_argument(flag, default=setting.default, help="default: %(default)s", **reading)
+        is_flag = setting.type is bool
+        reading = {"action": BooleanOptionalAction} if is_flag else {"type": setting.type}
+        option = "--" + setting.name.replace("_", "-")
+        group.add_argument(option, default=setting.default, help="default: %(default)s", **reading)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    reports = args.run(Warehouse(spark, args.root, args.partition_days), args)
+    reports = args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
     for report in reports:
         print(report.to_json())
     return 0 if all(report.ok for report in reports) else 1

@@ -110,7 +110,8 @@ def along_series(
         return derive(facts(rows.repartition(*series)), window)
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        return windowed_in_slices(facts(rows), series, derive, before=before, after=after)
+        sliced = facts(sizes.sliced(rows))
+        return windowed_in_slices(sliced, series, derive, before=before, after=after)
 
     return sizes.process(reports, whole, in_slices)
 
@@ -124,5 +125,5 @@ def with_next_sync(syncs: DataFrame) -> DataFrame:
     def look_ahead(rows: DataFrame, connector: WindowSpec) -> DataFrame:
         return rows.withColumn("next_sync", F.lead("sync_time").over(connector))
 
-    day = period_number("sync_time", DAY)
-    return windowed_in_slices(syncs, ["connector_id"], look_ahead, after=1, slices=day)
+    days = syncs.withColumn("slice", period_number("sync_time", DAY))
+    return windowed_in_slices(days, ["connector_id"], look_ahead, after=1)

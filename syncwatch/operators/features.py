@@ -82,6 +82,7 @@ def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
 
     Reports that lose, or that were merged before, give no rows.
     """
+    sizes = GroupSizes.of(stored.select(*SERIES_KEY).union(reports.select(*SERIES_KEY)), SERIES_KEY)
     starts = reports.groupBy(*SERIES_KEY).agg(F.min("sync_time").alias("start"))
     time = F.col("sync_time")
     known = stored.join(starts, SERIES_KEY).select(
@@ -92,12 +93,11 @@ def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
         return _classify(_beside_stored(_needed_rows(rows, SERIES_KEY)), _by_time())
 
     def in_slices(rows: DataFrame) -> DataFrame:
-        rows = first_per_key(rows, [*ROW_KEY, "version"], precedence())
+        rows = first_per_key(sizes.sliced(rows), [*ROW_KEY, "version"], precedence())
         # With a group of its own for each newer sync, only the 30 older ones share a task.
         rows = _needed_rows(rows, [*SERIES_KEY, F.when(F.col("older").isNull(), time)])
         return windowed_in_slices(_beside_stored(rows), SERIES_KEY, _classify, before=LONG_FRAME)
 
-    sizes = GroupSizes.of(stored.select(*SERIES_KEY).union(reports.select(*SERIES_KEY)), SERIES_KEY)
     rows = sizes.process(known.unionByName(reports, allowMissingColumns=True), whole, in_slices)
     notes = ["change_kind", "old_rows_updated", "old_z_score"]
     return rows.where(F.col("change_kind").isNotNull()).select(*FEATURES, *notes)

@@ -83,7 +83,8 @@ def _issues(settings: AlertSettings) -> Column:
     )
     should_sync = (F.col("sync_frequency") != 0) & ~paused & ~state.isin(settings.all_broken_states)
     overdue = micros_between("success_time", "ingested_at") > _allowed_gap(settings)
-    return F.sort_array(F.array_compact(F.array(condition, F.when(should_sync & overdue, "delayed"))))
+    delay = F.when(should_sync & overdue, "delayed")
+    return F.sort_array(F.array_compact(F.array(condition, delay)))
 
 
 def with_health_issues(

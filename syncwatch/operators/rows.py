@@ -44,6 +44,22 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return placed.withColumn(name, number).drop("_range", "_place")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small file scan out over all cores, ahead of heavy work on each row.
+
+    Snapshots compress so well that one row group, which only one task can read, may hold minutes
+    of work. An input with enough splits or files for the cores is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_small else scan
+
+
+def across_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by key for work that is heavy for its bytes, so Spark must not merge the tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, such as a parsed document.
 

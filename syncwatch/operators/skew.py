@@ -7,16 +7,23 @@ the oversized ones down a path that splits them.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncwatch.operators.rows import across_tasks
 from syncwatch.sources.scratch import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.syncwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_BROADCAST_KEYS = 100_000
 
+# Slices are cut finer than a task needs, so that hashing them to tasks comes out even.
+SLICES_PER_PIECE = 16
+MAX_SLICES = 8192
+
 Step = Callable[[DataFrame], DataFrame]
 Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -27,22 +34,26 @@ class GroupSizes:
 
     Attributes:
         oversized: Those keys with the `pieces` that each needs, or None if there are none.
+        pieces: The sum of their pieces.
     """
 
     key: list[str]
     oversized: DataFrame | None = None
+    pieces: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "GroupSizes":
         """Count the rows of each key. The answer also holds for any subset of them."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        pieces = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-        oversized = pieces.where(F.col("pieces") > 1)
-        found = oversized.count()
-        if not found:
+        groups = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
+        oversized = groups.where(F.col("pieces") > 1)
+        ((keys, pieces),) = oversized.agg(F.count("*"), F.sum("pieces")).collect()
+        if not keys:
             return cls(list(key))
         oversized = checkpointed(oversized)
-        return cls(list(key), F.broadcast(oversized) if found <= MAX_BROADCAST_KEYS else oversized)
+        if keys <= MAX_BROADCAST_KEYS:
+            oversized = F.broadcast(oversized)
+        return cls(list(key), oversized, pieces)
 
     def process(self, rows: DataFrame, whole: Step, in_pieces: Step) -> DataFrame:
         """Apply `whole` to the rows of ordinary groups and `in_pieces` to all others."""
@@ -51,6 +62,15 @@ class GroupSizes:
         ordinary = whole(rows.join(self.oversized, self.key, "left_anti"))
         return ordinary.unionByName(in_pieces(rows.join(self.oversized, self.key, "left_semi")))
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Give rows of oversized groups a `slice`: stretches of time with equally many rows."""
+        count = min(self.pieces * SLICES_PER_PIECE, MAX_SLICES)
+        timed = rows.withColumn("_time", F.unix_micros("sync_time").cast("double"))
+        cuts = timed.approxQuantile("_time", [i / count for i in range(count)], 0.5 / count)
+        splits = [-inf, *sorted({0.0, *cuts}), inf]
+        placed = Bucketizer(splits=splits, inputCol="_time", outputCol="slice").transform(timed)
+        return placed.select(*rows.columns, F.col("slice").cast("int"))
+
 
 def in_one_shuffle(rows: DataFrame, key: Sequence[str], steps: Step) -> DataFrame:
     """Apply steps that all group by at least this key, shuffling ordinary groups only once.
@@ -61,31 +81,19 @@ def in_one_shuffle(rows: DataFrame, key: Sequence[str], steps: Step) -> DataFram
 
 
 def windowed_in_slices(
-    rows: DataFrame,
-    key: Sequence[str],
-    derive: Derivation,
-    *,
-    before: int = 0,
-    after: int = 0,
-    slices: Column | None = None,
+    rows: DataFrame, key: Sequence[str], derive: Derivation, *, before: int = 0, after: int = 0
 ) -> DataFrame:
     """The result of `derive` over each key by `sync_time`, without one task taking a whole key.
 
-    Times must be unique within a key, and `derive` may look at most `before` rows back and
-    `after` rows ahead. Each key is cut into stretches of time: those that `slices` names, or
-    else ones of about equal size. Rows whose frame lies within their slice are finished there.
-    Only the few rows at the ends of each slice meet in a second window by key.
+    The `slice` column names stretches of time, and times must be unique within a key. `derive`
+    may look at most `before` rows back and `after` rows ahead. Rows whose frame lies within
+    their slice are finished there. Only the few rows at the ends of each slice meet in a second
+    window by key.
     """
-    if slices is None:
-        # Ranges come from a sample, so they are fixed before two branches rely on them.
-        ranges = rows.repartitionByRange(*key, "sync_time")
-        rows = checkpointed(ranges.withColumn("_slice", F.spark_partition_id()))
-    else:
-        rows = rows.withColumn("_slice", slices)
-    in_slice = Window.partitionBy(*key, "_slice").orderBy("sync_time")
+    in_slice = Window.partitionBy(*key, "slice").orderBy("sync_time")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.row_number().over(in_slice)
-    placed = rows.withColumns(
+    placed = across_tasks(rows, [*key, "slice"]).withColumns(
         {"_behind": position - 1, "_ahead": F.count("*").over(whole_slice) - position}
     )
     frame_fits = (F.col("_behind") >= before) & (F.col("_ahead") >= after)
@@ -93,4 +101,4 @@ def windowed_in_slices(
 
     inner = derive(placed, in_slice).where(frame_fits)
     outer = derive(ends, Window.partitionBy(*key).orderBy("sync_time")).where(~frame_fits)
-    return inner.unionByName(outer).drop("_slice", "_behind", "_ahead")
+    return inner.unionByName(outer).drop("slice", "_behind", "_ahead")

@@ -31,7 +31,7 @@ def to_snapshot_files(resolved: DataFrame) -> DataFrame:
 
 def merge_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     """One file per object key: an upload replaces the stored file unless that is newer."""
-    files = stored.withColumn("new", F.lit(False)).unionByName(uploads.withColumn("new", F.lit(True)))
+    files = stored.unionByName(uploads.withColumn("new", F.lit(True)), allowMissingColumns=True)
     return first_per_key(files, ["object_key"], [F.desc("modified_at"), F.desc("new")]).drop("new")
 
 

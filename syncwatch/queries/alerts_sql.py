@@ -8,7 +8,9 @@ from syncwatch.queries.scores_sql import PENDING_ML_ALERTS
 CANDIDATES = "SELECT DISTINCT * FROM alert_candidates"
 
 _KEY = "connector_id, alert_type, issue"
-_PRECEDENCE = "severity <> 'critical', scored_at DESC NULLS LAST, table_name NULLS LAST, candidate_id"
+_PRECEDENCE = """
+severity <> 'critical', scored_at DESC NULLS LAST, table_name NULLS LAST, candidate_id
+"""
 
 
 def cooldown_of(candidates: str, minutes: int = 60) -> str:

@@ -13,6 +13,7 @@ from syncwatch.operators.training import MODEL_INPUTS, in_period
 from syncwatch.plans.bootstrap import import_tables
 from syncwatch.schemas import ROW_KEY, SERIES_KEY
 from syncwatch.sources.inputs import read_table
+from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
 
 # The time at which a query looks at the data, unless it is given another.
@@ -41,7 +42,9 @@ def read_features(
     """The model inputs from a time on, which still see older history, and their series' sizes."""
     reports = read_reports(spark, folder)
     sizes = GroupSizes.of(reports, SERIES_KEY)
-    return in_period(series_features(reports, sizes), since).select(*ROW_KEY, *MODEL_INPUTS), sizes
+    rows = in_period(series_features(reports, sizes), since).select(*ROW_KEY, *MODEL_INPUTS)
+    # Ordinary series pass on to the next step in their task. Oversized ones are read repeatedly.
+    return rows if sizes.oversized is None else checkpointed(rows), sizes
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

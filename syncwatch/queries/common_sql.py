@@ -34,7 +34,8 @@ def newest_snapshots(per: str = "connector_id") -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is a complete object, else NULL."""
-    return f"CASE WHEN json_valid({text}) AND regexp_matches({text}, '^\\s*{{') THEN {text}::JSON END"
+    is_object = f"json_valid({text}) AND regexp_matches({text}, '^\\s*{{')"
+    return f"CASE WHEN {is_object} THEN {text}::JSON END"
 
 
 def whole_units(start: str, end: str, seconds: int) -> str:

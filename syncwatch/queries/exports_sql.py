@@ -1,5 +1,42 @@
 """What the export queries return, in DuckDB SQL."""
 
+from syncwatch.queries.alerts_sql import ALERT_DISPATCH_JOB, ALERT_UNION
+from syncwatch.queries.common_sql import AS_OF
 from syncwatch.queries.features_sql import TRAINING_WINDOW
+from syncwatch.queries.ingestion_sql import HISTORY_RESOLVE, LISTING_FLATTEN
 
 RELATIONAL_STORE_LOAD = TRAINING_WINDOW
+
+
+def _labels(**labels: str) -> str:
+    escaped = r"""replace(replace(replace({}, '\', '\\'), '"', '\"'), chr(10), '\n')"""
+    pairs = (f"""'{name}="' || {escaped.format(text)} || '"'""" for name, text in labels.items())
+    return f"'{{' || concat_ws(',', {', '.join(pairs)}) || '}}'"
+
+
+SERVICE_METRICS = f"""
+WITH raised AS ({ALERT_UNION}), fired AS ({ALERT_DISPATCH_JOB}), listed AS ({LISTING_FLATTEN})
+SELECT 'connectors_total' AS metric, '' AS labels, count(*)::DOUBLE AS value
+FROM listed WHERE polled_at = {AS_OF}
+UNION ALL
+SELECT 'ingestion_errors_total', {_labels(connector_id="connector_id")}, count(*)
+FROM listed JOIN ({HISTORY_RESOLVE}) USING (polled_at, connector_id)
+WHERE outcome = 'failed' GROUP BY connector_id
+UNION ALL
+SELECT 'anomaly_score', {_labels(connector_id="connector_id", table="table_name")},
+       last(anomaly_score ORDER BY scored_at, sync_time)
+FROM ml_predictions WHERE anomaly_score IS NOT NULL GROUP BY connector_id, table_name
+UNION ALL
+SELECT 'forecast_deviation_pct', {_labels(connector_id="connector_id")},
+       last(if(forecast_value > 0, (rows_updated - forecast_value) / forecast_value * 100, 0)
+            ORDER BY scored_at, table_name, sync_time)
+FROM ml_predictions WHERE rows_updated + forecast_value IS NOT NULL GROUP BY connector_id
+UNION ALL
+SELECT 'alerts_fired_total', {_labels(severity="severity", type="alert_type")}, count(*)
+FROM (FROM alert_log UNION ALL BY NAME FROM fired) GROUP BY severity, alert_type
+UNION ALL
+SELECT 'alerts_suppressed_total', '', count(*) - (SELECT count(*) FROM fired) FROM raised
+UNION ALL
+SELECT 'connectors_' || gauged, '', (SELECT count(*) FROM raised WHERE issue = gauged)
+FROM unnest(['broken', 'delayed', 'paused']) issues(gauged)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syncwatch.functions.times import DAY, micros_between
 from syncwatch.operators import facts, features, totals, training
+from syncwatch.operators.rows import spread
 from syncwatch.plans.features import merge_reports, run_feature_merge, run_hourly_features
 from syncwatch.plans.training import training_rows
 from syncwatch.queries.common import (
@@ -24,7 +25,7 @@ from syncwatch.sources.warehouse import Warehouse
 
 def snapshot_sync_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping snapshot histories reduced to one row count per successful sync and table."""
-    reports = facts.reports_from_snapshots(read_snapshots(spark, folder))
+    reports = facts.reports_from_snapshots(spread(read_snapshots(spark, folder)))
     return facts.facts_with_sightings(reports).withColumnRenamed("source_id", "snapshot_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.operators import connectors, histories, snapshots
+from syncwatch.operators.rows import spread
 from syncwatch.plans.features import screened_snapshots
 from syncwatch.plans.ingest import refresh_connectors, run_ingest
 from syncwatch.queries.common import AS_OF, read_snapshots, warehouse_with
@@ -96,7 +97,7 @@ def snapshot_file_scan(
     if first_hour is not None:
         files = snapshots.in_hours(files, first_hour, last_hour)
     sizes, ok = snapshots.history_sizes(), F.col("verdict") == "ok"
-    with screened_snapshots(Warehouse.scratch(spark), files) as parsed:
+    with screened_snapshots(Warehouse.scratch(spark), spread(files)) as parsed:
         described = parsed.select(
             "object_key",
             "dt",

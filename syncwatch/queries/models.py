@@ -10,7 +10,7 @@ from syncwatch.operators.training import in_period, model_index
 from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training, train_forecasts, train_forests
 from syncwatch.queries.common import AS_OF, at_hour, read_features, warehouse_with
-from syncwatch.queries.features import connector_totals, sync_features
+from syncwatch.queries.features import connector_totals
 from syncwatch.schemas import FOREST_SCORES, MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS
 from syncwatch.sources.scratch import checkpointed

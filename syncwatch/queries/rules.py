@@ -39,7 +39,7 @@ def connector_staleness(spark: SparkSession, folder: str) -> DataFrame:
 def broken_state_match(
     spark: SparkSession, folder: str, broken_states: str = TRIAL_BROKEN_STATES
 ) -> DataFrame:
-    """The snapshots that count as broken under a list of states, under the default list, or both."""
+    """The snapshots that count as broken under a list of states, the default list, or both."""
     matches = health.clean_states(read_snapshots(spark, folder)).select(
         "snapshot_id",
         "connector_id",
@@ -54,9 +54,9 @@ def broken_state_match(
 
 def health_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The broken, paused, rescheduled and delayed alerts of every snapshot, with reasons."""
-    return health.raise_health_alerts(read_snapshots(spark, folder)).select(
-        "snapshot_id", "issue", "connector_id", "connector_name", "ingested_at", "severity", "reason"
-    )
+    alerts = health.raise_health_alerts(read_snapshots(spark, folder))
+    connector = ["connector_id", "connector_name"]
+    return alerts.select("snapshot_id", "issue", *connector, "ingested_at", "severity", "reason")
 
 
 def health_episodes(spark: SparkSession, folder: str) -> DataFrame:

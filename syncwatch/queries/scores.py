@@ -13,7 +13,7 @@ from syncwatch.sources.inputs import read_table
 
 
 def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring.with_verdicts(read_table(spark, folder, "score_feed").dropDuplicates(["score_id"]))
+    return scoring.with_verdicts(read_table(spark, folder, "score_feed").distinct())
 
 
 def score_verdicts(spark: SparkSession, folder: str) -> DataFrame:

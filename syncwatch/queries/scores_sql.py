@@ -6,7 +6,8 @@ from syncwatch.queries.rules_sql import VOLUME_ALERT_REPLAY
 
 def _whole_number(value: str) -> str:
     """A double as a whole number with commas, which keeps its sign if it comes out as zero."""
-    return f"if(signbit({value}), '-', '') || format('{{:,}}', round_even(abs({value}), 0)::HUGEINT)"
+    digits = f"format('{{:,}}', round_even(abs({value}), 0)::HUGEINT)"
+    return f"if(signbit({value}), '-', '') || {digits}"
 
 
 _VERDICTS = f"""

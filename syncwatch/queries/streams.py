@@ -66,7 +66,7 @@ def stream_connector_health(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of a connector's health, as emitted while its snapshots arrive."""
     warehouse = Warehouse.scratch(spark)
     job = partial(health.store_health_changes, warehouse=warehouse)
-    replay(read_table(spark, folder, "connector_snapshots"), "ingested_at", job)
+    replay(read_table(spark, folder, "connector_snapshots").drop("history"), "ingested_at", job)
     return read_parquet(spark, warehouse.health_changes_path, HEALTH_CHANGES)
 
 

@@ -230,6 +230,7 @@ DIGEST_LINES = dict(
     severity="string",
     reason="string",
 )
+METRICS = dict(as_of="timestamp", metric="string", labels="string", value="double")
 HEALTH_CHANGES = dict(
     connector_id="string",
     changed_at="timestamp",

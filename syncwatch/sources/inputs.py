@@ -49,3 +49,10 @@ def read_snapshot_folder(
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("payload"),
     )
+
+
+def watch_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table as a stream of arriving files: JSON for raw snapshots, else Parquet."""
+    if name == "snapshot_files":
+        return read_snapshot_folder(spark, folder, streaming=True)
+    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)

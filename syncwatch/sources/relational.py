@@ -1,6 +1,6 @@
 """A relational database that other readers use, reached over JDBC."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -16,14 +16,21 @@ from syncwatch.sources.warehouse import JSON_OPTIONS
 URL_SETTING = "spark.syncwatch.jdbcUrl"
 STAGING_ATTEMPTS = 3
 
+_EMBEDDED = "jdbc:derby:"
 
-def _as_json(columns: Sequence[str]) -> Column:
-    return F.to_json(F.struct(*columns), JSON_OPTIONS)
+
+def _row_key(key: Sequence[str]) -> Column:
+    return F.sha2(F.to_json(F.struct(*key), JSON_OPTIONS), 224)
+
+
+def _row_hash(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
 
 
 @dataclass(frozen=True)
 class Database:
-    """Tables that are upserted by natural key, with SQL that any JDBC database understands.
+    """Tables that are upserted by natural key, with plain SQL rather than a vendor's merge.
 
     Each table gets two more columns. `row_key` is a digest of the natural key: unlike the names
     themselves it fits any index, and no collation takes two keys for one. `row_hash` tells
@@ -53,7 +60,7 @@ class Database:
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
         folder = scratch_folder(spark, "database").removeprefix("file:")
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+        return cls(spark, f"{_EMBEDDED}{folder}/data;create=true")
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Insert or replace rows by key, and return how many were new or different.
@@ -61,16 +68,23 @@ class Database:
         Spark finds those rows and writes them to a staging table in parallel. One transaction
         then moves them over, so readers see all of a load or nothing of it.
         """
-        rows = rows.withColumns(
-            {"row_key": F.sha2(_as_json(key), 224), "row_hash": F.xxhash64(_as_json(rows.columns))}
-        )
-        self._write(rows.limit(0), table, "ignore")
-        stored = self._read(table, "row_hash", -(2**63), 2**63 - 1)
-        changes = checkpointed(rows.join(stored, ["row_key", "row_hash"], "left_anti"))
-        count = changes.count()
-        if count:
-            with self._staged(changes, count, f"{table}_{uuid4().hex[:8]}") as staging:
-                self._move(staging, table, rows.columns)
+        rows = rows.withColumns({"row_key": _row_key(key), "row_hash": _row_hash(rows.columns)})
+        exists = self._has_table(table)
+        if exists:
+            stored = self._read(table, "row_hash", -(2**63), 2**63 - 1)
+            rows = checkpointed(rows.join(stored, ["row_key", "row_hash"], "left_anti"))
+        count = rows.count()
+        if exists and not count:
+            return 0
+        staging = f"{table}_{uuid4().hex[:8]}"
+        self._write(rows.limit(0), staging, "error")
+        try:
+            self._stage(rows, count, staging)
+            self._publish(staging, table, rows.columns, exists)
+        finally:
+            if self._has_table(staging):
+                with self._transaction() as connection:
+                    connection.createStatement().execute(f"DROP TABLE {staging}")
         return count
 
     def read_period(self, table: str, since: datetime, until: datetime) -> DataFrame:
@@ -91,45 +105,38 @@ class Database:
         )
         writer.jdbc(self.url, table, mode, self.properties)
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, count: int, staging: str) -> Iterator[str]:
-        """Hold the rows, each exactly once, in a table that is dropped afterwards."""
-        self._write(rows.limit(0), staging, "error")
-        try:
-            # A task whose executor is lost just after its commit runs again and writes twice.
-            for _ in range(STAGING_ATTEMPTS):
-                self._write(rows, staging, "overwrite")
-                with self._transaction() as connection:
-                    found = connection.createStatement().executeQuery(
-                        f"SELECT count(*) FROM {staging}"
-                    )
-                    if found.next() and found.getLong(1) == count:
-                        break
-            else:
-                raise RuntimeError(f"could not stage each row exactly once in {staging}")
-            yield staging
-        finally:
+    def _stage(self, rows: DataFrame, count: int, staging: str) -> None:
+        """Write each row exactly once, although a task lost just after its commit runs again."""
+        for _ in range(STAGING_ATTEMPTS):
+            self._write(rows, staging, "overwrite")
             with self._transaction() as connection:
-                connection.createStatement().execute(f"DROP TABLE {staging}")
+                found = connection.createStatement().executeQuery(f"SELECT count(*) FROM {staging}")
+                if found.next() and found.getLong(1) == count:
+                    return
+        raise RuntimeError(f"could not stage each row exactly once in {staging}")
 
-    def _move(self, staging: str, table: str, columns: Sequence[str]) -> None:
+    def _publish(self, staging: str, table: str, columns: Sequence[str], exists: bool) -> None:
+        """Move the staged rows into the table, or make them the table if there is none yet."""
         with self._transaction() as connection:
-            catalog = connection.getMetaData()
-            quote = catalog.getIdentifierQuoteString()
+            quote = connection.getMetaData().getIdentifierQuoteString()
             key = f"{quote}row_key{quote}"
             names = ", ".join(f"{quote}{name}{quote}" for name in columns)
-            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            indexes = catalog.getIndexInfo(None, None, stored_name, True, True)
-            has_key = indexes.next()
-            indexes.close()
-
             run = connection.createStatement().execute
-            if has_key:
-                run(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
+            run(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key})")
+            if exists:
                 run(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})")
-            run(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
-            if not has_key:
-                run(f"CREATE UNIQUE INDEX {table}_key ON {table} ({key})")
+                run(f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}")
+            elif self.url.startswith(_EMBEDDED):
+                run(f"RENAME TABLE {staging} TO {table}")
+            else:
+                run(f"ALTER TABLE {staging} RENAME TO {table}")
+
+    def _has_table(self, table: str) -> bool:
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), connection.getSchema()
+            return catalog.getTables(*place, name, None).next()
 
     @contextmanager
     def _transaction(self):

@@ -132,6 +132,11 @@ class Warehouse:
         """The rule alerts that each summary lists."""
         return self._log("outbox/digest_lines", schemas.DIGEST_LINES)
 
+    @property
+    def metrics(self) -> RunLog:
+        """The monitor's gauges and counters, run by run."""
+        return self._log("metrics", schemas.METRICS)
+
     @property
     def health_changes_path(self) -> str:
         """A Parquet table of every change of a connector's health."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from syncwatch.operators.rows import spread
 from syncwatch.sources.files import glob, make_folder, move
 from syncwatch.sources.scratch import scratch_folder
 from syncwatch.sources.warehouse import JSON_OPTIONS, Warehouse
@@ -50,7 +51,7 @@ def replay(
     micros = F.unix_micros(arrival)
     ends = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
     number = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
-    writer = rows.withColumn("batch", number).write.options(**JSON_OPTIONS)
+    writer = spread(rows).withColumn("batch", number).write.options(**JSON_OPTIONS)
     writer.save(f"{folder}/waiting", file_format, partitionBy="batch")
 
     make_folder(spark, f"{folder}/arrived")
