@@ -1,6 +1,16 @@
 """Building the result of a grouped Python function."""
 
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from syncwatch.schemas import Schema, ddl
+
+
+def result_schemas(schema: Schema) -> tuple[StructType, pa.Schema]:
+    """A result's schema for Spark and for Arrow, where times must be UTC in any session."""
+    declared = StructType.fromDDL(ddl(schema))
+    return declared, to_arrow_schema(declared)
 
 
 def single_row(values: dict, schema: pa.Schema) -> pa.Table:

@@ -11,7 +11,7 @@ from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training, train_forecasts, train_forests
 from syncwatch.queries.common import AS_OF, at_hour, read_features, warehouse_with
 from syncwatch.queries.features import connector_totals
-from syncwatch.schemas import FOREST_SCORES, MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.schemas import MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS
 from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def forest_score_unseen(spark: SparkSession, folder: str, as_of: datetime = AS_O
     rows = checkpointed(rows)
     earlier = in_period(rows, cutoff - LOOKBACK, cutoff)
     forests = train_forests(Warehouse.scratch(spark), earlier, cutoff, sizes=sizes)
-    return forest.score_with_forests(in_period(rows, cutoff), forests, sizes).select(*FOREST_SCORES)
+    return forest.score_with_forests(in_period(rows, cutoff), forests, sizes)
 
 
 def forecast_fit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

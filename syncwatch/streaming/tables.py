@@ -14,7 +14,7 @@ from syncwatch.operators.totals import daily_totals
 from syncwatch.operators.training import MODEL_INPUTS
 from syncwatch.plans.features import merge_reports, screened_snapshots
 from syncwatch.plans.scoring import apply_score_feed
-from syncwatch.schemas import FOREST_SCORES, ROW_KEY, SERIES_KEY
+from syncwatch.schemas import ROW_KEY, SERIES_KEY
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming.batches import for_each_batch
 
@@ -45,7 +45,7 @@ def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         changed = merge_reports(warehouse, batch, run).select(*ROW_KEY, *MODEL_INPUTS)
         series = changed.select(*SERIES_KEY).distinct()
         forests = warehouse.forests.read().join(series, SERIES_KEY, "left_semi")
-        warehouse.forest_scores.upsert(score_with_forests(changed, forests).select(*FOREST_SCORES))
+        warehouse.forest_scores.upsert(score_with_forests(changed, forests))
 
     return for_each_batch(reports_from_records(records), warehouse, "forest_scores", step)
 

@@ -7,12 +7,11 @@ from itertools import count
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from syncwatch.functions.arrow import result_schemas
 from syncwatch.operators.facts import reports_from_records
 from syncwatch.operators.snapshots import flatten_connector
-from syncwatch.schemas import Schema, ddl
+from syncwatch.schemas import Schema
 from syncwatch.sources.inputs import TABLES
 
 # A Monday.
@@ -34,7 +33,7 @@ def zulu(time: datetime) -> str:
 def arrow_table(schema: Schema | str, rows: list[dict]) -> pa.Table:
     """Rows in a schema, or in that of the named input table. Missing fields are null."""
     schema = TABLES[schema] if isinstance(schema, str) else schema
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(ddl(schema))))
+    return pa.Table.from_pylist(rows, result_schemas(schema)[1])
 
 
 def frame(spark: SparkSession, schema: Schema | str, rows: list[dict]) -> DataFrame:

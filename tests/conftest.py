@@ -1,6 +1,7 @@
 """The Spark session and the sample data that the tests share."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -42,7 +43,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def max_group_rows(spark):
-    """A function that lowers, for this test, the size from which a group is split."""
-    yield lambda rows: spark.conf.set(MAX_GROUP_ROWS_SETTING, rows)
-    spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+def session_setting(spark):
+    """A function that changes a setting of the session for this test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def max_group_rows(session_setting):
+    """A function that sets, for this test, the size from which a group is split."""
+    return partial(session_setting, MAX_GROUP_ROWS_SETTING)

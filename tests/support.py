@@ -1,6 +1,7 @@
-"""Comparing results, and running DuckDB over a folder of input tables."""
+"""Comparing results, running DuckDB over a folder of input tables, and stopping jobs."""
 
 import json
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -8,6 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from syncwatch.sources.inputs import TABLES
+from syncwatch.sources.store import Table
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+def stopping_before_write(name: str):
+    """A context in which jobs stop when they come to write the table of that name."""
+    save = Table._save
+
+    def save_or_stop(table, *arguments):
+        if table.path.endswith(f"/{name}"):
+            raise Stopped(name)
+        save(table, *arguments)
+
+    return patch.object(Table, "_save", save_or_stop)
 
 
 def run_sql(folder, sql: str) -> pa.Table:

@@ -1,28 +1,58 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
-import inspect
+import re
 from importlib import import_module
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from syncwatch.queries.catalog import QUERIES
 from tests.support import assert_same_rows, run_sql
 
-MODULES = ["ingestion", "features", "rules", "models", "scores", "alerts", "streams", "exports"]
-
-
-def queries_with_sql():
-    for name in MODULES:
-        module = import_module(f"syncwatch.queries.{name}")
-        statements = import_module(f"syncwatch.queries.{name}_sql")
-        for query_name, query in inspect.getmembers(module, inspect.isfunction):
-            sql = getattr(statements, query_name.upper(), None)
-            if sql and query.__module__ == module.__name__ and not query_name.startswith("_"):
-                yield pytest.param(query, sql, id=query_name)
-
-
-@pytest.mark.parametrize("query, sql", list(queries_with_sql()))
-def test_sample_tables(spark, data_root, query, sql):
-    folder = data_root / "sf0.01"
-    expected = run_sql(folder, sql)
+# Per table, columns that may be null. The sample has few such rows, so the test adds more.
+NULLABLE = {
+    "sync_records": ["connector_name", "rows_updated", "sync_status", "sync_frequency"],
+    "connector_snapshots": ["history"],
+    "snapshot_files": ["payload"],
+    "listing_pages": ["group_id", "http_status", "body"],
+    "history_responses": ["http_status", "body"],
+    "ml_predictions": ["rows_updated", "anomaly_score", "is_anomaly", "alert_reasons", "alerted"],
+    "score_feed": ["anomaly_score"],
+    "alert_candidates": ["connector_name", "reason", "table_name", "sync_time", "scored_at"],
+    "alert_log": ["connector_name", "reason", "table_name", "sync_time", "scored_at"],
+    "connector_metadata": ["connector_name", "paused", "last_seen_at"],
+    "connector_groups": ["group_name"],
+}
+
+
+def statements():
+    for name, query in QUERIES.items():
+        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, sql, id=name)
+
+
+@pytest.fixture(scope="module")
+def folder(data_root, tmp_path_factory):
+    """The sample tables with a twentieth of their nullable values removed, alike in all copies."""
+    folder, draw = tmp_path_factory.mktemp("inputs"), np.random.default_rng(1)
+    for name, columns in NULLABLE.items():
+        table = pq.read_table(data_root / "sf0.01" / f"{name}.parquet")
+        ids, originals = np.unique(table[0].to_numpy(), return_inverse=True)
+        for column in columns:
+            lost = (draw.random(len(ids)) < 0.05)[originals]
+            values = table[column].take(pa.array(np.arange(len(table)), mask=lost))
+            table = table.set_column(table.column_names.index(column), column, values)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query, sql", list(statements()))
+def test_sample_tables(spark, folder, capsys, query, sql):
+    result, expected = query(spark, folder), run_sql(folder, sql)
     assert len(expected) > 0
-    assert_same_rows(query(spark, str(folder)), expected)
+    assert_same_rows(result, expected)
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
