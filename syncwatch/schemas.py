@@ -186,6 +186,7 @@ FORECAST_TERMS = dict(
     weekly_terms="array<double>",
     daily_terms="array<double>",
     noise_variance="double",
+    rise_variance="double",
     drift_variance="double",
     iterations="int",
     converged="boolean",
