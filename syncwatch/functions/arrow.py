@@ -1,6 +1,11 @@
-"""Building the result of a grouped Python function."""
+"""The input and the result of Python functions that run inside tasks."""
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,3 +22,11 @@ def single_row(values: dict, schema: pa.Schema) -> pa.Table:
     """A table of one row, from Python values, NumPy values and cells of the input."""
     row = {name: v.as_py() if isinstance(v, pa.Scalar) else v for name, v in values.items()}
     return pa.Table.from_struct_array(pa.array([row], pa.struct(schema)))
+
+
+def runs_of_equal_keys(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[list, slice]]:
+    """The key and the place of each stretch of neighbouring rows that share a key."""
+    columns = [batch[name] for name in key]
+    differs = np.any([pc.not_equal(column[1:], column[:-1]) for column in columns], axis=0)
+    for start, stop in pairwise(sorted({0, *np.flatnonzero(differs) + 1, len(batch)})):
+        yield [column[start].as_py() for column in columns], slice(start, stop)

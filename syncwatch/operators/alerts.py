@@ -109,7 +109,7 @@ def noisy_keys(candidates: DataFrame, min_share: float) -> DataFrame:
     """
     distinct = candidates.select("source_id", *ALERT_KEY).distinct()
     counts = distinct.groupBy(*ALERT_KEY).agg(F.count("*").alias("candidates"))
-    share = F.col("candidates") / candidates.agg(F.count_distinct("source_id")).scalar()
+    share = F.col("candidates") / counts.agg(F.sum("candidates")).scalar()
     return counts.withColumn("share", share).where(F.col("share") >= min_share)
 
 

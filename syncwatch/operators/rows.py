@@ -44,7 +44,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return placed.withColumn(name, number).drop("_range", "_place")
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str) -> DataFrame:
     """Deal the rows of a small file scan out over all cores, ahead of heavy work on each row.
 
     Snapshots compress so well that one row group, which only one task can read, may hold minutes
@@ -52,7 +52,7 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    return scan.repartition(cores, by) if is_small else scan
 
 
 def across_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:

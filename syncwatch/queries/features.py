@@ -25,7 +25,7 @@ from syncwatch.sources.warehouse import Warehouse
 
 def snapshot_sync_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping snapshot histories reduced to one row count per successful sync and table."""
-    reports = facts.reports_from_snapshots(spread(read_snapshots(spark, folder)))
+    reports = facts.reports_from_snapshots(spread(read_snapshots(spark, folder), "snapshot_id"))
     return facts.facts_with_sightings(reports).withColumnRenamed("source_id", "snapshot_id")
 
 

@@ -157,23 +157,26 @@ DAILY_TOTALS = dict(
     rows_total="bigint",
     last_sync_time="timestamp",
 )
+FOREST_MODEL = dict(
+    inputs="array<string>",
+    centre="array<double>",
+    scale="array<double>",
+    tree_rows="int",
+    cut="double",
+    nodes_per_depth="binary",
+    node_sizes="binary",
+    split_inputs="binary",
+    split_points="binary",
+)
 FORESTS = dict(
     **SERIES,
     samples="bigint",
     last_sync_time="timestamp",
-    inputs="array<string>",
-    centre="array<double>",
-    scale="array<double>",
     trees="int",
-    tree_rows="int",
     depth_limit="int",
     deepest="int",
-    cut="double",
     flagged="bigint",
-    used_slots="binary",
-    split_inputs="binary",
-    split_points="binary",
-    leaf_sizes="binary",
+    **FOREST_MODEL,
 )
 FORECAST_TERMS = dict(
     samples="bigint",

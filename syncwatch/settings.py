@@ -87,8 +87,8 @@ class ModelSettings:
     align_forecasts: bool = False
 
     def __post_init__(self) -> None:
-        if min(self.min_samples, self.tree_rows) < 2:
-            raise ValueError("min_samples and tree_rows must be at least 2")
+        if self.min_samples < 2 or not 2 <= self.tree_rows < 2**16:
+            raise ValueError("min_samples must be at least 2, and tree_rows from 2 to 65535")
         if min(self.lookback_days, self.trees, self.horizon_hours) < 1:
             raise ValueError("lookback_days, trees and horizon_hours must be at least 1")
         if not (0 < self.contamination <= 0.5 and 0 < self.interval_width < 1):

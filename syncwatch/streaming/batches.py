@@ -51,7 +51,7 @@ def replay(
     micros = F.unix_micros(arrival)
     ends = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
     number = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
-    writer = spread(rows).withColumn("batch", number).write.options(**JSON_OPTIONS)
+    writer = spread(rows, arrival).withColumn("batch", number).write.options(**JSON_OPTIONS)
     writer.save(f"{folder}/waiting", file_format, partitionBy="batch")
 
     make_folder(spark, f"{folder}/arrived")

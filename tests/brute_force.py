@@ -25,7 +25,8 @@ def messy_records(seed: int, syncs: int = 150) -> list[dict]:
             time = at(hours=-3 * draw.randrange(syncs * 2))
             arrival = time + timedelta(days=draw.choice([0, 0, 0, 1, 20]))
             status = draw.choice(["SUCCESSFUL"] * 12 + ["successful", "FAILURE", None])
-            records.append(record(time, next_count(), table, ingested_at=arrival, sync_status=status))
+            row = record(time, next_count(), table, ingested_at=arrival, sync_status=status)
+            records.append(row)
     records += draw.choices(records, k=syncs // 5)
     draw.shuffle(records)
     return records

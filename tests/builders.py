@@ -89,7 +89,7 @@ def entry(status="SUCCESSFUL", time=None, **tables) -> dict:
     return {"status": status, "sync_time": time, "data": data}
 
 
-def connector(connector_id="shop", sync_state="scheduled", update_state="on_time", **fields) -> dict:
+def connector(connector_id="shop", sync_state="scheduled", update_state="fine", **fields) -> dict:
     """A connector that is healthy at `NOW` unless the fields say otherwise."""
     return {
         "id": connector_id,

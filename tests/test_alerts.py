@@ -90,3 +90,12 @@ def test_only_critical_rule_alerts_make_a_digest_red(spark):
         (NOW, "#22c55e", "[Provider] ✅ All connectors healthy"),
     ]
     assert rows(messages.digest_lines(raised), "severity") == [("critical",), ("warning",)]
+
+
+def test_a_digest_lists_the_gravest_alerts_and_counts_the_rest(spark):
+    grave = alert(connector="<z>", severity="critical", reason=None)
+    raised = candidates_of(spark, [*(alert() for _ in range(messages.DIGEST_ITEMS + 1)), grave])
+    html = only_row(messages.run_digests(raised, NOW))["html_body"]
+    assert "<ul><li>&lt;Z&gt;: drop (critical). </li>" in html and "and 2 more" in html
+    assert html.count("<li>Shop: drop (warning). Row") == messages.DIGEST_ITEMS - 1
+    assert messages.digest_lines(raised).count() == messages.DIGEST_ITEMS + 2

@@ -125,11 +125,9 @@ def test_hours_can_be_merged_in_any_order(spark, tmp_path, hours):
     warehouse = Warehouse(spark, str(tmp_path), partition_days=1)
     old, recent = at(days=-200), at(hours=-3)
     merge_reports(warehouse, reports_of(spark, [record(old, 1, ingested_at=at(-60))]))
-    land(
-        warehouse,
-        snapshot_file(time=at(-60), history=[entry(time=recent, orders=5), entry(time=old, orders=2)]),
-        snapshot_file(history=[entry(time=recent, orders=6)]),
-    )
+    earlier = [entry(time=recent, orders=5), entry(time=old, orders=2)]
+    later = [entry(time=recent, orders=6)]
+    land(warehouse, snapshot_file(time=at(-60), history=earlier), snapshot_file(history=later))
     for hour in hours:
         run_feature_merge(warehouse, f"2025/03/10/{hour}")
     found = rows(warehouse.features.read(), "sync_time", "rows_updated", "rows_lag1")

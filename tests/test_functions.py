@@ -86,7 +86,8 @@ def test_numbers_are_spelled_as_python_spells_them(spark, decimals, grouped):
     halves = [(n + 0.5) / 10**decimals for n in range(-2000, 2000)]
     others = [draw.uniform(-1, 1) * 10 ** draw.randrange(-6, 13) for _ in range(2000)]
     values = [*halves, *others, 0.0, -1e-12, 31.25]
-    found = evaluate(spark, text.number_text(F.col(VALUE), decimals, grouped=grouped), values, "double")
+    spelling = text.number_text(F.col(VALUE), decimals, grouped=grouped)
+    found = evaluate(spark, spelling, values, "double")
     assert found == [format(value, f"{',' * grouped}.{decimals}f") for value in values]
 
 

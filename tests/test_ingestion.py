@@ -141,7 +141,7 @@ def test_a_later_poll_replaces_only_what_it_lands_in_any_order(spark, warehouse)
     assert run_ingest(warehouse, *inputs, poll=NOW, group_id="main").ok
     for _ in range(2):
         run_ingest(warehouse, *inputs, poll=early)
-        times = {file["connector"]["id"]: file["ingested_at"] for file in landed(warehouse).values()}
+        times = {doc["connector"]["id"]: doc["ingested_at"] for doc in landed(warehouse).values()}
         assert times == {"shop": NOW.isoformat(), "crm": early.isoformat()}
 
 
@@ -149,7 +149,8 @@ def test_the_dimension_takes_only_newer_snapshots(spark, warehouse):
     seen = {"stale": at(days=-1), "never": None, "same": NOW, "retired": at(days=-9)}
     stored = [{"connector_id": name, "last_seen_at": time} for name, time in seen.items()]
     warehouse.connectors.fill(frame(spark, "connector_metadata", stored))
-    arrived = snapshots_of(spark, [snapshot(n, paused=None) for n in ("stale", "never", "same", "new")])
+    names = ["stale", "never", "same", "new"]
+    arrived = snapshots_of(spark, [snapshot(name, paused=None) for name in names])
 
     changes = refresh_connectors(warehouse, arrived, NOW)
     actions = dict(rows(changes, "connector_id", "merge_action"))

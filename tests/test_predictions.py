@@ -14,8 +14,9 @@ from tests.support import only_row, rows
 
 
 def test_verdicts_and_their_reasons(spark):
+    too_low = forecast(-0.4, 2000, 4150.5)
     feed = [
-        prediction("both", anomaly_score=-0.1234, rows_updated=12345, **forecast(-0.4, 2000, 4150.5)),
+        prediction("both", anomaly_score=-0.1234, rows_updated=12345, **too_low),
         prediction("on the bound", anomaly_score=0.0, **forecast(50, 80, 100)),
         prediction("no models", anomaly_score=None),
         prediction("below zero", anomaly_score=0.9, **forecast(-500, -1, 500)),
@@ -108,14 +109,16 @@ def test_retraining_replaces_models_by_key_and_keeps_the_others(spark, warehouse
         {"model_type": "forest", "trained": 2, "skipped": 1, "samples": 70},
     ]
     forests = warehouse.forests.read()
-    assert rows(forests, "table_name", "trained_at") == [("a.b", NOW), ("a/b", earlier), ("a_b", NOW)]
+    times = dict(rows(forests, "table_name", "trained_at"))
+    assert times == {"a.b": NOW, "a/b": earlier, "a_b": NOW}
     assert only_row(forests.where("table_name = 'a/b'")) == kept
 
 
 def test_scoring_takes_each_tables_newest_sync_with_or_without_models(spark, warehouse):
     steady = [100 + n % 3 for n in range(60)]
     retired = record(at(days=-300), 5, "old", "gone")
-    merge_reports(warehouse, reports_of(spark, [*hourly(steady, "a"), *hourly(steady, "b"), retired]))
+    records = [*hourly(steady, "a"), *hourly(steady, "b"), retired]
+    merge_reports(warehouse, reports_of(spark, records))
     merge_reports(warehouse, reports_of(spark, [retired | {"rows_updated": 6, "ingested_at": NOW}]))
     assert run_scoring(warehouse, NOW).lines == [{"scored": 3, "flagged": 0}]
 

@@ -32,6 +32,10 @@ def covered(points: pd.DataFrame) -> pd.Series:
     return points["rows_total"].between(points["forecast_lower"], points["forecast_upper"])
 
 
+def assert_same_keys(found: pd.DataFrame, expected: pd.DataFrame):
+    assert len(found) == len(expected) == len(found.merge(expected, on=ROW_KEY))
+
+
 def assert_near_quantile(estimate, values, level):
     places = np.flatnonzero(np.sort(values) == estimate) + 1
     assert np.abs(places - level * len(values)).min() <= 0.005 * len(values) + 1
@@ -39,7 +43,7 @@ def assert_near_quantile(estimate, values, level):
 
 def test_forests_flag_a_twentieth_of_their_history_and_most_far_outliers(result, exact):
     models, scores = result("forest_train").set_index(SERIES_KEY), result("forest_score_history")
-    assert len(scores) == len(scores.merge(exact(features_sql.FEATURE_STANDARDIZE), "outer", ROW_KEY))
+    assert_same_keys(scores, exact(features_sql.FEATURE_STANDARDIZE))
     assert models["cut"].between(0.45, 0.8).mean() >= 0.99
     assert (models["deepest"] <= models["depth_limit"]).all()
     assert (models["flagged"] <= np.ceil(0.05 * models["samples"])).all()
@@ -101,7 +105,7 @@ def test_changepoints_form_one_continuous_trend_per_connector(result):
 
 def test_the_scoring_job_agrees_with_the_single_models(result, exact):
     scored = result("hourly_scoring_job")
-    assert len(scored) == len(scored.merge(exact(features_sql.LATEST_FEATURES), "outer", ROW_KEY))
+    assert_same_keys(scored, exact(features_sql.LATEST_FEATURES))
     history = scored[ROW_KEY].merge(result("forest_score_history"), "left")
     np.testing.assert_array_equal(scored["anomaly_score"], history["anomaly_score"])
     ends = scored[ROW_KEY].merge(result("forecast_horizon").query("is_horizon_end"), "left")
@@ -115,7 +119,8 @@ def test_the_cycle_fires_the_rule_alerts_of_the_dispatch_job(table_of, data_root
         return alerts.filter(~by_model), alerts.filter(by_model).to_pandas()
 
     by_rule, by_model = split(table_of("monitoring_cycle_job"))
-    assert_same_rows(by_rule, split(run_sql(data_root / "sf0.01", alerts_sql.ALERT_DISPATCH_JOB))[0])
+    expected, _ = split(run_sql(data_root / "sf0.01", alerts_sql.ALERT_DISPATCH_JOB))
+    assert_same_rows(by_rule, expected)
     assert len(by_model) and by_model["connector_id"].is_unique
 
 

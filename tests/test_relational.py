@@ -8,7 +8,17 @@ from syncwatch.plans.export import FEATURE_TABLE, run_export
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.training import training_rows
 from syncwatch.sources.relational import Database
-from tests.builders import NOW, alert, at, frame, hourly, prediction, record, reports_of, write_inputs
+from tests.builders import (
+    NOW,
+    alert,
+    at,
+    frame,
+    hourly,
+    prediction,
+    record,
+    reports_of,
+    write_inputs,
+)
 from tests.support import assert_same_rows, rows
 
 SCHEMA = {"name": "string", "sync_time": "timestamp", "first": "int", "second": "int"}
