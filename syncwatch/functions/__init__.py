@@ -1 +1 @@
-"""Column expressions and the numeric routines that run inside tasks."""
+"""General building blocks: expressions, row and skew helpers, and numeric routines for tasks."""

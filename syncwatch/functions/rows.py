@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.schemas import Schema
-from syncwatch.sources.scratch import checkpointed
+from syncwatch.scratch import checkpointed
 
 
 def first_per_key(

@@ -13,8 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from syncwatch.operators.rows import across_tasks
-from syncwatch.sources.scratch import checkpointed
+from syncwatch.functions.rows import across_tasks
+from syncwatch.scratch import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.syncwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -28,6 +28,11 @@ Step = Callable[[DataFrame], DataFrame]
 Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """A list of that many keys, marked for broadcasting if it is short enough."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 @dataclass(frozen=True)
 class GroupSizes:
     """Which values of a key have too many rows for one task.
@@ -50,10 +55,7 @@ class GroupSizes:
         ((keys, pieces),) = oversized.agg(F.count("*"), F.sum("pieces")).collect()
         if not keys:
             return cls(list(key))
-        oversized = checkpointed(oversized)
-        if keys <= MAX_BROADCAST_KEYS:
-            oversized = F.broadcast(oversized)
-        return cls(list(key), oversized, pieces)
+        return cls(list(key), broadcast_if_few(checkpointed(oversized), keys), pieces)
 
     def process(self, rows: DataFrame, whole: Step, in_pieces: Step) -> DataFrame:
         """Apply `whole` to the rows of ordinary groups and `in_pieces` to all others."""

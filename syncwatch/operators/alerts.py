@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import conform, number_rows, with_costly_column
 from syncwatch.functions.times import instant
 from syncwatch.operators import health, predictions, volume
 from syncwatch.operators.connectors import display_name, listed_connectors
 from syncwatch.operators.histories import deciding_responses
-from syncwatch.operators.rows import conform, number_rows, with_costly_column
 from syncwatch.operators.snapshots import newest_snapshots
 from syncwatch.schemas import (
     ALERT_KEY,

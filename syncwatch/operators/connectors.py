@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwatch.functions.documents import parse_object
+from syncwatch.functions.rows import first_per_key, with_costly_column
 from syncwatch.functions.times import instant
-from syncwatch.operators.rows import first_per_key, with_costly_column
 from syncwatch.schemas import CONNECTOR_JSON, POLL_KEY
 
 _LISTING_JSON = "struct<data struct<items array<string>>>"

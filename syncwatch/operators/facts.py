@@ -7,9 +7,9 @@ snapshots report the same sync many times; the *fact* is the report that wins.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import conform, first_per_key
+from syncwatch.functions.skew import Derivation, GroupSizes, in_one_shuffle, windowed_in_slices
 from syncwatch.functions.times import DAY, period_number
-from syncwatch.operators.rows import conform, first_per_key
-from syncwatch.operators.skew import Derivation, GroupSizes, in_one_shuffle, windowed_in_slices
 from syncwatch.operators.snapshots import history_rows
 from syncwatch.schemas import REPORTS, ROW_KEY, SERIES_KEY
 

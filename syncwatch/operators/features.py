@@ -3,15 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.skew import GroupSizes, in_one_shuffle, windowed_in_slices
 from syncwatch.functions.times import calendar_columns
 from syncwatch.operators.facts import along_series, precedence, winning_reports
-from syncwatch.operators.rows import first_per_key
-from syncwatch.operators.skew import GroupSizes, in_one_shuffle, windowed_in_slices
-from syncwatch.schemas import FEATURES, REPORTS, ROW_KEY, SERIES_KEY
-
-# The `_7d` and `_30d` columns cover this many preceding rows, however far apart in time.
-SHORT_FRAME = 7
-LONG_FRAME = 30
+from syncwatch.schemas import FEATURES, LONG_FRAME, REPORTS, ROW_KEY, SERIES_KEY, SHORT_FRAME
 
 
 def derive_features(facts: DataFrame, series: WindowSpec, **extra: Column) -> DataFrame:
@@ -69,6 +65,11 @@ def newest_features(reports: DataFrame) -> DataFrame:
     return in_one_shuffle(reports, SERIES_KEY, newest)
 
 
+def newest_stored(stored: DataFrame) -> DataFrame:
+    """The newest stored row of every series, however old, in its greatest `version`."""
+    return first_per_key(stored, SERIES_KEY, [F.desc("sync_time"), F.desc("version")])
+
+
 def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
     """The feature rows to upsert so that a stored table takes in new reports.
 

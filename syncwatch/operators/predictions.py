@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import first_per_key
 from syncwatch.functions.times import instant
 from syncwatch.operators.scoring import is_breach, with_verdicts
 from syncwatch.operators.totals import QUANTILE_ACCURACY
@@ -31,14 +32,14 @@ def rescored(stored: DataFrame, scores: DataFrame) -> DataFrame:
     """The predictions that one new score per key inserts or updates, as `merge_action` says.
 
     A score overwrites the stored one, even with nulls, but the count and the alerted flag stay
-    as they were stored. `rows_scored` is the count that the new score was made for.
+    as they were stored. `rows_scored` is the count that the new score was made for. `stored` may
+    hold several rows per key, of which the greatest `version` is current.
     """
     first = F.struct("prediction_id", "rows_updated", "alerted").alias("first")
     is_new = F.col("first").isNull()
     count = F.col("rows_scored")
-    joined = scores.withColumnRenamed("rows_updated", "rows_scored").join(
-        stored.select(*ROW_KEY, first), ROW_KEY, "left"
-    )
+    current = first_per_key(stored, ROW_KEY, [F.desc("version")]).select(*ROW_KEY, first)
+    joined = scores.withColumnRenamed("rows_updated", "rows_scored").join(current, ROW_KEY, "left")
     merged = {
         "prediction_id": F.col("first.prediction_id"),
         "rows_updated": F.when(is_new, count).otherwise(F.col("first.rows_updated")),

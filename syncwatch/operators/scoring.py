@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.text import fill, number_text
 from syncwatch.functions.times import instant
+from syncwatch.operators.features import newest_stored
 from syncwatch.operators.forecast import forecast_at_syncs, forecast_hours_ahead
 from syncwatch.operators.forest import score_with_forests
-from syncwatch.operators.rows import first_per_key
-from syncwatch.operators.skew import GroupSizes
 from syncwatch.operators.totals import sync_totals
 from syncwatch.operators.training import available_inputs
 from syncwatch.schemas import FORECAST, ROW_KEY, SERIES_KEY, SYNC_KEY
@@ -83,13 +84,11 @@ def score_newest_syncs(
     By default each table's own count is held against the end of its connector's horizon. With
     `align_forecasts`, the connector's total is held against the forecast for that very sync.
     """
-    newest_first = [F.desc("sync_time"), F.desc("version")]
-    newest = first_per_key(features, SERIES_KEY, newest_first)
-    newest = newest.select(*ROW_KEY, *available_inputs(features))
+    newest = newest_stored(features).select(*ROW_KEY, *available_inputs(features))
     scored = score_with_forests(newest, forests, GroupSizes(SERIES_KEY, oversized=None))
     if settings.align_forecasts:
         same_syncs = features.join(newest.select(*SYNC_KEY).distinct(), SYNC_KEY, "left_semi")
-        totals = sync_totals(first_per_key(same_syncs, ROW_KEY, newest_first))
+        totals = sync_totals(first_per_key(same_syncs, ROW_KEY, [F.desc("version")]))
         expected = forecast_at_syncs(totals, forecasts, settings)
         expected = expected.select(*SYNC_KEY, "rows_total", *FORECAST)
         verdicts = with_verdicts(scored.join(expected, SYNC_KEY), actual="rows_total")

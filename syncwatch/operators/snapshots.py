@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwatch.functions.documents import parse_object
+from syncwatch.functions.rows import first_per_key, with_costly_column
 from syncwatch.functions.text import fill
 from syncwatch.functions.times import hour_partition, hour_path, iso_text, parse_instant
 from syncwatch.operators.connectors import connector_columns
-from syncwatch.operators.rows import first_per_key, with_costly_column
 from syncwatch.schemas import SNAPSHOT_JSON
 
 _PAYLOAD = '{{"ingested_at":"{time}","connector":{connector_json},"history":[{entries}]}}'

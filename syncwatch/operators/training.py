@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.times import instant
-from syncwatch.operators.skew import GroupSizes
 from syncwatch.schemas import MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS, ModelSettings
 

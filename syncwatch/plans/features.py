@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.times import hour_partition
 from syncwatch.operators.facts import has_reports, reports_from_snapshots
 from syncwatch.operators.features import feature_corrections, series_features
-from syncwatch.operators.skew import GroupSizes
 from syncwatch.operators.snapshots import in_hours, parse_snapshot_files
 from syncwatch.plans.report import JobReport, job_report, summary_lines
 from syncwatch.schemas import FEATURE_ROW, HOURLY_FEATURES, REJECTED_FILES, SERIES_KEY
-from syncwatch.sources.scratch import cached
+from syncwatch.scratch import cached
 from syncwatch.sources.store import no_rows, read_parquet
 from syncwatch.sources.warehouse import Warehouse
 
@@ -91,7 +91,7 @@ def merge_reports(warehouse: Warehouse, reports: DataFrame, run: str | None = No
     if run is None and store.is_empty():
         store.fill(series_features(reports))
         return store.read()
-    return store.upsert(feature_corrections(store.versions(), reports), run)
+    return store.upsert(feature_corrections(store.around(reports), reports), run)
 
 
 def _files_per_hour(parsed: DataFrame) -> DataFrame:

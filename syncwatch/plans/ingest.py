@@ -10,7 +10,7 @@ from syncwatch.operators.connectors import dimension_changes, listed_connectors
 from syncwatch.operators.histories import poll_summaries, resolve_histories
 from syncwatch.operators.snapshots import merge_uploads, newest_snapshots, to_snapshot_files
 from syncwatch.plans.report import JobReport, job_report
-from syncwatch.sources.scratch import cached
+from syncwatch.scratch import cached
 from syncwatch.sources.warehouse import Warehouse
 
 

@@ -10,6 +10,7 @@ from syncwatch.operators.histories import resolve_histories
 from syncwatch.operators.metrics import alert_metrics, ingest_metrics, model_metrics
 from syncwatch.plans.dispatch import run_name
 from syncwatch.plans.report import JobReport, job_report
+from syncwatch.sources.series import SeriesTable
 from syncwatch.sources.store import KeyedTable
 from syncwatch.sources.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ def run_metrics(
 
 
 def run_compaction(warehouse: Warehouse) -> JobReport:
-    """Compact all patches, and report the folders that are no longer needed.
+    """Compact all patches, refresh the tails, and report the folders that are no longer needed.
 
     Jobs that are running may still be reading those, so removing them is left to the operator.
     """
@@ -36,6 +37,8 @@ def run_compaction(warehouse: Warehouse) -> JobReport:
     for table in warehouse.tables():
         if isinstance(table, KeyedTable):
             table.compact()
+        if isinstance(table, SeriesTable) and not table.is_empty():
+            table.refresh_tails()
         if superseded := table.superseded_folders():
             lines.append({"table": table.path, "superseded": superseded})
     return JobReport("compaction", True, lines)

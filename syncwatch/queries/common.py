@@ -4,16 +4,16 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.times import as_utc
 from syncwatch.operators.facts import reports_from_records, winning_reports
 from syncwatch.operators.features import series_features
-from syncwatch.operators.skew import GroupSizes
 from syncwatch.operators.snapshots import flatten_connector
 from syncwatch.operators.training import MODEL_INPUTS, in_period
 from syncwatch.plans.bootstrap import import_tables
 from syncwatch.schemas import ROW_KEY, SERIES_KEY
+from syncwatch.scratch import checkpointed
 from syncwatch.sources.inputs import read_table
-from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
 
 # The time at which a query looks at the data, unless it is given another.

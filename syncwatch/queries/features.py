@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import spread
 from syncwatch.functions.times import DAY, micros_between
 from syncwatch.operators import facts, features, totals, training
-from syncwatch.operators.rows import spread
 from syncwatch.plans.features import merge_reports, run_feature_merge, run_hourly_features
 from syncwatch.plans.training import training_rows
+from syncwatch.plans.upkeep import run_compaction
 from syncwatch.queries.common import (
     AS_OF,
     read_facts,
@@ -65,6 +66,17 @@ def feature_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.features.read().select(*FEATURE_ROW)
 
 
+def merged_latest_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What scoring sees after the raw snapshots are merged into a store that is kept compact.
+
+    As in hourly operation, the merge and the read work from the tails of the series.
+    """
+    warehouse = warehouse_with(spark, folder, "sync_records", "snapshot_files")
+    run_compaction(warehouse)
+    run_feature_merge(warehouse)
+    return features.newest_stored(warehouse.features.ends()).select(*FEATURE_ROW)
+
+
 def late_feature_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feature rows that change when records over a day late are applied."""
     warehouse, reports = Warehouse.scratch(spark), read_reports(spark, folder)

@@ -98,6 +98,11 @@ SNAPSHOT_FILE_FEATURES = features_of(_winners(_FILE_REPORTS))
 
 FEATURE_STORE_UPSERT = features_of(_winners(f"({FACTS}) UNION ALL BY NAME ({_FILE_REPORTS})"))
 
+MERGED_LATEST_FEATURES = f"""
+SELECT * FROM ({FEATURE_STORE_UPSERT})
+QUALIFY sync_time = max(sync_time) OVER (PARTITION BY connector_id, table_name)
+"""
+
 _PUNCTUAL_FACTS = f"""
 WITH sync_records AS (
     SELECT * FROM main.sync_records WHERE ingested_at <= sync_time + INTERVAL 24 HOUR

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch.functions.rows import spread
 from syncwatch.operators import connectors, histories, snapshots
-from syncwatch.operators.rows import spread
 from syncwatch.plans.features import screened_snapshots
 from syncwatch.plans.ingest import refresh_connectors, run_ingest
 from syncwatch.queries.common import AS_OF, read_snapshots, warehouse_with
 from syncwatch.schemas import POLL_KEY
+from syncwatch.scratch import checkpointed
 from syncwatch.sources.inputs import read_polls, read_table
-from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
 
 

@@ -12,8 +12,8 @@ from syncwatch.plans.training import run_training, train_forecasts, train_forest
 from syncwatch.queries.common import AS_OF, at_hour, read_features, warehouse_with
 from syncwatch.queries.features import connector_totals
 from syncwatch.schemas import MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.scratch import checkpointed
 from syncwatch.settings import DEFAULT_MODELS
-from syncwatch.sources.scratch import checkpointed
 from syncwatch.sources.warehouse import Warehouse
 
 LOOKBACK = DEFAULT_MODELS.lookback

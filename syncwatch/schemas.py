@@ -7,6 +7,10 @@ POLL_KEY = ["polled_at", "connector_id"]
 ALERT_KEY = ["connector_id", "alert_type", "issue"]
 MODEL_KEY = ["model_type", "connector_id", "table_name"]
 
+# The `_7d` and `_30d` columns cover this many preceding rows, however far apart in time.
+SHORT_FRAME = 7
+LONG_FRAME = 30
+
 Schema = dict[str, str]
 
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncwatch.sources.files import make_temporary_folder
+from syncwatch.files import make_temporary_folder
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="syncwatch-"))
+        folder = configured or make_temporary_folder(spark, tempfile.gettempdir(), "syncwatch")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

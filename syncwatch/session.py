@@ -7,10 +7,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default type, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A dominant key's share of a join is split even if that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One batch of a stream generates more classes than the default of 100 would keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With it, each start of a stream would compile its code and start its Python workers anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Long-running streams would otherwise keep every intermediate result.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tasks already fill the cores, so the linear algebra inside them keeps to one thread.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import as_utc, instant
-from syncwatch.sources.scratch import checkpointed, is_local, scratch_folder
+from syncwatch.scratch import checkpointed, is_local, scratch_folder
 from syncwatch.sources.warehouse import JSON_OPTIONS
 
 URL_SETTING = "spark.syncwatch.jdbcUrl"

@@ -13,13 +13,17 @@ from posixpath import basename, dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch.files import glob
+from syncwatch.functions.rows import first_per_key
 from syncwatch.functions.times import hour_label
-from syncwatch.operators.rows import first_per_key
 from syncwatch.schemas import Schema, ddl
-from syncwatch.sources.files import glob
 
 _PATCH = "patch"
 _COMPACTED = "compacted-to-"
+_VERSION = {"version": "int"}
+
+# So many shuffle partitions that two periods of one write seldom fall into the same.
+_PERIOD_BUCKETS = 128
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -50,10 +54,14 @@ def _is_patch(write: str) -> bool:
     return _label(write).startswith(_PATCH)
 
 
+def _last_compacted(writes: list[str]) -> int:
+    marks = (_label(write).partition(_COMPACTED)[2] for write in writes)
+    return max((int(mark) for mark in marks if mark), default=0)
+
+
 def _open_patches(writes: list[str]) -> list[str]:
     """The patches among these writes that have not been compacted yet."""
-    marks = (_label(write).partition(_COMPACTED)[2] for write in writes)
-    done = max((int(mark) for mark in marks if mark), default=0)
+    done = _last_compacted(writes)
     return [write for write in writes if _is_patch(write) and _number(write) > done]
 
 
@@ -96,8 +104,11 @@ class Table:
         """What no new reader needs, and housekeeping may remove once no job is running."""
         writes = self._writes()
         replaced = set(self._partitions(writes)) - set(self._current_partitions(writes))
-        compacted = set(filter(_is_patch, writes)) - set(_open_patches(writes))
-        return sorted(replaced | compacted)
+        done = self._last_spent_patch(writes)
+        return sorted(replaced.union(w for w in writes if _is_patch(w) and _number(w) <= done))
+
+    def _last_spent_patch(self, writes: list[str]) -> int:
+        return _last_compacted(writes)
 
     def _writes(self) -> list[str]:
         """The finished writes, oldest first. An operation lists them once, to see one state."""
@@ -148,7 +159,7 @@ class Table:
         rows = self._typed(rows).select("*", self._partition())
         if self.period is not None:
             # Small partitions share a task and large ones are split, so files come out even.
-            rows = rows.hint("rebalance", "dt")
+            rows = rows.hint("rebalance", _PERIOD_BUCKETS, "dt")
         folder = self._new_folder(label)
         self._save(rows, folder, "dt")
         return folder
@@ -213,7 +224,17 @@ class KeyedTable(Table):
         """
         writes = self._writes()
         folders = [*self._current_partitions(writes), *_open_patches(writes)]
-        return self._load(folders, self.schema | {"version": "int"}).fillna({"version": 0})
+        return self._load(folders, self.schema | _VERSION).fillna({"version": 0})
+
+    def last_version(self) -> int:
+        """The number of the newest finished patch, or 0 if there is none."""
+        writes = self._writes()
+        return max(map(_number, _open_patches(writes)), default=_last_compacted(writes))
+
+    def patches_after(self, version: int) -> DataFrame:
+        """The `versions` that later patches have written, whether compacted since or not."""
+        patches = [w for w in self._writes() if _is_patch(w) and _number(w) > version]
+        return self._load(patches, self.schema | _VERSION)
 
     def compact(self) -> None:
         """Rewrite the partitions that have patches. Other jobs may go on upserting meanwhile."""
@@ -226,7 +247,7 @@ class KeyedTable(Table):
         stored, patches = self._load(partitions, self.schema), _open_patches(writes)
         if not patches:
             return stored
-        changes = self._load(patches, self.schema | {"version": "int"})
+        changes = self._load(patches, self.schema | _VERSION)
         unchanged = stored.join(changes, self.key, "left_anti")
         if len(patches) > 1:
             changes = first_per_key(changes, self.key, [F.desc("version")])

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from syncwatch import schemas
 from syncwatch.functions.times import hour_partition, utc_date
-from syncwatch.schemas import ROW_KEY, Schema
-from syncwatch.sources.scratch import scratch_folder
+from syncwatch.schemas import LONG_FRAME, ROW_KEY, Schema
+from syncwatch.scratch import scratch_folder
+from syncwatch.sources.series import SeriesTable
 from syncwatch.sources.store import KeyedTable, PartitionedTable, RunLog, Table
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # A forest takes tens of kilobytes, so small row groups keep a reader's batches small.
-FOREST_OPTIONS = {"parquet.block.size": str(16 * 2**20), "parquet.enable.dictionary": "false"}
+FOREST_OPTIONS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+}
+
+# How many syncs back an hourly run usually goes, with room to spare: a snapshot shows the last
+# 20, and scoring looks at the last one.
+FEATURE_REACH = 32
+PREDICTION_REACH = 3
 
 
 @dataclass(frozen=True)
@@ -59,9 +69,9 @@ class Warehouse:
         return f"{self.root}/hourly_features"
 
     @property
-    def features(self) -> KeyedTable:
+    def features(self) -> SeriesTable:
         """The features of every sync and table, with the origin of the winning report."""
-        return self._by_sync("features", schemas.FEATURES)
+        return self._by_sync("features", schemas.FEATURES, FEATURE_REACH, context=LONG_FRAME)
 
     @property
     def reports(self) -> RunLog:
@@ -88,14 +98,15 @@ class Warehouse:
         return self._partitioned("models/forecasts", schema)
 
     @property
-    def predictions(self) -> KeyedTable:
+    def predictions(self) -> SeriesTable:
         """Both models' verdicts on scored syncs, and whether an alert has gone out."""
-        return self._by_sync("predictions", schemas.PREDICTIONS)
+        return self._by_sync("predictions", schemas.PREDICTIONS, PREDICTION_REACH)
 
     @property
     def forest_scores(self) -> KeyedTable:
         """The forest's score of every sync that came through the scoring stream."""
-        return self._by_sync("forest_scores", schemas.FOREST_SCORES)
+        period = self._period(utc_date("sync_time"))
+        return self._keyed("forest_scores", schemas.FOREST_SCORES, ROW_KEY, period=period)
 
     @property
     def connectors(self) -> KeyedTable:
@@ -155,8 +166,9 @@ class Warehouse:
     def _keyed(self, name: str, schema: Schema, key: list[str], **layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key=key, **layout)
 
-    def _by_sync(self, name: str, schema: Schema) -> KeyedTable:
-        return self._keyed(name, schema, ROW_KEY, period=self._period(utc_date("sync_time")))
+    def _by_sync(self, name: str, schema: Schema, reach: int, context: int = 0) -> SeriesTable:
+        place = self.spark, f"{self.root}/{name}", schema, self._period(utc_date("sync_time"))
+        return SeriesTable(*place, key=ROW_KEY, reach=reach, context=context)
 
     def _log(self, name: str, schema: Schema, period: Column | None = None) -> RunLog:
         return RunLog(self.spark, f"{self.root}/{name}", schema, period)

@@ -12,8 +12,8 @@ from syncwatch.functions.times import from_micros
 from syncwatch.operators.alerts import snapshot_alerts
 from syncwatch.operators.cooldown import passing_alerts
 from syncwatch.operators.snapshots import flatten_connector
+from syncwatch.scratch import cached
 from syncwatch.settings import DEFAULT_ALERTS, AlertSettings
-from syncwatch.sources.scratch import cached
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming.batches import for_each_batch
 

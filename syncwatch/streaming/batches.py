@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from syncwatch.operators.rows import spread
-from syncwatch.sources.files import glob, make_folder, move
-from syncwatch.sources.scratch import scratch_folder
+from syncwatch.files import glob, make_folder, move
+from syncwatch.functions.rows import spread
+from syncwatch.scratch import scratch_folder
 from syncwatch.sources.warehouse import JSON_OPTIONS, Warehouse
 
 REPLAY_BATCHES = 3

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from syncwatch.operators.skew import MAX_GROUP_ROWS_SETTING
+from syncwatch.functions.skew import MAX_GROUP_ROWS_SETTING
 from syncwatch.session import session_builder
 from syncwatch.sources.warehouse import Warehouse
 

@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from syncwatch.functions.rows import number_rows
 from syncwatch.operators import cooldown, messages
-from syncwatch.operators.rows import number_rows
 from tests import brute_force
 from tests.builders import NOW, alert, at, candidates_of, frame
 from tests.support import only_row, rows

@@ -2,6 +2,8 @@
 
 import json
 import random
+import shutil
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from syncwatch.operators import facts, features, training
 from syncwatch.plans.features import merge_reports, run_feature_merge, run_hourly_features
 from syncwatch.plans.ingest import land_files
+from syncwatch.plans.upkeep import run_compaction
 from syncwatch.schemas import FEATURE_ROW, HOURLY_FEATURES
 from syncwatch.sources.store import read_parquet
 from syncwatch.sources.warehouse import Warehouse
@@ -120,6 +123,32 @@ def test_a_merge_writes_only_the_rows_that_it_affects(spark, warehouse):
     assert_same_rows(warehouse.features.read().select(*FEATURE_ROW), expected)
 
 
+def test_only_reports_that_reach_past_the_tails_open_the_history(spark, warehouse):
+    store = warehouse.features
+    records = [*hourly(range(200)), *hourly(range(90), "idle", end=at(days=-300))]
+    merge_reports(warehouse, reports_of(spark, records))
+
+    def merge_and_check(*batch) -> bool:
+        reports = reports_of(spark, list(batch))
+        opened = store.around(reports).inputFiles()
+        merge_reports(warehouse, reports)
+        records.extend(batch)
+        assert_same_rows(store.read().select(*FEATURE_ROW), brute_force.features(records))
+        return any("/features/" in file and "/dt=" in file for file in opened)
+
+    run_compaction(warehouse)
+    assert not merge_and_check(record(at(hours=-store.reach), 5), record(NOW, 6, "idle"))
+    assert merge_and_check(record(at(hours=-150), 7), record(NOW, 8, "new"))
+
+    # A compaction alone must not free the patches that the tails still lack.
+    for tidy_up in (store.compact, store.refresh_tails):
+        tidy_up()
+        for folder in store.superseded_folders():
+            shutil.rmtree(urlparse(folder).path)
+        time = at(len(records))
+        assert not merge_and_check(*(record(time, 9, table) for table in ("orders", "idle", "new")))
+
+
 @pytest.mark.parametrize("hours", [("22", "23"), ("23", "22", "23")])
 def test_hours_can_be_merged_in_any_order(spark, tmp_path, hours):
     warehouse = Warehouse(spark, str(tmp_path), partition_days=1)

@@ -8,6 +8,7 @@ from syncwatch.operators import predictions, scoring
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.scoring import acknowledge, apply_score_feed, run_scoring
 from syncwatch.plans.training import run_training
+from syncwatch.plans.upkeep import run_compaction
 from syncwatch.settings import AlertSettings, ModelSettings
 from tests.builders import NOW, alert, at, forecast, frame, hourly, prediction, record, reports_of
 from tests.support import only_row, rows
@@ -58,6 +59,18 @@ def test_new_scores_overwrite_but_the_first_count_and_the_alerted_flag_stay(spar
         ]
 
 
+def test_scores_find_their_stored_row_within_the_tail_and_beyond(spark, warehouse):
+    times = [at(days=-n) for n in range(10)]
+    stored = [prediction(sync_time=time, alerted=True) for time in times]
+    warehouse.predictions.fill(frame(spark, "ml_predictions", stored))
+    run_compaction(warehouse)
+    for time in (times[0], times[-1]):
+        feed = [prediction(sync_time=time, anomaly_score=0.1)]
+        apply_score_feed(warehouse, frame(spark, "score_feed", feed))
+    rescored = warehouse.predictions.read().where("anomaly_score > 0")
+    assert rows(rescored, "sync_time", "alerted") == [(times[-1], True), (times[0], True)]
+
+
 def test_only_logged_model_alerts_mark_their_prediction(spark, warehouse):
     stored = [prediction(name, alerted=None) for name in ("logged", "other type", "other time")]
     warehouse.predictions.fill(frame(spark, "ml_predictions", stored))
@@ -123,6 +136,7 @@ def test_scoring_takes_each_tables_newest_sync_with_or_without_models(spark, war
     assert run_scoring(warehouse, NOW).lines == [{"scored": 3, "flagged": 0}]
 
     run_training(warehouse, NOW)
+    run_compaction(warehouse)
     scored = run_scoring(warehouse, NOW).outputs["scored"]
     assert rows(scored, "table_name", "rows_updated", "has_forest", "merge_action") == [
         ("a", 102, True, "updated"),

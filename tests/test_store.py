@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from syncwatch.functions.times import utc_date
-from syncwatch.sources.scratch import scratch_folder, shared_folder
+from syncwatch.scratch import scratch_folder, shared_folder
 from syncwatch.sources.store import KeyedTable, RunLog
 from tests.builders import at, frame
 from tests.support import rows
