@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncwatch.schemas import Schema
+from syncwatch.schemas import ROW_KEY, Schema
 from syncwatch.scratch import checkpointed
 
 
@@ -22,6 +22,11 @@ def first_per_key(
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def current_rows(versions: DataFrame, key: Sequence[str] = tuple(ROW_KEY)) -> DataFrame:
+    """Of each key's stored rows, the one with the greatest `version`."""
+    return first_per_key(versions, key, [F.desc("version")]).drop("version")
+
+
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, and without bringing them into one partition.
 

@@ -23,6 +23,7 @@ MAX_BROADCAST_KEYS = 100_000
 # Slices are cut finer than a task needs, so that hashing them to tasks comes out even.
 SLICES_PER_PIECE = 16
 MAX_SLICES = 8192
+PROBES_PER_SLICE = 100
 
 Step = Callable[[DataFrame], DataFrame]
 Derivation = Callable[[DataFrame, WindowSpec], DataFrame]
@@ -40,22 +41,25 @@ class GroupSizes:
     Attributes:
         oversized: Those keys with the `pieces` that each needs, or None if there are none.
         pieces: The sum of their pieces.
+        total: The sum of their rows.
     """
 
     key: list[str]
     oversized: DataFrame | None = None
     pieces: int = 0
+    total: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "GroupSizes":
         """Count the rows of each key. The answer also holds for any subset of them."""
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        groups = rows.groupBy(*key).agg(F.ceil(F.count("*") / limit).alias("pieces"))
-        oversized = groups.where(F.col("pieces") > 1)
-        ((keys, pieces),) = oversized.agg(F.count("*"), F.sum("pieces")).collect()
+        large = rows.groupBy(*key).count().where(F.col("count") > limit)
+        large = large.withColumn("pieces", F.ceil(F.col("count") / limit))
+        keys, pieces, total = large.agg(F.count("*"), F.sum("pieces"), F.sum("count")).first()
         if not keys:
             return cls(list(key))
-        return cls(list(key), broadcast_if_few(checkpointed(oversized), keys), pieces)
+        oversized = broadcast_if_few(checkpointed(large.drop("count")), keys)
+        return cls(list(key), oversized, pieces, total)
 
     def process(self, rows: DataFrame, whole: Step, in_pieces: Step) -> DataFrame:
         """Apply `whole` to the rows of ordinary groups and `in_pieces` to all others."""
@@ -68,7 +72,9 @@ class GroupSizes:
         """Give rows of oversized groups a `slice`: stretches of time with equally many rows."""
         count = min(self.pieces * SLICES_PER_PIECE, MAX_SLICES)
         timed = rows.withColumn("_time", F.unix_micros("sync_time").cast("double"))
-        cuts = timed.approxQuantile("_time", [i / count for i in range(count)], 0.5 / count)
+        # As for a sort, a few probes place the cuts. Where they fall changes no result.
+        probes = timed.sample(min(PROBES_PER_SLICE * count / self.total, 1.0), seed=0)
+        cuts = probes.approxQuantile("_time", [i / count for i in range(count)], 0.5 / count)
         splits = [-inf, *sorted({0.0, *cuts}), inf]
         placed = Bucketizer(splits=splits, inputCol="_time", outputCol="slice").transform(timed)
         return placed.select(*rows.columns, F.col("slice").cast("int"))

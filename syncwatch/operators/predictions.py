@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.rows import current_rows
 from syncwatch.functions.times import instant
 from syncwatch.operators.scoring import is_breach, with_verdicts
 from syncwatch.operators.totals import QUANTILE_ACCURACY
@@ -38,7 +38,7 @@ def rescored(stored: DataFrame, scores: DataFrame) -> DataFrame:
     first = F.struct("prediction_id", "rows_updated", "alerted").alias("first")
     is_new = F.col("first").isNull()
     count = F.col("rows_scored")
-    current = first_per_key(stored, ROW_KEY, [F.desc("version")]).select(*ROW_KEY, first)
+    current = current_rows(stored).select(*ROW_KEY, first)
     joined = scores.withColumnRenamed("rows_updated", "rows_scored").join(current, ROW_KEY, "left")
     merged = {
         "prediction_id": F.col("first.prediction_id"),
@@ -49,14 +49,15 @@ def rescored(stored: DataFrame, scores: DataFrame) -> DataFrame:
     return joined.withColumns(merged).drop("first")
 
 
-def acknowledged(predictions: DataFrame, log: DataFrame) -> DataFrame:
+def acknowledged(stored: DataFrame, log: DataFrame) -> DataFrame:
     """The predictions whose alert is in the log, with `alerted` set.
 
     `newly_alerted` says whether that changed the flag, and `first_fired_at` when it first fired.
+    `stored` is as for `rescored`.
     """
     fired = log.where(F.col("alert_type") == ALERT_TYPE).groupBy(*ROW_KEY)
-    matched = predictions.join(fired.agg(F.min("fired_at").alias("first_fired_at")), ROW_KEY)
-    return matched.withColumns(
+    matched = stored.join(fired.agg(F.min("fired_at").alias("first_fired_at")), ROW_KEY)
+    return current_rows(matched).withColumns(
         {"alerted": F.lit(True), "newly_alerted": ~F.col("alerted").eqNullSafe(True)}
     )
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.rows import current_rows, first_per_key
 from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.text import fill, number_text
 from syncwatch.functions.times import instant
@@ -88,7 +88,7 @@ def score_newest_syncs(
     scored = score_with_forests(newest, forests, GroupSizes(SERIES_KEY, oversized=None))
     if settings.align_forecasts:
         same_syncs = features.join(newest.select(*SYNC_KEY).distinct(), SYNC_KEY, "left_semi")
-        totals = sync_totals(first_per_key(same_syncs, ROW_KEY, [F.desc("version")]))
+        totals = sync_totals(current_rows(same_syncs))
         expected = forecast_at_syncs(totals, forecasts, settings)
         expected = expected.select(*SYNC_KEY, "rows_total", *FORECAST)
         verdicts = with_verdicts(scored.join(expected, SYNC_KEY), actual="rows_total")

@@ -73,7 +73,7 @@ def stream_connector_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alert log that results from applying rules and cooldown to arriving snapshots."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(alerts.log_rule_alerts, warehouse=warehouse)
+    job = partial(alerts.log_rule_alerts, warehouse=warehouse, notify=False)
     replay(read_table(spark, folder, "connector_snapshots"), "ingested_at", job)
     return warehouse.alert_log.read().select(
         *ALERT_KEY,
@@ -89,7 +89,7 @@ def stream_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """The alert log that results from passing arriving candidates through the cooldown."""
     warehouse = Warehouse.scratch(spark)
-    job = partial(alerts.log_candidates, warehouse=warehouse)
+    job = partial(alerts.log_candidates, warehouse=warehouse, notify=False)
     replay(read_table(spark, folder, "alert_candidates"), "fired_at", job)
     return warehouse.alert_log.read().select(
         F.col("source_id").alias("candidate_id"),

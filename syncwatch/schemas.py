@@ -161,16 +161,15 @@ DAILY_TOTALS = dict(
     rows_total="bigint",
     last_sync_time="timestamp",
 )
-FOREST_MODEL = dict(
+FOREST_TERMS = dict(
     inputs="array<string>",
     centre="array<double>",
     scale="array<double>",
     tree_rows="int",
     cut="double",
-    nodes_per_depth="binary",
-    node_sizes="binary",
-    split_inputs="binary",
-    split_points="binary",
+)
+FOREST_TREES = dict(
+    nodes_per_depth="binary", node_sizes="binary", split_inputs="binary", split_points="binary"
 )
 FORESTS = dict(
     **SERIES,
@@ -180,7 +179,8 @@ FORESTS = dict(
     depth_limit="int",
     deepest="int",
     flagged="bigint",
-    **FOREST_MODEL,
+    **FOREST_TERMS,
+    **FOREST_TREES,
 )
 FORECAST_TERMS = dict(
     samples="bigint",

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.rows import current_rows, first_per_key
 from syncwatch.functions.skew import broadcast_if_few
-from syncwatch.schemas import ROW_KEY, SERIES_KEY
+from syncwatch.schemas import SERIES_KEY
 from syncwatch.scratch import checkpointed
 from syncwatch.sources.store import KeyedTable, PartitionedTable
 
@@ -54,7 +54,7 @@ class SeriesTable(KeyedTable):
     def refresh_tails(self) -> None:
         """Bring the copy up to date, which takes only the old copy and the patches since."""
         version, newest_first = self.last_version(), [F.desc("sync_time")]
-        current = first_per_key(self.ends(), ROW_KEY, [F.desc("version")])
+        current = current_rows(self.ends())
         last = first_per_key(current, SERIES_KEY, newest_first, self.reach + self.context + 1)
         place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(*newest_first))
         self.tails.replace_partitions(last.withColumns({"version": F.lit(version), "place": place}))

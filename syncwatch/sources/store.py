@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.files import glob
-from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.rows import current_rows
 from syncwatch.functions.times import hour_label
 from syncwatch.schemas import Schema, ddl
 
@@ -250,5 +250,5 @@ class KeyedTable(Table):
         changes = self._load(patches, self.schema | _VERSION)
         unchanged = stored.join(changes, self.key, "left_anti")
         if len(patches) > 1:
-            changes = first_per_key(changes, self.key, [F.desc("version")])
+            changes = current_rows(changes, self.key)
         return changes.drop("version").unionByName(unchanged)

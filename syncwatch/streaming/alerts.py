@@ -12,6 +12,7 @@ from syncwatch.functions.times import from_micros
 from syncwatch.operators.alerts import snapshot_alerts
 from syncwatch.operators.cooldown import passing_alerts
 from syncwatch.operators.snapshots import flatten_connector
+from syncwatch.plans.dispatch import queue_messages
 from syncwatch.scratch import cached
 from syncwatch.settings import DEFAULT_ALERTS, AlertSettings
 from syncwatch.sources.warehouse import Warehouse
@@ -22,28 +23,38 @@ def log_candidates(
     candidates: DataFrame,
     warehouse: Warehouse,
     settings: AlertSettings = DEFAULT_ALERTS,
+    *,
+    notify: bool = True,
     name: str = "log_candidates",
 ) -> DataStreamWriter:
-    """Log the arriving candidates that pass the cooldown, by their own `fired_at`.
+    """Log and queue the arriving candidates that pass the cooldown, by their own `fired_at`.
 
-    A candidate that comes after a later alert of its key has been logged is suppressed.
+    A candidate that comes after a later alert of its key has been logged is suppressed. Without
+    `notify` nothing is queued, which suits a replay of the past.
     """
 
     def step(batch: DataFrame, run: str) -> None:
         with cached(batch):
             earliest = batch.agg(F.min(F.unix_micros("fired_at"))).first()[0]
-            if earliest is not None:
-                recent = warehouse.alert_log.read(since=from_micros(earliest) - settings.cooldown)
-                passing = passing_alerts(batch, recent, settings.cooldown_minutes)
-                warehouse.alert_log.append(run, passing)
+            if earliest is None:
+                return
+            recent = warehouse.alert_log.read(since=from_micros(earliest) - settings.cooldown)
+            passing = passing_alerts(batch, recent, settings.cooldown_minutes)
+            fired = warehouse.alert_log.append(run, passing)
+        if notify:
+            queue_messages(warehouse, run, fired, settings)
 
     identified = candidates.withColumnRenamed("candidate_id", "source_id")
     return for_each_batch(identified, warehouse, name, step)
 
 
 def log_rule_alerts(
-    snapshots: DataFrame, warehouse: Warehouse, settings: AlertSettings = DEFAULT_ALERTS
+    snapshots: DataFrame,
+    warehouse: Warehouse,
+    settings: AlertSettings = DEFAULT_ALERTS,
+    *,
+    notify: bool = True,
 ) -> DataStreamWriter:
     """Apply the health and volume rules to arriving snapshots, and log what passes the cooldown."""
     candidates = snapshot_alerts(flatten_connector(snapshots), settings)
-    return log_candidates(candidates, warehouse, settings, "log_rule_alerts")
+    return log_candidates(candidates, warehouse, settings, notify=notify, name="log_rule_alerts")

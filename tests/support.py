@@ -1,6 +1,9 @@
 """Comparing results, running DuckDB over a folder of input tables, and stopping jobs."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from importlib import import_module
 from unittest.mock import patch
 
 import duckdb
@@ -8,9 +11,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from syncwatch.queries.catalog import QUERIES
 from syncwatch.sources.inputs import TABLES
 from syncwatch.sources.store import Table
 
+# The DuckDB statement of each query that has one.
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+
 
 class Stopped(Exception):
     """Stands for whatever ends a job early."""
@@ -28,6 +39,25 @@ def stopping_before_write(name: str):
     return patch.object(Table, "_save", save_or_stop)
 
 
+@contextmanager
+def running_queries(spark, folder, names):
+    """Start the queries side by side, as small ones leave most cores idle.
+
+    Gives a function that waits for the query of a name, and returns its DataFrame and its rows.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, str(folder))
+        return result, result.toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    started = {name: pool.submit(run, name) for name in names}
+    try:
+        yield lambda name: started[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in the folder."""
     with duckdb.connect() as connection:

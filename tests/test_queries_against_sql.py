@@ -1,15 +1,13 @@
 """Every query that SQL can state returns what its DuckDB statement returns."""
 
 import re
-from importlib import import_module
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from syncwatch.queries.catalog import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import STATEMENTS, assert_same_rows, run_sql, running_queries
 
 # Per table, columns that may be null. The sample has few such rows, so the test adds more.
 NULLABLE = {
@@ -27,12 +25,6 @@ NULLABLE = {
 }
 
 
-def statements():
-    for name, query in QUERIES.items():
-        if sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None):
-            yield pytest.param(query, sql, id=name)
-
-
 @pytest.fixture(scope="module")
 def folder(data_root, tmp_path_factory):
     """The sample tables with a twentieth of their nullable values removed, alike in all copies."""
@@ -48,11 +40,19 @@ def folder(data_root, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query, sql", list(statements()))
-def test_sample_tables(spark, folder, capsys, query, sql):
-    result, expected = query(spark, folder), run_sql(folder, sql)
+@pytest.fixture(scope="module")
+def outcome_of(request, spark, folder):
+    chosen = [test for test in request.session.items if test.module is request.module]
+    with running_queries(spark, folder, [test.callspec.id for test in chosen]) as wait_for:
+        yield wait_for
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_sample_tables(outcome_of, folder, capsys, name):
+    expected = run_sql(folder, STATEMENTS[name])
+    result, table = outcome_of(name)
     assert len(expected) > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(table, expected)
 
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

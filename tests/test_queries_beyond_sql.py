@@ -1,7 +1,5 @@
 """The queries that learn or estimate, measured on the sample tables."""
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,13 +7,15 @@ import pytest
 from syncwatch.queries import alerts_sql, common_sql, features_sql
 from syncwatch.queries.catalog import QUERIES
 from syncwatch.schemas import FORECAST, ROW_KEY, SERIES_KEY, SYNC_KEY
-from tests.support import assert_same_rows, run_sql
+from tests.support import STATEMENTS, assert_same_rows, run_sql, running_queries
 
 
 @pytest.fixture(scope="module")
 def table_of(spark, data_root):
     """A function from a query's name to its result, which is computed once."""
-    return cache(lambda name: QUERIES[name](spark, str(data_root / "sf0.01")).toArrow())
+    names = [name for name in QUERIES if name not in STATEMENTS]
+    with running_queries(spark, data_root / "sf0.01", reversed(names)) as wait_for:
+        yield lambda name: wait_for(name)[1]
 
 
 @pytest.fixture

@@ -112,9 +112,10 @@ def test_rules_alert_again_only_after_the_cooldown(warehouse, start):
     troubled = {"paused": True, "history": [entry(orders=0), entry(orders=9)]}
     deliver = start(alerts.log_rule_alerts, "connector_snapshots")
     deliver([snapshot(time=at(0), paused=True)])
-    deliver([snapshot(time=at(61), **troubled), snapshot(time=at(60), **troubled)])
-    found = rows(warehouse.alert_log.read(), "fired_at", "issue")
-    assert found == [(at(0), "paused"), (at(60), "zero"), (at(61), "paused")]
+    deliver([snapshot(time=at(minute), **troubled) for minute in (61, 60)], stop_at="outbox/email")
+    for table in (warehouse.alert_log, warehouse.push_outbox, warehouse.email_outbox):
+        found = rows(table.read(), "fired_at", "issue")
+        assert found == [(at(0), "paused"), (at(60), "zero"), (at(61), "paused")]
 
 
 def test_health_changes_include_recoveries(spark, warehouse, start):
