@@ -43,9 +43,7 @@ ALERT_STREAMS = {
 
 OPTIONS = {
     "--root": dict(required=True, help="storage root of the warehouse"),
-    "--partition-days": dict(
-        type=int, default=Warehouse.partition_days, help="days per partition, fixed for a root"
-    ),
+    "--partition-days": dict(type=int, help="days per partition of a new root (default: 7)"),
     "--inputs": dict(required=True, help="folder of the input tables"),
     "--as-of": dict(required=True, type=datetime.fromisoformat, help="the run's time, ISO 8601"),
     "--poll": dict(type=datetime.fromisoformat, help="the poll to ingest (default: all)"),

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a full path lies below a folder, however that folder is spelled."""
+    file_system, location = _locate(spark, folder)
+    return path.startswith(f"{file_system.makeQualified(location).toString()}/")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a pattern, sorted."""
     file_system, location = _locate(spark, pattern)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncwatch.files import make_temporary_folder
+from syncwatch.files import is_inside, make_temporary_folder
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -20,12 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    current, configured = context.getCheckpointDir(), spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not (current and is_inside(spark, current, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = configured or make_temporary_folder(spark, tempfile.gettempdir(), "syncwatch")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(make_temporary_folder(spark, tempfile.gettempdir(), "syncwatch"))
     return context.getCheckpointDir()
 
 

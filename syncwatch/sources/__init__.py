@@ -1 +1 @@
-"""Reading and writing: input tables, the warehouse, scratch space and relational export."""
+"""Reading and writing: input tables, the warehouse and the relational export."""

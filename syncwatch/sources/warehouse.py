@@ -1,11 +1,10 @@
 """The tables that the jobs keep under one storage root."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch import schemas
+from syncwatch.files import glob, make_folder
 from syncwatch.functions.times import hour_partition, utc_date
 from syncwatch.schemas import LONG_FRAME, ROW_KEY, Schema
 from syncwatch.scratch import scratch_folder
@@ -26,20 +25,28 @@ FOREST_OPTIONS = {
 FEATURE_REACH = 32
 PREDICTION_REACH = 3
 
+DEFAULT_PARTITION_DAYS = 7
+
 
-@dataclass(frozen=True)
 class Warehouse:
     """Names, keys and partitioning of the stored tables.
 
     Attributes:
         root: Any path or URI that all executors can reach.
-        partition_days: Days in one partition of the tables that grow with time. It is fixed
-            for a root. Reads and compaction take whole partitions, so a large fleet wants 1.
+        partition_days: Days in one partition of the tables that grow with time. Reads and
+            compaction take whole partitions, so a large fleet wants 1. A root keeps the value
+            with which it was first opened.
     """
 
-    spark: SparkSession
-    root: str
-    partition_days: int = 7
+    def __init__(self, spark: SparkSession, root: str, partition_days: int | None = None) -> None:
+        mark = f"{root}/_partition_days="
+        stored = next((int(path.rpartition("=")[2]) for path in glob(spark, f"{mark}*")), None)
+        if stored and partition_days not in (None, stored):
+            raise ValueError(f"{root} has partitions of {stored} days, not {partition_days}")
+        self.spark, self.root = spark, root
+        self.partition_days = stored or partition_days or DEFAULT_PARTITION_DAYS
+        if not stored:
+            make_folder(spark, f"{mark}{self.partition_days}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from syncwatch.functions.times import utc_date
 from syncwatch.scratch import scratch_folder, shared_folder
 from syncwatch.sources.store import KeyedTable, RunLog
+from syncwatch.sources.warehouse import Warehouse
 from tests.builders import at, frame
 from tests.support import rows
 
@@ -89,6 +90,13 @@ def test_a_named_run_takes_effect_once(spark, tmp_path, table):
     assert content(log) == {0: "first", 1: "other"}
 
 
+def test_a_root_keeps_its_partitioning(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), partition_days=1)
+    assert Warehouse(spark, str(tmp_path)).partition_days == 1
+    with pytest.raises(ValueError, match="partitions of 1 days"):
+        Warehouse(spark, str(tmp_path), partition_days=7)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     folder = urlparse(scratch_folder(spark, "trial")).path
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir"))
