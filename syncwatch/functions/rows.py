@@ -49,6 +49,17 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return placed.withColumn(name, number).drop("_range", "_place")
 
 
+def number_within(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str
+) -> DataFrame:
+    """Number each key's rows from 0, however many it has. Its rows are sorted across tasks."""
+    numbered = number_rows(rows, [*key, *order], name)
+    # Spark can split a large key's share of a join with a checkpoint, but not with an aggregate.
+    firsts = checkpointed(numbered.groupBy(*key).agg(F.min(name).alias("_first")))
+    within = numbered.join(firsts, list(key)).withColumn(name, F.col(name) - F.col("_first"))
+    return within.drop("_first")
+
+
 def spread(scan: DataFrame, by: str) -> DataFrame:
     """Deal the rows of a small file scan out over all cores, ahead of heavy work on each row.
 

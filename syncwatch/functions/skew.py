@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from syncwatch.functions.rows import across_tasks
+from syncwatch.functions.rows import across_tasks, number_within
 from syncwatch.scratch import checkpointed
 
 MAX_GROUP_ROWS_SETTING = "spark.syncwatch.maxGroupRows"
@@ -68,10 +68,10 @@ class GroupSizes:
         ordinary = whole(rows.join(self.oversized, self.key, "left_anti"))
         return ordinary.unionByName(in_pieces(rows.join(self.oversized, self.key, "left_semi")))
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
+    def sliced(self, rows: DataFrame, time: str = "sync_time") -> DataFrame:
         """Give rows of oversized groups a `slice`: stretches of time with equally many rows."""
         count = min(self.pieces * SLICES_PER_PIECE, MAX_SLICES)
-        timed = rows.withColumn("_time", F.unix_micros("sync_time").cast("double"))
+        timed = rows.withColumn("_time", F.unix_micros(time).cast("double"))
         # As for a sort, a few probes place the cuts. Where they fall changes no result.
         probes = timed.sample(min(PROBES_PER_SLICE * count / self.total, 1.0), seed=0)
         cuts = probes.approxQuantile("_time", [i / count for i in range(count)], 0.5 / count)
@@ -79,6 +79,42 @@ class GroupSizes:
         placed = Bucketizer(splits=splits, inputCol="_time", outputCol="slice").transform(timed)
         return placed.select(*rows.columns, F.col("slice").cast("int"))
 
+    def numbered(self, rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+        """Number the rows of each group from 0."""
+        number = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order)) - 1
+        return self.process(
+            rows,
+            lambda ordinary: ordinary.withColumn(name, number.cast("long")),
+            lambda oversized: number_within(oversized, self.key, order, name),
+        )
+
+    def with_earlier_maxima(self, rows: DataFrame, time: str, **values: Column) -> DataFrame:
+        """Add, under each name, the greatest value among the group's rows before this one.
+
+        Times must be unique within a group. The maximum of a struct that begins with the time
+        is its latest value. Oversized groups are scanned by slice, and only the slices' maxima
+        are chained.
+        """
+
+        def earlier(*key: str, by: str) -> WindowSpec:
+            return Window.partitionBy(*key).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+
+        def whole(part: DataFrame, *slice_key: str) -> DataFrame:
+            past = earlier(*self.key, *slice_key, by=time)
+            return part.withColumns({name: F.max(v).over(past) for name, v in values.items()})
+
+        def in_slices(part: DataFrame) -> DataFrame:
+            part, key = self.sliced(part, time), [*self.key, "slice"]
+            maxima = part.groupBy(*key).agg(*(F.max(v).alias(name) for name, v in values.items()))
+            past = earlier(*self.key, by="slice")
+            carried = F.struct(*(F.max(name).over(past).alias(name) for name in values))
+            chained = maxima.select(*key, carried.alias("_carried"))
+            scanned = whole(across_tasks(part, key), "slice").join(chained, key)
+            overall = {name: F.greatest(name, f"_carried.{name}") for name in values}
+            return scanned.withColumns(overall).drop("slice", "_carried")
+
+        return self.process(rows, whole, in_slices)
+
 
 def in_one_shuffle(rows: DataFrame, key: Sequence[str], steps: Step) -> DataFrame:
     """Apply steps that all group by at least this key, shuffling ordinary groups only once.
