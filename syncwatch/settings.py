@@ -21,6 +21,7 @@ class AlertSettings:
         broken_states: Comma-separated connector states that count as broken.
         history_depth: History entries that the volume rules look at.
         cooldown_minutes: Silence for an alert key after it has fired.
+        max_poll_minutes: Age beyond which a poll no longer shows the state of the fleet.
         model_alert_hours: Age at which a flagged prediction is too old to alert.
         alert_on_breach: Whether a forecast breach alerts without the forest's agreement.
         source_label: Name of the monitored service in messages.
@@ -34,6 +35,7 @@ class AlertSettings:
     broken_states: str = DEFAULT_BROKEN_STATES
     history_depth: int = 5
     cooldown_minutes: int = 60
+    max_poll_minutes: int = 60
     model_alert_hours: int = 2
     alert_on_breach: bool = False
     source_label: str = "Provider"
@@ -41,8 +43,8 @@ class AlertSettings:
     def __post_init__(self) -> None:
         if min(self.drop_pct, self.spike_pct, self.delay_multiplier) <= 0:
             raise ValueError("drop_pct, spike_pct and delay_multiplier must be positive")
-        if self.cooldown_minutes < 0:
-            raise ValueError("cooldown_minutes must not be negative")
+        if min(self.cooldown_minutes, self.max_poll_minutes) < 0:
+            raise ValueError("cooldown_minutes and max_poll_minutes must not be negative")
 
     @property
     def cooldown(self) -> timedelta:
@@ -69,7 +71,7 @@ class ModelSettings:
         seed: Seed of the forests' random draws.
         changepoint_prior_scale: Laplace scale of slope changes; larger gives a looser trend.
         interval_width: Probability that the forecast bounds are meant to cover.
-        horizon_hours: How far past its training data a connector is forecast.
+        horizon_hours: How far past its training data a connector is forecast. 0 or None is a day.
         align_forecasts: Check a connector's total against the forecast for the time of the
             sync, rather than each table's count against the end of the horizon.
     """
@@ -87,6 +89,8 @@ class ModelSettings:
     align_forecasts: bool = False
 
     def __post_init__(self) -> None:
+        if not self.horizon_hours:
+            object.__setattr__(self, "horizon_hours", ModelSettings.horizon_hours)
         if self.min_samples < 2 or not 2 <= self.tree_rows < 2**16:
             raise ValueError("min_samples must be at least 2, and tree_rows from 2 to 65535")
         if min(self.lookback_days, self.trees, self.horizon_hours) < 1:
