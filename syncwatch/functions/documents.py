@@ -1,5 +1,7 @@
 """Strict parsing of JSON text that may be cut off, or not JSON at all."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,23 +11,29 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# A field name that no text can know, and so none can forge.
+_SEAL = f"seal_{uuid4().hex}"
+
 
 def parse_object(text: Column | str, struct_type: str) -> Column:
     """The text as a struct, or null unless it is exactly one complete JSON object.
 
     On its own, `from_json` returns what it could read of a broken document and ignores whatever
-    follows a good one. Parsing the text inside an envelope exposes both: the envelope is only
-    intact if the text was a single, whole value. Unknown fields are ignored.
+    follows a good one. Parsing the text inside a sealed array exposes both: the seal is the
+    array's second and last item only if the text was a single, whole value. Unknown fields are
+    ignored.
     """
+    item_type = f"{struct_type.removesuffix('>')}, {_SEAL} boolean>"
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"intact":true}')),
-        f"items array<{struct_type}>, intact boolean, unreadable string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<{item_type}>, unreadable string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        whole = parsed["intact"] & parsed["unreadable"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
+        items = parsed[_SEAL]
+        whole = parsed["unreadable"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL]
+        return F.when(whole, F.get(items, 0).dropFields(_SEAL))
 
     # Going through a lambda parses the text once, however many fields are looked at.
     return F.get(F.transform(F.array(envelope), unwrap), 0)

@@ -100,6 +100,7 @@ def test_markup_and_wide_characters_are_made_safe(spark):
 def test_only_one_whole_object_counts_as_json(spark):
     # Broken documents, made up for the test.
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}, {"n": 2}', '[{"n": 1}]', "{'n': 1}", "<html>"]
+    broken += ['{"n": 1}],"x":[1', '{"n": 1},{}]}', '{}],"items":[{"n": 1}', '{"n": 1},{"x":[1']
     hollow = ["null", "7", " ", "", None]
     whole = {' {"other": [1, {}], "n": 1} ': {"n": 1}, "{}": {"n": None}}
     found = evaluate(spark, parse_object(VALUE, "struct<n int>"), [*whole, *broken, *hollow])
