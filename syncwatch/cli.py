@@ -1,20 +1,22 @@
 """The command line. Each job prints its report as JSON and exits with 1 if the run failed."""
 
 import inspect
+import time
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from syncwatch.operators.snapshots import flatten_connector
 from syncwatch.plans.bootstrap import IMPORTERS, import_tables
 from syncwatch.plans.cycle import run_cycle
-from syncwatch.plans.dispatch import run_dispatch
-from syncwatch.plans.export import run_export
+from syncwatch.plans.dispatch import dispatch_polls, run_dispatch
+from syncwatch.plans.export import run_export, run_file_export
 from syncwatch.plans.features import run_feature_merge, run_hourly_features
 from syncwatch.plans.ingest import land_files, refresh_connectors, run_ingest
+from syncwatch.plans.replay import replay_day
 from syncwatch.plans.report import JobReport, job_report
 from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training
@@ -27,9 +29,10 @@ from syncwatch.sources.relational import URL_SETTING, Database
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming import alerts, health, tables
 
-# Each stream's input table and the function that writes it, then those that take alert settings.
+SNAPSHOT_STREAM = "snapshot-features"
+
+# The other streams' input tables and writers, then those of the ones that take alert settings.
 TABLE_STREAMS = {
-    "snapshot-features": ("snapshot_files", tables.features_from_files),
     "record-features": ("sync_records", tables.features_from_records),
     "forest-scores": ("sync_records", tables.forest_scores),
     "daily-totals": ("sync_records", tables.connector_volumes),
@@ -51,9 +54,13 @@ OPTIONS = {
     "--hour": dict(help="the hour to process, as YYYY/MM/DD/HH (default: all)"),
     "--last-hour": dict(help="process all hours from --hour up to this one"),
     "--since": dict(type=datetime.fromisoformat, help="skip what is older (default: nothing)"),
+    "--until": dict(type=datetime.fromisoformat, help="skip what is newer (default: nothing)"),
+    "--replay": dict(action="store_true", help="ignore all that is dated after --as-of"),
+    "--day": dict(required=True, type=date.fromisoformat, help="the UTC day, as YYYY-MM-DD"),
+    "--target": dict(required=True, help="folder that receives the exports"),
     "--tables": dict(nargs="+", choices=IMPORTERS, default=list(IMPORTERS), help="what to import"),
     "--files": dict(required=True, help="folder of snapshots, as YYYY/MM/DD/HH/<name>.json"),
-    "stream": dict(choices=TABLE_STREAMS | ALERT_STREAMS),
+    "stream": dict(choices=[SNAPSHOT_STREAM, *TABLE_STREAMS, *ALERT_STREAMS]),
     "--source": dict(required=True, help="folder in which Parquet files or JSON snapshots arrive"),
     "--every": dict(type=int, help="seconds between batches (default: take what is there and end)"),
     "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
@@ -61,6 +68,7 @@ OPTIONS = {
 }
 _WAREHOUSE = ["--root", "--partition-days"]
 _RUN = [*_WAREHOUSE, "--inputs", "--as-of"]
+_PERIOD = [*_WAREHOUSE, "--inputs", "--since", "--until"]
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -108,25 +116,39 @@ def _merge_features(spark: SparkSession, args: Namespace) -> list[JobReport]:
 
 def _train(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Fit and store forests and forecasts."""
-    return [run_training(_warehouse(spark, args), args.as_of, _settings(ModelSettings, args))]
+    settings, before = _settings(ModelSettings, args), args.as_of if args.replay else None
+    return [run_training(_warehouse(spark, args), args.as_of, settings, before)]
 
 
 def _score(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Score every table's newest sync and upsert the predictions."""
-    return [run_scoring(_warehouse(spark, args), args.as_of, _settings(ModelSettings, args))]
+    settings = _settings(ModelSettings, args)
+    return [run_scoring(_warehouse(spark, args), args.as_of, settings, replay=args.replay)]
 
 
 def _dispatch(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Raise alerts, suppress repeats, then log and queue what fires."""
     polls, settings = read_polls(spark, args.inputs), _settings(AlertSettings, args)
-    return [run_dispatch(_warehouse(spark, args), *polls, args.as_of, settings)]
+    return [run_dispatch(_warehouse(spark, args), *polls, args.as_of, settings, replay=args.replay)]
+
+
+def _dispatch_polls(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Dispatch the polls of a period in turn, each at its own time."""
+    polls, settings = read_polls(spark, args.inputs), _settings(AlertSettings, args)
+    return dispatch_polls(_warehouse(spark, args), *polls, settings, args.since, args.until)
+
+
+def _replay_day(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Replay a past day's training and hourly scoring into a new warehouse."""
+    settings = _settings(ModelSettings, args)
+    return [replay_day(_warehouse(spark, args), args.inputs, args.day, settings)]
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Ingest, merge features, train, score and dispatch."""
-    polls = read_polls(spark, args.inputs)
+    warehouse, polls = _warehouse(spark, args), read_polls(spark, args.inputs)
     settings = _settings(AlertSettings, args), _settings(ModelSettings, args)
-    return run_cycle(_warehouse(spark, args), *polls, args.as_of, *settings, since=args.since)
+    return run_cycle(warehouse, *polls, args.as_of, *settings, args.since, replay=args.replay)
 
 
 def _metrics(spark: SparkSession, args: Namespace) -> list[JobReport]:
@@ -137,7 +159,12 @@ def _metrics(spark: SparkSession, args: Namespace) -> list[JobReport]:
 def _export(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Upsert features, predictions and alerts into the database in spark.syncwatch.jdbcUrl."""
     database = Database(spark, spark.conf.get(URL_SETTING))
-    return [run_export(_warehouse(spark, args), database, args.since)]
+    return [run_export(_warehouse(spark, args), database)]
+
+
+def _export_files(spark: SparkSession, args: Namespace) -> list[JobReport]:
+    """Write the features and predictions that changed since the last export as Parquet files."""
+    return [run_file_export(_warehouse(spark, args), args.target)]
 
 
 def _compact(spark: SparkSession, args: Namespace) -> list[JobReport]:
@@ -147,6 +174,11 @@ def _compact(spark: SparkSession, args: Namespace) -> list[JobReport]:
 
 def _watch(spark: SparkSession, args: Namespace) -> list[JobReport]:
     """Run a streaming job on the files that arrive in a folder."""
+    while args.stream == SNAPSHOT_STREAM:
+        tables.follow_snapshot_folder(_warehouse(spark, args), args.source)
+        if not args.every:
+            return []
+        time.sleep(args.every)
     table, write = (TABLE_STREAMS | ALERT_STREAMS)[args.stream]
     settings = [_settings(AlertSettings, args)] if args.stream in ALERT_STREAMS else []
     writer = write(watch_folder(spark, args.source, table), _warehouse(spark, args), *settings)
@@ -175,12 +207,15 @@ COMMANDS = {
     "connectors": (_connectors, _RUN, []),
     "hourly-features": (_hourly_features, [*_WAREHOUSE, "--hour", "--last-hour"], []),
     "merge-features": (_merge_features, [*_WAREHOUSE, "--hour", "--last-hour"], []),
-    "train": (_train, [*_WAREHOUSE, "--as-of"], [ModelSettings]),
-    "score": (_score, [*_WAREHOUSE, "--as-of"], [ModelSettings]),
-    "dispatch": (_dispatch, _RUN, [AlertSettings]),
-    "cycle": (_cycle, [*_RUN, "--since"], [AlertSettings, ModelSettings]),
+    "train": (_train, [*_WAREHOUSE, "--as-of", "--replay"], [ModelSettings]),
+    "score": (_score, [*_WAREHOUSE, "--as-of", "--replay"], [ModelSettings]),
+    "dispatch": (_dispatch, [*_RUN, "--replay"], [AlertSettings]),
+    "dispatch-polls": (_dispatch_polls, _PERIOD, [AlertSettings]),
+    "cycle": (_cycle, [*_RUN, "--since", "--replay"], [AlertSettings, ModelSettings]),
+    "replay-day": (_replay_day, [*_WAREHOUSE, "--inputs", "--day"], [ModelSettings]),
     "metrics": (_metrics, _RUN, []),
-    "export": (_export, [*_WAREHOUSE, "--since"], []),
+    "export": (_export, _WAREHOUSE, []),
+    "export-files": (_export_files, [*_WAREHOUSE, "--target"], []),
     "compact": (_compact, _WAREHOUSE, []),
     "watch": (_watch, ["stream", *_WAREHOUSE, "--source", "--every"], [AlertSettings]),
     "query": (_query, ["query", "--inputs", "--as-of", "--output"], []),

@@ -1,7 +1,9 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
+from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +44,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a path or URI in Hadoop's spelling. Tasks can use it."""
+    if urlsplit(uri).scheme in ("", "file"):
+        return fs.LocalFileSystem(), uri.removeprefix("file://").removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_file(uri: str) -> NativeFile:
+    """Open a file for reading at any offset."""
+    file_system, path = arrow_location(uri)
+    return file_system.open_input_file(path)
+
+
+def create_file(uri: str) -> NativeFile:
+    """Open a new file for writing, and create any missing folders."""
+    file_system, path = arrow_location(uri)
+    file_system.create_dir(path.rpartition("/")[0])
+    return file_system.open_output_stream(path, compression=None)

@@ -42,17 +42,19 @@ def poll_alerts(
     stored_predictions: DataFrame,
     as_of: datetime,
     settings: AlertSettings = DEFAULT_ALERTS,
+    poll: datetime | None = None,
 ) -> DataFrame:
-    """The health and volume alerts of the poll at `as_of`, and the pending model alerts.
+    """The health and volume alerts that a poll raises at `as_of`, and the pending model alerts.
 
-    Nothing is suppressed, so a connector that is listed twice raises its alerts twice.
+    The poll is by default the one at `as_of`. Nothing is suppressed, so a connector that is
+    listed twice raises its alerts twice.
     """
-    in_poll = F.col("polled_at") == instant(as_of)
+    in_poll = F.col("polled_at") == instant(poll or as_of)
     listed = listed_connectors(pages.where(in_poll)).withColumns(
         {
             "connector_name": display_name(),
-            "ingested_at": F.col("polled_at"),
-            "fired_at": F.col("polled_at"),
+            "ingested_at": instant(as_of),
+            "fired_at": instant(as_of),
         }
     )
     answers = deciding_responses(responses.where(in_poll), settings.history_depth)

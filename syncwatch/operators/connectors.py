@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from syncwatch.functions.documents import parse_object
 from syncwatch.functions.rows import first_per_key, with_costly_column
-from syncwatch.functions.times import instant
+from syncwatch.functions.times import from_micros, instant
 from syncwatch.schemas import CONNECTOR_JSON, POLL_KEY
 
 _LISTING_JSON = "struct<data struct<items array<string>>>"
@@ -34,6 +34,14 @@ def display_name() -> Column:
     return F.coalesce("connector_name", "connector_id")
 
 
+def last_usable_poll(pages: DataFrame, since: datetime, until: datetime) -> datetime | None:
+    """The time of the period's newest poll of which a listing page arrived whole, if any."""
+    answered = pages.where(F.col("polled_at").between(instant(since), instant(until)))
+    whole = (F.col("http_status") == 200) & parse_object("body", _LISTING_JSON).isNotNull()
+    (micros,) = answered.where(whole).agg(F.max(F.unix_micros("polled_at"))).first()
+    return None if micros is None else from_micros(micros)
+
+
 def listed_connectors(
     pages: DataFrame, group_id: str | None = None, connector_id: str | None = None
 ) -> DataFrame:

@@ -24,11 +24,12 @@ def reports_from_records(records: DataFrame) -> DataFrame:
     return conform(reports, REPORTS)
 
 
-def reports_from_snapshots(snapshots: DataFrame) -> DataFrame:
+def reports_from_snapshots(snapshots: DataFrame, **kept: str) -> DataFrame:
     """One report per table of each history entry whose status is exactly `SUCCESSFUL`.
 
     An entry without a time takes the snapshot's. The count is the first that is present of
-    updated and inserted rows, so 0 updated hides any inserted.
+    updated and inserted rows, so 0 updated hides any inserted. `kept` gives the names and types
+    of further columns to pass on.
     """
     reports = (
         history_rows(snapshots.withColumnRenamed("snapshot_id", "source_id"))
@@ -40,7 +41,7 @@ def reports_from_snapshots(snapshots: DataFrame) -> DataFrame:
             }
         )
     )
-    return conform(reports, REPORTS)
+    return conform(reports, REPORTS | kept)
 
 
 def has_reports() -> Column:

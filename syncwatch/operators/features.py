@@ -1,13 +1,17 @@
 """Lag, rolling and calendar features of each table's row counts."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from syncwatch.functions.rows import first_per_key
 from syncwatch.functions.skew import GroupSizes, in_one_shuffle, windowed_in_slices
-from syncwatch.functions.times import calendar_columns
-from syncwatch.operators.facts import along_series, precedence, winning_reports
+from syncwatch.functions.times import calendar_columns, instant
+from syncwatch.operators.facts import along_series, precedence
 from syncwatch.schemas import FEATURES, LONG_FRAME, REPORTS, ROW_KEY, SERIES_KEY, SHORT_FRAME
+from syncwatch.scratch import checkpointed
 
 
 def derive_features(facts: DataFrame, series: WindowSpec, **extra: Column) -> DataFrame:
@@ -54,15 +58,43 @@ def series_features(reports: DataFrame, sizes: GroupSizes | None = None) -> Data
     return along_series(reports, sizes, derive_features, before=LONG_FRAME)
 
 
-def newest_features(reports: DataFrame) -> DataFrame:
+def last_facts(reports: DataFrame, series: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
+    """The facts that the features of each series' newest row are derived from."""
+    facts = first_per_key(reports, ["sync_time", *series], precedence())
+    return first_per_key(facts, series, [F.desc("sync_time")], LONG_FRAME + 1)
+
+
+def newest_features(reports: DataFrame, series: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
     """The newest feature row of every series, deriving no more than that row needs."""
-    newest_first = [F.desc("sync_time")]
 
     def newest(rows: DataFrame) -> DataFrame:
-        tails = first_per_key(winning_reports(rows), SERIES_KEY, newest_first, LONG_FRAME + 1)
-        return first_per_key(derive_features(tails, _by_time()), SERIES_KEY, newest_first)
+        by_time = Window.partitionBy(*series).orderBy("sync_time")
+        derived = derive_features(last_facts(rows, series), by_time)
+        return first_per_key(derived, series, [F.desc("sync_time")])
+
+    return in_one_shuffle(reports, series, newest)
 
-    return in_one_shuffle(reports, SERIES_KEY, newest)
+
+def newest_features_at(reports: DataFrame, times: Sequence[datetime]) -> DataFrame:
+    """For each of these times, as `as_of`, the newest feature rows of the reports `known_at` it.
+
+    Of all that was known at the first time, only each series' last facts can matter later. They
+    and the later reports are repeated for each time, and the rest of the history is not.
+    """
+    is_old = F.col("known_at") <= instant(min(times))
+    old = in_one_shuffle(reports.where(is_old), SERIES_KEY, last_facts)
+    moments = F.array(*map(instant, times))
+    first = F.array_min(F.filter(moments, lambda time: F.col("known_at") <= time))
+    known = old.unionByName(reports.where(~is_old)).withColumn("first", first)
+
+    # A report is the fact from the first time that knows it until one knows a better report.
+    better = Window.partitionBy(*ROW_KEY).orderBy(*precedence())
+    beaten_at = F.min("first").over(better.rowsBetween(Window.unboundedPreceding, -1))
+    rivals = first_per_key(known, [*ROW_KEY, "first"], precedence()).withColumn("end", beaten_at)
+    start, end = F.col("first"), F.col("end")
+    holds = F.filter(moments, lambda time: (start <= time) & (end.isNull() | (time < end)))
+    facts = checkpointed(rivals).withColumn("as_of", F.explode(holds))
+    return newest_features(facts, ["as_of", *SERIES_KEY])
 
 
 def newest_stored(stored: DataFrame) -> DataFrame:
@@ -81,14 +113,16 @@ def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
     - `follower`: one of the 30 rows before it was inserted or restated.
     - `confirmed`: a newer report gives the same count, and is now the one to beat.
 
-    Reports that lose, or that were merged before, give no rows.
+    Reports that lose, or that were merged before, give no rows. A report from the very place that
+    the stored one came from, such as a file that was rewritten, replaces it.
     """
-    sizes = GroupSizes.of(stored.select(*SERIES_KEY).union(reports.select(*SERIES_KEY)), SERIES_KEY)
     starts = reports.groupBy(*SERIES_KEY).agg(F.min("sync_time").alias("start"))
     time = F.col("sync_time")
     known = stored.join(starts, SERIES_KEY).select(
         *REPORTS, "version", "z_score", F.when(time < F.col("start"), time).alias("older")
     )
+    together = known.unionByName(reports, allowMissingColumns=True)
+    sizes = GroupSizes.of(together, SERIES_KEY)
 
     def whole(rows: DataFrame) -> DataFrame:
         return _classify(_beside_stored(_needed_rows(rows, SERIES_KEY)), _by_time())
@@ -99,7 +133,7 @@ def feature_corrections(stored: DataFrame, reports: DataFrame) -> DataFrame:
         rows = _needed_rows(rows, [*SERIES_KEY, F.when(F.col("older").isNull(), time)])
         return windowed_in_slices(_beside_stored(rows), SERIES_KEY, _classify, before=LONG_FRAME)
 
-    rows = sizes.process(known.unionByName(reports, allowMissingColumns=True), whole, in_slices)
+    rows = sizes.process(together, whole, in_slices)
     notes = ["change_kind", "old_rows_updated", "old_z_score"]
     return rows.where(F.col("change_kind").isNotNull()).select(*FEATURES, *notes)
 
@@ -112,12 +146,14 @@ def _needed_rows(rows: DataFrame, group: list[str | Column]) -> DataFrame:
 
 def _beside_stored(rows: DataFrame) -> DataFrame:
     """The winner among each sync's stored rows and new reports, with the values stored so far."""
-    contest = Window.partitionBy(*ROW_KEY).orderBy(*precedence(), F.desc("version"))
+    contest = Window.partitionBy(*ROW_KEY).orderBy(*precedence(), F.desc_nulls_first("version"))
     rivals = contest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    report = F.xxhash64(*(name for name in REPORTS if name not in ROW_KEY))
     columns = {
         "place": F.row_number().over(contest),
         "old_rows_updated": F.max_by("rows_updated", "version").over(rivals),
         "old_z_score": F.max_by("z_score", "version").over(rivals),
+        "is_stored": F.max_by(report, "version").over(rivals) == report,
     }
     return rows.withColumns(columns).where(F.col("place") == 1)
 
@@ -130,6 +166,6 @@ def _classify(facts: DataFrame, series: WindowSpec) -> DataFrame:
         F.when(old.isNull(), "inserted")
         .when(changed, "restated")
         .when(F.col("follows"), "follower")
-        .when(F.col("version").isNull(), "confirmed")
+        .when(~F.col("is_stored"), "confirmed")
     )
     return derive_features(facts, series, follows=follows).withColumn("change_kind", kind)

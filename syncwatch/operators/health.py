@@ -6,9 +6,10 @@ The operators take flat connector rows, from listings or snapshots, and check ea
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.text import fill
 from syncwatch.functions.times import (
     HOUR,
@@ -26,6 +27,7 @@ from syncwatch.schemas import SYNC_KEY
 from syncwatch.settings import DEFAULT_ALERTS, AlertSettings
 
 ALERT_TYPE = "connector_health"
+HEALTHY = "healthy"
 
 # The wording of each issue's reason.
 REASONS = {
@@ -139,29 +141,74 @@ def outages(snapshots: DataFrame, settings: AlertSettings = DEFAULT_ALERTS) -> D
 
     Missing hours do not end a stretch. It is resolved by the next snapshot without the issue.
     """
-    # From here on a connector has one narrow row per ingest run, however many it came with.
     runs = newest_snapshots(with_health_issues(snapshots, settings), per=["ingested_at"])
-    by_connector = Window.partitionBy("connector_id").orderBy("ingested_at")
-    by_issue = Window.partitionBy("connector_id", "issue").orderBy("ingested_at")
-    sequence = runs.withColumns(
-        {
-            "position": F.row_number().over(by_connector),
-            "next_at": F.lead("ingested_at").over(by_connector),
-        }
+    time = F.col("ingested_at")
+    # An outage, and the snapshot that resolves it, share the last earlier time without the issue.
+    clear = {issue: F.when(~F.array_contains("issues", issue), time) for issue in REASONS}
+    traced = GroupSizes.of(snapshots, ["connector_id"]).with_earlier_maxima(
+        runs.select("connector_id", time, "issues"), "ingested_at", previous=time, **clear
     )
+    pairs = F.map_from_arrays(F.lit(list(clear)), F.array(*clear))
+    by_issue = traced.select("*", F.explode(pairs).alias("issue", "last_clear"))
+    shows = F.array_contains("issues", F.col("issue"))
     duration = micros_between("started_at", F.coalesce("resolved_at", "last_seen_at"))
     return (
-        sequence.withColumn("issue", F.explode("issues"))
-        .withColumn("stretch", F.col("position") - F.row_number().over(by_issue))
-        .groupBy("connector_id", "issue", "stretch")
+        by_issue.where(shows | ~F.col("last_clear").eqNullSafe(F.col("previous")))
+        .groupBy("connector_id", "issue", "last_clear")
         .agg(
-            F.min("ingested_at").alias("started_at"),
-            F.max("ingested_at").alias("last_seen_at"),
-            F.max_by("next_at", "ingested_at").alias("resolved_at"),
-            F.count("*").alias("snapshots"),
+            F.min(time).alias("started_at"),
+            F.max(F.when(shows, time)).alias("last_seen_at"),
+            F.max(F.when(~shows, time)).alias("resolved_at"),
+            F.count_if(shows).alias("snapshots"),
         )
         .withColumn("duration_minutes", whole_units(duration, MINUTE))
-        .drop("stretch")
+        .drop("last_clear")
+    )
+
+
+def health_readings(
+    snapshots: DataFrame, known: DataFrame, settings: AlertSettings = DEFAULT_ALERTS
+) -> DataFrame:
+    """Each connector's `health` per ingest run, beside its `previous_health`.
+
+    `known` gives the `health` in which connectors were `last_seen_at`, and `since` when they had
+    it. A snapshot that is no newer than that cannot change the present health, and is left out.
+    """
+    time = F.col("ingested_at")
+    health = F.coalesce(F.nullif(F.array_join("issues", ","), F.lit("")), F.lit(HEALTHY))
+    runs = newest_snapshots(with_health_issues(snapshots, settings), per=["ingested_at"])
+    readings = (
+        runs.select("connector_id", time, "snapshot_id", health.alias("health"))
+        .join(known.withColumnRenamed("health", "known_health"), "connector_id", "left")
+        .where(F.col("last_seen_at").isNull() | (time > F.col("last_seen_at")))
+    )
+    traced = GroupSizes.of(snapshots, ["connector_id"]).with_earlier_maxima(
+        readings, "ingested_at", previous=F.struct(time, "health")
+    )
+    previous = F.coalesce("previous.health", "known_health").alias("previous_health")
+    return traced.select("connector_id", time, "snapshot_id", "health", previous, "since")
+
+
+def _is_change() -> Column:
+    return ~F.col("health").eqNullSafe(F.col("previous_health"))
+
+
+def health_changes(readings: DataFrame) -> DataFrame:
+    """Each connector's first health and every change of it, recoveries included."""
+    changes = readings.where(_is_change()).withColumnRenamed("ingested_at", "changed_at")
+    traced = GroupSizes.of(changes, ["connector_id"]).with_earlier_maxima(
+        changes, "changed_at", previous_since=F.col("changed_at")
+    )
+    return traced.withColumn("previous_since", F.coalesce("previous_since", "since")).drop("since")
+
+
+def latest_health(readings: DataFrame) -> DataFrame:
+    """What is known of each connector after these readings."""
+    time = F.col("ingested_at")
+    return readings.groupBy("connector_id").agg(
+        F.max_by("health", time).alias("health"),
+        F.max(F.when(_is_change(), time).otherwise(F.col("since"))).alias("since"),
+        F.max(time).alias("last_seen_at"),
     )
 
 

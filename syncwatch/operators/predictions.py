@@ -38,7 +38,7 @@ def rescored(stored: DataFrame, scores: DataFrame) -> DataFrame:
     first = F.struct("prediction_id", "rows_updated", "alerted").alias("first")
     is_new = F.col("first").isNull()
     count = F.col("rows_scored")
-    current = current_rows(stored).select(*ROW_KEY, first)
+    current = current_rows(stored.join(scores, ROW_KEY, "left_semi")).select(*ROW_KEY, first)
     joined = scores.withColumnRenamed("rows_updated", "rows_scored").join(current, ROW_KEY, "left")
     merged = {
         "prediction_id": F.col("first.prediction_id"),

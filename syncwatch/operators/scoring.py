@@ -1,20 +1,13 @@
 """From raw scores and forecasts to verdicts, reasons and the figures that dashboards show."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwatch.functions.rows import current_rows, first_per_key
-from syncwatch.functions.skew import GroupSizes
 from syncwatch.functions.text import fill, number_text
-from syncwatch.functions.times import instant
-from syncwatch.operators.features import newest_stored
 from syncwatch.operators.forecast import forecast_at_syncs, forecast_hours_ahead
-from syncwatch.operators.forest import score_with_forests
 from syncwatch.operators.totals import sync_totals
-from syncwatch.operators.training import available_inputs
-from syncwatch.schemas import FORECAST, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.schemas import FORECAST, SERIES_KEY, SYNC_KEY
 from syncwatch.settings import DEFAULT_MODELS, ModelSettings
 
 # The wording of the two models' reasons.
@@ -59,7 +52,7 @@ def with_verdicts(scores: DataFrame, actual: str = "rows_updated") -> DataFrame:
             "is_anomaly": F.coalesce(score < 0, F.lit(False)),
             "confidence": confidence(),
             "deviation_pct": deviation_pct(actual),
-            "breach": is_breach(actual),
+            "breach": F.col("forecast_value").isNotNull() & is_breach(actual),
         }
     ).withColumns({"is_alert": anomalous | breach, "alert_reasons": F.array_compact(reasons)})
 
@@ -70,44 +63,35 @@ def confidence() -> Column:
     return F.when(raw < 0, 0.0).when(raw > 1, 1.0).otherwise(raw)
 
 
-def score_newest_syncs(
+def with_horizon_verdicts(
+    scored: DataFrame, forecasts: DataFrame, settings: ModelSettings = DEFAULT_MODELS
+) -> DataFrame:
+    """Hold each table's own count against the end of its connector's horizon, and add verdicts."""
+    ends = forecast_hours_ahead(forecasts, settings).where("is_horizon_end")
+    expected = ends.select("connector_id", *FORECAST)
+    return _with_model_flags(with_verdicts(scored.join(expected, "connector_id", "left")))
+
+
+def with_aligned_verdicts(
+    scored: DataFrame,
     features: DataFrame,
-    forests: DataFrame,
     forecasts: DataFrame,
-    as_of: datetime,
     settings: ModelSettings = DEFAULT_MODELS,
 ) -> DataFrame:
-    """Both models' verdicts on the newest row of every series. A missing model is no error.
+    """Hold each sync's `rows_total` against the forecast for that very time, and add verdicts.
 
-    `features` may hold several rows per key, of which the greatest `version` is current.
-
-    By default each table's own count is held against the end of its connector's horizon. With
-    `align_forecasts`, the connector's total is held against the forecast for that very sync.
+    `features` has all tables of those syncs. Of its rows per key, the greatest `version` counts.
     """
-    newest = newest_stored(features).select(*ROW_KEY, *available_inputs(features))
-    scored = score_with_forests(newest, forests, GroupSizes(SERIES_KEY, oversized=None))
-    if settings.align_forecasts:
-        same_syncs = features.join(newest.select(*SYNC_KEY).distinct(), SYNC_KEY, "left_semi")
-        totals = sync_totals(current_rows(same_syncs))
-        expected = forecast_at_syncs(totals, forecasts, settings)
-        expected = expected.select(*SYNC_KEY, "rows_total", *FORECAST)
-        verdicts = with_verdicts(scored.join(expected, SYNC_KEY), actual="rows_total")
-    else:
-        expected = forecast_hours_ahead(forecasts, settings).where("is_horizon_end")
-        expected = expected.select("connector_id", *FORECAST)
-        verdicts = with_verdicts(scored.join(expected, "connector_id", "left"))
-    return verdicts.select(
-        *ROW_KEY,
-        instant(as_of).alias("scored_at"),
-        "rows_updated",
-        F.col("has_model").alias("has_forest"),
-        F.col("forecast_value").isNotNull().alias("has_forecast"),
-        "anomaly_score",
-        "is_anomaly",
-        *FORECAST,
-        "is_alert",
-        "alert_reasons",
-    )
+    totals = sync_totals(current_rows(features.join(scored, SYNC_KEY, "left_semi")))
+    expected = forecast_at_syncs(totals, forecasts, settings)
+    joined = scored.join(expected.select(*SYNC_KEY, "rows_total", *FORECAST), SYNC_KEY)
+    return _with_model_flags(with_verdicts(joined, actual="rows_total"))
+
+
+def _with_model_flags(verdicts: DataFrame) -> DataFrame:
+    has_forecast = F.col("forecast_value").isNotNull()
+    named = verdicts.withColumnRenamed("has_model", "has_forest")
+    return named.withColumn("has_forecast", has_forecast)
 
 
 def score_gauges(feed: DataFrame) -> DataFrame:

@@ -15,14 +15,17 @@ from syncwatch.schemas import SNAPSHOT_JSON
 _PAYLOAD = '{{"ingested_at":"{time}","connector":{connector_json},"history":[{entries}]}}'
 
 
-def to_snapshot_files(resolved: DataFrame) -> DataFrame:
-    """One JSON snapshot per hour and connector, from the last poll in which it did not fail."""
+def to_snapshot_files(resolved: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One JSON snapshot per hour and connector, from the last poll in which it did not fail.
+
+    With `per`, there is one for each value of those columns.
+    """
     named = resolved.where(F.col("outcome") != "failed").withColumn(
         "object_key", fill("{hour}/{connector_id}.json", hour=hour_path("polled_at"))
     )
     order = [F.desc("polled_at"), F.desc("page_id"), F.desc("item_pos")]
     entries = F.array_join("history_json", ",", null_replacement="null")
-    return first_per_key(named, ["object_key"], order).select(
+    return first_per_key(named, ["object_key", *per], order).select(
         "object_key",
         F.col("polled_at").alias("modified_at"),
         fill(_PAYLOAD, time=iso_text("polled_at"), entries=entries).alias("payload"),

@@ -34,6 +34,7 @@ def job_report(
     job: str,
     summary: DataFrame,
     passed: Callable[[list[dict]], bool] = lambda lines: True,
+    /,
     **outputs: DataFrame,
 ) -> JobReport:
     """A report with the summary's lines, which is ok if they have `passed`."""

@@ -3,14 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from syncwatch.functions.times import instant
+from syncwatch.operators import metrics
 from syncwatch.operators.connectors import listed_connectors
 from syncwatch.operators.histories import resolve_histories
-from syncwatch.operators.metrics import alert_metrics, ingest_metrics, model_metrics
-from syncwatch.plans.dispatch import run_name
+from syncwatch.plans.dispatch import run_name, run_time
 from syncwatch.plans.report import JobReport, job_report
-from syncwatch.sources.series import SeriesTable
 from syncwatch.sources.store import KeyedTable
 from syncwatch.sources.warehouse import Warehouse
 
@@ -18,13 +18,31 @@ from syncwatch.sources.warehouse import Warehouse
 def run_metrics(
     warehouse: Warehouse, pages: DataFrame, responses: DataFrame, as_of: datetime
 ) -> JobReport:
-    """Store the gauges and counters as they stand after the dispatch at `as_of`."""
-    readings = (
-        ingest_metrics(resolve_histories(listed_connectors(pages), responses), as_of)
-        .union(model_metrics(warehouse.predictions.read(), warehouse.forests.read()))
-        .union(alert_metrics(warehouse.raised_alerts.read(), warehouse.alert_log.read(), as_of))
+    """Store the gauges and counters as they stand after the dispatch at `as_of`.
+
+    Only the polls and alerts dated after the previous reading are read, and added to it.
+    """
+    run = run_name(as_of)
+    previous = max((name for name in warehouse.metrics.runs() if name < run), default="")
+    since = run_time(previous) if previous else None
+
+    def new(rows: DataFrame, time: str) -> DataFrame:
+        rows = rows.where(F.col(time) <= instant(as_of))
+        return rows.where(F.col(time) > instant(since)) if since else rows
+
+    listed = listed_connectors(new(pages, "polled_at"))
+    dispatches = {name for name in warehouse.raised_alerts.runs() if previous < name <= run}
+    raised = warehouse.raised_alerts.read_runs(dispatches)
+    recent = metrics.ingest_metrics(resolve_histories(listed, new(responses, "polled_at"))).union(
+        metrics.alert_metrics(raised, new(warehouse.alert_log.read(since), "fired_at"))
+    )
+    if dispatches:
+        last = warehouse.raised_alerts.read_runs([max(dispatches)])
+        recent = recent.union(metrics.health_metrics(last))
+    readings = metrics.carried_over(warehouse.metrics.read_runs([previous]), recent).union(
+        metrics.model_metrics(warehouse.predictions.read(), warehouse.forests.read())
     )
-    stored = warehouse.metrics.append(run_name(as_of), readings.withColumn("as_of", instant(as_of)))
+    stored = warehouse.metrics.append(run, readings.withColumn("as_of", instant(as_of)))
     return job_report("metrics", stored.groupBy("metric").count(), metrics=stored)
 
 
@@ -37,8 +55,6 @@ def run_compaction(warehouse: Warehouse) -> JobReport:
     for table in warehouse.tables():
         if isinstance(table, KeyedTable):
             table.compact()
-        if isinstance(table, SeriesTable) and not table.is_empty():
-            table.refresh_tails()
         if superseded := table.superseded_folders():
             lines.append({"table": table.path, "superseded": superseded})
     return JobReport("compaction", True, lines)

@@ -1,6 +1,7 @@
 """Queries on raising, suppressing, logging and wording alerts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,19 +9,24 @@ from pyspark.sql import functions as F
 from syncwatch.functions.times import from_micros, instant
 from syncwatch.operators import alerts, cooldown, messages
 from syncwatch.plans.cycle import run_cycle
-from syncwatch.plans.dispatch import log_run, run_dispatch, write_digests
+from syncwatch.plans.dispatch import dispatch_polls, log_run, run_dispatch, write_digests
 from syncwatch.queries.common import AS_OF, read_candidates, read_snapshots, warehouse_with
-from syncwatch.schemas import ALERT_KEY, EMAIL_MESSAGE, PUSH_MESSAGE
+from syncwatch.schemas import ALERT_KEY, EMAIL_MESSAGE, LOGGED_ALERTS, PUSH_MESSAGE
 from syncwatch.settings import DEFAULT_ALERTS
 from syncwatch.sources.inputs import read_polls, read_table
+from syncwatch.sources.store import no_rows
 from syncwatch.sources.warehouse import Warehouse
 
 COOLDOWN_MINUTES = DEFAULT_ALERTS.cooldown_minutes
 TRIAL_COOLDOWN_MINUTES = (30, 60, 120, 360, 720, 1440)
 NOISY_SHARE = 0.002
 
+# Minutes from the query's clock to each run of its schedule: five hourly ones, and one by hand.
+SCHEDULE_MINUTES = (-120, -60, -35, 0, 60, 120)
+
 _CANDIDATE = ["candidate_id", *ALERT_KEY, "severity", "table_name", "fired_at"]
-_FIRED = [*ALERT_KEY, "connector_name", "severity", "reason", "table_name", "sync_time", "fired_at"]
+_WORDING = ["connector_name", "severity", "reason", "table_name", "sync_time"]
+_FIRED = [*ALERT_KEY, *_WORDING, "fired_at"]
 
 
 def alert_union(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -100,10 +106,21 @@ def alert_log_append(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _with_digests(spark: SparkSession, folder: str, as_of: datetime) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    write_digests(warehouse, read_candidates(spark, folder).dropDuplicates(["source_id"]), as_of)
+    return warehouse
+
+
 def alert_digest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write every run's summary message, and return its counts, colour and subject."""
-    candidates = read_candidates(spark, folder).dropDuplicates(["source_id"])
-    return write_digests(Warehouse.scratch(spark), candidates, as_of).drop("html_body")
+    return _with_digests(spark, folder, as_of).digests.read()
+
+
+def digest_outbox(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every run's summary email, in as many numbered parts as it takes to list all rule alerts."""
+    parts = _with_digests(spark, folder, as_of).digest_parts.read()
+    return parts.withColumnRenamed("source_ids", "candidate_ids")
 
 
 def _logged(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +159,23 @@ def alert_dispatch_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     return report.outputs["fired"].select(*_FIRED)
 
 
+def consecutive_dispatch_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Dispatch all polls in turn into one log, and return what each run added to it."""
+    warehouse = warehouse_with(spark, folder, "ml_predictions", "alert_log")
+    added = (run.outputs["fired"] for run in dispatch_polls(warehouse, *read_polls(spark, folder)))
+    fired = reduce(DataFrame.union, added, no_rows(spark, LOGGED_ALERTS))
+    return fired.select(*ALERT_KEY, "fired_at", *_WORDING)
+
+
+def scheduled_dispatch_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Dispatch by the clock, and report each run. One without a recent poll fails."""
+    warehouse = warehouse_with(spark, folder, "ml_predictions", "alert_log")
+    polls = read_polls(spark, folder)
+    times = (as_of + timedelta(minutes=minutes) for minutes in SCHEDULE_MINUTES)
+    runs = (run_dispatch(warehouse, *polls, time, replay=True) for time in times)
+    return reduce(DataFrame.union, (run.outputs["summary"] for run in runs))
+
+
 def monitoring_cycle_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run all five jobs in turn, and return the alerts that the last one added to the log."""
     stored = ["sync_records", "snapshot_files", "ml_predictions", "alert_log"]

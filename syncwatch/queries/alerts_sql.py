@@ -33,15 +33,23 @@ def cooldown_of(candidates: str, minutes: int = 60) -> str:
     """
 
 
-ALERT_UNION = f"""
-WITH listed AS MATERIALIZED (
-    SELECT l.* REPLACE (coalesce(l.connector_name, l.connector_id) AS connector_name),
-           polled_at AS ingested_at, history
-    FROM ({LISTING_FLATTEN}) l JOIN ({RESOLVED_HISTORIES}) USING (polled_at, connector_id)
-    WHERE polled_at = {AS_OF}
-), raised AS (
+def rule_alerts_of(poll: str, clock: str) -> str:
+    """The health and volume alerts that the poll at one time raises at another."""
+    return f"""
+    WITH listed AS MATERIALIZED (
+        SELECT l.* REPLACE (coalesce(l.connector_name, l.connector_id) AS connector_name),
+               {clock} AS ingested_at, history
+        FROM ({LISTING_FLATTEN}) l JOIN ({RESOLVED_HISTORIES}) USING (polled_at, connector_id)
+        WHERE polled_at = {poll}
+    )
     SELECT *, 1 AS source FROM ({health_alerts_of("FROM listed")})
     UNION ALL BY NAME SELECT *, 2 AS source FROM ({volume_alerts_of("FROM listed")})
+    """
+
+
+ALERT_UNION = f"""
+WITH raised AS (
+    FROM ({rule_alerts_of(AS_OF, AS_OF)})
     UNION ALL BY NAME SELECT *, 3 AS source FROM ({PENDING_ML_ALERTS})
 )
 SELECT row_number() OVER (
@@ -140,7 +148,9 @@ LEFT JOIN ({CANDIDATES}) USING (fired_at)
 GROUP BY fired_at
 """
 
-_WORDED_LOG = """
+_TIME_TEXT = "replace(strftime(fired_at, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')"
+
+_WORDED_LOG = f"""
 SELECT *, coalesce(connector_name, connector_id) AS name, coalesce(reason, '') AS detail,
        if(severity IN ('critical', 'warning'), '[' || upper(severity) || ']', '[ALERT]') AS label,
        CASE issue WHEN 'broken' THEN '💥' WHEN 'delayed' THEN '⏰' WHEN 'paused' THEN '⏸'
@@ -148,7 +158,7 @@ SELECT *, coalesce(connector_name, connector_id) AS name, coalesce(reason, '') A
                   WHEN 'zero' THEN '🚫' WHEN 'ml_anomaly' THEN '🤖' ELSE '⚠️' END AS icon,
        array_to_string([upper(word[1]) || lower(word[2:])
                         FOR word IN string_split(replace(alert_type, '_', ' '), ' ')], ' ') AS kind,
-       replace(strftime(fired_at, '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS time_text
+       {_TIME_TEXT} AS time_text
 FROM alert_log
 """
 
@@ -167,10 +177,13 @@ FROM ({_WORDED_LOG})
 """
 
 
-def _html_field(label: str, text: str) -> str:
+def _escaped(text: str) -> str:
     escaped = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    escaped = f"""replace(replace({escaped}, '"', '&quot;'), '''', '&#x27;')"""
-    return f"'<dt>{label}</dt><dd>' || {escaped} || '</dd>'"
+    return f"""replace(replace({escaped}, '"', '&quot;'), '''', '&#x27;')"""
+
+
+def _html_field(label: str, text: str) -> str:
+    return f"'<dt>{label}</dt><dd>' || {_escaped(text)} || '</dd>'"
 
 
 EMAIL_OUTBOX = f"""
@@ -191,6 +204,31 @@ SELECT alert_id, '[Provider] ' || label || ' ' || upper(issue) || ': ' || name A
 FROM ({_WORDED_LOG})
 """
 
+DIGEST_OUTBOX = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (
+               PARTITION BY fired_at ORDER BY alert_type <> 'connector_health', candidate_id) AS n,
+           concat(coalesce(connector_name, connector_id), ': ', upper(issue), ' (', upper(severity),
+                  '). ', reason) AS item
+    FROM ({CANDIDATES}) WHERE alert_type <> 'ml_anomaly'
+), listed AS (
+    SELECT fired_at, (n + 99) // 100 AS part, list(candidate_id ORDER BY n) AS ids,
+           string_agg('<li>' || {_escaped("item")} || '</li>', chr(10) ORDER BY n) AS items
+    FROM placed GROUP BY ALL
+)
+SELECT fired_at, coalesce(part, 1)::INT AS part_no,
+       (count(*) OVER (PARTITION BY fired_at))::INT AS parts, rule_alerts, ml_alerts, colour,
+       subject, coalesce(ids, []) AS candidate_ids,
+       concat_ws(chr(10), '<html><body>',
+                 '<h1 style="color:' || colour || '">' || subject || '</h1>', '<dl>',
+                 {_html_field("Time", _TIME_TEXT)},
+                 {_html_field("Rule alerts", "rule_alerts::VARCHAR")},
+                 {_html_field("Model alerts", "ml_alerts::VARCHAR")},
+                 '</dl>', concat('<p>Part ', part_no, ' of ', parts, '</p>'),
+                 concat('<ul>', items, '</ul>'), '</body></html>') AS html_body
+FROM ({ALERT_DIGEST}) LEFT JOIN listed USING (fired_at)
+"""
+
 CONNECTOR_STATUS_BOARD = f"""
 WITH volume AS ({VOLUME_ALERTS}), pending AS ({PENDING_ML_ALERTS}), board AS (
     SELECT connector_id, coalesce(connector_name, connector_id) AS connector_name, group_name,

@@ -2,10 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from syncwatch.functions.skew import GroupSizes
-from syncwatch.functions.times import as_utc
+from syncwatch.functions.times import DAY, as_utc, micros_between
 from syncwatch.operators.facts import reports_from_records, winning_reports
 from syncwatch.operators.features import series_features
 from syncwatch.operators.snapshots import flatten_connector
@@ -31,6 +31,11 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports_from_records(read_table(spark, folder, "sync_records"))
 
 
+def is_late() -> Column:
+    """Whether a report arrived more than a day after its sync."""
+    return micros_between("sync_time", "ingested_at") > DAY
+
+
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One row count per sync and table."""
     return winning_reports(read_reports(spark, folder))

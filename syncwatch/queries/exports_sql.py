@@ -2,8 +2,15 @@
 
 from syncwatch.queries.alerts_sql import ALERT_DISPATCH_JOB, ALERT_UNION
 from syncwatch.queries.common_sql import AS_OF
-from syncwatch.queries.features_sql import TRAINING_WINDOW
+from syncwatch.queries.features_sql import (
+    LATE_FEATURE_REPAIR,
+    PUNCTUAL_FACTS,
+    SYNC_FEATURES,
+    TRAINING_WINDOW,
+)
 from syncwatch.queries.ingestion_sql import HISTORY_RESOLVE, LISTING_FLATTEN
+from syncwatch.queries.models_sql import DAILY_TRAINING_JOB
+from syncwatch.queries.scores_sql import PREDICTION_UPSERT
 
 RELATIONAL_STORE_LOAD = TRAINING_WINDOW
 
@@ -17,7 +24,11 @@ def _labels(**labels: str) -> str:
 SERVICE_METRICS = f"""
 WITH raised AS ({ALERT_UNION}), fired AS ({ALERT_DISPATCH_JOB}), listed AS ({LISTING_FLATTEN})
 SELECT 'connectors_total' AS metric, '' AS labels, count(*)::DOUBLE AS value
-FROM listed WHERE polled_at = {AS_OF}
+FROM listed WHERE polled_at = {AS_OF} HAVING value > 0
+UNION ALL
+SELECT 'model_last_trained_timestamp', {_labels(connector_id="connector_id")}, epoch({AS_OF})
+FROM ({DAILY_TRAINING_JOB}) WHERE model_type = 'forest' AND outcome = 'trained'
+GROUP BY connector_id
 UNION ALL
 SELECT 'ingestion_errors_total', {_labels(connector_id="connector_id")}, count(*)
 FROM listed JOIN ({HISTORY_RESOLVE}) USING (polled_at, connector_id)
@@ -38,5 +49,28 @@ UNION ALL
 SELECT 'alerts_suppressed_total', '', count(*) - (SELECT count(*) FROM fired) FROM raised
 UNION ALL
 SELECT 'connectors_' || gauged, '', (SELECT count(*) FROM raised WHERE issue = gauged)
-FROM unnest(['broken', 'delayed', 'paused']) issues(gauged)
+FROM unnest(['broken', 'delayed', 'paused']) issues(gauged) WHERE EXISTS (FROM listed)
+"""
+
+_KEY = "connector_id, table_name, sync_time"
+
+INCREMENTAL_EXPORT_JOB = f"""
+WITH predictions AS (
+    SELECT p.* REPLACE (if(logged, true, alerted) AS alerted)
+    FROM ({PREDICTION_UPSERT}) p LEFT JOIN (
+        SELECT DISTINCT {_KEY}, true AS logged FROM alert_log WHERE alert_type = 'ml_anomaly'
+    ) USING ({_KEY})
+    EXCEPT SELECT * EXCLUDE (prediction_id) FROM ml_predictions
+)
+SELECT 'features' AS dataset, {_KEY},
+       if(o.rows_updated IS NULL, 'inserted', 'updated') AS change_kind, n.rows_updated, n.z_score
+FROM ({SYNC_FEATURES}) n
+LEFT JOIN ({PUNCTUAL_FACTS}) o USING ({_KEY}) LEFT JOIN ({LATE_FEATURE_REPAIR}) r USING ({_KEY})
+WHERE r.change_kind IS NOT NULL OR n.connector_name IS DISTINCT FROM o.connector_name
+   OR n.sync_frequency IS DISTINCT FROM o.sync_frequency
+UNION ALL BY NAME
+SELECT 'predictions' AS dataset, {_KEY},
+       if(prediction_id IS NULL, 'inserted', 'updated') AS change_kind, p.rows_updated, p.scored_at,
+       p.anomaly_score, p.alerted
+FROM predictions p LEFT JOIN ml_predictions USING ({_KEY})
 """

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.functions.rows import spread
-from syncwatch.functions.times import DAY, micros_between
 from syncwatch.operators import facts, features, totals, training
 from syncwatch.plans.features import merge_reports, run_feature_merge, run_hourly_features
 from syncwatch.plans.training import training_rows
 from syncwatch.plans.upkeep import run_compaction
 from syncwatch.queries.common import (
     AS_OF,
+    is_late,
     read_facts,
     read_features,
     read_reports,
@@ -80,9 +80,8 @@ def merged_latest_features(spark: SparkSession, folder: str) -> DataFrame:
 def late_feature_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feature rows that change when records over a day late are applied."""
     warehouse, reports = Warehouse.scratch(spark), read_reports(spark, folder)
-    is_late = micros_between("sync_time", "ingested_at") > DAY
-    merge_reports(warehouse, reports.where(~is_late))
-    corrections = merge_reports(warehouse, reports.where(is_late))
+    merge_reports(warehouse, reports.where(~is_late()))
+    corrections = merge_reports(warehouse, reports.where(is_late()))
     return corrections.where(F.col("change_kind") != "confirmed").select(
         *ROW_KEY,
         "change_kind",

@@ -103,7 +103,7 @@ SELECT * FROM ({FEATURE_STORE_UPSERT})
 QUALIFY sync_time = max(sync_time) OVER (PARTITION BY connector_id, table_name)
 """
 
-_PUNCTUAL_FACTS = f"""
+PUNCTUAL_FACTS = f"""
 WITH sync_records AS (
     SELECT * FROM main.sync_records WHERE ingested_at <= sync_time + INTERVAL 24 HOUR
 ) {FACTS}
@@ -118,7 +118,7 @@ SELECT connector_id, table_name, sync_time,
        o.rows_updated AS old_rows_updated, n.rows_updated, n.rows_lag1, n.rolling_mean_30d,
        o.z_score AS old_z_score, n.z_score
 FROM ({SYNC_FEATURES}) n
-LEFT JOIN ({features_of(_PUNCTUAL_FACTS)}) o USING (connector_id, table_name, sync_time)
+LEFT JOIN ({features_of(PUNCTUAL_FACTS)}) o USING (connector_id, table_name, sync_time)
 WINDOW last_30 AS (PARTITION BY connector_id, table_name ORDER BY sync_time
                    ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
 QUALIFY change_kind IS NOT NULL

@@ -5,15 +5,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch.functions.times import as_utc
 from syncwatch.operators import forecast, forest, scoring, training
 from syncwatch.operators.training import in_period, model_index
+from syncwatch.plans.replay import replay_day
 from syncwatch.plans.scoring import run_scoring
 from syncwatch.plans.training import run_training, train_forecasts, train_forests
 from syncwatch.queries.common import AS_OF, at_hour, read_features, warehouse_with
 from syncwatch.queries.features import connector_totals
-from syncwatch.schemas import MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.schemas import FORECAST, MODEL_KEY, ROW_KEY, SERIES_KEY, SYNC_KEY
 from syncwatch.scratch import checkpointed
-from syncwatch.settings import DEFAULT_MODELS
+from syncwatch.settings import DEFAULT_MODELS, ModelSettings
 from syncwatch.sources.warehouse import Warehouse
 
 LOOKBACK = DEFAULT_MODELS.lookback
@@ -21,6 +23,10 @@ TRAINING_HOUR = 2
 HELD_OUT_DAYS = 7
 EARLIER_TRAINING = datetime(2025, 2, 1, TRAINING_HOUR, tzinfo=timezone.utc)
 
+_SCORED = [*ROW_KEY, "scored_at", "rows_updated"]
+_BY_MODELS = ["has_forest", "has_forecast", "anomaly_score", "is_anomaly", *FORECAST]
+_OUTCOME = ["is_alert", "alert_reasons", "merge_action"]
+
 
 def _totals_since(spark: SparkSession, folder: str, since: datetime) -> DataFrame:
     return in_period(connector_totals(spark, folder), since).select(*SYNC_KEY, "rows_total")
@@ -65,10 +71,9 @@ def forecast_fit(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> D
     return forecast.forecast_at_syncs(totals, models).where("has_model").drop("has_model")
 
 
-def forecast_changepoints(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """When each connector's volume trend changed its slope, and by how much."""
-    models = forecast.fit_forecasts(_totals_since(spark, folder, as_of - LOOKBACK))
-    return forecast.trend_changes(models)
+def forecast_changepoints(spark: SparkSession, folder: str) -> DataFrame:
+    """When in its whole history each connector's volume trend changed slope, and by how much."""
+    return forecast.trend_changes(forecast.fit_forecasts(connector_totals(spark, folder)))
 
 
 def forecast_horizon(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -131,8 +136,24 @@ def model_store_refresh(
     return second.join(first, MODEL_KEY, "left").withColumn("store_action", action).drop("first_at")
 
 
-def hourly_scoring_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Train, then run the scoring job: both models' verdicts on every table's newest sync."""
+def _scored(spark: SparkSession, folder: str, as_of: datetime, aligned: bool) -> DataFrame:
     warehouse = warehouse_with(spark, folder, "sync_records", "ml_predictions")
     run_training(warehouse, as_of)
-    return run_scoring(warehouse, as_of).outputs["scored"]
+    return run_scoring(warehouse, as_of, ModelSettings(align_forecasts=aligned)).outputs["scored"]
+
+
+def hourly_scoring_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Train, then run the scoring job: both models' verdicts on every table's newest sync."""
+    return _scored(spark, folder, as_of, aligned=False).select(*_SCORED, *_BY_MODELS, *_OUTCOME)
+
+
+def aligned_scoring_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The scoring job, with each connector's total held against the forecast for its own time."""
+    return _scored(spark, folder, as_of, aligned=True).select(
+        *_SCORED, "rows_total", *_BY_MODELS, "deviation_pct", "breach", *_OUTCOME, "pending"
+    )
+
+
+def day_replay_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The day's hourly scoring runs, each with the reports and models that it could have had."""
+    return replay_day(Warehouse.scratch(spark), folder, as_utc(as_of).date()).outputs["scored"]

@@ -15,7 +15,8 @@ SELECT *, coalesce(anomaly_score < 0, false) AS is_anomaly,
        if(anomaly_score IS NULL, NULL, least(greatest(0.5 - anomaly_score, 0), 1)) AS confidence,
        CASE WHEN forecast_value > 0 THEN (rows_updated - forecast_value) / forecast_value * 100
             WHEN forecast_value <= 0 THEN 0 END AS deviation_pct,
-       coalesce(rows_updated < forecast_lower OR rows_updated > forecast_upper, false) AS breach,
+       coalesce(rows_updated < forecast_lower OR rows_updated > forecast_upper, false)
+           AND forecast_value IS NOT NULL AS breach,
        is_anomaly OR breach AS is_alert,
        if(is_anomaly, [format('ML anomaly detected (score={{:.3f}}, confidence={{:.1f}}%)',
                               anomaly_score, confidence * 100)], [])

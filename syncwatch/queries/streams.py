@@ -12,19 +12,21 @@ from syncwatch.plans.features import merge_reports
 from syncwatch.plans.training import train_forests, training_rows
 from syncwatch.queries.common import AS_OF, at_hour, warehouse_with
 from syncwatch.queries.models import HELD_OUT_DAYS
-from syncwatch.schemas import ALERT_KEY, FEATURE_ROW, HEALTH_CHANGES, PREDICTION
-from syncwatch.sources.inputs import read_table
-from syncwatch.sources.store import read_parquet
+from syncwatch.schemas import ALERT_KEY, FEATURE_ROW, PREDICTION
+from syncwatch.scratch import scratch_folder
+from syncwatch.sources.inputs import read_table, write_snapshot_folder
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming import alerts, health, tables
-from syncwatch.streaming.batches import replay
+from syncwatch.streaming.batches import batch_number, replay
 
 
 def stream_snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature store that results from raw JSON snapshots arriving in the order of upload."""
     warehouse, files = Warehouse.scratch(spark), read_table(spark, folder, "snapshot_files")
-    job = partial(tables.features_from_files, warehouse=warehouse)
-    replay(files, "modified_at", job, file_format="json")
+    root, batch = scratch_folder(spark, "snapshots"), batch_number(files, "modified_at")
+    for (number,) in sorted(files.select(batch).distinct().collect()):
+        write_snapshot_folder(files.where(batch == number), root)
+        tables.follow_snapshot_folder(warehouse, root)
     return warehouse.features.read().select(*FEATURE_ROW)
 
 
@@ -67,7 +69,7 @@ def stream_connector_health(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     job = partial(health.store_health_changes, warehouse=warehouse)
     replay(read_table(spark, folder, "connector_snapshots").drop("history"), "ingested_at", job)
-    return read_parquet(spark, warehouse.health_changes_path, HEALTH_CHANGES)
+    return warehouse.health_changes.read()
 
 
 def stream_rule_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,6 +152,7 @@ CONNECTOR_GROUPS = dict(group_id="string", group_name="string", created_at="time
 REPORTS = dict(**FACT, **ORIGIN)
 FEATURES = dict(**FEATURE_ROW, **ORIGIN)
 HOURLY_FEATURES = dict(dt="string", **FEATURE_ROW)
+SEEN_FILES = dict(object_key="string", modified_at="timestamp")
 REJECTED_FILES = dict(**SNAPSHOT_FILES, verdict="string")
 DAILY_TOTALS = dict(
     connector_id="string",
@@ -207,8 +208,20 @@ FOREST_SCORES = dict(
     anomaly_score="double",
     is_anomaly="boolean",
 )
+REPLAYED_SCORES = dict(
+    scored_at="timestamp",
+    **ROW,
+    rows_updated="bigint",
+    z_score="double",
+    has_forest="boolean",
+    has_forecast="boolean",
+    anomaly_score="double",
+    is_anomaly="boolean",
+    **FORECAST,
+    is_alert="boolean",
+)
 LOGGED_ALERTS = dict(source_id="bigint", **ALERT)
-RAISED_ALERTS = dict(**ALERT, page_id="bigint", item_pos="int")
+RAISED_ALERTS = dict(**LOGGED_ALERTS, page_id="bigint", item_pos="int")
 MESSAGE_KEY = dict(
     source_id="bigint",
     connector_id="string",
@@ -229,8 +242,33 @@ DIGESTS = dict(
     total="bigint",
     colour="string",
     subject="string",
+)
+DIGEST_PARTS = dict(
+    fired_at="timestamp",
+    part_no="int",
+    parts="int",
+    rule_alerts="bigint",
+    ml_alerts="bigint",
+    colour="string",
+    subject="string",
+    source_ids="array<bigint>",
     html_body="string",
 )
+DISPATCHES = dict(
+    run_at="timestamp",
+    ok="boolean",
+    polled_at="timestamp",
+    health_alerts="bigint",
+    row_alerts="bigint",
+    ml_alerts="bigint",
+    broken="bigint",
+    delayed="bigint",
+    paused="bigint",
+    fired="bigint",
+    suppressed="bigint",
+    colour="string",
+    subject="string",
+)
 DIGEST_LINES = dict(
     fired_at="timestamp",
     connector_name="string",
@@ -239,6 +277,9 @@ DIGEST_LINES = dict(
     reason="string",
 )
 METRICS = dict(as_of="timestamp", metric="string", labels="string", value="double")
+KNOWN_HEALTH = dict(
+    connector_id="string", health="string", since="timestamp", last_seen_at="timestamp"
+)
 HEALTH_CHANGES = dict(
     connector_id="string",
     changed_at="timestamp",

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With it, each start of a stream would compile its code and start its Python workers anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A batch of small snapshot files would otherwise be listed by one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Long-running streams would otherwise keep every intermediate result.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Tasks already fill the cores, so the linear algebra inside them keeps to one thread.

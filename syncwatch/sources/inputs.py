@@ -1,9 +1,17 @@
 """Readers for the monitor's inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from syncwatch import schemas
+from syncwatch.files import create_file
 from syncwatch.schemas import ddl
 
 TABLES = {
@@ -21,6 +29,10 @@ TABLES = {
 }
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ALL_HOURS = "*/*/*/*"
+
+# By default a stream ignores a new file that is dated a week before the newest it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,25 +46,58 @@ def read_polls(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return pages, read_table(spark, folder, "history_responses")
 
 
-def read_snapshot_folder(
-    spark: SparkSession, root: str, hours: str | None = None, *, streaming: bool = False
-) -> DataFrame:
-    """Snapshots kept one per file, as `<root>/YYYY/MM/DD/HH/<name>.json`.
+def _object_key(path: Column) -> Column:
+    key = F.substring_index(path, "/", -5)
+    return F.coalesce(F.try_url_decode(F.replace(key, F.lit("+"), F.lit("%2B"))), key)
 
-    The result has the columns of the `snapshot_files` table. `hours` is one hour or a pattern,
-    such as `2025/03/10/0[0-5]`. Spark does not list files of length zero.
-    """
-    reader = spark.readStream if streaming else spark.read
-    pattern = f"{root}/{hours or '*/*/*/*'}/*.json"
-    return reader.load(pattern, "binaryFile", _WHOLE_FILE).select(
-        F.substring_index("path", "/", -5).alias("object_key"),
+
+def _snapshot_files(reader: DataFrameReader | DataStreamReader, folders: str) -> DataFrame:
+    return reader.load(folders, "binaryFile", _WHOLE_FILE, pathGlobFilter="*.json").select(
+        _object_key(F.col("path")).alias("object_key"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("payload"),
     )
 
 
+def read_snapshot_folder(spark: SparkSession, root: str, hours: str | None = None) -> DataFrame:
+    """Snapshots kept one per file, as `<root>/YYYY/MM/DD/HH/<name>.json`.
+
+    The result has the columns of the `snapshot_files` table. `hours` is one hour or a pattern,
+    such as `2025/03/10/0[0-5]`. Names may be percent-encoded. Spark lists files of length zero
+    but does not scan them, so those are found by difference, and have no time and no payload.
+    """
+    scanned = _snapshot_files(spark.read, f"{root}/{hours or _ALL_HOURS}")
+    paths = pa.array([unquote(path) for path in scanned.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    keys = listed.select(_object_key(F.col("path")).alias("object_key"))
+    empty = keys.join(scanned, "object_key", "left_anti")
+    return scanned.unionByName(empty, allowMissingColumns=True)
+
+
+def write_snapshot_folder(files: DataFrame, root: str) -> None:
+    """Write rows of the `snapshot_files` table as one file each, in parallel."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, payload in zip(batch["object_key"].to_pylist(), batch["payload"].to_pylist()):
+                *hour, name = key.split("/", 4)
+                # Spark takes a name that begins with a dot or an underscore for a hidden one.
+                name = re.sub("^[._]", lambda first: f"%{ord(first[0]):X}", quote(name, safe=""))
+                with create_file("/".join([root, *hour, name])) as file:
+                    file.write((payload or "").encode())
+        yield from ()
+
+    files.mapInArrow(write, "written int").count()
+
+
+def watch_table(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream."""
+    reader = spark.readStream.options(**_ANY_AGE, recursiveFileLookup="true")
+    return reader.schema(schema).parquet(folder)
+
+
 def watch_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table as a stream of arriving files: JSON for raw snapshots, else Parquet."""
     if name == "snapshot_files":
-        return read_snapshot_folder(spark, folder, streaming=True)
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)
+        return _snapshot_files(spark.readStream.options(**_ANY_AGE), f"{folder}/{_ALL_HOURS}")
+    return watch_table(spark, folder, ddl(TABLES[name]))

@@ -62,15 +62,16 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
         return cls(spark, f"{_EMBEDDED}{folder}/data;create=true")
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Insert or replace rows by key, and return how many were new or different.
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], compare: bool = True) -> int:
+        """Insert or replace rows by key, and return how many were sent.
 
-        Spark finds those rows and writes them to a staging table in parallel. One transaction
-        then moves them over, so readers see all of a load or nothing of it.
+        With `compare`, all stored keys are read and only new or different rows are sent. Spark
+        writes them to a staging table in parallel. One transaction then moves them over, so
+        readers see all of a load or nothing of it.
         """
         rows = rows.withColumns({"row_key": _row_key(key), "row_hash": _row_hash(rows.columns)})
-        exists = self._has_table(table)
-        if exists:
+        exists = self.has_table(table)
+        if exists and compare:
             stored = self._read(table, "row_hash", -(2**63), 2**63 - 1)
             rows = checkpointed(rows.join(stored, ["row_key", "row_hash"], "left_anti"))
         count = rows.count()
@@ -82,7 +83,7 @@ class Database:
             self._stage(rows, count, staging)
             self._publish(staging, table, rows.columns, exists)
         finally:
-            if self._has_table(staging):
+            if self.has_table(staging):
                 with self._transaction() as connection:
                     connection.createStatement().execute(f"DROP TABLE {staging}")
         return count
@@ -131,7 +132,8 @@ class Database:
             else:
                 run(f"ALTER TABLE {staging} RENAME TO {table}")
 
-    def _has_table(self, table: str) -> bool:
+    def has_table(self, table: str) -> bool:
+        """Whether the database has a table of this name."""
         with self._transaction() as connection:
             catalog = connection.getMetaData()
             name = table.upper() if catalog.storesUpperCaseIdentifiers() else table

@@ -1,15 +1,16 @@
-"""Reading the ends of all series without reading their whole history."""
+"""Reading the ends of all series, or the rows around a change, without reading whole histories."""
 
 from dataclasses import dataclass
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.rows import current_rows, first_per_key
 from syncwatch.functions.skew import broadcast_if_few
-from syncwatch.schemas import SERIES_KEY
+from syncwatch.schemas import SERIES, SERIES_KEY
 from syncwatch.scratch import checkpointed
-from syncwatch.sources.store import KeyedTable, PartitionedTable
+from syncwatch.sources.store import KeyedTable, PartitionedTable, RunLog
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -17,13 +18,13 @@ class SeriesTable(KeyedTable):
     """One row per series and sync, beside a copy of each series' last rows, its *tail*.
 
     Hourly jobs work at the end of every series, and that of an idle one may lie in any partition.
-    The tails and the patches written since hold all those ends, so the cost of such a job follows
-    the number of series, not the length of the history. Until `refresh_tails` has been called
-    once, the whole table stands in for them.
+    The tails and the patches written since hold all those ends. Each compaction renews the copy.
+    A change that reaches further back, or comes before the first compaction, opens the partitions
+    that hold its neighbours. A count of each series' rows per partition tells which those are.
 
     Attributes:
         reach: How many syncs back a change usually goes.
-        context: How many rows before a change are needed to apply it.
+        context: How many rows before a change, and after it, are needed to apply it.
     """
 
     reach: int
@@ -35,29 +36,26 @@ class SeriesTable(KeyedTable):
         return self.versions() if copied is None else self._tails_and_patches(copied)
 
     def around(self, changes: DataFrame) -> DataFrame:
-        """Those `versions` that are needed to apply these changes, from their context on.
-
-        The history is opened only if some change reaches past a tail, and for those series only.
-        """
+        """The `versions` of these changes' keys and of their context, among some others."""
         copied = self._copied_version()
         if copied is None:
-            return self.versions()
-        starts = changes.groupBy(*SERIES_KEY).agg(F.min("sync_time").alias("start"))
-        edges = self.tails.read().where(F.col("place") == self.reach + 1).join(starts, SERIES_KEY)
-        deep = checkpointed(edges.where(F.col("start") <= F.col("sync_time")).select(*SERIES_KEY))
+            return self._history_around(changes)
+        edges = self.tails.read().where(F.col("place") == self.reach + 1)
+        edges = edges.select(*SERIES_KEY, F.col("sync_time").alias("edge"))
+        deep = changes.join(edges, SERIES_KEY).where("sync_time <= edge").select(*self.key)
+        deep = checkpointed(deep.distinct())
         needed = self._tails_and_patches(copied)
         if count := deep.count():
-            history = self.versions().join(broadcast_if_few(deep, count), SERIES_KEY, "left_semi")
+            series = broadcast_if_few(deep.select(*SERIES_KEY), count)
+            history = self._history_around(deep).join(series, SERIES_KEY, "left_semi")
             needed = needed.unionByName(history)
         return needed
 
-    def refresh_tails(self) -> None:
-        """Bring the copy up to date, which takes only the old copy and the patches since."""
-        version, newest_first = self.last_version(), [F.desc("sync_time")]
-        current = current_rows(self.ends())
-        last = first_per_key(current, SERIES_KEY, newest_first, self.reach + self.context + 1)
-        place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(*newest_first))
-        self.tails.replace_partitions(last.withColumns({"version": F.lit(version), "place": place}))
+    def compact(self) -> None:
+        """Rewrite the partitions that have patches, and bring the tails up to date."""
+        super().compact()
+        if self.last_version() > (self._copied_version() or 0):
+            self._refresh_tails()
 
     @property
     def tails(self) -> PartitionedTable:
@@ -65,9 +63,58 @@ class SeriesTable(KeyedTable):
         schema = self.schema | {"version": "int", "place": "int"}
         return PartitionedTable(self.spark, f"{self.path}_tails", schema)
 
+    @property
+    def row_counts(self) -> RunLog:
+        """The rows of each series and partition, under the name of the write that holds them."""
+        schema = dict(**SERIES, period="string", rows="bigint")
+        return RunLog(self.spark, f"{self.path}_row_counts", schema)
+
     def superseded_folders(self) -> list[str]:
         return super().superseded_folders() + self.tails.superseded_folders()
 
+    def _refresh_tails(self) -> None:
+        version, newest_first = self.last_version(), [F.desc("sync_time")]
+        current = current_rows(self.ends())
+        last = first_per_key(current, SERIES_KEY, newest_first, self.reach + self.context + 1)
+        place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(*newest_first))
+        self.tails.replace_partitions(last.withColumns({"version": F.lit(version), "place": place}))
+
+    def _counted(self, writes: list[str]) -> DataFrame:
+        """The `row_counts` of the writes that are in use. Each is counted when first needed."""
+        partitions, period = self._current_partitions(writes), self._partition().alias("period")
+        in_use = {basename(dirname(folder)) for folder in partitions}
+        for write in in_use - set(self.row_counts.runs()):
+            rows = self._load([f for f in partitions if basename(dirname(f)) == write], self.schema)
+            counts = rows.groupBy(*SERIES_KEY, period).agg(F.count("*").alias("rows"))
+            self.row_counts.append(write, counts)
+        return self.row_counts.read_runs(in_use).withColumnRenamed("period", "dt")
+
+    def _history_around(self, changes: DataFrame) -> DataFrame:
+        """The versions in partitions that fewer than `context` rows part from a change's own.
+
+        Rows are never deleted, so counts that leave out the patches err on the safe side.
+        """
+        if not self.context:
+            return self.versions_near(changes)
+        writes = self._writes()
+        dt, hit = self._partition().cast("string").alias("dt"), F.lit(True).alias("hit")
+        periods = (
+            self._counted(writes)
+            .unionByName(changes.select(*SERIES_KEY, dt, hit), allowMissingColumns=True)
+            .groupBy(*SERIES_KEY, "dt")
+            .agg(F.zeroifnull(F.max("rows")).alias("rows"), F.max("hit").alias("hit"))
+        )
+        forward = Window.partitionBy(*SERIES_KEY).orderBy("dt")
+        backward = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("dt"))
+        end, start = F.col("end"), F.col("end") - F.col("rows")
+        distance = F.least(
+            start - F.max(F.when(F.col("hit"), end)).over(forward),
+            F.min(F.when(F.col("hit"), start)).over(backward) - end,
+        )
+        placed = periods.withColumn("end", F.sum("rows").over(forward))
+        near = placed.withColumn("distance", distance).where(F.col("distance") < self.context)
+        return self._versions_at(near, writes)
+
     def _last_spent_patch(self, writes: list[str]) -> int:
         compacted, copied = super()._last_spent_patch(writes), self._copied_version()
         return compacted if copied is None else min(compacted, copied)

@@ -6,21 +6,26 @@ table as it was when read, and a job may write a table from that same table. One
 may change a table's rows.
 """
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from posixpath import basename, dirname
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.files import glob
-from syncwatch.functions.rows import current_rows
+from syncwatch.functions.rows import current_rows, first_per_key
 from syncwatch.functions.times import hour_label
 from syncwatch.schemas import Schema, ddl
 
 _PATCH = "patch"
 _COMPACTED = "compacted-to-"
+_BUCKETS = "buckets-"
 _VERSION = {"version": "int"}
+_FILLED_VERSION = 1
 
 # So many shuffle partitions that two periods of one write seldom fall into the same.
 _PERIOD_BUCKETS = 128
@@ -65,6 +70,11 @@ def _open_patches(writes: list[str]) -> list[str]:
     return [write for write in writes if _is_patch(write) and _number(write) > done]
 
 
+def _last_version(writes: list[str]) -> int:
+    filled = _FILLED_VERSION if writes else 0
+    return max(filled, _last_compacted(writes), *map(_number, _open_patches(writes)))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """Rows in folders `<path>/<number>-<label>/dt=<period>`.
@@ -96,6 +106,15 @@ class Table:
         """The table, opening only the partitions that these rows fall in."""
         return self._partitions_of(rows, self._writes())
 
+    def written_after(self, version: int) -> tuple[DataFrame, int]:
+        """The current rows that were written after a version, and the version that they reach.
+
+        Version 0 is the empty table.
+        """
+        later = [write for write in self._writes() if _number(write) > version]
+        rows = self._load(self._current_partitions(later), self.schema)
+        return rows, max(map(_number, later), default=version)
+
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
         return not self._writes()
@@ -126,9 +145,13 @@ class Table:
         return list({_period(folder): folder for folder in self._partitions(writes)}.values())
 
     def _partitions_of(self, rows: DataFrame, writes: list[str]) -> DataFrame:
-        periods = {str(row.dt) for row in rows.select(self._partition()).distinct().collect()}
-        folders = [f for f in self._current_partitions(writes) if _period(f) in periods]
-        return self._rows_in(folders, writes)
+        return self._rows_in(self._partitions_in(self._periods_of(rows), writes), writes)
+
+    def _periods_of(self, rows: DataFrame) -> set[str]:
+        return {str(row.dt) for row in rows.select(self._partition()).distinct().collect()}
+
+    def _partitions_in(self, periods: Collection[str], writes: list[str]) -> list[str]:
+        return [folder for folder in self._current_partitions(writes) if _period(folder) in periods]
 
     def _partition(self) -> Column:
         return (F.lit("all") if self.period is None else self.period).alias("dt")
@@ -149,19 +172,24 @@ class Table:
     def _save(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
         writer = rows.write.options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=partition_by)
+        self._finish(writer.format(self.file_format), folder, partition_by)
+
+    def _finish(self, writer: DataFrameWriter, folder: str, partition_by: str | None) -> None:
+        writer.save(folder, partitionBy=partition_by)
 
     def _typed(self, rows: DataFrame, *others: str) -> DataFrame:
         casts = (f"CAST({name} AS {kind}) {name}" for name, kind in self.schema.items())
         return rows.selectExpr(*casts, *others)
 
-    def _write_partitions(self, rows: DataFrame, label: str) -> str:
-        rows = self._typed(rows).select("*", self._partition())
+    def _write_partitions(
+        self, rows: DataFrame, label: str, *others: str, order: Collection[str] = ()
+    ) -> str:
+        rows = self._typed(rows, *others).select("*", self._partition())
         if self.period is not None:
             # Small partitions share a task and large ones are split, so files come out even.
             rows = rows.hint("rebalance", _PERIOD_BUCKETS, "dt")
         folder = self._new_folder(label)
-        self._save(rows, folder, "dt")
+        self._save(rows.sortWithinPartitions("dt", *order) if order else rows, folder, "dt")
         return folder
 
 
@@ -173,6 +201,46 @@ class PartitionedTable(Table):
         self._write_partitions(rows, "version")
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class BucketedTable(PartitionedTable):
+    """A table of one partition, stored in Spark's buckets so that joins by key leave it in place.
+
+    Spark knows buckets only from its catalog, so each write and read enters the folder there
+    under a passing name. Dropping such an external table leaves its files alone.
+    """
+
+    key: list[str]
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self._write_partitions(rows, f"{_BUCKETS}{buckets}")
+
+    def _finish(self, writer: DataFrameWriter, folder: str, partition_by: str | None) -> None:
+        writer.bucketBy(int(_label(folder).removeprefix(_BUCKETS)), *self.key)
+        with self._passing_name() as name:
+            writer.saveAsTable(name, partitionBy=partition_by, path=folder)
+
+    def _load(self, folders: list[str], schema: Schema) -> DataFrame:
+        buckets = folders and _label(dirname(folders[0])).partition(_BUCKETS)[2]
+        if not buckets:
+            return super()._load(folders, schema)
+        location = folders[0].replace("\\", "\\\\").replace("'", "\\'")
+        with self._passing_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl(schema)}) USING {self.file_format} CLUSTERED BY "
+                f"({', '.join(self.key)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(name)
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        name = f"syncwatch_{uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class RunLog(Table):
     """An append-only table to which each named run adds its rows exactly once."""
 
@@ -180,6 +248,14 @@ class RunLog(Table):
         """Add the rows unless this run has done so before, and return what it added."""
         return self._load([self._labelled(run) or self._write_partitions(rows, run)], self.schema)
 
+    def runs(self) -> list[str]:
+        """The names of the finished runs, in the order in which they wrote."""
+        return [_label(write) for write in self._writes()]
+
+    def read_runs(self, runs: Collection[str]) -> DataFrame:
+        """What these runs added."""
+        return self._load([write for write in self._writes() if _label(write) in runs], self.schema)
+
     def _current_partitions(self, writes: list[str]) -> list[str]:
         return self._partitions(writes)
 
@@ -191,6 +267,9 @@ class KeyedTable(Table):
     Late reports and idle connectors make every hourly run touch a few rows of every partition.
     An upsert therefore writes only the rows that it changes, as a *patch* that readers lay over
     the partitions. Once there are more than `max_patches`, they are compacted into them.
+
+    Each row keeps the `version` of the write that last changed it. Partitions are sorted by key,
+    so that a reader who wants few keys can skip most of their pages.
     """
 
     key: list[str]
@@ -199,7 +278,7 @@ class KeyedTable(Table):
     def fill(self, rows: DataFrame) -> None:
         """Give an empty table its first rows. Any other table is left as it is."""
         if self.is_empty():
-            self._write_partitions(rows, "filled")
+            self._write_partitions(rows, "filled", f"{_FILLED_VERSION} AS version", order=self.key)
 
     def upsert(self, changes: DataFrame, run: str | None = None) -> DataFrame:
         """Insert or replace one row per key, and return these rows from storage.
@@ -223,32 +302,58 @@ class KeyedTable(Table):
         This takes no join, so it suits readers that pick one row per key anyway.
         """
         writes = self._writes()
-        folders = [*self._current_partitions(writes), *_open_patches(writes)]
-        return self._load(folders, self.schema | _VERSION).fillna({"version": 0})
+        return self._versions_in([*self._current_partitions(writes), *_open_patches(writes)])
+
+    def versions_near(self, rows: DataFrame) -> DataFrame:
+        """The `versions` in these rows' partitions and in the range of their first key column."""
+        return self._versions_at(rows.select(self.key[0], self._partition()), self._writes())
 
     def last_version(self) -> int:
-        """The number of the newest finished patch, or 0 if there is none."""
+        """The version of the newest finished change, or 0 for an empty table."""
+        return _last_version(self._writes())
+
+    def written_after(self, version: int) -> tuple[DataFrame, int]:
         writes = self._writes()
-        return max(map(_number, _open_patches(writes)), default=_last_compacted(writes))
+        later = [write for write in writes if _number(write) > version]
+        rows = self._versions_in([*self._current_partitions(later), *_open_patches(later)])
+        return current_rows(rows.where(F.col("version") > version), self.key), _last_version(writes)
 
-    def patches_after(self, version: int) -> DataFrame:
-        """The `versions` that later patches have written, whether compacted since or not."""
+    def patches_after(self, version: int, **notes: str) -> DataFrame:
+        """The `versions` that later patches have written, compacted or not, with these notes."""
         patches = [w for w in self._writes() if _is_patch(w) and _number(w) > version]
-        return self._load(patches, self.schema | _VERSION)
+        return self._load(patches, self.schema | _VERSION | notes)
+
+    def has_patches(self) -> bool:
+        """Whether readers have to lay patches over the partitions."""
+        return bool(_open_patches(self._writes()))
 
     def compact(self) -> None:
         """Rewrite the partitions that have patches. Other jobs may go on upserting meanwhile."""
         writes = self._writes()
         if patches := _open_patches(writes):
-            merged = self._partitions_of(self._load(patches, self.schema), writes)
-            self._write_partitions(merged, f"{_COMPACTED}{_number(patches[-1])}")
+            touched = self._partitions_in(self._periods_of(self._versions_in(patches)), writes)
+            label = f"{_COMPACTED}{_number(patches[-1])}"
+            self._write_partitions(self._patched(touched, writes), label, "version", order=self.key)
+
+    def _versions_in(self, folders: list[str]) -> DataFrame:
+        return self._load(folders, self.schema | _VERSION).fillna({"version": _FILLED_VERSION})
+
+    def _versions_at(self, places: DataFrame, writes: list[str]) -> DataFrame:
+        lead = F.col(self.key[0])
+        periods = F.collect_set(F.col("dt").cast("string"))
+        periods, low, high = places.agg(periods, F.min(lead), F.max(lead)).first()
+        folders = [*self._partitions_in(periods, writes), *_open_patches(writes)] if periods else []
+        return self._versions_in(folders).where(lead.between(low, high))
 
     def _rows_in(self, partitions: list[str], writes: list[str]) -> DataFrame:
-        stored, patches = self._load(partitions, self.schema), _open_patches(writes)
+        return self._patched(partitions, writes).drop("version")
+
+    def _patched(self, partitions: list[str], writes: list[str]) -> DataFrame:
+        stored, patches = self._versions_in(partitions), _open_patches(writes)
         if not patches:
             return stored
-        changes = self._load(patches, self.schema | _VERSION)
+        changes = self._versions_in(patches)
         unchanged = stored.join(changes, self.key, "left_anti")
         if len(patches) > 1:
-            changes = current_rows(changes, self.key)
-        return changes.drop("version").unionByName(unchanged)
+            changes = first_per_key(changes, self.key, [F.desc("version")])
+        return changes.unionByName(unchanged)

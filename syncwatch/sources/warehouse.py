@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from syncwatch import schemas
 from syncwatch.files import glob, make_folder
 from syncwatch.functions.times import hour_partition, utc_date
-from syncwatch.schemas import LONG_FRAME, ROW_KEY, Schema
+from syncwatch.schemas import LONG_FRAME, ROW_KEY, SERIES_KEY, Schema
 from syncwatch.scratch import scratch_folder
 from syncwatch.sources.series import SeriesTable
-from syncwatch.sources.store import KeyedTable, PartitionedTable, RunLog, Table
+from syncwatch.sources.store import BucketedTable, KeyedTable, PartitionedTable, RunLog, Table
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -70,6 +70,12 @@ class Warehouse:
         period = hour_partition("object_key")
         return self._keyed("rejected_files", schemas.REJECTED_FILES, ["object_key"], period=period)
 
+    @property
+    def seen_files(self) -> KeyedTable:
+        """The files of the watched snapshot folder that have been taken in, with their times."""
+        period = hour_partition("object_key")
+        return self._keyed("seen_files", schemas.SEEN_FILES, ["object_key"], period=period)
+
     @property
     def hourly_features_path(self) -> str:
         """A Parquet table of each hour's own features, partitioned by `dt`."""
@@ -81,9 +87,10 @@ class Warehouse:
         return self._by_sync("features", schemas.FEATURES, FEATURE_REACH, context=LONG_FRAME)
 
     @property
-    def reports(self) -> RunLog:
-        """The reports that have come through the stream of daily totals."""
-        return self._log("reports", schemas.REPORTS, self._period(utc_date("sync_time")))
+    def facts(self) -> KeyedTable:
+        """The winners among the reports that have come through the stream of daily totals."""
+        period = self._period(utc_date("sync_time"))
+        return self._keyed("facts", schemas.REPORTS, ROW_KEY, period=period)
 
     @property
     def daily_totals(self) -> KeyedTable:
@@ -93,10 +100,11 @@ class Warehouse:
         return self._keyed("daily_totals", schemas.DAILY_TOTALS, key, period=period)
 
     @property
-    def forests(self) -> PartitionedTable:
+    def forests(self) -> BucketedTable:
         """The latest isolation forest of every series."""
         schema = dict(**schemas.FORESTS, trained_at="timestamp")
-        return self._partitioned("models/forests", schema, options=FOREST_OPTIONS)
+        place = self.spark, f"{self.root}/models/forests", schema
+        return BucketedTable(*place, options=FOREST_OPTIONS, key=SERIES_KEY)
 
     @property
     def forecasts(self) -> PartitionedTable:
@@ -115,6 +123,11 @@ class Warehouse:
         period = self._period(utc_date("sync_time"))
         return self._keyed("forest_scores", schemas.FOREST_SCORES, ROW_KEY, period=period)
 
+    @property
+    def replayed_scores(self) -> RunLog:
+        """What every scoring run of a replayed day found."""
+        return self._log("replayed_scores", schemas.REPLAYED_SCORES)
+
     @property
     def connectors(self) -> KeyedTable:
         """The connector dimension."""
@@ -142,9 +155,14 @@ class Warehouse:
 
     @property
     def digests(self) -> RunLog:
-        """The summary message of every dispatch run."""
+        """The counts, colour and subject of every dispatch run."""
         return self._log("outbox/digests", schemas.DIGESTS)
 
+    @property
+    def digest_parts(self) -> RunLog:
+        """Summary emails that wait for a sender, in numbered parts."""
+        return self._log("outbox/digest_parts", schemas.DIGEST_PARTS)
+
     @property
     def digest_lines(self) -> RunLog:
         """The rule alerts that each summary lists."""
@@ -156,9 +174,14 @@ class Warehouse:
         return self._log("metrics", schemas.METRICS)
 
     @property
-    def health_changes_path(self) -> str:
-        """A Parquet table of every change of a connector's health."""
-        return f"{self.root}/health_changes"
+    def health_changes(self) -> RunLog:
+        """Every change of a connector's health."""
+        return self._log("health_changes", schemas.HEALTH_CHANGES)
+
+    @property
+    def known_health(self) -> KeyedTable:
+        """The health in which the stream of changes last saw each connector."""
+        return self._keyed("known_health", schemas.KNOWN_HEALTH, ["connector_id"])
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream of that name keeps its progress, beside the tables that it feeds."""

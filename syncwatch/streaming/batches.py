@@ -3,14 +3,15 @@
 from collections.abc import Callable
 from posixpath import basename
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from syncwatch.files import glob, make_folder, move
 from syncwatch.functions.rows import spread
 from syncwatch.scratch import scratch_folder
-from syncwatch.sources.warehouse import JSON_OPTIONS, Warehouse
+from syncwatch.sources.inputs import watch_table
+from syncwatch.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
 
@@ -33,30 +34,32 @@ def for_each_batch(
     return writer.foreachBatch(run_step)
 
 
+def batch_number(rows: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> Column:
+    """Which of so many batches of about equal size each row arrives in. Equal times share one."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    micros = F.unix_micros(arrival)
+    ends = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
+    return sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
 def replay(
     rows: DataFrame,
     arrival: str,
     consume: Callable[[DataFrame], DataStreamWriter],
     batches: int = REPLAY_BATCHES,
-    file_format: str = "parquet",
 ) -> None:
     """Feed stored rows to a streaming job in the order of their `arrival` time, to backfill it.
 
-    The rows are cut into batches of about equal size, with equal times in the same batch. Each
-    is moved into a watched folder, and the job then resumes from its checkpoint to take it in.
+    Each batch is moved into a watched folder, and the job then resumes from its checkpoint to
+    take it in.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    shares = [number / batches for number in range(1, batches + 1)]
-    micros = F.unix_micros(arrival)
-    ends = rows.agg(F.percentile_approx(micros, shares, 100)).first()[0] or []
-    number = sum(((micros > end).cast("int") for end in ends[:-1]), F.lit(0))
-    writer = spread(rows, arrival).withColumn("batch", number).write.options(**JSON_OPTIONS)
-    writer.save(f"{folder}/waiting", file_format, partitionBy="batch")
+    batched = spread(rows, arrival).withColumn("batch", batch_number(rows, arrival, batches))
+    batched.write.parquet(f"{folder}/waiting", partitionBy="batch")
 
     make_folder(spark, f"{folder}/arrived")
-    reader = spark.readStream.options(**JSON_OPTIONS, recursiveFileLookup="true")
-    job = consume(reader.load(f"{folder}/arrived", file_format, rows.schema))
+    job = consume(watch_table(spark, f"{folder}/arrived", rows.schema))
     for number in range(batches):
         for batch in glob(spark, f"{folder}/waiting/batch={number}"):
             move(spark, batch, f"{folder}/arrived/{basename(batch)}")

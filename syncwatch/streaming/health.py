@@ -1,82 +1,29 @@
 """A change event whenever a connector's health differs from its previous snapshot."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from syncwatch.operators.health import with_health_issues
+from syncwatch.operators.health import health_changes, health_readings, latest_health
 from syncwatch.operators.snapshots import flatten_connector
-from syncwatch.schemas import HEALTH_CHANGES, ddl
+from syncwatch.scratch import checkpointed
 from syncwatch.settings import DEFAULT_ALERTS, AlertSettings
 from syncwatch.sources.warehouse import Warehouse
-
-HEALTHY = "healthy"
-
-# Times pass through Python as microseconds, which no time zone can shift.
-_TIMES = ["changed_at", "previous_since"]
-_CHANGE = HEALTH_CHANGES | dict.fromkeys(_TIMES, "bigint")
-_STATE = "health string, since bigint, last_seen bigint"
-
-
-def health_changes(snapshots: DataFrame, settings: AlertSettings = DEFAULT_ALERTS) -> DataFrame:
-    """A stream of each connector's first health and every change of it, recoveries included.
-
-    The state is one short row per connector and never expires. A snapshot that is no newer than
-    the last one seen cannot change the present health, and gives no event.
-    """
-    issues = F.nullif(F.array_join("issues", ","), F.lit(""))
-    readings = with_health_issues(flatten_connector(snapshots), settings).select(
-        "connector_id",
-        F.unix_micros("ingested_at").alias("time"),
-        "snapshot_id",
-        F.coalesce(issues, F.lit(HEALTHY)).alias("health"),
-    )
-    changes = (
-        readings.mapInPandas(_thin_out, readings.schema)
-        .groupBy("connector_id")
-        .applyInPandasWithState(_track, ddl(_CHANGE), _STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-    return changes.withColumns({name: F.timestamp_micros(name) for name in _TIMES})
+from syncwatch.streaming.batches import for_each_batch
 
 
 def store_health_changes(
     snapshots: DataFrame, warehouse: Warehouse, settings: AlertSettings = DEFAULT_ALERTS
 ) -> DataStreamWriter:
-    """A writer that appends the changes to the warehouse, each exactly once."""
-    return (
-        health_changes(snapshots, settings)
-        .writeStream.format("parquet")
-        .option("path", warehouse.health_changes_path)
-        .option("checkpointLocation", warehouse.stream_checkpoint("health_changes"))
-    )
-
-
-def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop superseded readings before the shuffle, which a stateful operator does not do itself."""
-    for chunk in chunks:
-        ordered = chunk.sort_values("snapshot_id")
-        yield ordered.drop_duplicates(["connector_id", "time"], keep="last")
+    """A writer that logs each connector's first health and every change of it, exactly once.
 
+    The state is a table with one short row per connector, which never expires.
+    """
 
-def _track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare one connector's readings, the last of each ingest run, with its known health."""
-    runs = {}
-    for chunk in chunks:
-        for time, *reading in zip(chunk["time"], chunk["snapshot_id"], chunk["health"]):
-            runs[time] = max(reading, runs.get(time, reading))
+    def step(batch: DataFrame, run: str) -> None:
+        readings = checkpointed(health_readings(batch, warehouse.known_health.read(), settings))
+        # The state moves on last, so that a repeated batch still finds what it has to log.
+        warehouse.health_changes.append(run, health_changes(readings))
+        warehouse.known_health.upsert(latest_health(readings), run)
 
-    known, since, last_seen = state.get if state.exists else (None, None, None)
-    changes = []
-    for time, (snapshot_id, health) in sorted(runs.items()):
-        if last_seen is None or time > last_seen:
-            last_seen = time
-            if health != known:
-                changes.append((*key, time, snapshot_id, health, known, since))
-                known, since = health, time
-    state.update((known, since, last_seen))
-    if changes:
-        yield pd.DataFrame(changes, columns=list(_CHANGE), dtype=object)
+    connectors = flatten_connector(snapshots).drop("history")
+    return for_each_batch(connectors, warehouse, "health_changes", step)

@@ -5,30 +5,60 @@ is the table itself, which each batch corrects by key.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from syncwatch.functions.rows import first_per_key
+from syncwatch.functions.skew import broadcast_if_few
 from syncwatch.functions.times import utc_date
-from syncwatch.operators.facts import reports_from_records, reports_from_snapshots, winning_reports
+from syncwatch.operators.facts import precedence, reports_from_records, reports_from_snapshots
 from syncwatch.operators.forest import score_with_forests
 from syncwatch.operators.totals import daily_totals
 from syncwatch.operators.training import MODEL_INPUTS
 from syncwatch.plans.features import merge_reports, screened_snapshots
 from syncwatch.plans.scoring import apply_score_feed
-from syncwatch.schemas import ROW_KEY, SERIES_KEY
+from syncwatch.schemas import REPORTS, ROW_KEY, SEEN_FILES, SERIES_KEY
+from syncwatch.scratch import checkpointed
+from syncwatch.sources.inputs import read_snapshot_folder, watch_folder
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming.batches import for_each_batch
 
 
+def _take_in(warehouse: Warehouse, files: DataFrame) -> None:
+    with screened_snapshots(warehouse, files) as snapshots:
+        merge_reports(warehouse, reports_from_snapshots(snapshots))
+        warehouse.seen_files.upsert(snapshots.select(*SEEN_FILES))
+
+
 def features_from_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving snapshot files into the feature store, and set bad ones aside."""
 
     def step(batch: DataFrame, _run: str) -> None:
-        with screened_snapshots(warehouse, batch) as snapshots:
-            merge_reports(warehouse, reports_from_snapshots(snapshots))
+        _take_in(warehouse, batch)
 
     return for_each_batch(files, warehouse, "features_from_files", step)
 
 
+def follow_snapshot_folder(warehouse: Warehouse, root: str) -> None:
+    """Bring the feature store up to date with a folder of snapshot files.
+
+    The stream takes in new files. It never reads a path twice and never shows an empty file, so
+    a pass over the names and times then finds those that were rewritten or have no content.
+    """
+    spark = warehouse.spark
+    writer = features_from_files(watch_folder(spark, root, "snapshot_files"), warehouse)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+    files = read_snapshot_folder(spark, root)
+    unseen = checkpointed(files.select(*SEEN_FILES).subtract(warehouse.seen_files.read()))
+    count, oldest = unseen.agg(F.count("*"), F.min(F.unix_micros("modified_at"))).first()
+    if count:
+        # Spark applies a filter on the time before it opens a file.
+        time, start = F.col("modified_at"), F.timestamp_micros(F.lit(oldest).cast("long"))
+        recent = files.where(time.isNull() | (time >= start))
+        _take_in(warehouse, recent.join(broadcast_if_few(unseen, count), "object_key", "left_semi"))
+
+
 def features_from_records(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge arriving sync records into the feature store, correcting the rows after late ones."""
 
@@ -53,11 +83,15 @@ def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def connector_volumes(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each connector's daily totals. A restated report replaces its predecessor's share."""
 
-    def step(batch: DataFrame, run: str) -> None:
-        arrived, day = warehouse.reports.append(run, batch), utc_date("sync_time").alias("day")
-        touched = arrived.select("connector_id", day).distinct()
-        known = warehouse.reports.read_partitions_of(arrived).select("*", day)
-        facts = winning_reports(known.join(touched, touched.columns, "left_semi"))
+    def step(batch: DataFrame, _run: str) -> None:
+        day = utc_date("sync_time").alias("day")
+        touched = batch.select("connector_id", day).distinct()
+        near = warehouse.facts.versions_near(batch).select("*", day)
+        known = near.join(touched, touched.columns, "left_semi")
+        rivals = known.unionByName(batch, allowMissingColumns=True)
+        facts = checkpointed(first_per_key(rivals, ROW_KEY, [*precedence(), F.desc("version")]))
+        store = warehouse.facts.fill if warehouse.facts.is_empty() else warehouse.facts.upsert
+        store(facts.where("version IS NULL").select(*REPORTS))
         warehouse.daily_totals.upsert(daily_totals(facts))
 
     return for_each_batch(reports_from_records(records), warehouse, "connector_volumes", step)
