@@ -1,5 +1,7 @@
 """Ordering, suppressing and wording alerts."""
 
+import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -18,14 +20,25 @@ def test_suppressed_alerts_do_not_extend_the_silence(spark):
 
 
 @pytest.mark.parametrize("minutes", [0, 60])
-def test_the_cooldown_equals_a_plain_loop(spark, session_setting, minutes):
-    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def test_the_cooldown_equals_a_plain_loop(spark, minutes):
     candidates = brute_force.messy_candidates(seed=minutes)
     replayed = cooldown.replay_cooldown(candidates_of(spark, candidates), minutes)
     found = dict(rows(replayed, "source_id", "suppressed_by"))
     assert found == brute_force.suppressors(candidates, minutes)
 
 
+@pytest.mark.parametrize("limit", [100_000, 1000], ids=["whole", "split"])
+def test_a_key_with_very_many_runs_needs_no_python(spark, max_group_rows, capsys, limit):
+    max_group_rows(limit)
+    seconds = random.Random(1).choices(range(0, 40_000, 5), k=6000)
+    given = [alert(at(seconds=second)) for second in seconds] + [alert(connector="quiet")]
+    replayed = cooldown.replay_cooldown(candidates_of(spark, given), 60)
+    assert dict(rows(replayed, "source_id", "suppressed_by")) == brute_force.suppressors(given)
+
+    replayed.explain()
+    assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
+
+
 def test_the_sweep_counts_what_each_cooldown_fires(spark):
     candidates = brute_force.messy_candidates(seed=1)
     swept = cooldown.sweep_cooldowns(candidates_of(spark, candidates), [20, 360])
@@ -92,10 +105,17 @@ def test_only_critical_rule_alerts_make_a_digest_red(spark):
     assert rows(messages.digest_lines(raised), "severity") == [("critical",), ("warning",)]
 
 
-def test_a_digest_lists_the_gravest_alerts_and_counts_the_rest(spark):
-    grave = alert(connector="<z>", severity="critical", reason=None)
-    raised = candidates_of(spark, [*(alert() for _ in range(messages.DIGEST_ITEMS + 1)), grave])
-    html = only_row(messages.run_digests(raised, NOW))["html_body"]
-    assert "<ul><li>&lt;Z&gt;: drop (critical). </li>" in html and "and 2 more" in html
-    assert html.count("<li>Shop: drop (warning). Row") == messages.DIGEST_ITEMS - 1
-    assert messages.digest_lines(raised).count() == messages.DIGEST_ITEMS + 2
+@pytest.mark.parametrize("limit", [100_000, 60], ids=["whole", "split"])
+def test_a_digest_lists_every_rule_alert_in_numbered_parts(spark, max_group_rows, limit):
+    max_group_rows(limit)
+    given = [alert(reason=f"case {number}") for number in range(249)]
+    health = alert(connector="<z>", alert_type="connector_health", issue="paused", reason=None)
+    raised = candidates_of(spark, [*given, health, alert(alert_type="ml_anomaly")])
+    parts = messages.digest_parts(messages.run_digests(raised, at(60)), raised)
+    found = rows(parts, "fired_at", "part_no", "parts", "source_ids", "html_body")
+    assert [part[:3] for part in found] == [(NOW, 1, 3), (NOW, 2, 3), (NOW, 3, 3), (at(60), 1, 1)]
+    assert [len(part[3]) for part in found] == [100, 100, 50, 0]
+
+    items = [item for *_, html in found for item in re.findall("<li>(.*)</li>", html)]
+    others = [f"Shop: DROP (WARNING). {row['reason']}" for row in given]
+    assert items == ["&lt;Z&gt;: PAUSED (WARNING). ", *others]

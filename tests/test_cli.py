@@ -61,7 +61,9 @@ def test_the_jobs_run_one_by_one(warehouse, run, tmp_path):
     assert run("train", *AS_OF)[0] == 1
     assert run("train", *AS_OF, "--min-samples", 12)[0] == 0
     assert run("score", *AS_OF)[1][0]["scored"] == 1
-    assert run("dispatch", *inputs, *AS_OF, "--drop-pct", 10)[1][0]["row_anomaly"] == 1
+    assert run("dispatch", *inputs, *AS_OF, "--drop-pct", 10)[1][0]["row_alerts"] == 1
+    assert run("dispatch", *inputs, "--as-of", at(61), "--replay")[0] == 1
+    assert [line["sent"] for line in run("export-files", "--target", tmp_path)[1]] == [12, 1]
     compacted = [line["table"] for line in run("compact")[1]]
     assert warehouse.predictions.path in compacted
 

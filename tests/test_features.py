@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 import shutil
 from urllib.parse import urlparse
 
@@ -28,7 +29,7 @@ from tests.builders import (
     snapshot_file,
     snapshots_of,
 )
-from tests.support import assert_same_rows, only_row, rows
+from tests.support import Stopped, assert_same_rows, only_row, rows, stopping_before_write
 
 WHOLE_OR_SPLIT = pytest.mark.parametrize("limit", [100_000, 60], ids=["whole", "split"])
 
@@ -140,8 +141,12 @@ def test_only_reports_that_reach_past_the_tails_open_the_history(spark, warehous
     assert not merge_and_check(record(at(hours=-store.reach), 5), record(NOW, 6, "idle"))
     assert merge_and_check(record(at(hours=-150), 7), record(NOW, 8, "new"))
 
-    # A compaction alone must not free the patches that the tails still lack.
-    for tidy_up in (store.compact, store.refresh_tails):
+    def stopped_compaction() -> None:
+        with stopping_before_write("features_tails"), pytest.raises(Stopped):
+            store.compact()
+
+    # Rewriting the partitions alone must not free the patches that the tails still lack.
+    for tidy_up in (stopped_compaction, store.compact):
         tidy_up()
         for folder in store.superseded_folders():
             shutil.rmtree(urlparse(folder).path)
@@ -149,6 +154,23 @@ def test_only_reports_that_reach_past_the_tails_open_the_history(spark, warehous
         assert not merge_and_check(*(record(time, 9, table) for table in ("orders", "idle", "new")))
 
 
+@pytest.mark.parametrize("compacted", [False, True], ids=["without tails", "with tails"])
+def test_a_late_report_opens_only_the_partitions_of_its_neighbours(spark, warehouse, compacted):
+    # A week's partition has 21 rows, so it takes two to hold the 30 on either side.
+    records = hourly(n % 17 for n in range(24 * 7 * 12))[::8]
+    merge_reports(warehouse, reports_of(spark, records))
+    if compacted:
+        run_compaction(warehouse)
+    late = [record(at(days=-33, minutes=1), 99)]
+    opened = " ".join(warehouse.features.around(reports_of(spark, late)).inputFiles())
+    weeks = set(re.findall(r"dt=2025-([\d-]+)", opened))
+    assert weeks == {"01-16", "01-23", "01-30", "02-06", "02-13"} and "dt=2024" not in opened
+
+    merge_reports(warehouse, reports_of(spark, late))
+    expected = brute_force.features(records + late)
+    assert_same_rows(warehouse.features.read().select(*FEATURE_ROW), expected)
+
+
 @pytest.mark.parametrize("hours", [("22", "23"), ("23", "22", "23")])
 def test_hours_can_be_merged_in_any_order(spark, tmp_path, hours):
     warehouse = Warehouse(spark, str(tmp_path), partition_days=1)

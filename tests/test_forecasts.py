@@ -6,8 +6,9 @@ import pytest
 from syncwatch.functions import trend
 from syncwatch.operators import forecast
 from syncwatch.operators.training import in_period
+from syncwatch.queries.models import forecast_changepoints
 from syncwatch.settings import ModelSettings
-from tests.builders import NOW, at, frame
+from tests.builders import NOW, at, frame, record, write_inputs
 from tests.support import only_row, rows
 
 TOTALS = {"connector_id": "string", "sync_time": "timestamp", "rows_total": "bigint"}
@@ -70,6 +71,39 @@ def test_a_model_ignores_the_order_of_its_points(totals, models):
     assert only_row(forecast.fit_forecasts(shuffled)) == only_row(models)
 
 
+def test_dense_points_are_fitted_one_by_one_in_any_number_of_tasks(
+    spark, max_group_rows, monkeypatch
+):
+    seconds = np.cumsum(np.random.default_rng(2).integers(1, 40, 8000))
+    values = 5000 + seconds % 60 * 30 + np.abs(seconds - 80_000) // 10
+    points = [(at(seconds=int(second)), int(value)) for second, value in zip(seconds, values)]
+    dense = totals_of(spark, {"shop": points})
+    days = (NOW.timestamp() + seconds) / 86_400
+    layout = trend.Layout.of(days[0], days[-1], values.max(), days[trend.knot_ranks(len(days))])
+    expected = trend.fit(layout, layout.products(days, values), 0.05)
+
+    monkeypatch.setattr(forecast, "PIECE_POINTS", 500)
+    for limit in (100_000, 1000):
+        max_group_rows(limit)
+        model = only_row(forecast.fit_forecasts(dense))
+        for name in ("samples", "level", "slope", "daily_terms", "noise_variance"):
+            assert model[name] == pytest.approx(expected[name], rel=1e-6), name
+        assert model["changepoints"] == [*map(pytest.approx, expected["changepoints"])] != []
+
+
+def test_changepoints_are_found_beyond_the_lookback(spark, tmp_path):
+    records = [record(at(days=-day), 1000 + 10 * abs(day - 150) + day % 3) for day in range(250)]
+    changes = forecast_changepoints(spark, write_inputs(tmp_path, sync_records=records))
+    sizes, times = zip(*rows(changes, "slope_change", "changed_at"))
+    # The trend can bend every eight days.
+    assert at(days=-158) < times[-1] < at(days=-142) and sum(sizes) == pytest.approx(20, rel=0.02)
+
+
+@pytest.mark.parametrize("hours", [0, None])
+def test_no_horizon_means_a_day(hours):
+    assert ModelSettings(horizon_hours=hours).horizon_hours == 24
+
+
 def test_backtests_score_only_points_that_the_model_has_not_seen(totals):
     folds = forecast.backtest(totals, [at(days=-59), NOW, at(days=2)])
     fold = only_row(folds)

@@ -63,6 +63,8 @@ def test_scores_find_their_stored_row_within_the_tail_and_beyond(spark, warehous
     times = [at(days=-n) for n in range(10)]
     stored = [prediction(sync_time=time, alerted=True) for time in times]
     warehouse.predictions.fill(frame(spark, "ml_predictions", stored))
+    oldest = frame(spark, "score_feed", stored[-1:])
+    assert len(warehouse.predictions.around(oldest).inputFiles()) == 1
     run_compaction(warehouse)
     for time in (times[0], times[-1]):
         feed = [prediction(sync_time=time, anomaly_score=0.1)]
@@ -133,7 +135,7 @@ def test_scoring_takes_each_tables_newest_sync_with_or_without_models(spark, war
     records = [*hourly(steady, "a"), *hourly(steady, "b"), retired]
     merge_reports(warehouse, reports_of(spark, records))
     merge_reports(warehouse, reports_of(spark, [retired | {"rows_updated": 6, "ingested_at": NOW}]))
-    assert run_scoring(warehouse, NOW).lines == [{"scored": 3, "flagged": 0}]
+    assert run_scoring(warehouse, NOW).lines == [{"scored": 3, "breached": 0, "flagged": 0}]
 
     run_training(warehouse, NOW)
     run_compaction(warehouse)
@@ -150,3 +152,26 @@ def test_scoring_takes_each_tables_newest_sync_with_or_without_models(spark, war
     aligned = run_scoring(warehouse, NOW, ModelSettings(align_forecasts=True)).outputs["scored"]
     assert (scored.where(breaches).count(), aligned.where(breaches).count()) == (2, 0)
     assert rows(aligned, "has_forecast") == [(False,), (True,), (True,)]
+
+
+def test_aligned_scoring_flags_an_unusual_total_and_hands_it_on(spark, warehouse):
+    usual = [100 + n % 3 for n in range(60)]
+    series = [(table, name) for table in "ab" for name in ("calm", "surging")]
+    merge_reports(warehouse, reports_of(spark, [r for key in series for r in hourly(usual, *key)]))
+    run_training(warehouse, NOW)
+    latest = [record(NOW, 900 if key == ("a", "surging") else 101, *key) for key in series]
+    merge_reports(warehouse, reports_of(spark, latest))
+
+    report = run_scoring(warehouse, NOW, ModelSettings(align_forecasts=True))
+    breaches = rows(report.outputs["pending"].where("breach"), "connector_id", "rows_total")
+    assert breaches == [("surging", 1001)] * 2 and report.lines[0]["breached"] == 2
+
+
+def test_a_replay_uses_no_later_sync_and_no_model_of_one(spark, warehouse):
+    past = at(hours=-40.5)
+    merge_reports(warehouse, reports_of(spark, hourly(range(100))))
+    for before, has_models in [(None, False), (past, True)]:
+        run_training(warehouse, past, before=before)
+        scored = run_scoring(warehouse, past, replay=True).outputs["scored"]
+        found = rows(scored, "sync_time", "has_forest", "has_forecast")
+        assert found == [(at(hours=-41), has_models, has_models)]

@@ -4,10 +4,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from syncwatch.plans.cycle import run_cycle
 from syncwatch.queries import alerts_sql, common_sql, features_sql
 from syncwatch.queries.catalog import QUERIES
-from syncwatch.schemas import FORECAST, ROW_KEY, SERIES_KEY, SYNC_KEY
-from tests.support import STATEMENTS, assert_same_rows, run_sql, running_queries
+from syncwatch.queries.common import AS_OF, warehouse_with
+from syncwatch.schemas import ALERT_KEY, FORECAST, ROW_KEY, SERIES_KEY, SYNC_KEY
+from syncwatch.sources.inputs import read_polls
+from tests.support import (
+    STATEMENTS,
+    Stopped,
+    assert_same_rows,
+    run_sql,
+    running_queries,
+    stopping_before_write,
+)
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +108,7 @@ def test_forecasts_hold_for_the_next_day(result):
 
 def test_changepoints_form_one_continuous_trend_per_connector(result):
     changes = result("forecast_changepoints").sort_values(["connector_id", "changed_at"])
+    assert changes["connector_id"].nunique() >= 20 and changes["connector_id"].duplicated().any()
     assert changes["converged"].all() and (changes["slope_change"] != 0).all()
     previous = changes.groupby("connector_id")["slope_after"].shift().dropna()
     np.testing.assert_allclose(previous, changes["slope_before"][previous.index])
@@ -113,7 +124,7 @@ def test_the_scoring_job_agrees_with_the_single_models(result, exact):
     assert (scored["is_alert"] == (scored["alert_reasons"].map(len) > 0)).all()
 
 
-def test_the_cycle_fires_the_rule_alerts_of_the_dispatch_job(table_of, data_root):
+def test_the_cycle_fires_the_rule_alerts_of_the_dispatch_job(spark, table_of, exact, data_root):
     def split(alerts):
         by_model = alerts["alert_type"].to_numpy() == "ml_anomaly"
         return alerts.filter(~by_model), alerts.filter(by_model).to_pandas()
@@ -121,7 +132,100 @@ def test_the_cycle_fires_the_rule_alerts_of_the_dispatch_job(table_of, data_root
     by_rule, by_model = split(table_of("monitoring_cycle_job"))
     expected, _ = split(run_sql(data_root / "sf0.01", alerts_sql.ALERT_DISPATCH_JOB))
     assert_same_rows(by_rule, expected)
-    assert len(by_model) and by_model["connector_id"].is_unique
+
+    folder = str(data_root / "sf0.01")
+    warehouse = warehouse_with(spark, folder, "sync_records", "snapshot_files", "ml_predictions")
+    with stopping_before_write("raised_alerts"), pytest.raises(Stopped):
+        run_cycle(warehouse, *read_polls(spark, folder), AS_OF)
+    stored = warehouse.predictions.read().toArrow().to_pandas()
+    pending = pending_at(stored, AS_OF)
+    silent = silenced_at(exact("FROM alert_log WHERE alert_type = 'ml_anomaly'"), AS_OF)
+    due = set(pending["connector_id"]) - {key[0] for key in silent if key[2] == "ml_anomaly"}
+    assert sorted(by_model["connector_id"]) == sorted(due) != []
+    assert len(by_model.merge(pending, on=ROW_KEY)) == len(due)
+
+
+def pending_at(predictions: pd.DataFrame, time) -> pd.DataFrame:
+    is_fresh = predictions["scored_at"].between(time - pd.Timedelta(hours=2), time)
+    is_open = predictions["is_anomaly"].eq(True) & predictions["alerted"].eq(False)
+    return predictions[is_fresh & is_open]
+
+
+def silenced_at(log: pd.DataFrame, time) -> set[tuple]:
+    recent = log[log["fired_at"].between(time - pd.Timedelta(hours=1), time)]
+    return set(recent[ALERT_KEY].itertuples(index=False))
+
+
+def dispatch_in_a_loop(exact, runs: list[tuple]) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
+    """What each run, given by its poll and its time, raises and fires."""
+    log, stored, outcomes = exact("FROM alert_log"), exact("FROM ml_predictions"), []
+    for poll, time in runs:
+        by_rule = exact(alerts_sql.rule_alerts_of(*(f"TIMESTAMPTZ '{t}'" for t in (poll, time))))
+        by_model = pending_at(stored, time).assign(alert_type="ml_anomaly", issue="ml_anomaly")
+        order = ["severity", "scored_at", "table_name", "sync_time", "page_id", "item_pos"]
+        ascending = [name not in ("scored_at", "sync_time") for name in order]
+        raised = pd.concat([by_rule, by_model]).sort_values(order, ascending=ascending)
+        leaders = raised.drop_duplicates(ALERT_KEY).assign(fired_at=time)
+        fired = leaders[~leaders.set_index(ALERT_KEY).index.isin(silenced_at(log, time))]
+        log = pd.concat([log, fired[[*ALERT_KEY, "fired_at"]]])
+        stored = stored[~stored["prediction_id"].isin(fired["prediction_id"])]
+        outcomes.append((raised, fired))
+    return outcomes
+
+
+def test_consecutive_runs_equal_a_plain_loop_over_the_polls(result, exact):
+    polls = sorted(exact("SELECT DISTINCT polled_at FROM listing_pages")["polled_at"])
+    outcomes = dispatch_in_a_loop(exact, [(poll, poll) for poll in polls])
+    expected, found = pd.concat(fired for _, fired in outcomes), result("consecutive_dispatch_runs")
+    same = found.merge(expected, on=[*ALERT_KEY, "fired_at", "table_name", "sync_time"])
+    assert len(found) == len(expected) == len(same) and found["fired_at"].nunique() == 3
+    assert same.query("alert_type != 'ml_anomaly'").eval("reason_x == reason_y").all()
+
+
+def test_scheduled_runs_judge_the_newest_recent_poll_or_fail(result, exact):
+    polls = exact("SELECT DISTINCT polled_at FROM listing_pages")["polled_at"]
+    runs = result("scheduled_dispatch_job").sort_values("run_at")
+    recent = [polls[polls.between(t - pd.Timedelta(hours=1), t)].max() for t in runs["run_at"]]
+    assert list(runs["polled_at"]) == recent and set(runs["ok"]) == {True, False}
+    assert runs.query("not ok").drop(columns=["run_at", "ok"]).isna().all(axis=None)
+
+    runs = runs.query("ok")
+    outcomes = dispatch_in_a_loop(exact, list(zip(runs["polled_at"], runs["run_at"])))
+    for run, (raised, fired) in zip(runs.itertuples(), outcomes, strict=True):
+        assert (run.fired, run.suppressed) == (len(fired), len(raised) - len(fired))
+        assert run.health_alerts + run.row_alerts + run.ml_alerts == len(raised)
+        assert run.delayed == raised["issue"].eq("delayed").sum()
+
+
+def test_aligned_scoring_uses_the_total_and_the_forecast_of_each_sync(result, exact):
+    aligned, same = result("aligned_scoring_job"), [*ROW_KEY, "anomaly_score", "merge_action"]
+    assert len(aligned) == len(aligned.merge(result("hourly_scoring_job"), on=same))
+    assert len(aligned) == len(aligned.merge(exact(features_sql.CONNECTOR_TOTALS)))
+    fitted = aligned.merge(result("forecast_fit"), on=SYNC_KEY)
+    assert len(fitted) and fitted.eval("forecast_value_x == forecast_value_y").all()
+    newest = aligned.query("has_forecast").sort_values("sync_time").groupby("connector_id").tail(1)
+    assert 0 < newest["breach"].mean() <= 0.2
+    assert not aligned.eval("pending and not is_alert").any()
+
+
+def test_the_replayed_day_starts_from_what_had_arrived(result, exact):
+    scores = result("day_replay_job")
+    assert scores["scored_at"].nunique() == 24 and scores.eval("sync_time <= scored_at").all()
+    assert not scores[scores["scored_at"].dt.hour < 2]["has_forest"].any()
+    judged = scores.query("has_forest")
+    assert 0.02 <= judged["is_anomaly"].mean() <= 0.4
+    assert judged.query("abs(z_score) >= 6")["is_anomaly"].mean() > judged["is_anomaly"].mean()
+
+    time = "'2025-03-10 03:30:00+00'"
+    expected = exact(
+        f"""WITH sync_records AS (FROM main.sync_records WHERE ingested_at <= {time}),
+            snapshot_files AS (FROM main.snapshot_files WHERE modified_at <= {time})
+        FROM ({features_sql.MERGED_LATEST_FEATURES})"""
+    )
+    found = scores.query(f"scored_at == {time}")
+    assert_same_keys(found, expected)
+    both = found.merge(expected, on=ROW_KEY)
+    np.testing.assert_allclose(both["z_score_x"], both["z_score_y"], atol=1e-9)
 
 
 def test_estimated_quantiles_are_values_near_the_exact_rank(result, exact):

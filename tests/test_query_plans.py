@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from syncwatch.functions.skew import GroupSizes
+from syncwatch.functions.throttle import throttle
 from syncwatch.operators.features import series_features
-from syncwatch.operators.forest import fit_forests
+from syncwatch.operators.forest import fit_forests, score_single_rows
+from syncwatch.plans.training import train_forests
 from syncwatch.queries.catalog import QUERIES
 from syncwatch.queries.common import read_features
 from tests.builders import at, hourly, record, reports_of
@@ -58,6 +62,15 @@ def test_records_become_forests_in_one_shuffle(spark, folder, plan_of):
     assert nodes(plan_of(fit_forests(features, sizes=sizes)), "Exchange") == 1
 
 
+def test_hourly_scoring_moves_the_rows_and_not_the_forests(spark, warehouse, plan_of):
+    features = series_features(reports_of(spark, hourly(range(40)))).checkpoint()
+    forests = train_forests(warehouse, features, at())
+    scored = score_single_rows(features.where("rows_updated = 39"), forests)
+    plan = plan_of(scored)
+    assert (nodes(plan, "Exchange"), nodes(plan, "Sort")) == (1, 0) and "Bucketed: true" in plan
+    assert rows(scored, "has_model") == [(True,)] and not spark.catalog.listTables()
+
+
 def test_filters_and_columns_reach_the_scan(spark, folder, plan_of):
     totals = plan_of(QUERIES["connector_totals"](spark, folder))
     assert "EqualTo(sync_status,SUCCESSFUL)" in totals and "connector_name" not in totals
@@ -71,3 +84,17 @@ def test_a_dominant_series_is_shared_among_tasks(spark, max_group_rows):
     features = series_features(reports_of(spark, dominant + hourly(range(50), "ordinary")))
     per_task = features.selectExpr("spark_partition_id() task").groupBy("task").count()
     assert max(rows(per_task, "count"))[0] < len(dominant) / 3
+
+
+def test_a_key_with_very_many_times_is_throttled_by_many_tasks(
+    spark, max_group_rows, session_setting
+):
+    max_group_rows(5000)
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    runs = spark.range(20_000).selectExpr("'only' AS key", "timestamp_seconds(id) AS time", "id")
+    silence = F.lit(4999 * 10**6)
+    decided = throttle(runs, GroupSizes.of(runs, ["key"]), ["key"], "time", silence, "id")
+    found = decided.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found["task"].value_counts().max() < len(found) / 3
+    assert (found["last_passed"] == found["id"] // 5000 * 5000).all()

@@ -6,6 +6,7 @@ from py4j.protocol import Py4JJavaError
 from syncwatch.plans.bootstrap import import_tables
 from syncwatch.plans.export import FEATURE_TABLE, run_export
 from syncwatch.plans.features import merge_reports
+from syncwatch.plans.scoring import apply_score_feed
 from syncwatch.plans.training import training_rows
 from syncwatch.sources.relational import Database
 from tests.builders import (
@@ -65,7 +66,8 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(database):
 
 
 def test_the_export_follows_the_warehouse(spark, warehouse, database, tmp_path):
-    stored = {"sync_records": hourly(range(9)), "ml_predictions": [prediction()]}
+    old = prediction(sync_time=at(days=-60))
+    stored = {"sync_records": hourly(range(9)), "ml_predictions": [old]}
     import_tables(warehouse, write_inputs(tmp_path, **stored, alert_log=[alert(), alert()]))
     assert [line["sent"] for line in run_export(warehouse, database).lines] == [9, 1, 2]
 
@@ -73,3 +75,8 @@ def test_the_export_follows_the_warehouse(spark, warehouse, database, tmp_path):
     assert [line["sent"] for line in run_export(warehouse, database).lines] == [2, 0, 0]
     read_back = database.read_period(FEATURE_TABLE, at(days=-90), NOW)
     assert_same_rows(read_back, training_rows(warehouse, NOW))
+
+    apply_score_feed(warehouse, frame(spark, "score_feed", [old | {"anomaly_score": 0.4}]))
+    assert [line["sent"] for line in run_export(warehouse, database).lines] == [0, 1, 0]
+    rescored = database.read_period("ml_predictions", at(days=-90), NOW)
+    assert rows(rescored, "anomaly_score") == [(0.4,)]

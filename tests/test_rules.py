@@ -59,7 +59,9 @@ def test_health_reasons(spark):
     ]
 
 
-def test_an_outage_spans_missing_hours_and_ends_at_a_healthy_snapshot(spark):
+@pytest.mark.parametrize("limit", [100_000, 2], ids=["whole", "split"])
+def test_an_outage_spans_missing_hours_and_ends_at_a_healthy_snapshot(spark, max_group_rows, limit):
+    max_group_rows(limit)
     pauses = [(-9, True), (-5, True), (-4, True), (-4, False), (-2, True), (-1, True)]
     given = [snapshot(time=at(hours=hour), paused=paused) for hour, paused in pauses]
     outages = health.outages(snapshots_of(spark, given))

@@ -1,5 +1,6 @@
 """Streams give the batch jobs' results, however rows are batched and wherever they are stopped."""
 
+import os
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -9,9 +10,8 @@ from pyspark.errors import StreamingQueryException
 from syncwatch.operators.forest import score_with_forests
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.training import train_forests
-from syncwatch.schemas import FEATURE_ROW, HEALTH_CHANGES
-from syncwatch.sources.inputs import watch_folder
-from syncwatch.sources.store import read_parquet
+from syncwatch.schemas import FEATURE_ROW
+from syncwatch.sources.inputs import watch_folder, write_snapshot_folder
 from syncwatch.streaming import alerts, health, tables
 from tests import brute_force
 from tests.builders import (
@@ -19,6 +19,7 @@ from tests.builders import (
     arrow_table,
     at,
     entry,
+    frame,
     hourly,
     prediction,
     record,
@@ -51,6 +52,8 @@ def start(spark, warehouse, tmp_path):
                     (commits / name).unlink()
                 run()
             pq.write_table(arrow_table(table, batch), source / f"{number}.parquet")
+            # Each file is dated a month before the last, as after copying an archive.
+            os.utime(source / f"{number}.parquet", (at(days=-30 * number).timestamp(),) * 2)
             if stop_at:
                 with stopping_before_write(stop_at), pytest.raises(StreamingQueryException):
                     run()
@@ -69,6 +72,24 @@ def test_late_records_correct_stored_features(warehouse, start):
     assert_same_rows(warehouse.features.read().select(*FEATURE_ROW), brute_force.features(records))
 
 
+def test_a_weeks_late_record_leaves_older_partitions_closed(warehouse, start, tmp_path):
+    records = hourly(n % 17 for n in range(24 * 7 * 8))
+    deliver = start(tables.features_from_records, "sync_records")
+    deliver(records[:-1])
+    deliver(records[-1:])
+    older = {file: file.read_bytes() for file in tmp_path.glob("*/features/*/dt=2025-01-*/part*")}
+    for file, content in older.items():
+        # Damage made up for the test: opening one of these files would fail the batch.
+        file.write_bytes(bytes(len(content)))
+    deliver([late := record(at(days=-20, minutes=1), 99)])
+
+    for file, content in older.items():
+        file.write_bytes(content)
+    expected = brute_force.features([*records, late])
+    assert len(older) >= 3
+    assert_same_rows(warehouse.features.read().select(*FEATURE_ROW), expected)
+
+
 def test_rows_after_a_late_one_are_scored_again(spark, warehouse, start):
     records = hourly(n * n % 97 for n in range(100))
     history, late, punctual = records[:60], records[65], records[60:65] + records[66:]
@@ -118,11 +139,14 @@ def test_rules_alert_again_only_after_the_cooldown(warehouse, start):
         assert found == [(at(0), "paused"), (at(60), "zero"), (at(61), "paused")]
 
 
-def test_health_changes_include_recoveries(spark, warehouse, start):
+@pytest.mark.parametrize("limit", [100_000, 1], ids=["whole", "split"])
+def test_health_changes_include_recoveries(warehouse, start, max_group_rows, limit):
+    max_group_rows(limit)
     deliver = start(health.store_health_changes, "connector_snapshots")
     deliver([snapshot(time=at(1)), snapshot(time=at(1), paused=True), snapshot(time=at(0))])
-    deliver([snapshot(time=at(3)), snapshot(time=at(2), paused=True), snapshot(time=at(-9))])
-    changes = read_parquet(spark, warehouse.health_changes_path, HEALTH_CHANGES)
+    later = [snapshot(time=at(3)), snapshot(time=at(2), paused=True), snapshot(time=at(-9))]
+    deliver(later, stop_at="known_health")
+    changes = warehouse.health_changes.read()
     assert rows(changes, "changed_at", "health", "previous_health", "previous_since") == [
         (at(0), "healthy", None, None),
         (at(1), "paused", "healthy", at(0)),
@@ -130,21 +154,31 @@ def test_health_changes_include_recoveries(spark, warehouse, start):
     ]
 
 
-def test_a_folder_of_json_files_feeds_the_feature_store(spark, warehouse, tmp_path):
-    sync = at(hours=-3)
-    newer = snapshot_file(history=[entry(orders=7), entry(time=sync, orders=2)])
+def test_old_rewritten_and_empty_snapshot_files_are_all_taken_in(spark, warehouse, tmp_path):
+    root, sync = tmp_path / "raw", at(hours=-3)
+
+    def upload(*files, dated=None) -> list[tuple]:
+        write_snapshot_folder(frame(spark, "snapshot_files", list(files)), str(root))
+        for file in files if dated else []:
+            os.utime(root / file["object_key"], (dated.timestamp(),) * 2)
+        tables.follow_snapshot_folder(warehouse, str(root))
+        return rows(warehouse.features.read(), "rows_updated", "rows_lag1")
+
+    def newer(count: int) -> dict:
+        return snapshot_file(history=[entry(orders=7), entry(time=sync, orders=count)])
+
     older = snapshot_file(time=at(-60), history=[entry(orders=5), entry(time=sync, orders=1)])
-    # A damaged file, made up for the test.
-    damaged = snapshot_file("damaged", payload="upload aborted")
-    for batch in ([newer, damaged], [older]):
-        for file in batch:
-            path = tmp_path / "raw" / file["object_key"]
-            path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_text(file["payload"])
-        files = watch_folder(spark, str(tmp_path / "raw"), "snapshot_files")
-        writer = tables.features_from_files(files, warehouse)
-        writer.trigger(availableNow=True).start().awaitTermination()
-
-    assert rows(warehouse.features.read(), "rows_updated", "rows_lag1") == [(2, 0), (5, 2), (7, 5)]
-    rejected = rows(warehouse.rejected_files.read(), "object_key", "payload", "verdict")
-    assert rejected == [(damaged["object_key"], "upload aborted", "malformed")]
+    # Damaged files, made up for the test.
+    damaged = snapshot_file("_damaged: 100%", payload="upload aborted")
+    empty = snapshot_file("empty + void", payload="")
+    assert upload(newer(2), damaged, empty) == [(2, 0), (7, 2)]
+    assert upload(older, dated=at(days=-30)) == [(2, 0), (5, 2), (7, 5)]
+    assert upload(newer(99)) == [(5, 99), (7, 5), (99, 0)]
+    assert rows(warehouse.rejected_files.read(), "object_key", "payload", "verdict") == [
+        (damaged["object_key"], "upload aborted", "malformed"),
+        (empty["object_key"], None, "empty"),
+    ]
+
+    version = warehouse.seen_files.last_version()
+    upload()
+    assert warehouse.seen_files.last_version() == version
