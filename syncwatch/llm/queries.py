@@ -58,11 +58,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def metadata_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's slot in 40 shards of near equal bytes, cut by language, source and size."""
-    sized = read_table(spark, folder, "documents").select(
-        "doc_id", "lang", "source", stored_size().alias("size"), F.crc32("text").alias("text_crc32")
-    )
+    docs = read_table(spark, folder, "documents")
     # The texts are read once. The tree needs only their sizes and something to tell them apart.
-    sized = checkpointed(sized)
+    size, checksum = stored_size().alias("size"), F.zeroifnull(F.crc32("text")).alias("text_crc32")
+    sized = checkpointed(docs.select("doc_id", "lang", "source", size, checksum))
     tree = ShardTree.fit(
         sized,
         ["lang", "source", "size"],

@@ -20,17 +20,17 @@ from dataclasses import dataclass
 from hashlib import sha256
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from urllib.parse import urlsplit
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
+from pyarrow.fs import FileSelector
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncwatch.files import arrow_location, create_file, open_file
 from syncwatch.llm.batches import Batches, bounds_of, chunks, text_slices
 from syncwatch.llm.frames import broadcast_model, hash_sample, lookup, task_count
 from syncwatch.llm.tokenizing import TOKENIZING_SLICE_BYTES, TextEncoder
@@ -52,25 +52,6 @@ INDEX = {
 DOCUMENTS = {"doc_id": "bigint", "start": "bigint", "n_tokens": "bigint", "ids": "binary"}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path or URI in Hadoop's spelling, and the path within it."""
-    scheme = urlsplit(uri).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), uri.removeprefix("file://").removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
-    return file_system.open_input_file(path)
-
-
-def _create(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
-    file_system.create_dir(path.rpartition("/")[0])
-    return file_system.open_output_stream(path, compression=None)
-
-
 def _serialized(encoder: TextEncoder, texts: pa.Array, id_type: str) -> list[bytes]:
     ids, bounds = encoder.encode(texts)
     ids = ids.astype(id_type)
@@ -118,8 +99,8 @@ class TokenStore:
         Raises:
             FileExistsError: The folder already holds something.
         """
-        file_system, folder = _locate(path)
-        if file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+        file_system, folder = arrow_location(path)
+        if file_system.get_file_info(FileSelector(folder, allow_not_found=True)):
             raise FileExistsError(f"{path} is not empty")
         spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
         id_type = "<u2" if encoder.id_count <= 1 << 16 else "<u4"
@@ -129,7 +110,7 @@ class TokenStore:
         short = sample.where(F.octet_length("text") <= SHORT_TEXT_BYTES).toArrow().sort_by("text")
         arrays = _serialized(encoder, short["text"].combine_chunks(), id_type)
         store = cls(path, id_type, _train_dictionary(arrays, dictionary_bytes))
-        with _create(f"{path}/dictionary.zstd") as file:
+        with create_file(f"{path}/dictionary.zstd") as file:
             file.write(store.dictionary)
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
@@ -144,9 +125,9 @@ class TokenStore:
     @classmethod
     def open(cls, path: str) -> "TokenStore":
         """A finished store. Raises ValueError if its dictionary is not the one it was made with."""
-        with _open(f"{path}/manifest.json") as file:
+        with open_file(f"{path}/manifest.json") as file:
             manifest = json.loads(file.read())
-        with _open(f"{path}/dictionary.zstd") as file:
+        with open_file(f"{path}/dictionary.zstd") as file:
             dictionary = file.read()
         if sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
             raise ValueError(f"the dictionary of {path} does not match its manifest")
@@ -181,7 +162,7 @@ class TokenStore:
         compressor = zstandard.ZstdCompressor(
             level, dictionary, write_checksum=True, write_dict_id=False
         )
-        with _create(f"{self.path}/tokens/{name}") as file:
+        with create_file(f"{self.path}/tokens/{name}") as file:
             file.write(self._header())
             for batch in chain([first], slices):
                 arrays = _serialized(encoder, batch["text"], self.id_type)
@@ -209,7 +190,7 @@ class TokenStore:
             "dictionary_sha256": sha256(self.dictionary).hexdigest(),
             "part_starts": bounds_of(sizes).tolist(),
         }
-        with _create(f"{self.path}/manifest.json") as file:
+        with create_file(f"{self.path}/manifest.json") as file:
             file.write(json.dumps(manifest).encode())
 
     def _frames(self, entries: list[dict]) -> Iterator[bytes]:
@@ -217,7 +198,7 @@ class TokenStore:
         for name, in_file in groupby(entries, itemgetter("file")):
             offsets, sizes = np.array([(row["offset"], row["n_bytes"]) for row in in_file]).T
             jumps = np.flatnonzero(offsets[1:] != (offsets + sizes)[:-1]) + 1
-            with _open(f"{self.path}/tokens/{name}") as file:
+            with open_file(f"{self.path}/tokens/{name}") as file:
                 if file.read(len(self._header())) != self._header():
                     raise ValueError(f"{name} was not written with the dictionary of {self.path}")
                 for first, stop in pairwise([0, *jumps, len(sizes)]):

@@ -100,7 +100,8 @@ def test_what_the_language_lacks_is_refused_when_compiling(body):
 
 def test_the_instruction_template_can_ask_for_an_answer():
     constants = chat.INSTRUCTION_CONSTANTS | {"add_generation_prompt": True}
-    text, _ = rendered(chat.INSTRUCTION_TEMPLATE, [("system", "Be kind."), ("user", "Hi")], **constants)
+    turns = [("system", "Be kind."), ("user", "Hi")]
+    text, _ = rendered(chat.INSTRUCTION_TEMPLATE, turns, **constants)
     assert text == "<s>[ROLE]system[/ROLE] Be kind.</s>[INST] Hi [/INST][ROLE]assistant[/ROLE] "
 
 

@@ -89,5 +89,5 @@ def test_odd_rows_are_each_drawn_for_themselves(spark, documents):
     usage = records(mix.usage())
     assert len(usage) == len(documents) and all(row["taken"] == 2 * row["size"] for row in usage)
     drawn = Counter(rows(mix.apply(docs), "document.doc_id", "document.text", "document.shard"))
-    with_words = [(row["doc_id"], row["text"], "junk") for row in documents if words_of(row["text"])]
-    assert drawn == Counter(2 * with_words)
+    worded = [(row["doc_id"], row["text"], "junk") for row in documents if words_of(row["text"])]
+    assert drawn == Counter(2 * worded)

@@ -23,7 +23,7 @@ def write_inputs(path, documents: list[dict], labels: pa.Table) -> str:
     return str(path)
 
 
-def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_root, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_root, tmp_path, monkeypatch):
     labels = pq.read_table(data_root / "sf0.01" / "labels.parquet")
     documents = sample_documents(data_root / "sf0.01")[:400] + ODD_DOCUMENTS
     inputs, output = write_inputs(tmp_path, documents, labels), tmp_path / "output"
@@ -53,7 +53,8 @@ def test_every_stage_takes_effect_and_a_stopped_run_goes_on(spark, data_root, tm
     texts = {row["doc_id"]: row["text"] for row in masked}
     changed = {row["doc_id"] for row in distinct if row["text"] != texts[row["doc_id"]]}
     assert changed == {row["doc_id"] for row in distinct if strong_spans(row["text"])} != set()
-    assert all(len(row["text"]) == row["n_chars"] and not strong_spans(row["text"]) for row in masked)
+    assert all(len(row["text"]) == row["n_chars"] for row in masked)
+    assert not any(map(strong_spans, texts.values()))
 
     assert all(row["text"] == texts[row["doc_id"]] for row in mixed)
     assert max(Counter(row["doc_id"] for row in mixed).values()) == 2

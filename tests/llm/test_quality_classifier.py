@@ -37,7 +37,8 @@ def test_held_out_labels_and_metadata_change_no_score(spark, data_root, tmp_path
     docs = pq.read_table(original / "documents.parquet").to_pandas()
     labels = pq.read_table(original / "labels.parquet").to_pandas()
     held_out = labels["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
-    labels.assign(quality=labels["quality"].mask(held_out, 0)).to_parquet(tmp_path / "labels.parquet")
+    labels.loc[held_out, "quality"] = 0
+    labels.to_parquet(tmp_path / "labels.parquet")
     docs.assign(lang="xx", source=None)[::-1].to_parquet(tmp_path / "documents.parquet")
     before, after = (queries.quality_scores(spark, str(path)) for path in (original, tmp_path))
     assert rows(before) == rows(after)

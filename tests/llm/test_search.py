@@ -48,8 +48,8 @@ def test_the_postings_of_weak_terms_are_not_traversed():
 def test_shards_and_blocks_merge_to_the_exact_result(spark):
     vectors = dict(enumerate(np.random.default_rng(2).integers(-3, 4, (90, 4)).tolist()))
     vectors |= dict.fromkeys(range(100, 130), [3, 3, 3, 3]) | {-1: [], -2: [5], -3: [0, 0, 0, 0]}
-    unusable = [(None, [9] * 4), (200, None), (201, [9, None]), (202, [2**40]), (-2, [4]), (-2, [5])]
-    given = spark.createDataFrame([*vectors.items(), *unusable], VECTORS)
+    odd = [(None, [9] * 4), (200, None), (201, [9, None]), (202, [2**40]), (-2, [4]), (-2, [5])]
+    given = spark.createDataFrame([*vectors.items(), *odd], VECTORS)
     given = given.selectExpr("*", "'junk' AS score", "'junk' AS cell")
     assert rows(top_inner_products(given, given, 3, block_components=160)) == [
         (query_id, rank, *found)
