@@ -72,7 +72,8 @@ class ChatFormat:
     @cached_property
     def _escaped_characters(self) -> re.Pattern:
         starts = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in self.controls)
-        return re.compile("|".join([r"\\", *starts]))
+        # In any letter case, because a template may change that.
+        return re.compile("|".join([r"\\", *starts]), re.IGNORECASE)
 
     def escape(self, text: str) -> str:
         return self._escaped_characters.sub(r"\g<0>\\", text)

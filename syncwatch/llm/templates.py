@@ -239,9 +239,15 @@ def _folded(expression: Expression, names: Mapping[str, Expression]) -> Expressi
                 return _computed(function, arguments)
             expression = Call(function, arguments)
         case Choice(condition, then, otherwise):
-            if isinstance(condition := _folded(condition, names), Constant):
-                return _folded(then if condition.value else otherwise, names)
-            expression = Choice(condition, _folded(then, names), _folded(otherwise, names))
+            test = _folded(condition, names)
+
+            def branch(part: Expression) -> Expression:
+                # `and` and `or` have their condition as a branch, which must not be folded twice.
+                return test if part is condition else _folded(part, names)
+
+            if isinstance(test, Constant):
+                return branch(then if test.value else otherwise)
+            expression = Choice(test, branch(then), branch(otherwise))
     if _node_count(expression) > MAX_EXPRESSION_NODES:
         raise TemplateError("an expression is too large")
     return expression

@@ -72,6 +72,11 @@ def test_constants_are_folded_and_dead_branches_go():
     assert fold(parse(source), {"b": Constant("b")}) == (Loop("m", body),)
 
 
+def test_deeply_nested_conditions_compile_at_once():
+    nested = "(" * 80 + "'yes'" + " or 'no')" * 80
+    assert fold(parse("{{" + nested + "}}"), {}) == (Write(Constant("yes")),)
+
+
 @pytest.mark.parametrize(
     "body",
     [
