@@ -4,6 +4,8 @@ A *term* is a dimension, and its postings are the rows that are not zero there.
 negative: a term's *bound* is the most that it can add to any row's score, and never less than 0.
 """
 
+from itertools import accumulate
+
 import numpy as np
 
 # Rows that look best by the strongest terms are scored first, for a threshold to start from.
@@ -37,8 +39,8 @@ class ShardIndex:
         bounds = np.maximum(query * self.highest, query * self.lowest)
         terms = np.flatnonzero(query)
         terms = terms[np.argsort(-bounds[terms], kind="stable")]
-        # The most that the terms from each place on can still add.
-        remaining = np.append(np.cumsum(bounds[terms][::-1])[::-1], 0)
+        # The most that the terms from each place on can still add, which may exceed 64 bits.
+        remaining = [*accumulate(bounds[terms[::-1]].tolist(), initial=0)][::-1]
 
         scores = np.zeros(len(self.ids), np.int64)
         rows = np.flatnonzero(self.ids != skip)
@@ -50,11 +52,11 @@ class ShardIndex:
         self._traverse(scores, query, terms[:seeded])
         count = min(len(rows), k * SEEDS_PER_RESULT)
         seeds = rows[np.argpartition(scores[rows], -count)[-count:]]
-        threshold = np.sort(query @ self.by_term[:, seeds])[-k]
+        threshold = int(np.sort(query @ self.by_term[:, seeds])[-k])
 
         # The weakest terms, which together cannot reach the threshold, are not essential. They
         # are only probed, for the rows that can still reach it.
-        essential = max(seeded, np.count_nonzero(remaining[:-1] >= threshold))
+        essential = max(seeded, sum(rest >= threshold for rest in remaining[:-1]))
         self._traverse(scores, query, terms[seeded:essential])
         scores = scores[rows]
         for place in range(essential, len(terms)):

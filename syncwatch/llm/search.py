@@ -13,6 +13,7 @@ from syncwatch.llm.maxscore import ShardIndex
 from syncwatch.scratch import checkpointed
 
 MIN_SHARD_ROWS = 2048
+MAX_NORM = 3e9
 
 
 def quantize(vector: str | Column, scale: int = 256) -> Column:
@@ -26,11 +27,11 @@ def quantize(vector: str | Column, scale: int = 256) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One whole vector per id, small enough for all scores and bounds to fit in 64 bits."""
+    """One whole vector per id, short enough for all inner products to fit in 64 bits."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     # A null component makes the sum null.
-    magnitude = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.abs(x.cast("double")))
-    whole = vectors.where(F.col("vec_id").isNotNull() & (magnitude < float(1 << 31)))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x.cast("double"))
+    whole = vectors.where(F.col("vec_id").isNotNull() & (squares < MAX_NORM**2))
     return checkpointed(whole.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
@@ -64,7 +65,7 @@ def top_inner_products(
     Both inputs have `vec_id` and an integer `vector`; other columns are ignored. Ties go to the
     smaller id, and a query with fewer candidates gets them all. Shorter vectors end in zeros. Of
     rows that share an id, the greatest vector stands for all. Rows with a null id, vector or
-    component take no part, and neither do vectors whose absolute values add up to 2**31.
+    component take no part, and neither do vectors from `MAX_NORM` on, whose scores could overflow.
 
     Args:
         skip_own_id: Whether the row with a query's id is no candidate for it.

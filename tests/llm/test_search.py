@@ -12,6 +12,9 @@ from tests.support import assert_same_rows, rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
+# Dense and signed, sparse, full of ties, and so large that the bounds add up beyond 64 bits.
+RANGES = [(-99, 99, 1), (0, 50, 0.1), (-1, 2, 0.3), (-(8 * 10**8), 8 * 10**8, 1)]
+
 
 def best(vectors: dict[int, list[int]], query_id: int, k: int) -> list[tuple]:
     scores = {
@@ -26,7 +29,7 @@ def test_the_sample_equals_its_statement(spark, folder):
     assert_same_rows(queries.nearest_embeddings(spark, folder), run_sql(folder, NEAREST_EMBEDDINGS))
 
 
-@pytest.mark.parametrize("low, high, density", [(-99, 99, 1), (0, 50, 0.1), (-1, 2, 0.3)])
+@pytest.mark.parametrize("low, high, density", RANGES)
 @pytest.mark.parametrize("count", [1, 4, 300])
 def test_pruning_loses_no_result(low, high, density, count):
     draw = np.random.default_rng(1)
