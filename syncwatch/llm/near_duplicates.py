@@ -105,4 +105,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     affected, _ = join_side(counted.where("NOT kept OR count > 1"))
     untouched = docs.join(affected.select("doc_id"), "doc_id", "left_anti")
     repeated = docs.join(affected.where("kept").select("doc_id"), "doc_id", "left_semi")
-    return untouched.unionByName(first_per_key(repeated, ["doc_id"], [F.asc_nulls_last("text")]))
+    whole = repeated.select(F.struct("*").alias("row"))
+    firsts = first_per_key(whole, ["row.doc_id"], [F.asc_nulls_last("row.text")])
+    # The joins have moved the id to the front. The empty part restores the order of the columns.
+    return docs.limit(0).unionByName(untouched).unionByName(firsts.select("row.*"))
