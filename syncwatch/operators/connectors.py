@@ -10,6 +10,8 @@ from syncwatch.functions.rows import first_per_key, with_costly_column
 from syncwatch.functions.times import from_micros, instant
 from syncwatch.schemas import CONNECTOR_JSON, POLL_KEY
 
+POLL_LOTS = 32
+
 _LISTING_JSON = "struct<data struct<items array<string>>>"
 
 
@@ -83,10 +85,11 @@ def group_sizes(pages: DataFrame, groups: DataFrame) -> DataFrame:
             F.count_distinct("service").alias("services"),
         )
     )
-    # One timestamp per poll: this list follows the clock, not the size of the fleet.
-    polls = pages.agg(F.collect_set("polled_at")).scalar()
-    known = groups.withColumn("polls", polls).select(
-        F.explode("polls").alias("polled_at"), "group_id", "group_name", F.lit(True).alias("known")
+    # Every group has a row at every poll. The polls are dealt into lots, so no task has them all.
+    lot = F.pmod(F.hash("polled_at"), F.lit(POLL_LOTS)).alias("lot")
+    lots = groups.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(POLL_LOTS - 1))))
+    known = lots.join(pages.select("polled_at", lot).distinct(), "lot").select(
+        "polled_at", "group_id", "group_name", F.lit(True).alias("known")
     )
     return known.join(sizes, ["polled_at", "group_id"], "full").fillna(
         {"known": False, "connectors": 0, "paused_connectors": 0, "services": 0}

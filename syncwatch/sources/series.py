@@ -13,6 +13,10 @@ from syncwatch.scratch import checkpointed
 from syncwatch.sources.store import KeyedTable, PartitionedTable, RunLog
 
 
+def _write_name(partition: str) -> str:
+    return basename(dirname(partition))
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class SeriesTable(KeyedTable):
     """One row per series and sync, beside a copy of each series' last rows, its *tail*.
@@ -70,7 +74,9 @@ class SeriesTable(KeyedTable):
         return RunLog(self.spark, f"{self.path}_row_counts", schema)
 
     def superseded_folders(self) -> list[str]:
-        return super().superseded_folders() + self.tails.superseded_folders()
+        in_use = map(_write_name, self._current_partitions(self._writes()))
+        stale_counts = self.row_counts.folders_of(set(self.row_counts.runs()).difference(in_use))
+        return super().superseded_folders() + self.tails.superseded_folders() + stale_counts
 
     def _refresh_tails(self) -> None:
         version, newest_first = self.last_version(), [F.desc("sync_time")]
@@ -82,9 +88,9 @@ class SeriesTable(KeyedTable):
     def _counted(self, writes: list[str]) -> DataFrame:
         """The `row_counts` of the writes that are in use. Each is counted when first needed."""
         partitions, period = self._current_partitions(writes), self._partition().alias("period")
-        in_use = {basename(dirname(folder)) for folder in partitions}
+        in_use = set(map(_write_name, partitions))
         for write in in_use - set(self.row_counts.runs()):
-            rows = self._load([f for f in partitions if basename(dirname(f)) == write], self.schema)
+            rows = self._load([f for f in partitions if _write_name(f) == write], self.schema)
             counts = rows.groupBy(*SERIES_KEY, period).agg(F.count("*").alias("rows"))
             self.row_counts.append(write, counts)
         return self.row_counts.read_runs(in_use).withColumnRenamed("period", "dt")

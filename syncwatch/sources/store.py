@@ -252,9 +252,13 @@ class RunLog(Table):
         """The names of the finished runs, in the order in which they wrote."""
         return [_label(write) for write in self._writes()]
 
+    def folders_of(self, runs: Collection[str]) -> list[str]:
+        """Where these runs wrote."""
+        return [write for write in self._writes() if _label(write) in runs]
+
     def read_runs(self, runs: Collection[str]) -> DataFrame:
         """What these runs added."""
-        return self._load([write for write in self._writes() if _label(write) in runs], self.schema)
+        return self._load(self.folders_of(runs), self.schema)
 
     def _current_partitions(self, writes: list[str]) -> list[str]:
         return self._partitions(writes)

@@ -216,13 +216,13 @@ def test_the_replayed_day_starts_from_what_had_arrived(result, exact):
     assert 0.02 <= judged["is_anomaly"].mean() <= 0.4
     assert judged.query("abs(z_score) >= 6")["is_anomaly"].mean() > judged["is_anomaly"].mean()
 
-    time = "'2025-03-10 03:30:00+00'"
+    time = AS_OF.replace(hour=3, minute=30)
     expected = exact(
-        f"""WITH sync_records AS (FROM main.sync_records WHERE ingested_at <= {time}),
-            snapshot_files AS (FROM main.snapshot_files WHERE modified_at <= {time})
+        f"""WITH sync_records AS (FROM main.sync_records WHERE ingested_at <= '{time}'),
+            snapshot_files AS (FROM main.snapshot_files WHERE modified_at <= '{time}')
         FROM ({features_sql.MERGED_LATEST_FEATURES})"""
     )
-    found = scores.query(f"scored_at == {time}")
+    found = scores[scores["scored_at"] == time]
     assert_same_keys(found, expected)
     both = found.merge(expected, on=ROW_KEY)
     np.testing.assert_allclose(both["z_score_x"], both["z_score_y"], atol=1e-9)
