@@ -88,7 +88,7 @@ def group_sizes(pages: DataFrame, groups: DataFrame) -> DataFrame:
     # Every group has a row at every poll. The polls are dealt into lots, so no task has them all.
     lot = F.pmod(F.hash("polled_at"), F.lit(POLL_LOTS)).alias("lot")
     lots = groups.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(POLL_LOTS - 1))))
-    known = lots.join(pages.select("polled_at", lot).distinct(), "lot").select(
+    known = lots.hint("merge").join(pages.select("polled_at", lot).distinct(), "lot").select(
         "polled_at", "group_id", "group_name", F.lit(True).alias("known")
     )
     return known.join(sizes, ["polled_at", "group_id"], "full").fillna(
