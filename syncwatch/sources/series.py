@@ -78,6 +78,12 @@ class SeriesTable(KeyedTable):
         stale_counts = self.row_counts.folders_of(set(self.row_counts.runs()).difference(in_use))
         return super().superseded_folders() + self.tails.superseded_folders() + stale_counts
 
+    def _write_partitions(self, rows: DataFrame, label: str, *others: str, **layout) -> str:
+        folder = super()._write_partitions(rows, label, *others, **layout)
+        if self.context:
+            self._counted(self._writes())
+        return folder
+
     def _refresh_tails(self) -> None:
         version, newest_first = self.last_version(), [F.desc("sync_time")]
         current = current_rows(self.ends())
@@ -86,7 +92,7 @@ class SeriesTable(KeyedTable):
         self.tails.replace_partitions(last.withColumns({"version": F.lit(version), "place": place}))
 
     def _counted(self, writes: list[str]) -> DataFrame:
-        """The `row_counts` of the writes that are in use. Each is counted when first needed."""
+        """The `row_counts` of the writes that are in use, after counting any that lack them."""
         partitions, period = self._current_partitions(writes), self._partition().alias("period")
         in_use = set(map(_write_name, partitions))
         for write in in_use - set(self.row_counts.runs()):
