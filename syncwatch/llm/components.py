@@ -14,7 +14,7 @@ def _are_stars(links: DataFrame) -> bool:
     return roles.where("roles > 1").count() == 0
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _shorten(links: DataFrame) -> DataFrame:
     """Move the ends of each link to their smallest neighbours, keeping all that is connected."""
     parents, _ = join_side(links.groupBy("id").agg(F.min("label").alias("parent")))
     both = links.join(parents, "id").join(parents.toDF("label", "label_parent"), "label", "left")
@@ -27,11 +27,11 @@ def _contract(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each id can reach, as `id` and `label`, for all but those smallest.
 
-    `links` joins each `id` to a `label` that is no greater. Each round halves the paths and is
+    `links` joins each `id` to a `label` that is no greater. Each pass halves the paths and is
     checkpointed. An id with very many links is only ever aggregated or joined, never gathered.
     """
     while True:
         links = checkpointed(links.select("id", "label").where("id != label").distinct())
         if _are_stars(links):
             return links
-        links = _contract(links)
+        links = _shorten(links)

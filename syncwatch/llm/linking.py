@@ -5,7 +5,7 @@ family of n copies costs about n comparisons and yields n - 1 links.
 
 A group too large for a task is dealt into blocks, each with a copy of the group's first few
 members, through which the blocks find their common family. Members outside the largest family are
-*strays*. In a second round each block of strays meets every block of its group, so no link is lost.
+*strays*. In a second pass each block of strays meets every block of its group, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +26,7 @@ ANCHORS = 4
 
 # Given a row and other rows of a batch, returns those of the others that are similar to it.
 Comparison = Callable[[int, np.ndarray], np.ndarray]
-Judge = Callable[[pa.RecordBatch], Comparison]
+Comparer = Callable[[pa.RecordBatch], Comparison]
 
 
 def _whole_tiles(batches: Batches, limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -59,10 +59,10 @@ def _merge_labels(labels: np.ndarray, waiting: np.ndarray, similar: Comparison)
             labels[family] = labels[family].min()
 
 
-def _label_batches(batches: Batches, judge: Judge, limit: int) -> Batches:
+def _label_batches(batches: Batches, comparer: Comparer, limit: int) -> Batches:
     for batch, bounds in _whole_tiles(batches, limit):
         before = batch["label"].to_numpy()
-        labels, similar = before.copy(), judge(batch)
+        labels, similar = before.copy(), comparer(batch)
         for start, stop in pairwise(bounds.tolist()):
             if stop - start > 1:
                 _merge_labels(labels, np.arange(start, stop), similar)
@@ -70,9 +70,9 @@ def _label_batches(batches: Batches, judge: Judge, limit: int) -> Batches:
         yield links.filter(labels != before)
 
 
-def _link_tiles(members: DataFrame, judge: Judge, limit: int) -> DataFrame:
+def _link_tiles(members: DataFrame, comparer: Comparer, limit: int) -> DataFrame:
     tiles = across_tasks(members, ["group", "tile"]).sortWithinPartitions("group", "tile")
-    label = partial(_label_batches, judge=judge, limit=limit)
+    label = partial(_label_batches, comparer=comparer, limit=limit)
     return tiles.mapInArrow(label, "group bigint, id bigint, label bigint")
 
 
@@ -106,13 +106,13 @@ def _stray_tiles(members: DataFrame, limit: int) -> DataFrame | None:
     return dealt.withColumn("tile", tile).drop("core", "block", "stray_block", "stray_blocks")
 
 
-def link_within_groups(members: DataFrame, judge: Judge, block_weight: int) -> DataFrame:
+def link_within_groups(members: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
     """Links, as `id` and a smaller `label`, that connect all similar members of each group.
 
     Args:
-        members: The integers `group`, `id` and a positive `weight`, and whatever the judge
+        members: The integers `group`, `id` and a positive `weight`, and whatever the comparer
             needs. They are read several times.
-        judge: Prepares the comparison of a batch's rows, which must be symmetric.
+        comparer: Prepares the comparison of a batch's rows, which must be symmetric.
         block_weight: The weight of the members that one task compares at a time.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
@@ -121,16 +121,16 @@ def link_within_groups(members: DataFrame, judge: Judge, block_weight: int) -> D
     own_tile = F.zeroifnull(_own_block("blocks"))
     dealt = alone.join(large, "group", "left").withColumn("tile", own_tile)
     if not any_large:
-        return _link_tiles(dealt, judge, block_weight).drop("group")
+        return _link_tiles(dealt, comparer, block_weight).drop("group")
 
     anchors = first_per_key(alone.join(large, "group"), ["group"], members.columns, ANCHORS)
     copies = anchors.withColumn("tile", _every_block("blocks"))
     dealt = dealt.unionByName(copies.where(F.col("tile") != _own_block("blocks")))
-    links = checkpointed(_link_tiles(dealt, judge, block_weight))
+    links = checkpointed(_link_tiles(dealt, comparer, block_weight))
 
     labels = links.join(large, "group").groupBy("group", "id").agg(F.min("label").alias("label"))
     split = members.join(large, "group").join(labels, ["group", "id"], "left")
     labelled = checkpointed(split.withColumn("label", F.coalesce("label", "id")))
     if (strays := _stray_tiles(labelled, block_weight)) is not None:
-        links = links.unionByName(_link_tiles(strays, judge, block_weight))
+        links = links.unionByName(_link_tiles(strays, comparer, block_weight))
     return links.drop("group")

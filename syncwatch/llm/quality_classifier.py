@@ -72,12 +72,12 @@ class QualityClassifier:
         """
         shared = broadcast_model(docs.sparkSession, self)
 
-        def judge(texts: pa.Array) -> dict:
+        def rate(texts: pa.Array) -> dict:
             model, words = shared.value, Words.of(texts)
             probabilities = model.network.probabilities(model.vectors.pool(words))
             return {name: np.where(words.counts > 0, probabilities, 0.0)}
 
-        return with_text_columns(docs, judge, {name: "double"})
+        return with_text_columns(docs, rate, {name: "double"})
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score at least the threshold, with their columns unchanged."""

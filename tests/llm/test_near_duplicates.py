@@ -110,14 +110,14 @@ def test_the_sketches_of_pairs_at_the_threshold_pass_both_filters():
 
 
 def test_a_large_group_is_linked_in_bounded_tiles_and_without_pairs(spark):
-    def judge(batch):
+    def comparer(batch):
         assert len(batch) < 700
         kinds = batch["kind"].to_numpy()
         return lambda row, others: others[kinds[others] == kinds[row]]
 
     kind = "if(id % 100 = 50, 1 + id % 1000, 0) AS kind"
     members = spark.range(3000).selectExpr("0L AS group", "id", "1L AS weight", kind)
-    links = link_within_groups(members, judge, block_weight=200).checkpoint()
+    links = link_within_groups(members, comparer, block_weight=200).checkpoint()
     assert links.count() < 2 * 3000
     labels = [(n, n % 1000 if n % 100 == 50 else 0) for n in range(3000)]
     assert rows(connected_components(links)) == [(n, label) for n, label in labels if n != label]
