@@ -9,8 +9,10 @@ configuration files and document separators.
 Texts are matched where they lie. Only the positions of their parts are shuffled.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ class Detector:
         pattern: A Java regular expression that matches no empty text.
         must_hold: A second one. Matches in which it is not found are dropped.
         is_weak: Whether a match counts only next to a complementary part.
+        hints: Strings in lower case of which every match has one. Texts without any are spared
+            the pattern.
     """
 
     kind: str
@@ -36,6 +40,7 @@ class Detector:
     pattern: str
     must_hold: str = ""
     is_weak: bool = False
+    hints: tuple[str, ...] = ()
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -47,8 +52,9 @@ STRONG_DETECTORS = (
         "secret",
         rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}{_VALUE}+",
         must_hold=rf"^[A-Za-z_]+{_ASSIGNED}{_VALUE}{{12}}",
+        hints=("passw", "secret", "token", "key"),
     ),
-    Detector("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
+    Detector("access", "identifier", r"AKIA[A-Z0-9]{14,}", hints=("akia",)),
     Detector("hex", "secret", r"[0-9a-f]{16,}"),
 )
 
@@ -58,12 +64,14 @@ WEAK_DETECTORS = (
         "identifier",
         rf"(?i:user(?:_?name|_?id)?|login|client_?id|access_?key_?id){_ASSIGNED}[\w.@-]{{3,}}",
         is_weak=True,
+        hints=("user", "login", "client", "access"),
     ),
     Detector(
         "password",
         "secret",
         rf"""(?i:password|passwd|pwd|secret(?:_?access)?(?:_?key)?){_ASSIGNED}[^\s"',;]{{4,}}""",
         is_weak=True,
+        hints=("passw", "pwd", "secret"),
     ),
     Detector(
         "random",
@@ -71,6 +79,7 @@ WEAK_DETECTORS = (
         r"[A-Za-z0-9+/_-]{20,}={0,2}",
         must_hold=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
         is_weak=True,
+        hints=tuple("0123456789"),
     ),
     Detector(
         "endpoint",
@@ -78,12 +87,13 @@ WEAK_DETECTORS = (
         r"""(?i:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
         rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}\w[\w.:/-]{{2,}}",
         is_weak=True,
+        hints=("://", "host", "server", "endpoint"),
     ),
 )
 
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
-_SCOPE_END = Detector("scope", "", r"\n[\x20\t]*(?:---+|\[[\w .-]+\])?[\x20\t\r]*+(?=\n)")
+_SCOPE_END = Detector("scope", "", r"\n[\x20\t]*+(?:---+|\[[\w .-]+\])?[\x20\t\r]*+(?=\n)")
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, is_weak: boolean>"
 
@@ -110,13 +120,16 @@ def _matches(number: int, detector: Detector) -> Column:
         )
 
     described = F.zip_with(found, F.split("text", pattern), describe)
-    return F.when(F.regexp_like("text", pattern), described).otherwise(F.array())
+    hinted = [F.contains("lowered", F.lit(hint)) for hint in detector.hints] or [F.lit(True)]
+    occurs = reduce(operator.or_, hinted) & F.regexp_like("text", pattern)
+    return F.when(occurs, described).otherwise(F.array())
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The `key` of the text, the `detector`, `scope`, `start` and `end` of every candidate."""
     matches = F.concat(*(_matches(number, detector) for number, detector in enumerate(detectors)))
-    matched = with_costly_column(docs.select("doc_id", "text"), "found", matches)
+    texts = with_costly_column(docs.select("doc_id", "text"), "lowered", F.lower("text"))
+    matched = with_costly_column(texts, "found", matches)
     with_scopes = F.concat("found", _matches(-1, _SCOPE_END)).alias("found")
     listed = matched.where(F.size("found") > 0).select(_text_key().alias("key"), with_scopes)
     flat = listed.select("key", F.posexplode("found")).select("key", "pos", "col.*")
