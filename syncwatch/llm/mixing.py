@@ -105,7 +105,9 @@ def _dealt_blocks(spark: SparkSession, sources: pa.Table, settings: MixSettings)
     quotas = sources["quota"].to_numpy()
     draw = partial(_draw_blocks, quotas=quotas, shards=shards, seed=settings.seed)
     numbers = spark.range(shards, numPartitions=max(1, min(shards, task_count(spark))))
-    return numbers.mapInArrow(draw, "source_no bigint, block bigint, shard int")
+    blocks = numbers.mapInArrow(draw, "source_no bigint, block bigint, shard int")
+    # Spark would size these rows by the shards that they come from, and broadcast them.
+    return blocks.hint("merge")
 
 
 @dataclass(frozen=True)

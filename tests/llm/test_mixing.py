@@ -1,5 +1,6 @@
 """Source targets, the splitting tree and the mix."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -75,6 +76,11 @@ def test_every_shard_is_a_shuffled_sample_on_any_cluster(spark, session_setting)
     assert mixed(corpus(spark, documents[::-1]).coalesce(1)) == found
 
 
+def test_the_blocks_are_never_broadcast(spark, capsys):
+    Mix.plan(corpus(spark, [document(1, "one")]), {"web": 1}).draws.explain()
+    assert re.search(r"SortMergeJoin \[source_no#\w+, block#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("documents", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_odd_rows_are_each_drawn_for_themselves(spark, documents):
     documents = documents and [*documents, document(1, "no source", None), document(2, "a", "Z")]
