@@ -47,7 +47,8 @@ class TextEncoder:
 
     It holds the vocabulary itself, so executors need no file. Broadcast it: a Python worker then
     keeps the pieces that it knows from one task to the next. A tokenizer that joins words or marks
-    the start of a text, as a probe text shows, gets whole texts instead of pieces.
+    the start of a text, as a probe text shows, gets whole texts instead of pieces. So does one with
+    added tokens that a cut could split.
 
     Args:
         special_tokens_as_text: Whether a special token's string inside a text is spelled out
@@ -59,9 +60,10 @@ class TextEncoder:
         self.end_id = end_id
         self.special_tokens_as_text = special_tokens_as_text
         self.id_count = max(max(self._load().get_vocab().values()), end_id) + 1
-        self._cuts_texts = True
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        self._cuts_texts = set(added).isdisjoint(" \n,.")
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_texts = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        self._cuts_texts &= self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
         self._tokenizer = None
 
     def _load(self) -> Tokenizer:
