@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over texts, a bounded slice at a time."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
@@ -15,6 +16,10 @@ from syncwatch.schemas import Schema
 # The work arrays of a slice take some thirty times the room of its text.
 SLICE_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over, in the JVM and in Python, by every task.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -56,6 +61,30 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _return_free_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def map_batches(
+    rows: DataFrame, convert: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for executors with little memory beside their heap.
+
+    Unless the session has chosen a size for Arrow batches, it gets a small one. A Python worker
+    outlives its task, so it hands back what the task has freed.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from convert(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Mapping], added: Schema
 ) -> DataFrame:
@@ -70,4 +99,4 @@ def with_text_columns(
                 batch = batch.append_column(field, pa.array(values[field.name], field.type))
             yield batch
 
-    return kept.mapInArrow(extend, StructType([*kept.schema, *declared]))
+    return map_batches(kept, extend, StructType([*kept.schema, *declared]))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwatch.functions.arrow import result_schemas
-from syncwatch.llm.batches import Batches, text_slices
+from syncwatch.llm.batches import Batches, map_batches, text_slices
 from syncwatch.llm.templates import Renderer, Rendering, Value, compile_template
 from syncwatch.schemas import Schema
 
@@ -99,7 +99,7 @@ def _map_rows(rows: DataFrame, convert, result: Schema) -> DataFrame:
         for some in batched(converted, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, fields)
 
-    return rows.mapInArrow(run, declared)
+    return map_batches(rows, run, declared)
 
 
 def _render_parts(

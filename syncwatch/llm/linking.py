@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwatch.functions.rows import across_tasks, first_per_key
-from syncwatch.llm.batches import Batches, bounds_of, chunks
+from syncwatch.llm.batches import Batches, bounds_of, chunks, map_batches
 from syncwatch.llm.frames import join_side
 from syncwatch.scratch import checkpointed
 
@@ -73,7 +73,7 @@ def _label_batches(batches: Batches, comparer: Comparer, limit: int) -> Batches:
 def _link_tiles(members: DataFrame, comparer: Comparer, limit: int) -> DataFrame:
     tiles = across_tasks(members, ["group", "tile"]).sortWithinPartitions("group", "tile")
     label = partial(_label_batches, comparer=comparer, limit=limit)
-    return tiles.mapInArrow(label, "group bigint, id bigint, label bigint")
+    return map_batches(tiles, label, "group bigint, id bigint, label bigint")
 
 
 def _own_block(blocks: str) -> Column:

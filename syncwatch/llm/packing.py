@@ -15,7 +15,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncwatch.llm.batches import Batches, binary_array, bounds_of, ranges, text_slices
+from syncwatch.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    binary_array,
+    bounds_of,
+    chunks,
+    map_batches,
+    ranges,
+    text_slices,
+)
 from syncwatch.llm.frames import broadcast_model, task_count
 from syncwatch.llm.tokenizing import TOKENIZING_SLICE_BYTES, TextEncoder
 
@@ -110,13 +119,16 @@ def _pack(batches: Batches, capacity: int, pool_tokens: int, tasks: int) -> Batc
     task, packed = TaskContext.get().partitionId(), 0
     for pool in _pools(batches, pool_tokens):
         windows = list(minimum_slack_windows(pool["length"].to_pylist(), capacity))
-        pieces, counts = pool.take(np.concatenate(windows)), [*map(len, windows)]
-        numbers = np.repeat(packed + np.arange(len(windows)), counts)
-        before = bounds_of(pieces["length"].to_numpy())[:-1]
+        order, counts = np.concatenate(windows), [*map(len, windows)]
+        numbers = np.repeat(packed + np.arange(len(windows)), counts) * tasks + task
+        lengths = pool["length"].to_numpy()[order]
+        before = bounds_of(lengths)[:-1]
         offsets = before - np.repeat(before[bounds_of(counts)[:-1]], counts)
         packed += len(windows)
-        pieces = pieces.append_column("sequence_id", pa.array(numbers * tasks + task))
-        yield pieces.append_column("offset", pa.array(offsets))
+        for start, stop in chunks(4 * lengths, BATCH_BYTES):
+            pieces = pool.take(order[start:stop])
+            pieces = pieces.append_column("sequence_id", pa.array(numbers[start:stop]))
+            yield pieces.append_column("offset", pa.array(offsets[start:stop]))
 
 
 def pack_documents(
@@ -141,12 +153,12 @@ def pack_documents(
     tasks = task_count(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, encoder)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = texts.mapInArrow(lambda batches: _cut(batches, shared.value, capacity), PIECES)
+    pieces = map_batches(texts, lambda batches: _cut(batches, shared.value, capacity), PIECES)
     # A total order makes a repeated task rebuild the same sequences.
     draw = F.xxhash64("doc_id", "start", "ids")
     dealt = pieces.repartition(tasks, draw).sortWithinPartitions(draw, *pieces.columns)
     pack = partial(_pack, capacity=capacity, pool_tokens=pool_tokens, tasks=tasks)
-    return dealt.mapInArrow(pack, f"{PIECES}, sequence_id bigint, offset bigint")
+    return map_batches(dealt, pack, f"{PIECES}, sequence_id bigint, offset bigint")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

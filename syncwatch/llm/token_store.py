@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwatch.files import arrow_location, create_file, open_file
-from syncwatch.llm.batches import Batches, bounds_of, chunks, text_slices
+from syncwatch.llm.batches import Batches, bounds_of, chunks, map_batches, text_slices
 from syncwatch.llm.frames import broadcast_model, hash_sample, lookup, task_count
 from syncwatch.llm.tokenizing import TOKENIZING_SLICE_BYTES, TextEncoder
 from syncwatch.schemas import ddl
@@ -115,8 +115,8 @@ class TokenStore:
 
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
         in_order = docs.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-        index = in_order.mapInArrow(
-            lambda batches: store._write_file(batches, shared.value, level), ddl(INDEX)
+        index = map_batches(
+            in_order, lambda batches: store._write_file(batches, shared.value, level), ddl(INDEX)
         )
         index.write.parquet(f"{path}/index")
         store._write_manifest(spark)
@@ -147,7 +147,7 @@ class TokenStore:
         # An index row stands for a hundred times its bytes, so Spark must not size these tasks.
         regions = [F.col("part"), F.floor(F.col("file_start") / READ_TOKENS)]
         dealt = placed.repartition(task_count(entries.sparkSession), *regions)
-        return dealt.sortWithinPartitions("start").mapInArrow(self._read_entries, ddl(DOCUMENTS))
+        return map_batches(dealt.sortWithinPartitions("start"), self._read_entries, ddl(DOCUMENTS))
 
     def _header(self) -> bytes:
         return MAGIC + sha256(self.dictionary).digest()

@@ -16,7 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from syncwatch.llm.batches import Batches, binary_array, bounds_of, text_slices, utf8_bytes
+from syncwatch.llm.batches import (
+    Batches,
+    binary_array,
+    bounds_of,
+    map_batches,
+    text_slices,
+    utf8_bytes,
+)
 from syncwatch.llm.frames import task_count
 from syncwatch.llm.words import Words, hash_strings
 
@@ -111,9 +118,9 @@ class WordVectors:
         """
         schema = "block bigint, sums binary"
         texts = docs.select("text").coalesce(task_count(docs.sparkSession))
-        partial = texts.mapInArrow(_partial_sums, schema)
+        partial = map_batches(texts, _partial_sums, schema).repartition("block")
         blocks = np.zeros((BLOCKS, ROWS * DIMENSIONS // BLOCKS), np.float32)
-        for number, sums in partial.repartition("block").mapInArrow(_total_sums, schema).collect():
+        for number, sums in map_batches(partial, _total_sums, schema).collect():
             blocks[number] = np.frombuffer(sums, np.int64)
         table = blocks.reshape(ROWS, DIMENSIONS)
         return cls(table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1))
