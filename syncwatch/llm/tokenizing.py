@@ -5,22 +5,23 @@ has not met yet go to the tokenizer. The ids equal those of encoding each text i
 """
 
 import os
-from itertools import chain, compress, count, repeat
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from syncwatch.llm.batches import binary_array, bounds_of, ranges, utf8_bytes
 
 # Larger slices than usual, because each distinct piece is looked up once per slice.
-TOKENIZING_SLICE_BYTES = 4 << 20
+TOKENIZING_SLICE_BYTES = 2 << 20
 
 # Beyond this many pieces, or this many of their bytes, a worker forgets those it has not met again.
 MAX_KNOWN_PIECES = 600_000
 MAX_KNOWN_BYTES = 16 << 20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 128
 
 # The last but one UTF-8 byte of the white-space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -73,45 +74,45 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = self.special_tokens_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remember([], np.empty(0, np.uint32), np.empty(0, np.int64))
+        self._remember(pa.array([], pa.binary()), np.empty(0, np.uint32), np.empty(0, np.int64))
         return self._tokenizer
 
-    def _remember(self, pieces: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self._numbers, self._bytes = dict(zip(pieces, count())), sum(map(len, pieces))
-        self._ids, self._bounds = ids, bounds_of(lengths)
+    def _remember(self, pieces: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self._pieces, self._ids, self._bounds = pieces, ids, bounds_of(lengths)
         self._met_again = np.zeros(len(pieces), bool)
 
     def _forget_rare_pieces(self) -> None:
         kept = self._met_again
         lengths = np.diff(self._bounds)[kept]
         ids = self._ids[ranges(self._bounds[:-1][kept], lengths)]
-        self._remember([*compress(self._numbers, kept)], ids, lengths)
+        self._remember(self._pieces.filter(kept), ids, lengths)
 
-    def _learn(self, pieces: np.ndarray) -> None:
-        ids, lengths = [self._ids], []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [piece.decode() for piece in pieces[start : start + _PIECES_PER_CALL]]
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _learn(self, pieces: pa.Array) -> None:
+        ids, lengths, texts = [self._ids], [], pieces.cast(pa.string()).to_numpy(False)
+        for some in batched(texts, _PIECES_PER_CALL):
+            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             found = [encoding.ids for encoding in found]
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             lengths += map(len, found)
-        self._ids = np.concatenate(ids)
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), np.concatenate(ids)
         self._bounds = np.concatenate([self._bounds, self._bounds[-1] + bounds_of(lengths)[1:]])
-        self._numbers.update(zip(pieces, count(len(self._numbers))))
-        self._bytes += sum(map(len, pieces))
         self._met_again = np.pad(self._met_again, (0, len(pieces)))
 
-    def _look_up(self, pieces: np.ndarray) -> np.ndarray:
-        """The number of each of these distinct pieces, after learning those that are new."""
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each of these distinct pieces, after learning those that are new.
+
+        The known pieces are looked up among these few, so they need no hash table of their own.
+        """
         if self._tokenizer is None:
             self._load()
-        if len(self._numbers) > MAX_KNOWN_PIECES or self._bytes > MAX_KNOWN_BYTES:
+        if len(self._pieces) > MAX_KNOWN_PIECES or self._pieces.nbytes > MAX_KNOWN_BYTES:
             self._forget_rare_pieces()
-        numbers = np.fromiter(map(self._numbers.get, pieces, repeat(-1)), np.int64, len(pieces))
-        self._met_again[numbers[numbers >= 0]] = True
+        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        met, numbers = np.flatnonzero(places >= 0), np.full(len(pieces), -1)
+        numbers[places[met]], self._met_again[met] = met, True
         new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._learn(pieces[new])
+        numbers[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(pieces.take(new))
         return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +125,7 @@ class TextEncoder:
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
 
-        numbers, order = self._look_up(pieces.dictionary.to_numpy(False)), pieces.indices.to_numpy()
+        numbers, order = self._look_up(pieces.dictionary), pieces.indices.to_numpy()
         starts = self._bounds[numbers]
         lengths = (self._bounds[numbers + 1] - starts)[order]
         ids = self._ids[ranges(starts[order], lengths)]
