@@ -97,6 +97,8 @@ _SCOPE_END = Detector("scope", "", r"\n[\x20\t]*+(?:---+|\[[\w .-]+\])?[\x20\t\r
 
 SPAN = "struct<kind: string, start: bigint, end: bigint, is_weak: boolean>"
 
+_CHUNK_CHARS = 1024
+
 
 def _text_key() -> Column:
     """Equal for rows that must get the same spans. The id spreads copies of one text."""
@@ -204,6 +206,16 @@ def find_secrets(
     return joined.withColumn(name, F.coalesce(name, F.array().cast(f"array<{SPAN}>"))).drop(key)
 
 
+def _stretch(chunks: Column, start: Column, end: Column) -> Column:
+    """The text between two code points, taken from the chunks that hold it.
+
+    `substr` counts from the first character, so on a whole text each span would cost its length.
+    """
+    first, last = (F.floor(place / _CHUNK_CHARS).cast("int") for place in (start, end))
+    near = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+    return F.substr(near, start % _CHUNK_CHARS + 1, end - start)
+
+
 def redact_secrets(
     docs: DataFrame,
     detectors: Sequence[Detector] = DETECTORS,
@@ -215,7 +227,7 @@ def redact_secrets(
 
     Texts without a span, null ones included, stay as they are.
     """
-    name = free_name(docs, "spans")
+    name, chunks = free_name(docs, "spans"), free_name(docs, "chunks")
     spans, text = F.col(name), F.col("text")
 
     # With starts and ends sorted apart, text is uncovered where an end precedes the next start.
@@ -225,7 +237,9 @@ def redact_secrets(
         F.arrays_zip(ends, starts),
         lambda gap, place: (gap.start < gap.end) | (place == 0) | (place == F.size(spans)),
     )
-    left = F.transform(gaps, lambda gap: F.substr(text, gap.start + 1, gap.end - gap.start))
+    left = F.transform(gaps, lambda gap: _stretch(F.col(chunks), gap.start, gap.end))
     redacted = F.when(F.size(spans) > 0, F.array_join(left, mask)).otherwise(text)
     scanned = find_secrets(docs, detectors, reach=reach, name=name)
-    return scanned.withColumn("text", redacted).drop(name)
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    chunked = with_costly_column(scanned, chunks, F.when(F.size(spans) > 0, cut))
+    return chunked.withColumn("text", redacted).drop(name, chunks)
