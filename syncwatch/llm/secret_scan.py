@@ -46,6 +46,9 @@ class Detector:
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 
+# The user and password in a URL. Only its scheme is then the endpoint, so the two do not overlap.
+_URL_LOGIN = r"""[^\s/?#:"'<>]*+:[^\s/?#"'<>]+(?=@)"""
+
 STRONG_DETECTORS = (
     Detector(
         "assign",
@@ -81,10 +84,12 @@ WEAK_DETECTORS = (
         is_weak=True,
         hints=tuple("0123456789"),
     ),
+    Detector("login", "secret", rf"(?<=://){_URL_LOGIN}", is_weak=True, hints=("://",)),
     Detector(
         "endpoint",
         "endpoint",
-        r"""(?i:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
+        rf"(?<![A-Za-z0-9+])[A-Za-z0-9+]++://(?={_URL_LOGIN})"
+        r"""|(?i:https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+"""
         rf"|(?i:host(?:name)?|server|endpoint){_ASSIGNED}\w[\w.:/-]{{2,}}",
         is_weak=True,
         hints=("://", "host", "server", "endpoint"),
