@@ -131,6 +131,12 @@ def _pack(batches: Batches, capacity: int, pool_tokens: int, tasks: int) -> Batc
             yield pieces.append_column("offset", pa.array(offsets[start:stop]))
 
 
+def _packing_tasks(texts: DataFrame, pool_tokens: int) -> int:
+    """As many tasks as can each get a good part of a pool. Few pieces seldom fill a sequence."""
+    (most_tokens,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*")).first()
+    return min(task_count(texts.sparkSession), most_tokens // pool_tokens + 1)
+
+
 def pack_documents(
     docs: DataFrame, encoder: TextEncoder, capacity: int = 2048, *, pool_tokens: int = 1 << 23
 ) -> DataFrame:
@@ -139,10 +145,10 @@ def pack_documents(
     Gives one row per piece: `doc_id`, `start` in the document, `length`, `doc_tokens`, `ids`
     (little-endian unsigned 32-bit integers), `sequence_id` and `offset` in the sequence.
 
-    Pieces are dealt to tasks by hash, which spreads long documents and large sources. Sequence
-    ids are unique but have gaps, and reruns with as many tasks agree. A null or empty text is
-    the end id alone. Every row is packed, also one with a repeated or null id. Other columns are
-    ignored.
+    The texts are read twice: their size decides how many tasks pack them. Pieces are dealt to
+    those by hash, which spreads long documents and large sources. Sequence ids are unique but have
+    gaps, and reruns with as many tasks agree. A null or empty text is the end id alone. Every row
+    is packed, also one with a repeated or null id. Other columns are ignored.
 
     Args:
         pool_tokens: A task chooses among the pieces of so many tokens at a time. Larger pools
@@ -150,9 +156,9 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    tasks = task_count(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, encoder)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    tasks = _packing_tasks(texts, pool_tokens)
     pieces = map_batches(texts, lambda batches: _cut(batches, shared.value, capacity), PIECES)
     # A total order makes a repeated task rebuild the same sequences.
     draw = F.xxhash64("doc_id", "start", "ids")

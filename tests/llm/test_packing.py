@@ -67,6 +67,12 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, folder):
     assert max(lengths) <= 2048 and sum(lengths) > 0.98 * 2048 * len(lengths)
 
 
+def test_many_shuffle_partitions_add_no_padding(spark, folder, session_setting):
+    session_setting("spark.sql.shuffle.partitions", 200)
+    lengths = sequence_lengths(records(queries.packed_pieces(spark, folder)))
+    assert sum(lengths) > 0.995 * 2048 * len(lengths)
+
+
 def test_odd_rows_are_packed_alike_in_any_batches(spark, session_setting):
     encoder = TextEncoder(tokenizer_file(VOCABULARY), end_id=1)
     docs = corpus(spark, ODD_DOCUMENTS, "start", "length", "ids", "offset")
