@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncwatch.functions import skew
-from syncwatch.operators.features import newest_features, newest_features_at
+from syncwatch.operators.features import newest_features, newest_features_at, series_features
 from syncwatch.plans.features import merge_reports
+from syncwatch.plans.ingest import land_files
 from syncwatch.schemas import FEATURE_ROW, SERIES_KEY
 from syncwatch.sources.store import Table
-from tests.builders import at, hourly, record, reports_of
+from tests.builders import at, entry, frame, hourly, record, reports_of, snapshot_file
 from tests.support import assert_same_rows
 
 
@@ -82,3 +83,32 @@ def test_a_replay_shuffles_no_copy_of_the_facts_per_run(spark, shuffles, max_gro
         expected = newest_features(reports.where(F.col("known_at") <= time))
         found = newest.where(F.col("as_of") == time)
         assert_same_rows(found.select(*FEATURE_ROW), expected.select(*FEATURE_ROW))
+
+
+def test_a_merge_shuffles_the_reports_and_not_the_store(spark, filled, moved, shuffles):
+    merge_reports(filled, reports_of(spark, news()), run="late, restated")
+    assert "z_score" not in moved["features"] and not shuffles(filled.features.read())
+    expected = series_features(reports_of(spark, history() + news()))
+    assert_same_rows(filled.features.read().select(*FEATURE_ROW), expected.select(*FEATURE_ROW))
+
+
+@pytest.mark.parametrize("group_rows, buckets", [(1000, 13), (30, None)])
+def test_compaction_rewrites_a_store_that_has_outgrown_its_buckets(
+    spark, filled, monkeypatch, max_group_rows, group_rows, buckets
+):
+    merge_reports(filled, reports_of(spark, [record(at(days=30), 1, "table0")]))
+    before = filled.features.read()
+    monkeypatch.setattr(skew, "TASK_ROWS", 20)
+    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 20)
+    max_group_rows(group_rows)
+    filled.features.compact()
+    assert filled.features.buckets() == buckets
+    assert_same_rows(filled.features.read(), before)
+
+
+def test_landed_snapshots_take_less_room_than_their_text(spark, warehouse, tmp_path):
+    files = [snapshot_file(f"shop{n}", history=[entry(orders=n)] * 20) for n in range(50)]
+    land_files(warehouse, frame(spark, "snapshot_files", files))
+    stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+    assert stored < sum(len(file["payload"]) for file in files) / 5
+    assert_same_rows(warehouse.snapshots.read(), frame(spark, "snapshot_files", files))
