@@ -25,7 +25,7 @@ def stream_snapshot_features(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, files = Warehouse.scratch(spark), read_table(spark, folder, "snapshot_files")
     root, batch = scratch_folder(spark, "snapshots"), batch_number(files, "modified_at")
     for (number,) in sorted(files.select(batch).distinct().collect()):
-        write_snapshot_folder(files.where(batch == number), root)
+        write_snapshot_folder(files.where(batch == number), root, bundled=True)
         tables.follow_snapshot_folder(warehouse, root)
     return warehouse.features.read().select(*FEATURE_ROW)
 

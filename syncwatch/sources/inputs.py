@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from syncwatch import schemas
-from syncwatch.files import create_file
+from syncwatch.files import create_file, glob
 from syncwatch.schemas import ddl
+from syncwatch.sources.warehouse import JSON_OPTIONS, RAW_OPTIONS
 
 TABLES = {
     "sync_records": schemas.SYNC_RECORDS,
@@ -30,6 +31,7 @@ TABLES = {
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ALL_HOURS = "*/*/*/*"
+_BUNDLES = "*.json.gz"
 
 # By default a stream ignores a new file that is dated a week before the newest it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
@@ -74,8 +76,16 @@ def read_snapshot_folder(spark: SparkSession, root: str, hours: str | None = Non
     return scanned.unionByName(empty, allowMissingColumns=True)
 
 
-def write_snapshot_folder(files: DataFrame, root: str) -> None:
-    """Write rows of the `snapshot_files` table as one file each, in parallel."""
+def write_snapshot_folder(files: DataFrame, root: str, *, bundled: bool = False) -> None:
+    """Write rows of the `snapshot_files` table in parallel, as one file each or `bundled`.
+
+    A bundle, `<root>/<name>.json.gz`, holds many snapshots as JSON lines of name, upload time
+    and text. A stream lists and remembers every file in one process, so large fleets need bundles.
+    """
+    if bundled:
+        writer = files.select(*schemas.SNAPSHOT_FILES).write.options(**RAW_OPTIONS)
+        writer.json(root, mode="append")
+        return
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,6 +100,22 @@ def write_snapshot_folder(files: DataFrame, root: str) -> None:
     files.mapInArrow(write, "written int").count()
 
 
+def has_single_snapshots(spark: SparkSession, root: str) -> bool:
+    """Whether a snapshot folder has hourly folders, which hold one file per snapshot."""
+    return bool(glob(spark, f"{root}/{_ALL_HOURS}"))
+
+
+def has_snapshot_bundles(spark: SparkSession, root: str) -> bool:
+    """Whether a snapshot folder has bundles."""
+    return bool(glob(spark, f"{root}/{_BUNDLES}"))
+
+
+def watch_snapshot_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of `snapshot_files` in the bundles that arrive in a folder, as a stream."""
+    reader = spark.readStream.options(**_ANY_AGE, **JSON_OPTIONS)
+    return reader.schema(ddl(schemas.SNAPSHOT_FILES)).json(f"{root}/{_BUNDLES}")
+
+
 def watch_table(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream."""
     reader = spark.readStream.options(**_ANY_AGE, recursiveFileLookup="true")

@@ -19,7 +19,13 @@ from syncwatch.plans.features import merge_reports, screened_snapshots
 from syncwatch.plans.scoring import apply_score_feed
 from syncwatch.schemas import REPORTS, ROW_KEY, SEEN_FILES, SERIES_KEY
 from syncwatch.scratch import checkpointed
-from syncwatch.sources.inputs import read_snapshot_folder, watch_folder
+from syncwatch.sources.inputs import (
+    has_single_snapshots,
+    has_snapshot_bundles,
+    read_snapshot_folder,
+    watch_folder,
+    watch_snapshot_bundles,
+)
 from syncwatch.sources.warehouse import Warehouse
 from syncwatch.streaming.batches import for_each_batch
 
@@ -39,8 +45,28 @@ def features_from_files(files: DataFrame, warehouse: Warehouse) -> DataStreamWri
     return for_each_batch(files, warehouse, "features_from_files", step)
 
 
+def features_from_bundles(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """As `features_from_files`, where a batch may hold several uploads of one name."""
+
+    def step(batch: DataFrame, _run: str) -> None:
+        latest = [F.desc("modified_at"), F.desc("payload")]
+        _take_in(warehouse, first_per_key(batch, ["object_key"], latest))
+
+    return for_each_batch(files, warehouse, "features_from_bundles", step)
+
+
 def follow_snapshot_folder(warehouse: Warehouse, root: str) -> None:
-    """Bring the feature store up to date with a folder of snapshot files.
+    """Bring the feature store up to date with a folder of snapshots, bundled or one per file."""
+    spark = warehouse.spark
+    if has_snapshot_bundles(spark, root):
+        writer = features_from_bundles(watch_snapshot_bundles(spark, root), warehouse)
+        writer.trigger(availableNow=True).start().awaitTermination()
+    if has_single_snapshots(spark, root):
+        _follow_single_files(warehouse, root)
+
+
+def _follow_single_files(warehouse: Warehouse, root: str) -> None:
+    """Take in the snapshots that are kept one per file.
 
     The stream takes in new files. It never reads a path twice and never shows an empty file, so
     a pass over the names and times then finds those that were rewritten or have no content.

@@ -11,9 +11,11 @@ from syncwatch.operators.features import newest_features, newest_features_at, se
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
 from syncwatch.schemas import FEATURE_ROW, SERIES_KEY
+from syncwatch.sources.inputs import write_snapshot_folder
 from syncwatch.sources.store import Table
+from syncwatch.streaming import tables
 from tests.builders import at, entry, frame, hourly, record, reports_of, snapshot_file
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows
 
 
 def history(tables: int = 6) -> list[dict]:
@@ -112,3 +114,20 @@ def test_landed_snapshots_take_less_room_than_their_text(spark, warehouse, tmp_p
     stored = sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
     assert stored < sum(len(file["payload"]) for file in files) / 5
     assert_same_rows(warehouse.snapshots.read(), frame(spark, "snapshot_files", files))
+
+
+def test_a_stream_takes_in_bundles_beside_single_snapshots(spark, warehouse, tmp_path):
+    def saying(count: int, name: str, **fields) -> dict:
+        return snapshot_file(name, history=[entry(time=at(-5), orders=count)], **fields)
+
+    root = tmp_path / "snapshots"
+    bundle = [saying(1, f"shop{n}") for n in range(200)] + [saying(2, "shop0", modified_at=at(1))]
+    # A damaged file, made up for the test.
+    bundle.append(snapshot_file("damaged", payload="{"))
+    for files, bundled in [(bundle, True), ([saying(3, "single")], False)]:
+        arriving = frame(spark, "snapshot_files", files).coalesce(1)
+        write_snapshot_folder(arriving, str(root), bundled=bundled)
+        tables.follow_snapshot_folder(warehouse, str(root))
+    assert len(list(root.rglob("[!.]*.json*"))) == 2
+    assert rows(warehouse.features.read(), "rows_updated") == [(1,)] * 199 + [(2,), (3,)]
+    assert rows(warehouse.rejected_files.read(), "verdict") == [("malformed",)]
