@@ -10,6 +10,7 @@ from syncwatch.functions import skew
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
+from syncwatch.plans.training import train_forests, training_rows
 from syncwatch.schemas import FEATURE_ROW, SERIES_KEY
 from syncwatch.sources.inputs import write_snapshot_folder
 from syncwatch.sources.store import Table
@@ -131,3 +132,10 @@ def test_a_stream_takes_in_bundles_beside_single_snapshots(spark, warehouse, tmp
     assert len(list(root.rglob("[!.]*.json*"))) == 2
     assert rows(warehouse.features.read(), "rows_updated") == [(1,)] * 199 + [(2,), (3,)]
     assert rows(warehouse.rejected_files.read(), "verdict") == [("malformed",)]
+
+
+def test_forests_are_fitted_where_the_features_lie(filled, moved, session_setting):
+    in_one_batch = train_forests(filled, training_rows(filled, at()), at())
+    assert "z_score" not in moved["forests"] and in_one_batch.count() == 6
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    assert_same_rows(train_forests(filled, training_rows(filled, at()), at()), in_one_batch)
