@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from syncwatch.functions import skew
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
+from syncwatch.plans import export
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
 from syncwatch.plans.training import train_forests, training_rows
@@ -139,3 +140,11 @@ def test_forests_are_fitted_where_the_features_lie(filled, moved, session_settin
     assert "z_score" not in moved["forests"] and in_one_batch.count() == 6
     session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     assert_same_rows(train_forests(filled, training_rows(filled, at()), at()), in_one_batch)
+
+
+def test_exports_shuffle_no_features(spark, filled, moved, tmp_path):
+    for reports, sent in [([], 240), (news()[:1], 1)]:
+        merge_reports(filled, reports_of(spark, reports))
+        with patch.object(export, "in_parallel", lambda _, *steps: [step() for step in steps]):
+            report = export.run_file_export(filled, str(tmp_path / "published"))
+        assert report.lines[0]["sent"] == sent and not moved["features"]
