@@ -99,9 +99,10 @@ def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def step(batch: DataFrame, run: str) -> None:
         changed = merge_reports(warehouse, batch, run).select(*ROW_KEY, *MODEL_INPUTS)
-        series = changed.select(*SERIES_KEY).distinct()
+        series = changed.select(*SERIES_KEY).distinct().hint("shuffle_hash")
         forests = warehouse.forests.read().join(series, SERIES_KEY, "left_semi")
-        warehouse.forest_scores.upsert(score_with_forests(changed, forests))
+        sizes = warehouse.forests.sizes_of(changed)
+        warehouse.forest_scores.upsert(score_with_forests(changed, forests, sizes))
 
     return for_each_batch(reports_from_records(records), warehouse, "forest_scores", step)
 

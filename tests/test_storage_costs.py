@@ -16,6 +16,7 @@ from syncwatch.schemas import FEATURE_ROW, SERIES_KEY
 from syncwatch.sources.inputs import write_snapshot_folder
 from syncwatch.sources.store import Table
 from syncwatch.streaming import tables
+from syncwatch.streaming.batches import replay
 from tests.builders import at, entry, frame, hourly, record, reports_of, snapshot_file
 from tests.support import assert_same_rows, rows
 
@@ -148,3 +149,11 @@ def test_exports_shuffle_no_features(spark, filled, moved, tmp_path):
         with patch.object(export, "in_parallel", lambda _, *steps: [step() for step in steps]):
             report = export.run_file_export(filled, str(tmp_path / "published"))
         assert report.lines[0]["sent"] == sent and not moved["features"]
+
+
+def test_a_scoring_stream_does_not_shuffle_the_forests(spark, filled, moved):
+    train_forests(filled, training_rows(filled, at()), at())
+    records = frame(spark, "sync_records", news())
+    replay(records, "ingested_at", lambda stream: tables.forest_scores(stream, filled), batches=1)
+    assert not re.search("model#|split_points", moved["forest_scores"])
+    assert set(rows(filled.forest_scores.read(), "has_model")) == {(True,)}
