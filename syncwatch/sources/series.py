@@ -6,7 +6,7 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncwatch.functions.rows import current_rows, first_per_key
+from syncwatch.functions.rows import current_rows, first_per_key, union_in_place
 from syncwatch.functions.skew import broadcast_if_few
 from syncwatch.schemas import SERIES, SERIES_KEY
 from syncwatch.scratch import checkpointed
@@ -52,7 +52,7 @@ class SeriesTable(KeyedTable):
         if count := deep.count():
             series = broadcast_if_few(deep.select(*SERIES_KEY), count)
             history = self._history_around(deep).join(series, SERIES_KEY, "left_semi")
-            needed = needed.unionByName(history)
+            needed = union_in_place(needed, history)
         return needed
 
     def compact(self) -> None:
@@ -65,7 +65,8 @@ class SeriesTable(KeyedTable):
     def tails(self) -> PartitionedTable:
         """The copy, with each row's `place` from the end and the `version` that it was taken at."""
         schema = self.schema | {"version": "int", "place": "int"}
-        return PartitionedTable(self.spark, f"{self.path}_tails", schema)
+        layout = dict(options=self.options, bucket_key=self.bucket_key)
+        return PartitionedTable(self.spark, f"{self.path}_tails", schema, **layout)
 
     @property
     def row_counts(self) -> RunLog:
@@ -86,10 +87,12 @@ class SeriesTable(KeyedTable):
 
     def _refresh_tails(self) -> None:
         version, newest_first = self.last_version(), [F.desc("sync_time")]
-        current = current_rows(self.ends())
+        ends, buckets = self.ends(), self.buckets()
+        current = current_rows(ends.repartition(buckets, *SERIES_KEY) if buckets else ends)
         last = first_per_key(current, SERIES_KEY, newest_first, self.reach + self.context + 1)
         place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(*newest_first))
-        self.tails.replace_partitions(last.withColumns({"version": F.lit(version), "place": place}))
+        tails = last.withColumns({"version": F.lit(version), "place": place})
+        self.tails.replace_partitions(tails, buckets)
 
     def _counted(self, writes: list[str]) -> DataFrame:
         """The `row_counts` of the writes that are in use, after counting any that lack them."""
@@ -136,4 +139,5 @@ class SeriesTable(KeyedTable):
         return row and row.version
 
     def _tails_and_patches(self, copied: int) -> DataFrame:
-        return self.tails.read().drop("place").unionByName(self.patches_after(copied))
+        tails = self.tails.read().drop("place").withColumn("version", F.lit(copied))
+        return union_in_place(tails, self.patches_after(copied))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncwatch.functions import skew
+from syncwatch.operators import features
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
 from syncwatch.plans import export
 from syncwatch.plans.features import merge_reports
@@ -157,3 +158,13 @@ def test_a_scoring_stream_does_not_shuffle_the_forests(spark, filled, moved):
     replay(records, "ingested_at", lambda stream: tables.forest_scores(stream, filled), batches=1)
     assert not re.search("model#|split_points", moved["forest_scores"])
     assert set(rows(filled.forest_scores.read(), "has_model")) == {(True,)}
+
+
+def test_the_tails_stay_in_place_for_merging_and_scoring(spark, filled, moved, shuffles):
+    filled.features.compact()
+    merge_reports(filled, reports_of(spark, news()))
+    newest = features.newest_stored(filled.features.ends()).select(*FEATURE_ROW)
+    assert not moved["features_tails"] and "z_score" not in moved["features"]
+    assert not shuffles(newest)
+    expected = newest_features(reports_of(spark, history() + news()))
+    assert_same_rows(newest, expected.select(*FEATURE_ROW))
