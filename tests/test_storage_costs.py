@@ -168,3 +168,11 @@ def test_the_tails_stay_in_place_for_merging_and_scoring(spark, filled, moved, s
     assert not shuffles(newest)
     expected = newest_features(reports_of(spark, history() + news()))
     assert_same_rows(newest, expected.select(*FEATURE_ROW))
+
+
+def test_retraining_keeps_old_forests_without_shuffling_them(filled, moved):
+    period = training_rows(filled, at())
+    train_forests(filled, period, at())
+    forests = train_forests(filled, period.where("table_name = 'table0'"), at(1))
+    assert not re.search("z_score|split_points", moved["forests"])
+    assert rows(forests, "trained_at") == [(at(),)] * 5 + [(at(1),)]
