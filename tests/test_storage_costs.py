@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from syncwatch.functions import skew
 from syncwatch.operators import features
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
+from syncwatch.operators.forest import score_training_rows, score_with_forests
 from syncwatch.plans import export
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
@@ -176,3 +177,13 @@ def test_retraining_keeps_old_forests_without_shuffling_them(filled, moved):
     forests = train_forests(filled, period.where("table_name = 'table0'"), at(1))
     assert not re.search("z_score|split_points", moved["forests"])
     assert rows(forests, "trained_at") == [(at(),)] * 5 + [(at(1),)]
+
+
+def test_training_rows_are_scored_in_batches_that_may_cut_a_series(filled, session_setting, capsys):
+    period = training_rows(filled, at())
+    expected = score_with_forests(period, train_forests(filled, period, at())).toArrow()
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    scored = score_training_rows(period)
+    scored.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    assert_same_rows(scored, expected)
