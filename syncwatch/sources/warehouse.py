@@ -92,8 +92,8 @@ class Warehouse:
     @property
     def facts(self) -> KeyedTable:
         """The winners among the reports that have come through the stream of daily totals."""
-        period = self._period(utc_date("sync_time"))
-        return self._keyed("facts", schemas.REPORTS, ROW_KEY, period=period)
+        layout = dict(period=self._period(utc_date("sync_time")), options=COMPACT_PARQUET)
+        return self._keyed("facts", schemas.REPORTS, ROW_KEY, **layout)
 
     @property
     def daily_totals(self) -> KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from syncwatch.functions.rows import first_per_key
-from syncwatch.functions.skew import broadcast_if_few
+from syncwatch.functions.skew import MAX_BROADCAST_KEYS, GroupSizes, broadcast_if_few
 from syncwatch.functions.times import utc_date
 from syncwatch.operators.facts import precedence, reports_from_records, reports_from_snapshots
 from syncwatch.operators.forest import score_with_forests
@@ -18,7 +18,7 @@ from syncwatch.operators.training import MODEL_INPUTS
 from syncwatch.plans.features import merge_reports, screened_snapshots
 from syncwatch.plans.scoring import apply_score_feed
 from syncwatch.schemas import REPORTS, ROW_KEY, SEEN_FILES, SERIES_KEY
-from syncwatch.scratch import checkpointed
+from syncwatch.scratch import checkpointed, staged
 from syncwatch.sources.inputs import (
     has_single_snapshots,
     has_snapshot_bundles,
@@ -110,13 +110,18 @@ def forest_scores(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def connector_volumes(records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each connector's daily totals. A restated report replaces its predecessor's share."""
 
+    def winners(rivals: DataFrame) -> DataFrame:
+        return first_per_key(rivals, ROW_KEY, [*precedence(), F.desc("version")])
+
     def step(batch: DataFrame, _run: str) -> None:
         day = utc_date("sync_time").alias("day")
         touched = batch.select("connector_id", day).distinct()
         near = warehouse.facts.versions_near(batch).select("*", day)
-        known = near.join(touched, touched.columns, "left_semi")
+        method = "broadcast" if batch.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+        known = near.join(touched.hint(method), touched.columns, "left_semi")
         rivals = known.unionByName(batch, allowMissingColumns=True)
-        facts = checkpointed(first_per_key(rivals, ROW_KEY, [*precedence(), F.desc("version")]))
+        sizes = GroupSizes.of(near.select(*SERIES_KEY).union(batch.select(*SERIES_KEY)), SERIES_KEY)
+        facts = staged(sizes.process(rivals, lambda rows: winners(sizes.dealt(rows)), winners))
         store = warehouse.facts.fill if warehouse.facts.is_empty() else warehouse.facts.upsert
         store(facts.where("version IS NULL").select(*REPORTS))
         warehouse.daily_totals.upsert(daily_totals(facts))

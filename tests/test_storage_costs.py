@@ -187,3 +187,10 @@ def test_training_rows_are_scored_in_batches_that_may_cut_a_series(filled, sessi
     scored.explain()
     assert "FlatMapGroups" not in capsys.readouterr().out
     assert_same_rows(scored, expected)
+
+
+def test_a_stream_of_totals_keeps_its_facts_compressed(spark, warehouse):
+    records = frame(spark, "sync_records", history() + news())
+    replay(records, "ingested_at", lambda stream: tables.connector_volumes(stream, warehouse), 2)
+    assert all(name.endswith(".zstd.parquet") for name in warehouse.facts.read().inputFiles())
+    assert rows(warehouse.daily_totals.read().agg(F.sum("facts"))) == [(242,)]
