@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,14 +70,17 @@ def number_within(
     return within.drop("_first")
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
+def spread(scan: DataFrame, by: str, task_rows: int | None = None) -> DataFrame:
     """Deal the rows of a small file scan out over all cores, ahead of heavy work on each row.
 
     Snapshots compress so well that one row group, which only one task can read, may hold minutes
-    of work. An input with enough splits or files for the cores is not shuffled.
+    of work. An input with enough splits or files for the cores is not shuffled, unless they hold
+    more than `task_rows` rows each.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if task_rows and (tasks := ceil(scan.count() / task_rows)) > max(cores, splits):
+        return scan.repartition(tasks, by)
+    is_small = splits <= cores and len(scan.inputFiles()) < cores
     return scan.repartition(cores, by) if is_small else scan
 
 

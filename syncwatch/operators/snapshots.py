@@ -12,6 +12,9 @@ from syncwatch.functions.times import hour_partition, hour_path, iso_text, parse
 from syncwatch.operators.connectors import connector_columns
 from syncwatch.schemas import SNAPSHOT_JSON
 
+# The files that one task should parse and hold. Parsed, they far exceed their stored size.
+TASK_FILES = 10_000
+
 _PAYLOAD = '{{"ingested_at":"{time}","connector":{connector_json},"history":[{entries}]}}'
 
 

@@ -97,7 +97,8 @@ def snapshot_file_scan(
     if first_hour is not None:
         files = snapshots.in_hours(files, first_hour, last_hour)
     sizes, ok = snapshots.history_sizes(), F.col("verdict") == "ok"
-    with screened_snapshots(Warehouse.scratch(spark), spread(files, "object_key")) as parsed:
+    files = spread(files, "object_key", snapshots.TASK_FILES)
+    with screened_snapshots(Warehouse.scratch(spark), files) as parsed:
         described = parsed.select(
             "object_key",
             "dt",

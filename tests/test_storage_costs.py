@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncwatch.functions import skew
+from syncwatch.functions.rows import spread
 from syncwatch.operators import features
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
 from syncwatch.operators.forest import score_training_rows, score_with_forests
@@ -194,3 +195,8 @@ def test_a_stream_of_totals_keeps_its_facts_compressed(spark, warehouse):
     replay(records, "ingested_at", lambda stream: tables.connector_volumes(stream, warehouse), 2)
     assert all(name.endswith(".zstd.parquet") for name in warehouse.facts.read().inputFiles())
     assert rows(warehouse.daily_totals.read().agg(F.sum("facts"))) == [(242,)]
+
+
+def test_a_scan_of_many_files_is_spread_beyond_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(30 * cores), "id", task_rows=10).rdd.getNumPartitions() == 3 * cores
