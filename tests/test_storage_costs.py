@@ -10,7 +10,9 @@ from syncwatch.functions import skew
 from syncwatch.functions.rows import spread
 from syncwatch.operators import features
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
+from syncwatch.operators.forecast import backtest
 from syncwatch.operators.forest import score_training_rows, score_with_forests
+from syncwatch.operators.totals import sync_totals
 from syncwatch.plans import export
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
@@ -200,3 +202,14 @@ def test_a_stream_of_totals_keeps_its_facts_compressed(spark, warehouse):
 def test_a_scan_of_many_files_is_spread_beyond_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(30 * cores), "id", task_rows=10).rdd.getNumPartitions() == 3 * cores
+
+
+def test_a_backtest_fits_in_batches_that_may_cut_a_connector(filled, session_setting, capsys):
+    totals, times = sync_totals(filled.features.read()), [at(hours=-8), at(hours=-4)]
+    expected = backtest(totals, times).toArrow()
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    found = backtest(totals, times)
+    found.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    assert sorted(expected["train_points"].to_pylist()) == [32, 36]
+    assert_same_rows(found, expected)
