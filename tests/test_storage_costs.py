@@ -13,7 +13,7 @@ from syncwatch.operators.features import newest_features, newest_features_at, se
 from syncwatch.operators.forecast import backtest
 from syncwatch.operators.forest import score_training_rows, score_with_forests
 from syncwatch.operators.totals import sync_totals
-from syncwatch.plans import export
+from syncwatch.plans import export, training
 from syncwatch.plans.features import merge_reports
 from syncwatch.plans.ingest import land_files
 from syncwatch.plans.training import train_forests, training_rows
@@ -213,3 +213,11 @@ def test_a_backtest_fits_in_batches_that_may_cut_a_connector(filled, session_set
     assert "FlatMapGroups" not in capsys.readouterr().out
     assert sorted(expected["train_points"].to_pylist()) == [32, 36]
     assert_same_rows(found, expected)
+
+
+def test_training_groups_the_period_by_sync_only_once(filled, shuffles):
+    with patch.object(training, "checkpointed", wraps=training.checkpointed) as kept:
+        outcomes = training.run_training(filled, at()).outputs["outcomes"]
+    (groups,) = (call.args[0] for call in kept.call_args_list if "samples" in call.args[0].columns)
+    assert not re.search(r"\bsync_time#", " ".join(shuffles(groups)))
+    assert rows(outcomes, "model_type", "samples") == [("forecast", 40)] + [("forest", 40)] * 6
