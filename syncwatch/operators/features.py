@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from syncwatch.functions.ratios import ratio_columns
 from syncwatch.functions.rows import first_per_key, union_in_place
 from syncwatch.functions.skew import GroupSizes, in_one_shuffle, tasks_for, windowed_in_slices
 from syncwatch.functions.times import calendar_columns, instant
@@ -32,16 +33,8 @@ def derive_features(facts: DataFrame, series: WindowSpec, **extra: Column) -> Da
         "rolling_mean_30d": F.coalesce(F.avg(count).over(long), zero),
         "rolling_std_30d": F.coalesce(F.stddev_samp(count).over(long), zero),
     }
-    ratios = {
-        "rows_pct_change": _ratio(F.col("rows_delta"), F.col("rows_lag1")) * 100,
-        "z_score": _ratio(count - F.col("rolling_mean_30d"), F.col("rolling_std_30d")),
-    }
     windowed = facts.withColumns(looking_back | extra)
-    return windowed.withColumns(ratios | calendar_columns("sync_time"))
-
-
-def _ratio(value: Column, base: Column) -> Column:
-    return F.when(base > 0, value / base).otherwise(0.0)
+    return windowed.withColumns(ratio_columns() | calendar_columns("sync_time"))
 
 
 def _by_time() -> WindowSpec:

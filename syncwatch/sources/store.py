@@ -99,6 +99,9 @@ class Table:
     a single partition. A write that is given a number of `buckets` stores its rows in Spark's
     buckets by `bucket_key`, so that joins, groups and windows by that key leave them in place.
     Such rows are not shuffled, so they should come partitioned in the same way.
+
+    `generated` columns of the schema follow from the rest of their row. They take no room in the
+    files and are computed on reading.
     """
 
     spark: SparkSession
@@ -108,6 +111,7 @@ class Table:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     bucket_key: Sequence[str] = ()
+    generated: dict[str, Column] = field(default_factory=dict)
 
     def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
         """The table, without opening the partitions that lie wholly outside the two times."""
@@ -192,6 +196,12 @@ class Table:
     def _load(self, folders: list[str], schema: Schema) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
+        if not self.generated:
+            return self._load_files(folders, schema)
+        stored = {name: kind for name, kind in schema.items() if name not in self.generated}
+        return self._load_files(folders, stored).withColumns(self.generated).selectExpr(*schema)
+
+    def _load_files(self, folders: list[str], schema: Schema) -> DataFrame:
         if buckets := self._buckets_of(folders):
             return self._load_buckets(folders, schema, buckets)
         reader = self.spark.read.options(**self.options, recursiveFileLookup="true")
@@ -232,7 +242,7 @@ class Table:
     ) -> None:
         if order and not buckets:
             rows = rows.sortWithinPartitions(partition_by, *order)
-        writer = rows.write.format(self.file_format).options(**self.options)
+        writer = rows.drop(*self.generated).write.format(self.file_format).options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if not buckets:
             writer.save(folder, partitionBy=partition_by)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from syncwatch import schemas
 from syncwatch.files import glob, make_folder
+from syncwatch.functions.ratios import ratio_columns
 from syncwatch.functions.times import hour_partition, utc_date
 from syncwatch.schemas import LONG_FRAME, ROW_KEY, SERIES_KEY, Schema
 from syncwatch.scratch import COMPACT_PARQUET, scratch_folder
@@ -87,7 +88,8 @@ class Warehouse:
     @property
     def features(self) -> SeriesTable:
         """The features of every sync and table, with the origin of the winning report."""
-        return self._by_sync("features", schemas.FEATURES, FEATURE_REACH, context=LONG_FRAME)
+        layout = dict(context=LONG_FRAME, generated=ratio_columns())
+        return self._by_sync("features", schemas.FEATURES, FEATURE_REACH, **layout)
 
     @property
     def facts(self) -> KeyedTable:
@@ -199,10 +201,10 @@ class Warehouse:
     def _keyed(self, name: str, schema: Schema, key: list[str], **layout) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key=key, **layout)
 
-    def _by_sync(self, name: str, schema: Schema, reach: int, context: int = 0) -> SeriesTable:
+    def _by_sync(self, name: str, schema: Schema, reach: int, **layout) -> SeriesTable:
         place = self.spark, f"{self.root}/{name}", schema, self._period(utc_date("sync_time"))
-        layout = dict(options=COMPACT_PARQUET, bucket_key=SERIES_KEY)
-        return SeriesTable(*place, **layout, key=ROW_KEY, reach=reach, context=context)
+        layout = dict(options=COMPACT_PARQUET, bucket_key=SERIES_KEY) | layout
+        return SeriesTable(*place, **layout, key=ROW_KEY, reach=reach)
 
     def _log(self, name: str, schema: Schema, period: Column | None = None) -> RunLog:
         return RunLog(self.spark, f"{self.root}/{name}", schema, period)

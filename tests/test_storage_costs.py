@@ -221,3 +221,12 @@ def test_training_groups_the_period_by_sync_only_once(filled, shuffles):
     (groups,) = (call.args[0] for call in kept.call_args_list if "samples" in call.args[0].columns)
     assert not re.search(r"\bsync_time#", " ".join(shuffles(groups)))
     assert rows(outcomes, "model_type", "samples") == [("forecast", 40)] + [("forest", 40)] * 6
+
+
+def test_ratios_take_no_room_in_the_store_and_read_back_exactly(spark, filled):
+    merge_reports(filled, reports_of(spark, news()))
+    stored = filled.features.read()
+    in_files = spark.read.parquet(*stored.inputFiles(), mergeSchema=True).columns
+    assert not {"rows_pct_change", "z_score"}.intersection(in_files)
+    expected = series_features(reports_of(spark, history() + news()))
+    assert rows(stored, *FEATURE_ROW) == rows(expected, *FEATURE_ROW)
