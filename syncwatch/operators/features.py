@@ -142,13 +142,16 @@ def feature_corrections(
 
     def with_stored(new: DataFrame, in_place: bool = False) -> DataFrame:
         starts = new.groupBy(*SERIES_KEY).agg(F.min("sync_time").alias("start"))
+        if in_place:
+            # Taken before the reports are dealt, the starts do not shuffle all of them again.
+            starts, new = sizes.dealt(starts), sizes.dealt(new)
         known = stored.join(starts.hint("shuffle_hash") if in_place else starts, SERIES_KEY).select(
             *REPORTS, "version", "z_score", F.when(time < F.col("start"), time).alias("older")
         )
         return union_in_place(known, new)
 
     sizes = sizes or GroupSizes.of(with_stored(reports), SERIES_KEY)
-    together = with_stored(sizes.dealt(reports), True) if sizes.buckets else with_stored(reports)
+    together = with_stored(reports, in_place=bool(sizes.buckets))
 
     def whole(rows: DataFrame) -> DataFrame:
         rows = sizes.dealt(rows) if sizes.buckets else rows

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from syncwatch.files import glob, make_folder, move
 from syncwatch.functions.rows import spread
-from syncwatch.scratch import scratch_folder
+from syncwatch.scratch import COMPACT_PARQUET, scratch_folder
 from syncwatch.sources.inputs import watch_table
 from syncwatch.sources.warehouse import Warehouse
 
@@ -56,7 +56,7 @@ def replay(
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     batched = spread(rows, arrival).withColumn("batch", batch_number(rows, arrival, batches))
-    batched.write.parquet(f"{folder}/waiting", partitionBy="batch")
+    batched.write.options(**COMPACT_PARQUET).parquet(f"{folder}/waiting", partitionBy="batch")
 
     make_folder(spark, f"{folder}/arrived")
     job = consume(watch_table(spark, f"{folder}/arrived", rows.schema))

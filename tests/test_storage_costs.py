@@ -230,3 +230,18 @@ def test_ratios_take_no_room_in_the_store_and_read_back_exactly(spark, filled):
     assert not {"rows_pct_change", "z_score"}.intersection(in_files)
     expected = series_features(reports_of(spark, history() + news()))
     assert rows(stored, *FEATURE_ROW) == rows(expected, *FEATURE_ROW)
+
+
+def test_a_stream_shuffles_each_report_once(spark, filled, shuffles):
+    moved_times, save = [], Table._save
+
+    def note_and_save(table, written, *arguments):
+        moved_times.extend(columns for columns in shuffles(written) if "sync_time#" in columns)
+        save(table, written, *arguments)
+
+    records = frame(spark, "sync_records", news())
+    with patch.object(Table, "_save", note_and_save):
+        replay(records, "ingested_at", lambda new: tables.features_from_records(new, filled), 1)
+    assert len(moved_times) == 1
+    expected = series_features(reports_of(spark, history() + news()))
+    assert_same_rows(filled.features.read().select(*FEATURE_ROW), expected.select(*FEATURE_ROW))
