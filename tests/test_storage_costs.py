@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from syncwatch.functions import skew
 from syncwatch.functions.rows import spread
-from syncwatch.operators import features
+from syncwatch.operators import features, scoring
 from syncwatch.operators.features import newest_features, newest_features_at, series_features
 from syncwatch.operators.forecast import backtest
 from syncwatch.operators.forest import score_training_rows, score_with_forests
@@ -245,3 +245,14 @@ def test_a_stream_shuffles_each_report_once(spark, filled, shuffles):
     assert len(moved_times) == 1
     expected = series_features(reports_of(spark, history() + news()))
     assert_same_rows(filled.features.read().select(*FEATURE_ROW), expected.select(*FEATURE_ROW))
+
+
+def test_the_rows_of_scored_syncs_are_found_without_shuffling_the_store(spark, filled, shuffles):
+    merge_reports(filled, reports_of(spark, hourly(range(40), None)))
+    stored = filled.features.versions()
+    newest = stored.where("table_name = 'table0' AND rows_updated = 39").checkpoint()
+    near = scoring.near_syncs(stored, newest)
+    assert "rows_updated" not in " ".join(shuffles(near))
+    assert near.where("table_name IS NOT NULL").count() <= 24
+    totals = sync_totals(near.join(newest, ["connector_id", "sync_time"], "left_semi"))
+    assert rows(totals, "table_count", "rows_total") == [(7, sum(range(39, 45)) + 39)]
