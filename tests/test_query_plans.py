@@ -12,7 +12,7 @@ from syncwatch.operators.forest import fit_forests, score_single_rows
 from syncwatch.plans.training import train_forests
 from syncwatch.queries.catalog import QUERIES
 from syncwatch.queries.common import read_features
-from tests.builders import at, hourly, record, reports_of
+from tests.builders import at, frame, hourly, record, reports_of
 from tests.support import rows
 
 
@@ -98,3 +98,11 @@ def test_a_key_with_very_many_times_is_throttled_by_many_tasks(
     found = decided.withColumn("task", F.spark_partition_id()).toPandas()
     assert found["task"].value_counts().max() < len(found) / 3
     assert (found["last_passed"] == found["id"] // 5000 * 5000).all()
+
+
+def test_unseen_rows_are_scored_where_they_were_derived(spark, tmp_path, plan_of):
+    records = frame(spark, "sync_records", hourly(range(24 * 12)))
+    records.write.parquet(str(tmp_path / "sync_records.parquet"))
+    scored = QUERIES["forest_score_unseen"](spark, str(tmp_path))
+    assert not nodes(plan_of(scored), "Exchange")
+    assert set(rows(scored, "has_model")) == {(True,)}
