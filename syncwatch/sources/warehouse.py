@@ -24,6 +24,13 @@ FOREST_OPTIONS = {
     "compression": "zstd",
 }
 
+# Counts seldom repeat but stay near their neighbours, so differences beat a dictionary.
+FEATURE_OPTIONS = COMPACT_PARQUET | {
+    f"parquet.enable.dictionary#{name}": "false"
+    for name in schemas.FEATURES
+    if name.startswith(("rows_", "rolling_"))
+}
+
 # How many syncs back an hourly run usually goes, with room to spare: a snapshot shows the last
 # 20, and scoring looks at the last one.
 FEATURE_REACH = 32
@@ -88,7 +95,7 @@ class Warehouse:
     @property
     def features(self) -> SeriesTable:
         """The features of every sync and table, with the origin of the winning report."""
-        layout = dict(context=LONG_FRAME, generated=ratio_columns())
+        layout = dict(context=LONG_FRAME, generated=ratio_columns(), options=FEATURE_OPTIONS)
         return self._by_sync("features", schemas.FEATURES, FEATURE_REACH, **layout)
 
     @property

@@ -3,6 +3,7 @@
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,3 +257,11 @@ def test_the_rows_of_scored_syncs_are_found_without_shuffling_the_store(spark, f
     assert near.where("table_name IS NOT NULL").count() <= 24
     totals = sync_totals(near.join(newest, ["connector_id", "sync_time"], "left_semi"))
     assert rows(totals, "table_count", "rows_total") == [(7, sum(range(39, 45)) + 39)]
+
+
+def test_a_store_and_its_repairs_keep_counts_as_differences(spark, filled, tmp_path):
+    merge_reports(filled, reports_of(spark, news()))
+    files = [pq.read_metadata(path) for path in tmp_path.glob("warehouse/features/**/part-*")]
+    groups = [file.row_group(0).to_dict() for file in files if file.num_rows]
+    lags = [c for group in groups for c in group["columns"] if c["path_in_schema"] == "rows_lag1"]
+    assert {column["encodings"] for column in lags} == {("DELTA_BINARY_PACKED",)}
