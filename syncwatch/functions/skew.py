@@ -1,7 +1,7 @@
 """Exact handling of groups that are too large for one task.
 
 Most series hold a few thousand rows and are cheapest to process whole. Jobs therefore count
-their groups first, which shuffles only one row per group and input partition, and send just
+their groups first, which shuffles at most one row per group and input partition, and send just
 the oversized ones down a path that splits them.
 """
 
@@ -24,6 +24,9 @@ MAX_BROADCAST_KEYS = 100_000
 TASK_ROWS = 400_000
 MIN_TASK_ROWS = 10_000
 
+# Keys are first counted in so many pools. These stay small enough for billions of rows.
+KEY_POOLS = 2**15
+
 # Slices are cut finer than a task needs, so that hashing them to tasks comes out even.
 SLICES_PER_PIECE = 16
 MAX_SLICES = 8192
@@ -63,8 +66,16 @@ class GroupSizes:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "GroupSizes":
-        """Count the rows of each key. The answer also holds for any subset of them."""
+        """Count the rows of each key. The answer also holds for any subset of them.
+
+        Where every input partition holds most keys, a count per key shuffles nearly all rows. So
+        keys are pooled by their hash, and counted one by one only if some pool is oversized.
+        """
         limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+        pools = rows.groupBy(F.pmod(F.hash(*key), F.lit(KEY_POOLS))).count()
+        fullest, overall = (n or 0 for n in pools.agg(F.max("count"), F.sum("count")).first())
+        if fullest <= limit:
+            return cls(list(key), tasks=tasks_for(rows.sparkSession, overall))
         counts, size = rows.groupBy(*key).count(), F.when(F.col("count") > limit, F.col("count"))
         counts = counts.withColumn("pieces", F.ceil(size / limit))
         sums = F.count("pieces"), F.sum("pieces"), F.sum(size), F.sum("count")

@@ -15,6 +15,17 @@ from syncwatch.schemas import REPORTS, ROW_KEY, SERIES_KEY
 
 SUCCESSFUL = "SUCCESSFUL"
 
+# What a connector's reports tend to share. Side by side, a shuffle compresses it as one repeat.
+_STEADY_COLUMNS = [
+    "history_pos",
+    "object_key",
+    "sync_frequency",
+    "connector_id",
+    "connector_name",
+    "table_name",
+    "ingested_at",
+]
+
 
 def reports_from_records(records: DataFrame) -> DataFrame:
     """The flat records whose status is exactly `SUCCESSFUL`, with a missing count as 0."""
@@ -108,7 +119,9 @@ def along_series(
 
     def whole(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*series).orderBy("sync_time")
-        return derive(facts(sizes.dealt(rows)), window)
+        steady = [name for name in _STEADY_COLUMNS if name in rows.columns]
+        ordered = rows.select(*steady, *rows.drop(*steady).columns)
+        return derive(facts(sizes.dealt(ordered).select(rows.columns)), window)
 
     def in_slices(rows: DataFrame) -> DataFrame:
         sliced = facts(sizes.sliced(rows))

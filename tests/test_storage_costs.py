@@ -265,3 +265,14 @@ def test_a_store_and_its_repairs_keep_counts_as_differences(spark, filled, tmp_p
     groups = [file.row_group(0).to_dict() for file in files if file.num_rows]
     lags = [c for group in groups for c in group["columns"] if c["path_in_schema"] == "rows_lag1"]
     assert {column["encodings"] for column in lags} == {("DELTA_BINARY_PACKED",)}
+
+
+def test_ordinary_series_are_counted_without_shuffling_their_names(spark, shuffles, max_group_rows):
+    series = spark.range(4000).selectExpr("id % 2000", "0").toDF(*SERIES_KEY)
+    with patch.object(type(series), "first", autospec=True, side_effect=type(series).head) as read:
+        assert skew.GroupSizes.of(series, SERIES_KEY).oversized is None
+    assert read.call_count == 1 and "connector_id#" not in " ".join(shuffles(*read.call_args.args))
+    max_group_rows(2)
+    assert skew.GroupSizes.of(series, SERIES_KEY).oversized is None
+    one_more = series.union(series.where("connector_id = 7"))
+    assert rows(skew.GroupSizes.of(one_more, SERIES_KEY).oversized) == [(7, 0, 2)]
